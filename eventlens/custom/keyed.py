@@ -169,7 +169,7 @@ class KeyedProcess:
 
     def _hand_over(self, inputs: DataFrame, columns: list[str]) -> DataFrame:
         """Address each slice's final state to the next slice, and the last one's to no slice."""
-        ends = self._apply(inputs, columns, keep_output=False)
+        ends = self._apply(inputs, columns, keep_output=False).dropna(subset=[SLICE])
         next_slice = F.lead(SLICE).over(Window.partitionBy(*self.keys).orderBy(SLICE))
         state = F.coalesce(STATE, F.lit(_BLANK_STATE))
         return ends.select(*self.keys, next_slice.alias(SLICE), state.alias(STATE))

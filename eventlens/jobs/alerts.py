@@ -45,7 +45,7 @@ class StreakTracker:
     """Follows every user's streak over deliveries that come in ``seq`` order."""
 
     def __init__(self, run: StreamRun) -> None:
-        self._quarantine = run.quarantine
+        self._run = run
         self._replays = ReplayFilter(run, [F.col("seq")])
         self._state = ScanState(run.state("streaks"), user_streaks())
 
@@ -57,7 +57,7 @@ class StreakTracker:
     def advance(self, delivery: Delivery) -> DataFrame:
         """Return the delivery's new events with their ``streak``; quarantine those without a user."""
         events, has_user = self._replays.fresh_rows(delivery), F.col("user_id").isNotNull()
-        self._quarantine.append(events.where(~has_user).distinct(), delivery.number)
+        self._run.set_aside(delivery, events.where(~has_user).distinct())
         return self._state.advance(delivery, events.where(has_user))
 
     def current_streaks(self) -> DataFrame:
@@ -106,7 +106,7 @@ def start_from_history(history: DataFrame, cutover: int, run: StreamRun) -> None
     """
     known = history.where(F.col("user_id").isNotNull() & (F.col("seq") <= cutover))
     at_cutover = VersionedTable(run.output / "cutover_streaks")
-    at_cutover.replace(user_streaks().timeline(known).last_rows())
+    at_cutover.replace(user_streaks().resume(known).last_rows())
     StreakTracker(run).start_from(at_cutover.read(), cutover)
 
 
@@ -144,7 +144,7 @@ def deliver_alerts(
         notices = alerts.select("seq", "user_id", "streak").withColumns(
             {"alert_id": alert_id, "notice": notice}
         )
-        log.append(notices, delivery.number)
+        delivery.alongside(log.append, notices, delivery.number)
         retry.run(lambda attempt: receiver(notices))
 
     run.for_each_delivery(events, handle)

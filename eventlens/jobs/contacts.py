@@ -135,7 +135,7 @@ def edit_and_filter(contacts: DataFrame, run: StreamRun, country_part: str) -> D
 
     def handle(delivery: Delivery) -> None:
         rejected = delivery.rows.where(F.col("tel").isNull())
-        run.quarantine.append(rejected.select("seq", "id", "data"), delivery.number)
+        run.set_aside(delivery, rejected.select("seq", "id", "data"))
         kept = delivery.rows.where(F.col("edited").isNotNull()).withColumn("data", F.col("edited"))
         log.append(kept.select("seq", "id", "country", "tel", "data"), delivery.number)
 
@@ -154,14 +154,17 @@ class LatestContacts:
         self.quarantine = DeliveryLog(folder / "quarantine")
 
     def merge(self, contacts: DataFrame, batch_no: int) -> None:
-        """Load a batch. Rows without an id or a JSON object are quarantined and replace nothing."""
+        """Load a batch. Loading it again under the same number changes nothing.
+
+        Rows without an id or a JSON object are quarantined and replace nothing.
+        """
         parsed = contact_fields(contacts.withColumn("raw", F.col("data")), is_object=is_object)
         is_good = F.col("id").isNotNull() & F.col("is_object")
         with Delivery(parsed.withColumn("raw", F.when(~is_good, F.col("raw"))), batch_no) as batch:
             rejected = batch.rows.where(~is_good).select("seq", "id", F.col("raw").alias("data"))
-            self.quarantine.append(rejected, batch_no)
+            batch.alongside(self.quarantine.append, rejected, batch_no)
             versions = batch.rows.where(is_good).drop("raw", "is_object")
-            self._table.upsert(versions, batch_no, newest_by="seq")
+            self._table.upsert(versions, self._table.next_version(), newest_by="seq")
 
     def read(self) -> DataFrame:
         """Return one row per contact."""

@@ -56,8 +56,8 @@ def publish_rows(
     encoded, fits = message_format.encode(rows), F.col(PAYLOAD).isNotNull()
     with Delivery(encoded, delivery) as batch:
         key = F.col("seq").cast("string").cast("binary").alias("key")
+        batch.alongside(quarantine.append, batch.rows.where(~fits).drop(PAYLOAD), delivery)
         topic.publish(batch.rows.where(fits).select(key, PAYLOAD), delivery)
-        quarantine.append(batch.rows.where(~fits).drop(PAYLOAD), delivery)
 
 
 def receive_rows(
@@ -98,12 +98,13 @@ def consume_topic(messages: DataFrame, run: StreamRun, message_format: MessageFo
     offsets, table = OffsetFilter(run), run.log("rows")
 
     def handle(delivery: Delivery) -> None:
-        decoded = delivery.cache(message_format.decode(offsets.fresh_rows(delivery)))
+        decoded = delivery.cache(offsets.fresh_rows(delivery))
+        run.set_aside(delivery, decoded.where(~F.col(VALID)).select(*_POSITION, PAYLOAD))
         table.append(decoded.where(VALID).drop(VALID, PAYLOAD), delivery.number)
-        invalid = decoded.where(~F.col(VALID)).select(*_POSITION, PAYLOAD)
-        run.quarantine.append(invalid, delivery.number)
 
-    run.for_each_delivery(messages.select(*_POSITION, PAYLOAD), handle)
+    judged = message_format.decode(messages.select(*_POSITION, PAYLOAD))
+    # Only the payloads that go to quarantine are taken through the shuffle.
+    run.for_each_delivery(judged.withColumn(PAYLOAD, F.when(~F.col(VALID), F.col(PAYLOAD))), handle)
     stored = table.read(StructType([*StructType.fromDDL(_POSITION_SCHEMA), *message_format.schema]))
     set_aside = run.quarantine.read(_POSITION_SCHEMA).withColumn(VALID, F.lit(False))
     fates = union_with(stored.withColumn(VALID, F.lit(True)), set_aside)
@@ -125,8 +126,8 @@ def relay_texts(
         batch_no = F.call_function("div", row_in_task, F.lit(batch_size))
         turn = (batch_no + F.spark_partition_id() + delivery.number) % partitions
         routed = delivery.rows.where(is_text).withColumn(TARGET_PARTITION, turn.cast("int"))
+        run.set_aside(delivery, delivery.rows.where(~is_text))
         target.publish(routed, delivery.number)
-        run.quarantine.append(delivery.rows.where(~is_text), delivery.number)
 
     run.for_each_delivery(messages, handle)
 
@@ -149,7 +150,7 @@ def alert_from_topic(
     def handle(delivery: Delivery) -> None:
         fresh = replays.fresh_rows(delivery)
         skipped = fresh.where(~F.col(VALID)).select(*order, PAYLOAD).distinct()
-        run.quarantine.append(skipped, delivery.number)
+        run.set_aside(delivery, skipped)
         events = fresh.where(VALID).select(*order, "user_id", "is_abnormal")
         alerts = state.advance(delivery, events).where(reaches(threshold))
         target.publish(published.encode(alerts).select(PAYLOAD), delivery.number)

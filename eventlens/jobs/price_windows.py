@@ -21,7 +21,7 @@ from eventlens.functions.numbers import is_finite, without_nan
 from eventlens.jobs.contacts import contact_fields
 from eventlens.operators.ranking import latest_per_key, top_per_group
 from eventlens.operators.windows import (
-    EVENT_TIME,
+    distinct_in_time,
     session_windows,
     time_window,
     time_windows,
@@ -125,14 +125,10 @@ def store_window_logic(
 
 
 def drop_resends(prices: DataFrame, run: StreamRun, delay: timedelta = DISORDER) -> DataFrame:
-    """Append each distinct ``ts``, ``name`` and ``price`` once, when the watermark passes it.
-
-    Unlike ``dropDuplicates``, an aggregation merges copies before the shuffle, so a record that
-    is resent without end does not pile up in one task.
-    """
+    """Append each distinct time, name and price once, and forget it when the watermark passes."""
     # Adding zero turns -0.0 into 0.0, which the state store would otherwise tell apart.
     price = (F.col("price") + F.lit(0.0)).cast("float").alias("price")
-    records = with_event_time(prices, "ts", delay).groupBy(EVENT_TIME, "ts", "name", price).count()
+    records = distinct_in_time(with_event_time(prices, "ts", delay), "ts", "name", price)
     return run.append_to_files(records.select("ts", "name", "price"), "records")
 
 

@@ -37,8 +37,8 @@ def keep_indexes(
 
     def handle(delivery: Delivery) -> None:
         routed = delivery.rows.withColumns({"index_name": index_name, "doc_id": entry(id_entry)})
+        run.set_aside(delivery, routed.where(~is_routable).select("seq", "doc"))
         indexes.upsert(routed.where(is_routable), delivery.number)
-        run.quarantine.append(routed.where(~is_routable).select("seq", "doc"), delivery.number)
 
     run.for_each_delivery(documents.select("seq", "doc"), handle)
     entries = F.explode("doc").alias("field_name", "field_value")

@@ -20,8 +20,7 @@ from eventlens.operators.streaks import DEFAULT_THRESHOLD, reaches
 from eventlens.operators.timeline import Running, Timeline
 from eventlens.sinks.versioned_table import VersionedTable
 from eventlens.storage import Location
-from eventlens.streaming.progress import ReplayFilter
-from eventlens.streaming.run import Delivery, StreamRun
+from eventlens.streaming.run import Delivery
 from eventlens.streaming.state import ScanState
 
 
@@ -132,16 +131,19 @@ class UserTotals:
                 alert_count=Running.count(reaches(threshold)),
             )
 
-        self._replays = ReplayFilter(StreamRun(folder, folder / "progress"), [F.col("seq")])
-        self._users = ScanState(folder / "users", user_streaks().then(totals))
+        self._users = ScanState(folder, user_streaks().then(totals))
 
-    def merge(self, events: DataFrame, batch_no: int) -> None:
-        """Add a batch, reading only it and the table. Batches come in ``seq`` order, from 1.
+    def merge(self, events: DataFrame) -> None:
+        """Add the next batch in ``seq`` order, reading only it and the table.
 
-        Events that were merged before change nothing, under the same number or a new one.
+        The table's greatest seq tells which events it holds, so merging them again changes nothing.
         """
-        with Delivery(events, batch_no) as batch:
-            self._users.advance(batch, of_known_users(self._replays.fresh_rows(batch)))
+        runs_so_far, fresh = self._users.last_delivery(), of_known_users(events)
+        merged_up_to = self.read().agg(F.max("last_seq")).first()[0] if runs_so_far else None
+        if merged_up_to is not None:
+            fresh = fresh.where(F.col("seq") > merged_up_to)
+        with Delivery(fresh, runs_so_far + 1) as batch:
+            self._users.advance(batch, batch.rows)
 
     def read(self) -> DataFrame:
         """Return one row per user."""

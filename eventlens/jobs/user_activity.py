@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from eventlens.custom.keyed import KeyContext, KeyedLogic, KeyedProcess
 from eventlens.functions.clock import clock_of, event_micros, micros, truncated
-from eventlens.operators.windows import EVENT_TIME, time_window, window_bounds, with_event_time
+from eventlens.operators.windows import distinct_in_time, time_window, window_bounds, with_event_time
 from eventlens.sinks.delivery_log import DeliveryLog
 from eventlens.sinks.versioned_table import VersionedTable
 from eventlens.sources.feeds import keep_where
@@ -39,11 +39,11 @@ def ingest_events(events: DataFrame, run: StreamRun) -> DataFrame:
         days = dated.agg(F.collect_set("event_date")).first()[0]
         unique = delivery.cache(dated.distinct())
         landed = stored.read(_STORED_SCHEMA, before=delivery.number).where(F.col("event_date").isin(days))
-        clean = unique.where(F.col("status").isNull()).drop("status")
-        stored.append(clean.join(landed, "seq", "left_anti"), delivery.number)
         set_aside = run.quarantine.read(_REJECTED_SCHEMA, before=delivery.number)
         rejected = unique.where(F.col("status").isNotNull())
-        run.quarantine.append(rejected.join(set_aside, "seq", "left_anti"), delivery.number)
+        run.set_aside(delivery, rejected.join(set_aside, "seq", "left_anti"))
+        clean = unique.where(F.col("status").isNull()).drop("status")
+        stored.append(clean.join(landed, "seq", "left_anti"), delivery.number)
 
     run.for_each_delivery(events, handle)
     written = stored.read(_STORED_SCHEMA).withColumn("status", F.lit("stored"))
@@ -64,7 +64,7 @@ def find_bursts(
 ) -> DataFrame:
     """Append each sliding window in which a user had ``min_abnormal`` abnormal events or more."""
     timed = with_event_time(keep_where(events, F.col("user_id").isNotNull()), "ts", delay)
-    unique = timed.dropDuplicates(["seq", EVENT_TIME])
+    unique = distinct_in_time(timed, "seq", "user_id", "is_abnormal")
     windows = unique.groupBy("user_id", time_window(size, slide)).agg(
         F.count_if("is_abnormal").alias("abnormal_count"), F.count("*").alias("event_count")
     )

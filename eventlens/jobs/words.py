@@ -54,7 +54,7 @@ def publish_count_changes(lines: DataFrame, run: StreamRun) -> DataFrame:
         revision = totals.revise(delivery.number, added)
         sums = [F.sum(name).alias(name) for name in ("word_count", "added")]
         counts = delivery.cache(union_with(added, revision.stored).groupBy("word").agg(*sums))
-        revision.commit(counts.drop("added"))
+        delivery.alongside(revision.commit, counts.drop("added"))
         changes = _count_changes(counts.dropna(), [], F.col("word_count"), F.col("added"))
         records = changes.select(change_record(F.struct("word", "count")))
         run.log("changes", "text").append(records, delivery.number)
@@ -73,10 +73,10 @@ def write_running_counts(draws: DataFrame, word_list: DataFrame, run: StreamRun)
     """Append a ``(word,count)`` line for every draw, and a table that also has the draw's seq."""
     table = run.log("running_counts")
 
-    def write(counts: DataFrame, delivery: int) -> None:
+    def write(counts: DataFrame, delivery: Delivery) -> None:
         lines = counts.select(count_line(F.col("word"), F.col("running_count")))
-        run.log("lines", "text").append(lines, delivery)
-        table.append(counts, delivery)
+        delivery.alongside(run.log("lines", "text").append, lines, delivery.number)
+        table.append(counts, delivery.number)
 
     _count_draws(draws, word_list, run, write)
     return table.read("seq bigint, word string, running_count bigint")
@@ -85,10 +85,10 @@ def write_running_counts(draws: DataFrame, word_list: DataFrame, run: StreamRun)
 def publish_draw_changes(draws: DataFrame, word_list: DataFrame, run: StreamRun) -> DataFrame:
     """Append a JSON change record for every step of the drawn words' counts."""
 
-    def write(counts: DataFrame, delivery: int) -> None:
+    def write(counts: DataFrame, delivery: Delivery) -> None:
         changes = _count_changes(counts, ["seq"], F.col("running_count"), F.lit(1))
         records = changes.select(change_record(F.struct("word", "count"), "seq", "op"))
-        run.log("changes", "text").append(records, delivery)
+        run.log("changes", "text").append(records, delivery.number)
 
     _count_draws(draws, word_list, run, write)
     schema = change_record_schema(_COUNT_SCHEMA, "seq bigint", "op string")
@@ -139,7 +139,7 @@ def top_words(documents: DataFrame, count: int = 20) -> DataFrame:
 
 
 def _count_draws(
-    draws: DataFrame, word_list: DataFrame, run: StreamRun, write: Callable[[DataFrame, int], None]
+    draws: DataFrame, word_list: DataFrame, run: StreamRun, write: Callable[[DataFrame, Delivery], None]
 ) -> None:
     """Decode each delivery's draws, quarantine unknown ids and hand over the running counts."""
     scan = running_totals(["word"], ["seq"], running_count=Running.count())
@@ -147,9 +147,9 @@ def _count_draws(
 
     def handle(delivery: Delivery) -> None:
         is_known = F.col("word").isNotNull()
-        run.quarantine.append(delivery.rows.where(~is_known).select("seq", "word_id"), delivery.number)
+        run.set_aside(delivery, delivery.rows.where(~is_known).select("seq", "word_id"))
         decoded = delivery.rows.where(is_known).select("seq", "word")
-        write(state.advance(delivery, decoded), delivery.number)
+        write(state.advance(delivery, decoded), delivery)
 
     run.for_each_delivery(draws.join(word_list, "word_id", "left"), handle)
 

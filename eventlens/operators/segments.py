@@ -17,14 +17,14 @@ Means = list[tuple[float, ...]]
 
 _WEIGHT = "_weight"
 # Fitting ends once at most this share of the points would still change segment.
-_SETTLED_SHARE = 0.005
+_SETTLED_SHARE = 0.01
 
 
 def nearest_mean(features: Sequence[str], means: Means) -> Column:
     """Return the place in ``means`` of the one closest to a row; the first wins a tie."""
     if not means:
         return F.lit(None).cast("int")
-    distances = F.array(*(_squared_distance(features, mean) for mean in means))
+    distances = _squared_distances(features, means)
     return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 
@@ -40,11 +40,11 @@ def fit_means(rows: DataFrame, features: Sequence[str], count: int) -> Means:
 
 def _means_of_equal_groups(points: DataFrame, features: Sequence[str], count: int) -> Means:
     """Cut the rows, ordered by their features, into near-equal groups, the larger ones first."""
-    point_count, total = points.agg(F.count("*"), F.sum(_WEIGHT)).first()
-    if not point_count:
+    total = points.agg(F.sum(_WEIGHT)).first()[0]
+    if not total:
         return []
     size, extra = divmod(total, count)
-    timeline = Timeline.of(points, [], features, row_count=point_count)
+    timeline = Timeline.of(points, [], features)
     ranked = timeline.running(_through=Running.sum(F.col(_WEIGHT))).new_rows()
 
     def rows_before(group: Column) -> Column:
@@ -62,15 +62,12 @@ def _means_of_equal_groups(points: DataFrame, features: Sequence[str], count: in
 def _improve(points: DataFrame, features: Sequence[str], means: Means, count: int) -> Means:
     """Repeat Lloyd's step until moving the means to their averages reassigns almost no row."""
     earlier: Means | None = None
+    totals = _mean(features), F.sum(_WEIGHT).alias("weight")
     while True:
         segment = nearest_mean(features, means)
         moved = F.lit(True) if earlier is None else segment != nearest_mean(features, earlier)
-        summary = points.groupBy(segment.alias("segment")).agg(
-            _mean(features),
-            F.sum(_WEIGHT).alias("weight"),
-            F.sum(moved.cast("long") * F.col(_WEIGHT)).alias("moved"),
-        )
-        found = sorted(summary.collect())
+        moved_weight = F.sum(moved.cast("long") * F.col(_WEIGHT)).alias("moved")
+        found = sorted(points.groupBy(segment.alias("segment")).agg(*totals, moved_weight).collect())
         moved_share = sum(row.moved for row in found) / sum(row.weight for row in found)
         if moved_share <= _SETTLED_SHARE:
             return [mean for _, mean in sorted(zip(means, earlier, strict=True))]
@@ -85,13 +82,17 @@ def _farthest_point(points: DataFrame, features: Sequence[str], means: Means) ->
     """Pick a new mean for a segment that fell empty, or None if every point has its own."""
     if points.limit(len(means) + 1).count() <= len(means):
         return None
-    distance = F.array_min(F.array(*(_squared_distance(features, mean) for mean in means)))
+    distance = F.array_min(_squared_distances(features, means))
     return tuple(points.agg(F.max(F.struct(distance, *features))).first()[0][1:])
 
 
-def _squared_distance(features: Sequence[str], mean: tuple[float, ...]) -> Column:
-    gaps = [F.col(name) - value for name, value in zip(features, mean, strict=True)]
-    return sum(gap * gap for gap in gaps)
+def _squared_distances(features: Sequence[str], means: Means) -> Column:
+    """List a row's squared distance to each mean. As SQL text this is one call into the JVM."""
+    sums = (
+        " + ".join(f"pow(`{name}` - {value!r}D, 2)" for name, value in zip(features, mean, strict=True))
+        for mean in means
+    )
+    return F.expr(f"array({', '.join(sums)})")
 
 
 def _mean(features: Sequence[str]) -> Column:

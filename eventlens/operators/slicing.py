@@ -29,8 +29,6 @@ IS_SLICED = "_is_sliced"
 
 MIN_SLICE_ROWS = "spark.eventlens.minSliceRows"
 _DEFAULT_MIN_SLICE_ROWS = 50_000
-# Without keys, slices are the only parallelism there is, so they start much earlier.
-_MIN_SLICE_ROWS_WITHOUT_KEYS = 500
 
 _SLICES_PER_PARTITION = 2
 _SAMPLES_PER_SLICE = 32
@@ -74,20 +72,14 @@ class Slicing:
         return sliced.drop(_FIRST_SLICE, _CUTS_PASSED)
 
 
-def plan_slices(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], row_count: int | None = None
-) -> Slicing | None:
+def plan_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Slicing | None:
     """Find where to cut the busy keys of ``rows``, or return None if every key fits a task.
 
-    ``row_count`` saves a count when the caller knows it; an estimate will do. The cuts decide
-    only how work is divided, never what it returns.
+    Without keys, all rows count as one key. The cuts decide only how work is divided, never
+    what it returns.
     """
-    spark = rows.sparkSession
-    if row_count is None:
-        row_count = rows.count()
+    spark, row_count = rows.sparkSession, rows.count()
     smallest = int(spark.conf.get(MIN_SLICE_ROWS, str(_DEFAULT_MIN_SLICE_ROWS)))
-    if not keys:
-        smallest = min(smallest, _MIN_SLICE_ROWS_WITHOUT_KEYS)
     slice_count = _SLICES_PER_PARTITION * shuffle_partitions(spark)
     slice_rows = max(smallest, math.ceil(row_count / slice_count))
     if row_count < 2 * slice_rows:

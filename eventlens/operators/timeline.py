@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -40,26 +41,46 @@ class Running:
     combine: Callable[[Column, Column], Column]
     restart: Column | None = None
 
-    @classmethod
-    def sum(cls, value: Column, restart: Column | None = None) -> Running:
+    @staticmethod
+    def sum(value: Column, restart: Column | None = None) -> Running:
         """The sum of the values that are not null."""
-        return cls(value, F.sum, lambda left, right: F.coalesce(left + right, left, right), restart)
+        return Running(value, F.sum, _add, restart)
 
-    @classmethod
-    def count(cls, where: Column | None = None, restart: Column | None = None) -> Running:
+    @staticmethod
+    def count(where: Column | None = None, restart: Column | None = None) -> Running:
         """The number of rows, or of those for which ``where`` is true."""
         step = F.lit(1) if where is None else F.when(where, 1).otherwise(0)
-        return cls.sum(step.cast("long"), restart)
+        return _RunningCount(step.cast("long"), F.sum, _add, restart)
 
-    @classmethod
-    def max(cls, value: Column, restart: Column | None = None) -> Running:
+    @staticmethod
+    def max(value: Column, restart: Column | None = None) -> Running:
         """The greatest value."""
-        return cls(value, F.max, F.greatest, restart)
+        return Running(value, F.max, F.greatest, restart)
 
-    @classmethod
-    def min(cls, value: Column, restart: Column | None = None) -> Running:
+    @staticmethod
+    def min(value: Column, restart: Column | None = None) -> Running:
         """The smallest value."""
-        return cls(value, F.min, F.least, restart)
+        return Running(value, F.min, F.least, restart)
+
+    def in_slice(self, name: str, groups: Sequence[str], order: Sequence[str]) -> Column:
+        """Return the running aggregate of the column ``name`` within one slice."""
+        return self.in_segment(name, groups, order)
+
+    def in_segment(self, name: str, groups: Sequence[str], order: Sequence[str]) -> Column:
+        """Aggregate the column ``name`` over the rows so far that have seen as many restarts."""
+        segment = [] if self.restart is None else [_restarts(name)]
+        return self.aggregate(F.col(name)).over(_so_far([*groups, *segment], order))
+
+
+class _RunningCount(Running):
+    """Counts subtract exactly, so a restart needs no second sort by segment."""
+
+    def in_slice(self, name: str, groups: Sequence[str], order: Sequence[str]) -> Column:
+        so_far = _so_far(groups, order)
+        total = F.sum(name).over(so_far)
+        if self.restart is None:
+            return total
+        return total - F.max(F.when(self.restart, total - F.col(name)).otherwise(0)).over(so_far)
 
 
 @dataclass(frozen=True)
@@ -83,7 +104,6 @@ class Timeline:
         *,
         merge_copies: bool = False,
         carried: DataFrame | None = None,
-        row_count: int | None = None,
     ) -> Timeline:
         """Arrange rows by key and order. They are counted and sampled to find busy keys.
 
@@ -92,12 +112,13 @@ class Timeline:
         """
         if carried is not None:
             rows, order = rows.withColumn(CARRIED, F.lit(0)), [CARRIED, *order]
-        slicing = plan_slices(rows, keys, order, row_count)
+        slicing = plan_slices(rows, keys, order)
         rows = union_with(rows, carried)
         timeline = cls(slicing.assign(rows) if slicing else rows, keys, order, slicing is not None)
         if not merge_copies:
             return timeline
         rows = timeline.rows
+        # A flood of copies gets a shuffle of its own, before which each task merges its share.
         if timeline._groups and not (slicing and slicing.has_large_ties):
             rows = rows.repartition(*timeline._groups)
         return replace(timeline, rows=rows.groupBy(*rows.columns).agg(F.count("*").alias(COPIES)))
@@ -108,33 +129,33 @@ class Timeline:
 
     def running(self, **aggregates: Running) -> Timeline:
         """Add each aggregate's value after every row."""
-        values = {
-            name: self._resumed(name, aggregate.value) for name, aggregate in aggregates.items()
-        }
-        segments = {
-            _segment(name): F.count_if(aggregate.restart).over(_so_far(self._groups, self.order))
-            for name, aggregate in aggregates.items()
-            if aggregate.restart is not None
+        values = {name: self._resumed(name, each.value) for name, each in aggregates.items()}
+        restarts = {
+            _restarts(name): F.count_if(each.restart).over(_so_far(self._groups, self.order))
+            for name, each in aggregates.items()
+            if each.restart is not None
         }
-        inputs = self.rows.withColumns(segments | values)
-        local = _accumulate(inputs, aggregates, self._groups, self.order)
+        inputs = self.with_columns(**restarts, **values)
+        local = inputs.with_columns(
+            **{name: each.in_slice(name, self._groups, self.order) for name, each in aggregates.items()}
+        )
         if not self.is_sliced:
-            return replace(self, rows=local.drop(*segments))
+            return replace(self, rows=local.rows.drop(*restarts))
 
-        if segments:
-            ends = self._with_distance_to_end(local).where(F.col(IS_SLICED) & (F.col(_FROM_END) == 1))
+        if restarts:
+            ends = local.with_distance_to_end().rows.where(IS_SLICED).where(F.col(_FROM_END) == 1)
         else:
             # Without restarts the order inside a slice is irrelevant, so nothing is sorted.
             totals = [each.aggregate(F.col(name)).alias(name) for name, each in aggregates.items()]
-            ends = inputs.where(IS_SLICED).groupBy(*self._groups).agg(*totals)
-        joined = local.join(F.broadcast(self._totals_before(ends, aggregates)), SLICE, "left")
+            ends = inputs.rows.where(IS_SLICED).groupBy(*self._groups).agg(*totals)
+        joined = local.rows.join(F.broadcast(self._totals_before(ends, aggregates)), SLICE, "left")
         completed = {}
-        for name, aggregate in aggregates.items():
+        for name, each in aggregates.items():
             earlier = F.col(_before(name))
-            if aggregate.restart is not None:
-                earlier = F.when(F.col(_segment(name)) == 0, earlier)
-            completed[name] = aggregate.combine(earlier, F.col(name))
-        rows = joined.withColumns(completed).drop(*segments, *map(_before, aggregates))
+            if each.restart is not None:
+                earlier = F.when(F.col(_restarts(name)) == 0, earlier)
+            completed[name] = each.combine(earlier, F.col(name))
+        rows = joined.withColumns(completed).drop(*restarts, *map(_before, aggregates))
         return replace(self, rows=rows)
 
     def previous(self, **columns: Column) -> Timeline:
@@ -143,29 +164,37 @@ class Timeline:
 
     def looking_back(self, depth: int, **columns: Callable[[WindowSpec], Column]) -> Timeline:
         """Add window expressions that read a row and at most ``depth`` rows before it."""
-        within = Window.partitionBy(*self._groups).orderBy(*self.order)
-        local = {name: over(within) for name, over in columns.items()}
+        local = {name: over(self._in_order) for name, over in columns.items()}
         if not self.is_sliced:
             return self.with_columns(**local)
 
         # Only a slice's first rows look into other slices, and only at their last rows.
-        placed = self.rows.withColumn(_PLACE, F.row_number().over(within))
-        is_head = F.col(_PLACE) <= depth
+        placed = self.with_columns(**{_PLACE: F.row_number().over(self._in_order)})
+        is_head = F.col(IS_SLICED) & (F.col(_PLACE) <= depth)
         across = Window.partitionBy(*self.keys).orderBy(SLICE, _PLACE)
         heads = (
-            self._with_distance_to_end(placed)
-            .where(F.col(IS_SLICED) & (is_head | (F.col(_FROM_END) <= depth)))
-            .select(SLICE, _PLACE, *(over(across).alias(_before(n)) for n, over in columns.items()))
+            placed.with_distance_to_end()
+            .rows.where(IS_SLICED)
+            .where(is_head | (F.col(_FROM_END) <= depth))
+            .withColumns({_before(name): over(across) for name, over in columns.items()})
             .where(is_head)
+            .select(SLICE, _PLACE, *map(_before, columns))
         )
-        joined = placed.withColumns(local).join(F.broadcast(heads), [SLICE, _PLACE], "left")
+        joined = placed.rows.withColumns(local).join(F.broadcast(heads), [SLICE, _PLACE], "left")
         corrected = {
-            name: F.when(F.col(IS_SLICED) & is_head, F.col(_before(name))).otherwise(F.col(name))
-            for name in columns
+            name: F.when(is_head, F.col(_before(name))).otherwise(F.col(name)) for name in columns
         }
         rows = joined.withColumns(corrected).drop(_PLACE, *map(_before, columns))
         return replace(self, rows=rows)
 
+    def with_distance_to_end(self) -> Timeline:
+        """Prepare for :meth:`last_rows` now, so that it needs no sort of its own later."""
+        if _FROM_END in self.rows.columns:
+            return self
+        whole = self._in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        distance = F.count("*").over(whole) - F.row_number().over(self._in_order) + 1
+        return self.with_columns(**{_FROM_END: distance})
+
     def new_rows(self) -> DataFrame:
         """Return the rows that were not carried in, without the slicing columns."""
         rows = self.rows
@@ -173,17 +202,10 @@ class Timeline:
             rows = rows.where(F.col(CARRIED) == 0)
         return rows.drop(CARRIED, SLICE, IS_SLICED, _FROM_END)
 
-    def cached(self, cache: Callable[[DataFrame], DataFrame]) -> Timeline:
-        """Let :meth:`new_rows` and :meth:`last_rows` share one shuffle and sort."""
-        return replace(self, rows=cache(self._with_distance_to_end(self.rows)))
-
     def last_rows(self, depth: int = 1) -> DataFrame:
         """Return the last ``depth`` rows of every key, ready to be carried."""
-        rows = self.rows
-        if _FROM_END not in rows.columns:
-            rows = self._with_distance_to_end(rows)
         is_last = F.col(_FROM_END) <= depth
-        rows = rows.where(is_last)
+        rows = self.with_distance_to_end().rows.where(is_last)
         if self.is_sliced:
             backwards = Window.partitionBy(*self.keys).orderBy(F.desc(SLICE), _FROM_END)
             rows = rows.withColumn(_FROM_END, F.row_number().over(backwards)).where(is_last)
@@ -192,7 +214,11 @@ class Timeline:
 
     @property
     def _groups(self) -> list[str]:
-        return [*self.keys, IS_SLICED, SLICE] if self.is_sliced else list(self.keys)
+        return [*self.keys, SLICE, IS_SLICED] if self.is_sliced else list(self.keys)
+
+    @cached_property
+    def _in_order(self) -> WindowSpec:
+        return Window.partitionBy(*self._groups).orderBy(*self.order)
 
     def _resumed(self, name: str, value: Column) -> Column:
         """Let a key's last carried row stand for everything that was aggregated before."""
@@ -200,19 +226,16 @@ class Timeline:
             return value
         return F.when(F.col(CARRIED) == 0, value).when(F.col(CARRIED) == -1, F.col(name))
 
-    def _with_distance_to_end(self, rows: DataFrame) -> DataFrame:
-        within = Window.partitionBy(*self._groups).orderBy(*self.order)
-        whole = within.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        return rows.withColumn(_FROM_END, F.count("*").over(whole) - F.row_number().over(within) + 1)
-
     def _totals_before(self, ends: DataFrame, aggregates: dict[str, Running]) -> DataFrame:
         """Turn each slice's own totals into the totals that reach it from earlier slices."""
         restarts = {
-            _segment(name): F.sum(_segment(name)).over(_so_far(self.keys, [SLICE]))
-            for name, aggregate in aggregates.items()
-            if aggregate.restart is not None
+            _restarts(name): F.sum(_restarts(name)).over(_so_far(self.keys, [SLICE]))
+            for name, each in aggregates.items()
+            if each.restart is not None
         }
-        through = _accumulate(ends.withColumns(restarts), aggregates, self.keys, [SLICE])
+        through = ends.withColumns(restarts).withColumns(
+            {name: each.in_segment(name, self.keys, [SLICE]) for name, each in aggregates.items()}
+        )
         across = Window.partitionBy(*self.keys).orderBy(SLICE)
         return through.select(
             SLICE, *(F.lag(name).over(across).alias(_before(name)) for name in aggregates)
@@ -236,40 +259,28 @@ class Scan:
     merge_copies: bool = False
 
     def __call__(self, rows: DataFrame) -> DataFrame:
-        return self.output(self.timeline(rows))
+        return self.output(self.steps(self._start(rows, None)))
 
-    def timeline(
-        self, rows: DataFrame, carried: DataFrame | None = None, row_count: int | None = None
-    ) -> Timeline:
-        """Apply the steps to ``rows``, going on from any carried rows."""
-        start = Timeline.of(
-            rows,
-            self.keys,
-            self.order,
-            merge_copies=self.merge_copies,
-            carried=carried,
-            row_count=row_count,
-        )
-        return self.steps(start)
+    def resume(self, rows: DataFrame, carried: DataFrame | None = None) -> Timeline:
+        """Apply the steps to ``rows``, going on from any carried rows and ready to carry again."""
+        return self.steps(self._start(rows, carried).with_distance_to_end())
 
     def output(self, timeline: Timeline) -> DataFrame:
-        """Return the finished rows of a :meth:`timeline`."""
+        """Return the finished rows of a timeline that has been through the steps."""
         return self.finish(timeline.new_rows()).drop(COPIES)
 
     def then(self, steps: Callable[[Timeline], Timeline]) -> Scan:
         """Add further steps, which share this scan's shuffle."""
         return replace(self, steps=lambda timeline: steps(self.steps(timeline)))
 
+    def _start(self, rows: DataFrame, carried: DataFrame | None) -> Timeline:
+        return Timeline.of(
+            rows, self.keys, self.order, merge_copies=self.merge_copies, carried=carried
+        )
+
 
-def _accumulate(
-    rows: DataFrame, aggregates: dict[str, Running], groups: Sequence[str], order: Sequence[str]
-) -> DataFrame:
-    """Replace each aggregate's column by its running value within its group and segment."""
-    columns = {}
-    for name, aggregate in aggregates.items():
-        segment = [] if aggregate.restart is None else [_segment(name)]
-        columns[name] = aggregate.aggregate(F.col(name)).over(_so_far([*groups, *segment], order))
-    return rows.withColumns(columns)
+def _add(left: Column, right: Column) -> Column:
+    return F.coalesce(left + right, left, right)
 
 
 def _so_far(groups: Sequence[str], order: Sequence[str]) -> WindowSpec:
@@ -277,8 +288,8 @@ def _so_far(groups: Sequence[str], order: Sequence[str]) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
-def _segment(name: str) -> str:
-    return f"_segment_{name}"
+def _restarts(name: str) -> str:
+    return f"_restarts_{name}"
 
 
 def _before(name: str) -> str:

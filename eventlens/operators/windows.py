@@ -41,6 +41,15 @@ def with_event_time(rows: DataFrame, time: str, delay: timedelta = NO_DISORDER)
     return timed.withWatermark(EVENT_TIME, _duration(micros(delay + _TIE_ALLOWANCE)))
 
 
+def distinct_in_time(timed: DataFrame, *columns: Column | str) -> DataFrame:
+    """Emit each combination of ``EVENT_TIME`` and ``columns`` once, as the watermark passes it.
+
+    Unlike ``dropDuplicates``, an aggregation merges copies before the shuffle, so a record that
+    is resent without end does not pile up in one task.
+    """
+    return timed.groupBy(EVENT_TIME, *columns).count().drop("count")
+
+
 def time_window(size: timedelta, slide: timedelta | None = None, of: str = EVENT_TIME) -> Column:
     """Group by epoch-aligned windows of ``EVENT_TIME``, or of the ``window`` of an earlier step."""
     step = micros(slide or size)

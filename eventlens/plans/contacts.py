@@ -128,7 +128,10 @@ def contact_age_join_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Join a stream of records to a stream of ages, whichever side arrives first."""
     contacts, ages = (read_table(spark, sf_dir, name) for name in ("contacts", "contact_ages"))
     salts = JoinSalts.from_history(contacts, ages, "id")
-    with replayed(contacts) as contact_stream, replayed(ages) as age_stream:
+    with (
+        replayed(contacts, deliveries=3) as contact_stream,
+        replayed(ages, deliveries=3) as age_stream,
+    ):
         return jobs.join_age_streams(contact_stream, age_stream, StreamRun.in_scratch(spark), salts)
 
 
@@ -142,7 +145,7 @@ def contact_latest_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Merge batches of records, in no particular order, into a table of newest good versions."""
     latest = jobs.LatestContacts(scratch_folder(spark, "latest-contacts"))
     with in_batches(read_table(spark, sf_dir, "contacts")) as batches:
-        for batch_no, contacts in batches:
+        for batch_no, contacts in enumerate(batches, start=1):
             latest.merge(contacts, batch_no)
     return latest.read()
 

@@ -123,11 +123,10 @@ FROM spells GROUP BY user_id, visit
 
 def streak_state_incremental_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Build each user's streak and alert totals through a series of separate batch runs."""
-    folder = scratch_folder(spark, "user-totals")
+    totals = streak_history.UserTotals(scratch_folder(spark, "user-totals"))
     with in_batches(read_table(spark, sf_dir, "user_events"), "seq") as batches:
-        totals = streak_history.UserTotals(folder)
-        for batch_no, events in batches:
-            totals.merge(events, batch_no)
+        for events in batches:
+            totals.merge(events)
     return totals.read()
 
 

@@ -36,7 +36,7 @@ class VersionedTable:
     """A folder of numbered versions, each the whole table or the rows of the keys that changed.
 
     A version is published by one rename and never rewritten. A failed run therefore leaves the
-    earlier table readable, and a run that repeats a version number changes nothing. Superseded
+    earlier table readable, and a run whose version number is not new changes nothing. Superseded
     versions are removed only by the object that wrote them.
     """
 
@@ -135,6 +135,8 @@ class VersionedTable:
 
     def _publish(self, rows: DataFrame, version: int, kind: str) -> None:
         self._schema = self._schema or rows.schema
+        if any(_number(stored) >= version for stored in self.folder.children()):
+            return
         if self._partition_by:
             rows = rows.hint("rebalance", *self._partition_by)
         writer = rows.write.partitionBy(*self._partition_by)

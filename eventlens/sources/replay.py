@@ -15,8 +15,6 @@ from eventlens.session import shuffle_partitions
 from eventlens.sources.feeds import END_OF_INPUT, FORMAT_OPTIONS, closing_row, read_feed
 from eventlens.storage import Location, temporary_folder
 
-MIN_DELIVERIES = 3
-
 _MIN_FILE_ROWS = 25_000
 _MAX_FILE_ROWS = 4_000_000
 _TIE_BREAK_SEED = 29
@@ -35,7 +33,7 @@ class Replay:
         folder: Location,
         order: Sequence[str] = (),
         *,
-        deliveries: int = MIN_DELIVERIES,
+        deliveries: int = 2,
         file_format: str = "parquet",
         closed: bool = False,
     ) -> None:
@@ -86,17 +84,19 @@ class Replay:
 
 
 @contextmanager
-def replayed(rows: DataFrame, *order: str, closed: bool = False) -> Iterator[DataFrame]:
+def replayed(
+    rows: DataFrame, *order: str, deliveries: int = 2, closed: bool = False
+) -> Iterator[DataFrame]:
     """Lend ``rows`` as a stream in the given order. The copy is removed when the block ends."""
     with temporary_folder(rows.sparkSession, "replay") as folder:
-        yield Replay(rows, folder, order, closed=closed).release().stream()
+        yield Replay(rows, folder, order, deliveries=deliveries, closed=closed).release().stream()
 
 
 @contextmanager
-def in_batches(rows: DataFrame, *order: str) -> Iterator[Iterator[tuple[int, DataFrame]]]:
-    """Lend ``rows`` as consecutive batches, numbered from 1."""
+def in_batches(rows: DataFrame, *order: str, count: int = 3) -> Iterator[Iterator[DataFrame]]:
+    """Lend ``rows`` as at least ``count`` consecutive batches."""
     with temporary_folder(rows.sparkSession, "batches") as folder:
-        yield enumerate(Replay(rows, folder, order).batches(), start=1)
+        yield Replay(rows, folder, order, deliveries=count).batches()
 
 
 def _layout(row_count: int, deliveries: int, tasks: int) -> tuple[int, int]:

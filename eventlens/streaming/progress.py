@@ -9,7 +9,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.functions.columns import join_on_keys
+from eventlens.functions.columns import join_on_keys, union_with
 from eventlens.sinks.delivery_log import DeliveryLog
 from eventlens.sinks.versioned_table import VersionedTable
 from eventlens.storage import Location, OwnedLocation
@@ -66,7 +66,7 @@ class ReplayFilter:
         ).first()
         self._bookmark.save(delivery.number, newest or reached)
         if replay_count:
-            self._replays.append(delivery.rows.where(~is_fresh), delivery.number)
+            delivery.alongside(self._replays.append, delivery.rows.where(~is_fresh), delivery.number)
         return delivery.rows.where(is_fresh)
 
 
@@ -74,14 +74,15 @@ class OffsetFilter:
     """Drops redelivered messages of a topic, whose order holds only within each partition."""
 
     def __init__(self, run: StreamRun) -> None:
-        self._offsets = VersionedTable(run.state("offsets"), ["partition_no"])
+        self._offsets = VersionedTable(run.state("offsets"))
 
     def fresh_rows(self, delivery: Delivery) -> DataFrame:
         """Return each message of the delivery once, unless an earlier delivery held it."""
         messages = delivery.rows
         consumed = self._offsets.read_before(delivery.number)
         offsets = messages.select("partition_no", F.col("msg_offset").alias("consumed"))
-        self._offsets.merge(offsets, delivery.number, consumed=F.max("consumed"))
+        reached = union_with(offsets, consumed).groupBy("partition_no").agg(F.max("consumed"))
+        delivery.alongside(self._offsets.replace, reached.toDF(*offsets.columns), delivery.number)
         if consumed is not None:
             is_fresh = F.coalesce(F.col("msg_offset") > F.col("consumed"), F.lit(True))
             messages = messages.join(consumed, "partition_no", "left").where(is_fresh)
@@ -99,7 +100,7 @@ class FirstSeen:
         """Store and return those of ``rows``, which have distinct keys, whose key is new."""
         seen = self._log.read(rows.schema, before=delivery.number).select(*self._keys)
         admitted = delivery.cache(join_on_keys(rows, seen, self._keys, "left_anti"))
-        self._log.append(admitted, delivery.number)
+        delivery.alongside(self._log.append, admitted, delivery.number)
         return admitted
 
     def read(self, schema: str) -> DataFrame:

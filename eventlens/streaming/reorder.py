@@ -54,8 +54,8 @@ class ReorderBuffer:
             watermark = END_OF_TIME
         self._watermarks.save(delivery.number, watermark)
         if late_count:
-            self._late.append(rows.where(due < earlier), delivery.number)
+            delivery.alongside(self._late.append, rows.where(due < earlier), delivery.number)
 
         held = union_with(rows.where(due >= earlier), self._waiting.read_before(delivery.number))
-        self._waiting.replace(held.where(due >= watermark), delivery.number)
+        delivery.alongside(self._waiting.replace, held.where(due >= watermark), delivery.number)
         return Release(held.where(due < watermark), watermark)

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -28,6 +30,8 @@ class Delivery:
     def __init__(self, rows: DataFrame, number: int) -> None:
         self.number = number
         self._cleanup = ExitStack()
+        self._threads = ThreadPoolExecutor()
+        self._side_writes: list[Future] = []
         self._received = self.cache(rows)
         self.rows = self._received.where(~is_closing(rows)).drop(END_OF_INPUT)
 
@@ -35,7 +39,15 @@ class Delivery:
         return self
 
     def __exit__(self, *error: object) -> None:
-        self._cleanup.close()
+        with self._cleanup:
+            self._threads.shutdown()
+            for write in self._side_writes:
+                write.result()
+
+    def alongside(self, write: Callable[..., None], *arguments: object) -> None:
+        """Start a write that nothing in this delivery reads. The delivery fails if it does."""
+        in_job_group = inheritable_thread_target(self.rows.sparkSession)(write)
+        self._side_writes.append(self._threads.submit(in_job_group, *arguments))
 
     def cache(self, rows: DataFrame) -> DataFrame:
         """Cache an intermediate result until the delivery is done."""
@@ -100,6 +112,10 @@ class StreamRun:
         """The output for rows that the job cannot use."""
         return self.log("quarantine")
 
+    def set_aside(self, delivery: Delivery, rows: DataFrame) -> None:
+        """Put rows of a delivery into the quarantine."""
+        delivery.alongside(self.quarantine.append, rows, delivery.number)
+
     def for_each_delivery(self, stream: DataFrame, handle: Callable[[Delivery], None]) -> None:
         """Hand over each micro-batch of a stream that has no stateful operator of its own."""
 

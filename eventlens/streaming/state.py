@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from eventlens.custom.keyed import NEXT_TIMER, KeyedProcess
 from eventlens.functions.clock import END_OF_TIME
-from eventlens.operators.timeline import CARRIED, Scan
+from eventlens.operators.timeline import CARRIED, Scan, Timeline
 from eventlens.sinks.versioned_table import VersionedTable
 from eventlens.storage import Location
 from eventlens.streaming.run import Delivery
@@ -37,21 +37,30 @@ class ScanState:
     def advance(self, delivery: Delivery, rows: DataFrame) -> DataFrame:
         """Scan ``rows``, save the state of their keys and return their output."""
         revision = self._table.revise(delivery.number, rows)
-        timeline = self._scan.timeline(rows, revision.stored).cached(delivery.cache)
-        revision.commit(timeline.last_rows(self._scan.depth))
+        timeline = self._resume(delivery, rows, revision.stored)
+        delivery.alongside(revision.commit, timeline.last_rows(self._scan.depth))
         return self._scan.output(timeline)
 
     def advance_and_expire(self, delivery: Delivery, rows: DataFrame, keep: Column) -> DataFrame:
-        """Like :meth:`advance`, but release the state of every key whose last row fails ``keep``."""
-        stored = self._table.read_before(delivery.number)
-        timeline = self._scan.timeline(rows, stored).cached(delivery.cache)
-        self._table.replace(timeline.last_rows(self._scan.depth).where(keep), delivery.number)
+        """Like :meth:`advance`, but release the state of each key whose last row fails ``keep``."""
+        timeline = self._resume(delivery, rows, self._table.read_before(delivery.number))
+        alive = timeline.last_rows(self._scan.depth).where(keep)
+        delivery.alongside(self._table.replace, alive, delivery.number)
         return self._scan.output(timeline)
 
+    def last_delivery(self) -> int:
+        """Return the number of the newest delivery in the state, or 0 if there is none."""
+        return self._table.next_version() - 1
+
     def read(self) -> DataFrame:
         """Return the saved last row of every key."""
         return self._table.read().where(F.col(CARRIED) == -1).drop(CARRIED)
 
+    def _resume(self, delivery: Delivery, rows: DataFrame, carried: DataFrame | None) -> Timeline:
+        timeline = self._scan.resume(rows, carried)
+        delivery.cache(timeline.rows)
+        return timeline
+
 
 class ProcessState:
     """Runs a :class:`KeyedProcess` over deliveries, saving each key's state and timers."""
@@ -72,5 +81,5 @@ class ProcessState:
         revision = self._table.revise(delivery.number, touched)
         outcome = self._process.run(rows, delivery.scratch(), revision.stored, watermark)
         delivery.cache(outcome.rows)
-        revision.commit(outcome.states)
+        delivery.alongside(revision.commit, outcome.states)
         return outcome.output

@@ -83,7 +83,8 @@ def physical_plan(result):
 class Feed:
     """A feed in which every call of ``deliver`` makes exactly one delivery."""
 
-    def __init__(self, folder, schema):
+    def __init__(self, folder, schema, closable=False):
+        self._closable = closable
         self.folder = folder.make_folder()
         self._schema = SCHEMAS.get(schema, schema)
         self._count = 0
@@ -101,7 +102,22 @@ class Feed:
         return self
 
     def stream(self):
-        return read_feed(self.folder, self._schema, closable=True, files_per_delivery=1)
+        return read_feed(self.folder, self._schema, closable=self._closable, files_per_delivery=1)
+
+
+def run_with_restart(job, run, schema, deliveries, closed=False):
+    """Run a job on its first delivery, stop, add the others and start it again."""
+    feed = Feed(run.output / "_input", schema, closable=closed).deliver(deliveries[0])
+    job(feed.stream(), run)
+    feed.deliver(*deliveries[1:])
+    return job((feed.close() if closed else feed).stream(), run)
+
+
+def forget_last_commit(run):
+    """Leave a checkpoint as a crash does that comes after a delivery's writes but before its commit."""
+    last = max((run.checkpoint / "commits").children(), key=lambda file: int(file.name))
+    Path(last.path).unlink()
+    Path(last.path).with_name(f".{last.name}.crc").unlink(missing_ok=True)
 
 
 def _arrow_table(rows, schema):
