@@ -37,7 +37,9 @@ from eventlens.jobs import (
 from eventlens.session import build_session
 from eventlens.sources.feeds import close_feed, read_feed
 from eventlens.sources.tables import SCHEMAS
+from eventlens.sources.topics import FolderTopic, Start, Topic, topic_at
 from eventlens.storage import Location
+from eventlens.streaming.history import checkpoint_history
 from eventlens.streaming.run import StreamRun
 
 _UNITS = {"ms": "milliseconds", "s": "seconds", "m": "minutes", "h": "hours", "d": "days"}
@@ -53,34 +55,48 @@ def duration(text: str) -> timedelta:
     return timedelta(**{_UNITS[match[2]]: int(match[1])})
 
 
-_OPTION_TYPES = {int: int, str: str, timedelta: duration, MessageFormat: greetings.greeting_format}
+# How the text of an option becomes a parameter of each type.
+_OPTION_TYPES = {
+    int: int,
+    str: str,
+    Start: str,
+    timedelta: duration,
+    MessageFormat: greetings.greeting_format,
+}
+_TOPIC_HELP = "kafka://host:port/name, pulsar://host:port/name or a folder"
 
 
 @dataclass(frozen=True)
 class Command:
     """A job whose first parameter is filled from ``--input``, which has the given schema.
 
-    A job that takes a :class:`StreamRun` gets its input as a stream. A batch job that takes no
-    output folder has its result written to ``--output``.
+    A job that takes a :class:`StreamRun` gets its input as a stream, unless it ``reads_history``.
+    A batch job that takes no output folder has its result written to ``--output``.
     """
 
     job: Callable[..., Any]
     schema: str = ""
     file_format: str = "parquet"
     fixed: dict[str, Any] = field(default_factory=dict)
+    reads_history: bool = False
 
     def declare(self, parser: argparse.ArgumentParser) -> None:
         """Add the job's options to its parser."""
-        parser.add_argument("--input", required=True, help="folder to read")
+        (_, input_type), *others = self._parameter_types.items()
+        takes_topic = input_type is Topic or (self._has_run and self.schema == "topic_messages")
+        source = _TOPIC_HELP if takes_topic else "folder to read"
+        parser.add_argument("--input", required=True, help=source)
         parser.add_argument("--output", required=True, help="folder to write")
-        if self._is_streaming:
+        if self._has_run:
             parser.add_argument("--checkpoint", required=True, help="folder for offsets and state")
             parser.add_argument("--interval", help="keep polling, for example '10 seconds'")
         parameters = inspect.signature(self.job).parameters
-        for name, kind in list(self._parameter_types.items())[1:]:
+        for name, kind in others:
             flag, default = f"--{name.replace('_', '-')}", parameters[name].default
             if kind is DataFrame:
                 parser.add_argument(flag, required=True, help="Parquet table to look up in")
+            elif kind is Topic:
+                parser.add_argument(flag, required=True, help=_TOPIC_HELP)
             elif kind in _OPTION_TYPES and default is inspect.Parameter.empty:
                 parser.add_argument(flag, type=_OPTION_TYPES[kind], required=True)
             elif kind in _OPTION_TYPES:
@@ -90,18 +106,20 @@ class Command:
 
     def __call__(self, spark: SparkSession, options: argparse.Namespace) -> None:
         (_, input_type), *others = self._parameter_types.items()
-        arguments = dict(self.fixed)
+        arguments, run = dict(self.fixed), None
         for name, kind in others:
             if kind is StreamRun:
                 paths = options.output, options.checkpoint
-                arguments[name] = StreamRun.at(spark, *paths, options.interval)
+                arguments[name] = run = StreamRun.at(spark, *paths, options.interval)
             elif kind is Location:
                 arguments[name] = Location(spark, options.output)
             elif kind is DataFrame:
                 arguments[name] = spark.read.schema(SCHEMAS[name]).parquet(getattr(options, name))
+            elif kind is Topic:
+                arguments[name] = topic_at(spark, getattr(options, name))
             elif kind in _OPTION_TYPES:
                 arguments[name] = getattr(options, name)
-        result = self.job(self._open(Location(spark, options.input), input_type), **arguments)
+        result = self.job(self._open(Location(spark, options.input), input_type, run), **arguments)
         if not any(kind in (StreamRun, Location) for _, kind in others):
             result.write.parquet(options.output)
 
@@ -116,16 +134,20 @@ class Command:
         }
 
     @property
-    def _is_streaming(self) -> bool:
+    def _has_run(self) -> bool:
         return StreamRun in self._parameter_types.values()
 
-    def _open(self, folder: Location, wanted: type) -> DataFrame | Location:
-        schema = SCHEMAS.get(self.schema, self.schema)
-        if wanted is Location:
-            return folder
-        if self._is_streaming:
-            return read_feed(folder, schema, self.file_format, closable=self.schema in _TIMED)
-        return folder.spark.read.schema(schema).load(folder.path, self.file_format)
+    def _open(
+        self, source: Location, wanted: type, run: StreamRun | None
+    ) -> DataFrame | Location | Topic:
+        schema, topic = SCHEMAS.get(self.schema, self.schema), topic_at(source.spark, source.path)
+        if wanted is not DataFrame:
+            return topic if wanted is Topic else source
+        if run is None or self.reads_history:
+            return source.spark.read.schema(schema).load(source.path, self.file_format)
+        if not isinstance(topic, FolderTopic):
+            return topic.subscribe(run)
+        return read_feed(source, schema, self.file_format, closable=self.schema in _TIMED)
 
 
 COMMANDS = {
@@ -134,16 +156,20 @@ COMMANDS = {
     "alerts-expiring": Command(alerts.raise_expiring_alerts, "user_events"),
     "alerts-dashboard": Command(alerts.keep_dashboard, "user_events"),
     "alerts-backfill": Command(streak_history.backfill_alerts, "user_events"),
+    "alerts-warm-start": Command(alerts.start_from_history, "user_events", reads_history=True),
+    "alerts-order-audit": Command(streak_history.order_dependent_alerts, "user_events"),
     "streak-episodes": Command(streak_history.episodes, "user_events"),
     "streak-thresholds": Command(streak_history.threshold_sweep, "user_events"),
     "users-most-alerted": Command(streak_history.most_alerted_users, "user_events"),
     "users-visits": Command(streak_history.visit_streaks, "user_events"),
+    "users-totals": Command(streak_history.merge_user_totals, "user_events"),
     "users-ingest": Command(user_activity.ingest_events, "user_events"),
     "users-bursts": Command(user_activity.find_bursts, "user_events"),
     "users-unresolved": Command(user_activity.flag_unresolved, "user_events"),
     "users-hourly": Command(user_activity.estimate_hourly_users, "user_events"),
     "users-lockstep": Command(user_models.lockstep_groups, "user_events"),
     "users-segments": Command(user_models.segment_users, "user_events"),
+    "users-next-event": Command(user_models.evaluate_next_event_model, "user_events"),
     "prices-windows": Command(price_windows.store_window_totals, "price_events"),
     "prices-sessions": Command(price_windows.store_session_totals, "price_events"),
     "prices-dedup": Command(price_windows.drop_resends, "price_events"),
@@ -157,6 +183,8 @@ COMMANDS = {
     "prices-smoothed": Command(price_running.store_folded_prices, "price_events"),
     "prices-drop-late": Command(late_data.total_prices_dropping_late, "price_events"),
     "prices-corrected": Command(late_data.total_prices_with_corrections, "price_events"),
+    "prices-late": Command(late_data.late_prices, "price_events"),
+    "prices-delays": Command(late_data.sweep_price_delays, "price_events"),
     "ticks-windows": Command(ticks.write_window_counts, "ticks"),
     "ticks-sessions": Command(ticks.write_session_counts, "ticks"),
     "ticks-drop-late": Command(late_data.count_ticks_dropping_late, "ticks"),
@@ -165,6 +193,9 @@ COMMANDS = {
     "contacts-countries": Command(contacts.store_countries, "contacts"),
     "contacts-edit": Command(contacts.store_edited_contacts, "contacts"),
     "contacts-edit-filter": Command(contacts.edit_and_filter, "contacts"),
+    "contacts-ages": Command(contacts.join_ages, "contacts"),
+    "contacts-latest": Command(contacts.merge_latest_contacts, "contacts"),
+    "countries-ages": Command(countries.age_profile, "contacts"),
     "countries-new": Command(countries.publish_new_countries, "contacts"),
     "countries-changes": Command(countries.publish_count_and_max_changes, "contacts"),
     "countries-rolling-sum": Command(countries.publish_rolling_tel_sums, "contacts"),
@@ -182,6 +213,10 @@ COMMANDS = {
     "words-by-language": Command(words.top_words, "documents"),
     "draws-running-counts": Command(words.write_running_counts, "word_draws"),
     "draws-changes": Command(words.publish_draw_changes, "word_draws"),
+    "topic-publish": Command(messages.publish_rows, "greetings"),
+    "topic-receive": Command(messages.receive_rows),
+    "topic-relay": Command(messages.relay_texts, "topic_messages"),
+    "topic-alerts": Command(messages.alert_from_topic, "topic_messages"),
     "topic-consume": Command(messages.consume_topic, "topic_messages"),
     "topic-audit": Command(messages.audit_offsets, "topic_messages"),
     "search-indexes": Command(search.keep_indexes, "search_docs"),
@@ -191,18 +226,18 @@ COMMANDS = {
 
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Find the queries of :mod:`eventlens.plans`."""
-    found = {}
+    found, signature = {}, {"spark": SparkSession, "sf_dir": str, "return": DataFrame}
     for module in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
         functions = inspect.getmembers(importlib.import_module(module.name), inspect.isfunction)
         for name, function in functions:
-            if get_type_hints(function) == {"spark": SparkSession, "sf_dir": str, "return": DataFrame}:
+            if get_type_hints(function) == signature:
                 found[name] = function
     return found
 
 
 def build_parser() -> argparse.ArgumentParser:
     """Describe all commands."""
-    parser = argparse.ArgumentParser(prog="eventlens", description="Keyed event analytics on Spark.")
+    parser = argparse.ArgumentParser(prog="eventlens", description="Keyed event analytics.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def add(name: str, action: Callable, documented: Callable) -> argparse.ArgumentParser:
@@ -218,6 +253,8 @@ def build_parser() -> argparse.ArgumentParser:
     snapshot.add_argument("--checkpoint", required=True, help="the alert job's checkpoint folder")
     snapshot.add_argument("--output", required=True, help="folder to write")
     add("close-feed", _close_feed, close_feed).add_argument("--input", required=True)
+    status = add("status", _show_checkpoints, checkpoint_history)
+    status.add_argument("--checkpoint", required=True, help="any streaming job's checkpoint folder")
     query = add("query", _run_query, _run_query)
     query.add_argument("name", choices=sorted(named_queries()), metavar="name", help="%(choices)s")
     query.add_argument("--tables", required=True, help="folder with one <table>.parquet per table")
@@ -239,6 +276,11 @@ def _close_feed(spark: SparkSession, options: argparse.Namespace) -> None:
     close_feed(Location(spark, options.input))
 
 
+def _show_checkpoints(spark: SparkSession, options: argparse.Namespace) -> None:
+    history = checkpoint_history(Location(spark, options.checkpoint))
+    history.orderBy("delivery", ascending=False).show(truncate=False)
+
+
 def _run_query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a named query over a folder of stored tables."""
     result = named_queries()[options.name](spark, options.tables)

@@ -10,14 +10,13 @@ import pickle
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Iterator, Sequence
 from functools import reduce
-from itertools import groupby
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from eventlens.custom.partitions import map_partitions, record_maker
+from eventlens.custom.partitions import map_groups, map_partitions, record_maker
 from eventlens.functions.columns import union_with
 from eventlens.sinks.versioned_table import VersionedTable
 from eventlens.storage import Location
@@ -85,8 +84,7 @@ class AggregateTable:
 def _accumulate(
     rows: DataFrame, keys: Sequence[str], aggregate: Aggregate, retract: Column | None
 ) -> DataFrame:
-    columns = rows.columns
-    key_places = [columns.index(key) for key in keys]
+    make_record, width = record_maker(rows.columns), len(keys)
 
     def drain(accumulators: dict) -> Iterator[tuple]:
         while accumulators:
@@ -94,31 +92,30 @@ def _accumulate(
             yield (*key, pickle.dumps(accumulator))
 
     def fold(values: Iterator[tuple]) -> Iterator[tuple]:
-        make_record, accumulators = record_maker(columns), {}
-        for *fields, is_retraction in values:
-            key = tuple(fields[place] for place in key_places)
+        accumulators = {}
+        for row in values:
+            key, is_retraction = row[:width], row[width]
             step = aggregate.undo if is_retraction else aggregate.add
             current = accumulators[key] if key in accumulators else aggregate.start()
-            accumulators[key] = step(current, make_record(fields))
+            accumulators[key] = step(current, make_record(row[width + 1 :]))
             if len(accumulators) >= _MAX_OPEN_KEYS:
                 yield from drain(accumulators)
         yield from drain(accumulators)
 
-    flagged = rows.withColumn("_is_retraction", F.lit(False) if retract is None else retract)
-    return map_partitions(flagged, fold, _accumulator_schema(rows, keys))
+    flagged = rows.select(
+        *(F.col(key).alias(f"_key_{key}") for key in keys),
+        (F.lit(False) if retract is None else retract).alias("_is_retraction"),
+        "*",
+    )
+    schema = StructType([rows.schema[key] for key in keys]).add(_ACCUMULATOR, "binary")
+    return map_partitions(flagged, fold, schema)
 
 
 def _merge(partials: DataFrame, keys: Sequence[str], aggregate: Aggregate) -> DataFrame:
-    def merge_groups(values: Iterator[tuple]) -> Iterator[tuple]:
-        for key, group in groupby(values, key=lambda row: row[:-1]):
-            merged = reduce(aggregate.merge, (pickle.loads(row[-1]) for row in group))
-            yield (*key, pickle.dumps(merged), list(aggregate.finish(merged)))
+    def merge(key: tuple, values: Iterator[tuple]) -> Iterator[tuple]:
+        merged = reduce(aggregate.merge, (pickle.loads(partial) for (partial,) in values))
+        yield pickle.dumps(merged), list(aggregate.finish(merged))
 
     results = ArrayType(StructType.fromDDL(aggregate.result_schema))
-    grouped = partials.select(*keys, _ACCUMULATOR).repartition(*keys).sortWithinPartitions(*keys)
-    schema = _accumulator_schema(partials, keys).add(_RESULTS, results)
-    return map_partitions(grouped, merge_groups, schema)
-
-
-def _accumulator_schema(rows: DataFrame, keys: Sequence[str]) -> StructType:
-    return StructType([rows.schema[key] for key in keys]).add(_ACCUMULATOR, "binary")
+    schema = StructType().add(_ACCUMULATOR, "binary").add(_RESULTS, results)
+    return map_groups(partials, keys, [_ACCUMULATOR], merge, schema)

@@ -1,100 +1,41 @@
-"""A caller's logic with per-key state and event-time timers.
+"""Running a caller's :class:`~eventlens.custom.logic.KeyedLogic` over keyed, ordered rows.
 
-Such logic is sequential, yet most of it forgets: after a normal event, a pause or some hundred
-smoothing steps, the state no longer depends on how it began. So the slices of a busy key all
-start from a blank state, and are then run again from the state that the slice before them ended
-in. Once a pass changes no state that is handed over, the result equals the sequential one. A key
-whose state keeps changing is streamed through a single task instead.
+Such logic is sequential, so each slice of a busy key must be handed the state that the slice
+before it ends in. Those states are found in one of two ways:
+
+* Skippable logic summarizes all slices in parallel, and the summaries are then applied in turn.
+* Other logic mostly forgets: after a normal event, a pause or some hundred smoothing steps, the
+  state no longer depends on how it began. So all slices start from a blank state, and are then
+  run again from the states that this gave. Once a pass changes none of them, they equal the
+  sequential ones. A key whose states keep changing is streamed through a single task instead.
 """
 
 from __future__ import annotations
 
-import heapq
 import pickle
-from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import groupby
-from typing import Any
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from eventlens.custom.partitions import map_partitions, record_maker
+from eventlens.custom.logic import KeyContext, KeyedLogic, SkippableLogic
+from eventlens.custom.partitions import map_groups, record_maker
 from eventlens.functions.clock import END_OF_TIME, event_micros
 from eventlens.functions.columns import join_on_keys, union_with
 from eventlens.operators.slicing import IS_SLICED, SLICE, plan_slices
-from eventlens.session import shuffle_partitions
 from eventlens.storage import Location, materialize, scratch_folder
 
+# Set on the rows that hold a saved context instead of a record.
 STATE = "_state"
 NEXT_TIMER = "_next_timer"
 
 _TIME = "_time"
 _OUTPUT = "_output"
+_SUMMARY = "_summary"
 _UNSETTLED = "_unsettled"
 _MAX_PASSES = 3
-_BLANK_STATE = pickle.dumps((None, []))
-
-
-class KeyContext:
-    """What the logic sees of one key. Times are epoch microseconds.
-
-    ``state`` is the logic's own picklable value. A key whose state is None and that has no
-    timers takes up no space.
-    """
-
-    def __init__(self, key: tuple) -> None:
-        self.key = key
-        self.time = -END_OF_TIME
-        self.state: Any = None
-        self._timers: set[int] = set()
-        self._queue: list[int] = []
-
-    def set_timer(self, time: int) -> None:
-        """Ask for a call once event time has passed ``time``. Equal timers are one."""
-        self._timers.add(time)
-        heapq.heappush(self._queue, time)
-
-    def cancel_timer(self, time: int) -> None:
-        """Withdraw a timer, if it is still set."""
-        self._timers.discard(time)
-
-    def timers_before(self, limit: int) -> Iterator[int]:
-        """Take the timers that are due, earliest first, and move ``time`` to each."""
-        while self._queue and self._queue[0] < limit:
-            time = heapq.heappop(self._queue)
-            if time in self._timers:
-                self._timers.remove(time)
-                self.time = time
-                yield time
-
-    def saved(self) -> tuple[bytes | None, int | None]:
-        """Return the stored form of this context and its earliest timer."""
-        if self.state is None and not self._timers:
-            return None, None
-        return pickle.dumps((self.state, sorted(self._timers))), min(self._timers, default=None)
-
-    def restore(self, saved: bytes) -> None:
-        """Go on from a stored context."""
-        self.state, self._queue = pickle.loads(saved)
-        self._timers = set(self._queue)
-
-
-class KeyedLogic(ABC):
-    """What to do on a record and on a timer. Both may run more than once, so keep them pure."""
-
-    # The columns of the tuples that the two methods yield, as DDL.
-    output_schema: str
-
-    @abstractmethod
-    def on_record(self, record: tuple, context: KeyContext) -> Iterable[tuple]:
-        """Handle a key's next record, which comes as a named tuple."""
-
-    def on_timer(self, context: KeyContext) -> Iterable[tuple]:
-        """Handle the timer at ``context.time``, after all records up to and including that time."""
-        return ()
 
 
 @dataclass(frozen=True)
@@ -106,12 +47,12 @@ class Outcome:
     @property
     def output(self) -> DataFrame:
         """The rows that the logic yielded."""
-        return self.rows.where(F.col(_OUTPUT).isNotNull()).select(f"{_OUTPUT}.*")
+        return self.rows.where(F.col(STATE).isNull()).select(f"{_OUTPUT}.*")
 
     @property
     def states(self) -> DataFrame:
         """The keys, ``STATE`` and ``NEXT_TIMER`` of every key that the run visited."""
-        is_final = F.col(_OUTPUT).isNull() & F.col(SLICE).isNull()
+        is_final = F.col(STATE).isNotNull() & F.col(SLICE).isNull()
         return self.rows.where(is_final).drop(_OUTPUT, SLICE)
 
 
@@ -133,23 +74,61 @@ class KeyedProcess:
         scratch: Location,
         states: DataFrame | None = None,
         watermark: int = END_OF_TIME,
+        row_count: int | None = None,
     ) -> Outcome:
         """Go on from ``states``, and fire the timers that lie before ``watermark``."""
         columns = rows.columns
         if self.time:
             rows = rows.where(F.col(self.time).isNotNull())
-        slicing = plan_slices(rows, self.keys, self.order)
+        slicing = plan_slices(rows, self.keys, self.order, row_count)
         now = event_micros(rows, self.time) if self.time else F.lit(-END_OF_TIME)
         inputs = rows.withColumns({_TIME: now, STATE: F.lit(None).cast("binary")})
         if states is not None:
-            inputs = union_with(inputs, states.where(F.col(STATE).isNotNull()).drop(NEXT_TIMER))
-        if slicing:
-            inputs = self._with_handovers(slicing.assign(inputs), columns, scratch)
-        else:
+            inputs = union_with(inputs, states.where(F.length(STATE) > 0).drop(NEXT_TIMER))
+
+        if not slicing:
             inputs = inputs.withColumn(SLICE, F.lit(None).cast("int"))
+        elif isinstance(self.logic, SkippableLogic):
+            inputs = self._with_skipped_states(slicing.assign(inputs), columns, self.logic)
+        else:
+            inputs = self._with_settled_states(slicing.assign(inputs), columns, scratch)
         return Outcome(self._apply(inputs, columns, watermark))
 
-    def _with_handovers(self, inputs: DataFrame, columns: list[str], scratch: Location) -> DataFrame:
+    def _with_skipped_states(
+        self, inputs: DataFrame, columns: list[str], logic: SkippableLogic
+    ) -> DataFrame:
+        """Add the state that each slice starts from, and each busy key's last under no slice."""
+        make_record = record_maker(columns)
+
+        def summarize(key_and_slice: tuple, values: Iterator[tuple]) -> Iterator[tuple]:
+            yield (pickle.dumps(logic.summarize(map(make_record, values))),)
+
+        def skip_through(key: tuple, values: Iterator[tuple]) -> Iterator[tuple]:
+            context = KeyContext(key)
+            for saved, slice_no, summary in values:
+                if saved is not None:
+                    context.restore(saved)
+                    continue
+                yield slice_no, context.saved()[0]
+                context.state = logic.skip(context.state, pickle.loads(summary))
+            yield None, context.saved()[0]
+
+        busy, is_record = inputs.where(IS_SLICED), F.col(STATE).isNull()
+        slices, schema = [*self.keys, SLICE], f"{_SUMMARY} binary"
+        summaries = map_groups(busy.where(is_record), slices, columns, summarize, schema, self.order)
+        handovers = map_groups(
+            union_with(summaries, busy.where(~is_record).select(*self.keys, STATE)),
+            self.keys,
+            [STATE, SLICE, _SUMMARY],
+            skip_through,
+            f"{SLICE} int, {STATE} binary",
+            order=[F.asc_nulls_first(SLICE)],
+        )
+        return union_with(inputs, handovers)
+
+    def _with_settled_states(
+        self, inputs: DataFrame, columns: list[str], scratch: Location
+    ) -> DataFrame:
         """Add the state that each slice starts from, or join up the slices of a key."""
         busy = inputs.where(IS_SLICED)
         handovers = materialize(self._hand_over(busy, columns), scratch / "pass-1")
@@ -162,8 +141,8 @@ class KeyedProcess:
                 return union_with(inputs, handovers)
 
         # There are no more of these than there are slices.
-        unsettled = F.broadcast(changed.select(*self.keys, F.lit(True).alias(_UNSETTLED)).distinct())
-        marked = join_on_keys(inputs, unsettled, self.keys, "left")
+        unsettled = changed.select(*self.keys, F.lit(True).alias(_UNSETTLED)).distinct()
+        marked = join_on_keys(inputs, F.broadcast(unsettled), self.keys, "left")
         rejoined = marked.withColumn(SLICE, F.when(F.col(_UNSETTLED).isNull(), F.col(SLICE)))
         return union_with(rejoined, join_on_keys(handovers, unsettled, self.keys, "left_anti"))
 
@@ -171,8 +150,7 @@ class KeyedProcess:
         """Address each slice's final state to the next slice, and the last one's to no slice."""
         ends = self._apply(inputs, columns, keep_output=False).dropna(subset=[SLICE])
         next_slice = F.lead(SLICE).over(Window.partitionBy(*self.keys).orderBy(SLICE))
-        state = F.coalesce(STATE, F.lit(_BLANK_STATE))
-        return ends.select(*self.keys, next_slice.alias(SLICE), state.alias(STATE))
+        return ends.select(*self.keys, next_slice.alias(SLICE), STATE)
 
     def _apply(
         self,
@@ -182,44 +160,37 @@ class KeyedProcess:
         keep_output: bool = True,
     ) -> DataFrame:
         """Run the logic over each key and slice, whose state row, if any, sorts first."""
-        group = [*self.keys, SLICE]
-        ordered = (
-            inputs.repartition(shuffle_partitions(inputs.sparkSession), *group)
-            .sortWithinPartitions(*group, F.col(STATE).isNull(), *self.order)
-            .select(*group, STATE, _TIME, *(F.col(name).alias(f"_field_{name}") for name in columns))
-        )
-        schema = (
-            StructType(list(ordered.schema[: len(group)]))
-            .add(STATE, "binary")
-            .add(NEXT_TIMER, "long")
-            .add(_OUTPUT, StructType.fromDDL(self.logic.output_schema))
+        logic, make_record = self.logic, record_maker(columns)
+
+        def process(key_and_slice: tuple, values: Iterator[tuple]) -> Iterator[tuple]:
+            context = KeyContext(key_and_slice[:-1])
+            # Timers that are left at the end of a slice belong to the slices after it.
+            limit = watermark if key_and_slice[-1] is None else -END_OF_TIME
+            for result in _feed(logic, context, values, make_record, limit):
+                if keep_output:
+                    yield None, None, result
+            yield *context.saved(), None
+
+        schema = StructType.fromDDL(f"{STATE} binary, {NEXT_TIMER} bigint")
+        return map_groups(
+            inputs,
+            [*self.keys, SLICE],
+            [STATE, _TIME, *columns],
+            process,
+            schema.add(_OUTPUT, StructType.fromDDL(logic.output_schema)),
+            order=[F.col(STATE).isNull(), *self.order],
         )
-        logic, width = self.logic, len(group)
 
-        def process(values: Iterator[tuple]) -> Iterator[tuple]:
-            make_record = record_maker(columns)
-            for head, members in groupby(values, key=lambda row: row[:width]):
-                context = KeyContext(head[:-1])
-                # Timers that are left at the end of a slice belong to the slices after it.
-                limit = watermark if head[-1] is None else -END_OF_TIME
-                entries = (row[width:] for row in members)
-                for result in _drive(logic, context, entries, make_record, limit):
-                    if keep_output:
-                        yield (*head, None, None, result)
-                yield (*head, *context.saved(), None)
 
-        return map_partitions(ordered, process, schema)
-
-
-def _drive(
+def _feed(
     logic: KeyedLogic,
     context: KeyContext,
-    entries: Iterable[tuple],
+    values: Iterable[tuple],
     make_record: Callable[[Iterable], tuple],
     watermark: int,
 ) -> Iterator[tuple]:
     """Feed one key's records and timers to the logic, in the order of their times."""
-    for saved, time, *fields in entries:
+    for saved, time, *fields in values:
         if saved is not None:
             context.restore(saved)
             continue
@@ -229,22 +200,3 @@ def _drive(
         yield from logic.on_record(make_record(fields), context)
     for _ in context.timers_before(watermark):
         yield from logic.on_timer(context)
-
-
-class RollingFold(KeyedLogic):
-    """Folds each key's records with ``rule(previous, record)`` and emits every step.
-
-    ``previous`` is None for a key's first record. The output is the columns of ``keep``, taken
-    from the record, and then the new value.
-    """
-
-    def __init__(
-        self, rule: Callable[[Any, tuple], Any], keep: Sequence[str], output_schema: str
-    ) -> None:
-        self._rule = rule
-        self._keep = keep
-        self.output_schema = output_schema
-
-    def on_record(self, record: tuple, context: KeyContext) -> Iterable[tuple]:
-        context.state = self._rule(context.state, record)
-        yield (*(getattr(record, name) for name in self._keep), context.state)

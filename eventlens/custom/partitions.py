@@ -4,13 +4,17 @@ from __future__ import annotations
 
 from collections import namedtuple
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import islice
+from itertools import groupby, islice
+from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from eventlens.session import shuffle_partitions
+
 _OUTPUT_BATCH_ROWS = 10_000
 
 
@@ -20,9 +24,7 @@ def map_partitions(
     schema: StructType | str,
 ) -> DataFrame:
     """Stream each partition through ``transform``, holding one batch in memory at a time."""
-    if isinstance(schema, str):
-        schema = StructType.fromDDL(schema)
-    schema = schema.toNullable()
+    schema = _parsed(schema).toNullable()
     arrow_schema = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -35,11 +37,45 @@ def map_partitions(
     return rows.mapInArrow(run, schema)
 
 
+def map_groups(
+    rows: DataFrame,
+    keys: Sequence[str],
+    columns: Sequence[str],
+    transform: Callable[[tuple, Iterator[tuple]], Iterable[tuple]],
+    schema: StructType | str,
+    order: Sequence[Column | str] = (),
+) -> DataFrame:
+    """Call ``transform(key, values)`` per group, with the ``columns`` of its rows in ``order``.
+
+    The output has the keys and then the yielded tuples. Unlike ``applyInPandas`` this never holds
+    a group in memory: Spark sorts the rows, spilling if need be, and they are read one by one.
+    Keys must be equal to themselves, so not NaN.
+    """
+    key_of, values_of = itemgetter(slice(len(keys))), itemgetter(slice(len(keys), None))
+
+    def run(values: Iterator[tuple]) -> Iterator[tuple]:
+        for key, members in groupby(values, key_of):
+            for result in transform(key, map(values_of, members)):
+                yield (*key, *result)
+
+    # Adaptive execution sizes partitions for the JVM's speed, so the count is fixed here.
+    grouped = (
+        rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+        .sortWithinPartitions(*keys, *order)
+        .select(*keys, *(F.col(name).alias(f"_value_{name}") for name in columns))
+    )
+    return map_partitions(grouped, run, StructType([*grouped.schema[: len(keys)], *_parsed(schema)]))
+
+
 def record_maker(columns: Sequence[str]) -> Callable[[Iterable], tuple]:
     """Return a function that turns values into the named tuple that callers' logic receives."""
     return namedtuple("Record", columns, rename=True)._make
 
 
+def _parsed(schema: StructType | str) -> StructType:
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
+
+
 def _tuples(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     for batch in batches:
         yield from zip(*map(_values, batch.columns), strict=True)
@@ -49,8 +85,11 @@ def _values(column: pa.Array) -> list:
     """Unpack a column, through numpy where that is faithful, as it is many times faster."""
     kind = column.type
     is_zoneless_time = pa.types.is_timestamp(kind) and kind.tz is None
-    is_number = pa.types.is_integer(kind) or pa.types.is_floating(kind)
     is_object = pa.types.is_string(kind) or pa.types.is_binary(kind) or pa.types.is_boolean(kind)
-    if is_zoneless_time or is_object or (is_number and not column.null_count):
+    if is_zoneless_time or is_object:
         return column.to_numpy(zero_copy_only=False).tolist()
+    if pa.types.is_integer(kind) or pa.types.is_floating(kind):
+        numbers = column.fill_null(0).to_numpy().astype(object)
+        numbers[column.is_null().to_numpy(zero_copy_only=False)] = None
+        return numbers.tolist()
     return column.to_pylist()

@@ -21,10 +21,10 @@ def flat_map_rows(
     rows: DataFrame, function: Callable[[tuple], Iterable[tuple]], schema: str
 ) -> DataFrame:
     """Replace each row, given as a named tuple, by the tuples that ``function`` yields for it."""
-    columns = rows.columns
+    make_record = record_maker(rows.columns)
 
     def transform(values: Iterator[tuple]) -> Iterable[tuple]:
-        return chain.from_iterable(map(function, map(record_maker(columns), values)))
+        return chain.from_iterable(map(function, map(make_record, values)))
 
     return map_partitions(rows, transform, schema)
 

@@ -11,17 +11,14 @@ import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
-from itertools import groupby
 from typing import Any, NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from eventlens.custom.partitions import map_partitions, record_maker
+from eventlens.custom.partitions import map_groups, record_maker
 from eventlens.functions.clock import clock_of, event_micros, floor_to, micros
-from eventlens.session import shuffle_partitions
 
 
 class KeyedWindow(NamedTuple):
@@ -54,25 +51,14 @@ class WindowLogic:
             "window_start": clock.from_micros(start),
             "window_end": clock.from_micros(start + micros(self.size)),
         }
-        group = [*self.keys, *bounds]
-        grouped = (
-            rows.where(F.col(self.time).isNotNull())
-            .withColumns(bounds)
-            .repartition(shuffle_partitions(rows.sparkSession), *group)
-            .sortWithinPartitions(*group, *self.order)
-            .select(*group, *(F.col(name).alias(f"_field_{name}") for name in self.columns))
-        )
-        function, columns, width = self.function, self.columns, len(group)
-
-        def apply(values: Iterator[tuple]) -> Iterator[tuple]:
-            make_record = record_maker(columns)
-            for head, members in groupby(values, key=lambda row: row[:width]):
-                records = (make_record(row[width:]) for row in members)
-                for result in function(KeyedWindow(head[:-2], *head[-2:]), records):
-                    yield (*head, *result)
-
-        schema = StructType([*grouped.schema[:width], *StructType.fromDDL(self.schema)])
-        return map_partitions(grouped, apply, schema)
+        windowed = rows.where(F.col(self.time).isNotNull()).withColumns(bounds)
+        function, make_record = self.function, record_maker(self.columns)
+
+        def apply(group: tuple, values: Iterator[tuple]) -> Iterable[tuple]:
+            return function(KeyedWindow(group[:-2], *group[-2:]), map(make_record, values))
+
+        groups = [*self.keys, *bounds]
+        return map_groups(windowed, groups, self.columns, apply, self.schema, self.order)
 
     def last_instant(self, rows: DataFrame) -> Column:
         """Return, in epoch microseconds, what the watermark must pass to close a row's window."""

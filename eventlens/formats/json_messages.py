@@ -51,7 +51,7 @@ class JsonFormat(MessageFormat):
         return rows.withColumn(PAYLOAD, F.when(fits, payload))
 
     def decode(self, messages: DataFrame) -> DataFrame:
-        fields = {_IS_OBJECT: json_text.is_object}
+        fields = {_IS_OBJECT: json_text.is_object()}
         valid = F.col(_IS_OBJECT)
         for field in self.schema:
             path = f"$.{self._members[field.name]}"
@@ -75,5 +75,5 @@ def _reader(path: str, kind: DataType) -> json_text.JsonField:
     if isinstance(kind, FractionalType):
         return json_text.number_at(path, kind.simpleString())
     if isinstance(kind, DateType | TimestampType | TimestampNTZType):
-        return lambda text: json_text.string_at(path)(text).try_cast(kind)
+        return json_text.string_at(path, kind.simpleString())
     raise TypeError(f"JSON messages hold scalars, not {kind.simpleString()}")

@@ -27,3 +27,18 @@ def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: st
 def union_with(rows: DataFrame, others: DataFrame | None) -> DataFrame:
     """Add ``others`` by column name, if there are any. Columns that one side lacks are null."""
     return rows if others is None else rows.unionByName(others, allowMissingColumns=True)
+
+
+def join_summary(rows: DataFrame, summary: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join rows to an aggregate on ``key`` so that adaptive execution can split a busy key.
+
+    It does that only if both sides come straight from a shuffle. An aggregate that is already
+    partitioned by the key would be joined where it lies, and a busy key's rows brought to it.
+    """
+    return rows.join(summary.hint("rebalance"), key, how)
+
+
+def in_range_of(rows: DataFrame, column: str) -> Column:
+    """Test whether ``column`` is null or lies between its least and greatest value in ``rows``."""
+    least, greatest = (rows.agg(extreme(column)).scalar() for extreme in (F.min, F.max))
+    return F.col(column).between(least, greatest) | F.col(column).isNull()

@@ -13,6 +13,8 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable
+from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,66 +27,93 @@ _PARSED = "_json_parsed"
 _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 _NUMBER = r"-?[0-9][0-9.eE+-]*+"
 
-# Given the text of a record, yields one column of it.
-JsonField = Callable[[Column], Column]
+
+class JsonValue(NamedTuple):
+    """What a path leads to: its variant type's name and its text, within the text of a record."""
+
+    kind: Column
+    text: Column
+    record: Column
+
+    @property
+    def is_number(self) -> Column:
+        """Whether the value is an unquoted number."""
+        return self.kind.isin("BIGINT", "DOUBLE") | self.kind.startswith("DECIMAL")
+
+
+@dataclass(frozen=True)
+class JsonField:
+    """A column that is read from the value at ``path``, such as ``$.addr.city``."""
+
+    path: str
+    read: Callable[[JsonValue], Column]
 
 
 def with_json_fields(rows: DataFrame, source: str, /, **fields: JsonField) -> DataFrame:
     """Add one column per field, parsing the text in ``source`` once for all of them."""
-    text = F.col(source)
+    record = F.col(source)
     # The parser ignores whatever follows the first value. So the text goes into a list ahead of
     # its own hash, which comes second only if the text was exactly one value.
-    seal = F.xxhash64(text).cast("string")
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), seal, F.lit('"]')))
-    intact = F.try_variant_get(_SEALED, "$[1]", "string") == seal
-    parsed = with_column_once(
-        rows.withColumn(_SEALED, sealed), _PARSED, F.when(intact, F.col(_SEALED))
-    )
-    columns = {name: field(text) for name, field in fields.items()}
-    return parsed.withColumns(columns).drop(_SEALED, _PARSED)
-
-
-def is_object(text: Column) -> Column:
+    seal = F.xxhash64(record)
+    sealed = F.concat(F.lit("["), record, F.lit(","), seal.cast("string"), F.lit("]"))
+    is_intact = F.try_variant_get(_SEALED, "$[1]", "bigint") == seal
+    parsed = rows.withColumn(_SEALED, F.try_parse_json(sealed))
+    parsed = with_column_once(parsed, _PARSED, F.when(is_intact, F.col(_SEALED)))
+
+    # As columns of their own, the lookups run once however often a field mentions them.
+    lookups, columns = {}, {}
+    for name, field in fields.items():
+        kind, text, path = f"_kind_{name}", f"_text_{name}", field.path.replace("$", "$[0]", 1)
+        lookups[kind] = F.schema_of_variant(F.try_variant_get(_PARSED, path, "variant"))
+        lookups[text] = F.try_variant_get(_PARSED, path, "string")
+        columns[name] = field.read(JsonValue(F.col(kind), F.col(text), record))
+    return parsed.withColumns(lookups).withColumns(columns).drop(_SEALED, _PARSED, *lookups)
+
+
+def is_object() -> JsonField:
     """Field that tells whether the record is a valid JSON object. It is never null."""
-    return F.col(_PARSED).isNotNull() & text.rlike(r"\A\s*\{")
+    return JsonField("$", lambda value: F.col(_PARSED).isNotNull() & value.record.rlike(r"\A\s*\{"))
 
 
 def is_missing_at(path: str) -> JsonField:
     """Field that tells whether the value at ``path`` is absent or a JSON null."""
-    return lambda text: F.coalesce(_kind(path) == "VOID", F.lit(True))
+    return JsonField(path, lambda value: F.coalesce(value.kind == "VOID", F.lit(True)))
 
 
-def string_at(path: str) -> JsonField:
-    """Field for a JSON string, unescaped."""
-    return lambda text: F.when(_kind(path) == "STRING", _value(path, "string"))
+def string_at(path: str, as_type: str = "string") -> JsonField:
+    """Field for a JSON string, unescaped, or for a date or time that is written as one."""
+    return _field_of_kind(path, "STRING", as_type)
 
 
 def boolean_at(path: str) -> JsonField:
     """Field for an unquoted ``true`` or ``false``."""
-    return lambda text: F.when(_kind(path) == "BOOLEAN", _value(path, "boolean"))
+    return _field_of_kind(path, "BOOLEAN", "boolean")
 
 
 def integer_at(path: str, integer_type: str = "bigint") -> JsonField:
     """Field for an unquoted integer that fits ``integer_type``."""
-    return lambda text: F.when(_kind(path) == "BIGINT", _value(path, integer_type))
+    return _field_of_kind(path, "BIGINT", integer_type)
 
 
 def number_at(path: str, number_type: str = "double") -> JsonField:
     """Field for any unquoted number."""
-    return lambda text: F.when(_is_number(_kind(path)), _value(path, number_type))
+    return JsonField(path, lambda value: F.when(value.is_number, value.text.try_cast(number_type)))
 
 
 def text_at(path: str) -> JsonField:
     """Field for any scalar as text: strings unescaped, numbers and booleans as written."""
 
-    def field(text: Column) -> Column:
-        kind, plain = _kind(path), _value(path, "string")
+    def read(value: JsonValue) -> Column:
+        kind, text, record = value
         # Parsing respells 1.50, 1e3 and -0, so only such numbers pay for a second parse.
-        exact = kind.isin("STRING", "BOOLEAN") | ((kind == "BIGINT") & (plain != "0"))
-        tagged = F.try_variant_get(F.try_parse_json(_tag(text)), path.replace(".", ".|"), "string")
-        return F.when(exact, plain).when(_is_number(kind), F.substring_index(tagged, "|", 1))
+        is_exact = kind.isin("STRING", "BOOLEAN") | ((kind == "BIGINT") & (text != "0"))
+        tagged = F.try_parse_json(_tag(record))
+        spelling = F.substring_index(
+            F.try_variant_get(tagged, path.replace(".", ".|"), "string"), "|", 1
+        )
+        return F.when(is_exact, text).when(value.is_number, spelling)
 
-    return field
+    return JsonField(path, read)
 
 
 def replace_number(text: Column, member: str, number: Column) -> Column:
@@ -107,16 +136,8 @@ def replace_number(text: Column, member: str, number: Column) -> Column:
     return F.when(unambiguous, spliced).otherwise(_untag(F.to_json(members)))
 
 
-def _value(path: str, as_type: str) -> Column:
-    return F.try_variant_get(_PARSED, "$[0]" + path.removeprefix("$"), as_type)
-
-
-def _kind(path: str) -> Column:
-    return F.schema_of_variant(_value(path, "variant"))
-
-
-def _is_number(kind: Column) -> Column:
-    return kind.isin("BIGINT", "DOUBLE") | kind.startswith("DECIMAL")
+def _field_of_kind(path: str, kind: str, as_type: str) -> JsonField:
+    return JsonField(path, lambda value: F.when(value.kind == kind, value.text.try_cast(as_type)))
 
 
 def _tag(text: Column) -> Column:

@@ -5,20 +5,21 @@ All of them read a stream of user events. Repeated rows count once, and a null f
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.custom.keyed import KeyContext, KeyedLogic, KeyedProcess
+from eventlens.custom.keyed import KeyedProcess
 from eventlens.functions.clock import event_micros, micros, truncated
 from eventlens.functions.columns import union_with
+from eventlens.operators.cooldown import Cooldown
 from eventlens.operators.streaks import DEFAULT_THRESHOLD, expiring_streaks, reaches, streaks
-from eventlens.operators.timeline import Scan
+from eventlens.operators.timeline import Running, Scan
 from eventlens.sinks.retry import Retry
 from eventlens.sinks.versioned_table import VersionedTable
-from eventlens.sources.feeds import read_feed
+from eventlens.sources.feeds import keep_where, read_feed
 from eventlens.sources.tables import SCHEMAS
 from eventlens.storage import Location
 from eventlens.streaming.progress import FirstSeen, ReplayFilter
@@ -44,10 +45,11 @@ def user_streaks() -> Scan:
 class StreakTracker:
     """Follows every user's streak over deliveries that come in ``seq`` order."""
 
-    def __init__(self, run: StreamRun) -> None:
+    def __init__(self, run: StreamRun, scan: Scan | None = None) -> None:
+        """``scan`` is :func:`user_streaks`, perhaps with further steps."""
         self._run = run
         self._replays = ReplayFilter(run, [F.col("seq")])
-        self._state = ScanState(run.state("streaks"), user_streaks())
+        self._state = ScanState(run.state("streaks"), scan or user_streaks())
 
     def start_from(self, last_rows: DataFrame, cutover: int) -> None:
         """Take over the streaks of a batch run that covered all events up to ``cutover``."""
@@ -55,7 +57,7 @@ class StreakTracker:
         self._replays.start_after(cutover)
 
     def advance(self, delivery: Delivery) -> DataFrame:
-        """Return the delivery's new events with their ``streak``; quarantine those without a user."""
+        """Return the new events with their ``streak``, and quarantine those without a user."""
         events, has_user = self._replays.fresh_rows(delivery), F.col("user_id").isNotNull()
         self._run.set_aside(delivery, events.where(~has_user).distinct())
         return self._state.advance(delivery, events.where(has_user))
@@ -114,7 +116,7 @@ class AlertTable:
     """A receiver that stands in for an alarm system and keeps one row per ``alert_id``."""
 
     def __init__(self, folder: Location) -> None:
-        self._table = VersionedTable(folder, ["alert_id"], _NOTICE_SCHEMA)
+        self._table = VersionedTable(folder, ["alert_id"], _NOTICE_SCHEMA, rising="seq")
 
     def __call__(self, alerts: DataFrame) -> None:
         self._table.upsert(alerts, self._table.next_version())
@@ -150,22 +152,6 @@ def deliver_alerts(
     run.for_each_delivery(events, handle)
 
 
-class Cooldown(KeyedLogic):
-    """Sends an alert unless one of the same user was sent less than ``wait`` before it."""
-
-    output_schema = f"{_ALERT_SCHEMA}, sent boolean"
-
-    def __init__(self, wait: timedelta) -> None:
-        self._wait = wait
-
-    def on_record(self, record: tuple, context: KeyContext) -> Iterable[tuple]:
-        last_sent = context.state
-        sent = record.ts is not None and (last_sent is None or record.ts - last_sent >= self._wait)
-        if sent:
-            context.state = record.ts
-        yield (*record, sent)
-
-
 def damp_alerts(
     events: DataFrame,
     run: StreamRun,
@@ -173,15 +159,22 @@ def damp_alerts(
     wait: timedelta = timedelta(minutes=1),
 ) -> DataFrame:
     """Append every alert with whether it is ``sent`` or held back by the user's cooldown."""
-    tracker, log = StreakTracker(run), run.log("alerts")
-    waits = ProcessState(run.state("waits"), KeyedProcess(["user_id"], ["seq"], Cooldown(wait)))
+    cooldown, log = Cooldown("ts", wait, _ALERT_SCHEMA), run.log("alerts")
+    waits = ProcessState(run.state("waits"), KeyedProcess(["user_id"], ["seq"], cooldown))
+    # Only an alert that is newer than all of the user's earlier ones can be sent.
+    newest = Running.max(F.when(reaches(threshold), F.col("ts"))).with_previous("earlier_alert_ts")
+    scan = user_streaks().then(lambda timeline: timeline.running(newest_alert_ts=newest))
+    tracker = StreakTracker(run, scan)
+    is_stale = F.col("newest_alert_ts").eqNullSafe(F.col("earlier_alert_ts"))
 
     def handle(delivery: Delivery) -> None:
-        alerts = tracker.advance(delivery).where(reaches(threshold)).select(*_ALERT_COLUMNS)
-        log.append(waits.advance(delivery, alerts), delivery.number)
+        alerts = tracker.advance(delivery).where(reaches(threshold))
+        judged = waits.advance(delivery, alerts.where(~is_stale).select(*_ALERT_COLUMNS))
+        held_back = alerts.where(is_stale).select(*_ALERT_COLUMNS, F.lit(False).alias("sent"))
+        log.append(judged.unionByName(held_back), delivery.number)
 
     run.for_each_delivery(events, handle)
-    return log.read(Cooldown.output_schema)
+    return log.read(cooldown.output_schema)
 
 
 def raise_expiring_alerts(
@@ -193,16 +186,16 @@ def raise_expiring_alerts(
 ) -> DataFrame:
     """Raise alerts in event-time order, and forget users who have been idle for ``expiry``."""
     scan = expiring_streaks(["user_id"], ["ts", "seq"], F.col("is_abnormal"), "ts", expiry)
-    buffer, state = ReorderBuffer(run, delay), ScanState(run.state("streaks"), scan)
     log, time = run.log("alerts"), event_micros(events, "ts")
+    buffer, state = ReorderBuffer(run, time, delay), ScanState(run.state("streaks"), scan)
 
     def handle(delivery: Delivery) -> None:
-        due = buffer.release(delivery, delivery.rows.dropna(subset=["user_id", "ts"]), time)
+        due = buffer.release(delivery)
         may_go_on = (time > due.watermark - micros(expiry)) & (F.col("streak") > 0)
         alerts = state.advance_and_expire(delivery, due.rows, may_go_on).where(reaches(threshold))
         log.append(alerts.select(*_ALERT_COLUMNS), delivery.number)
 
-    run.for_each_delivery(events, handle)
+    run.for_each_delivery(keep_where(events, F.col("user_id").isNotNull()), handle)
     return log.read(_ALERT_SCHEMA)
 
 
@@ -212,9 +205,10 @@ def keep_dashboard(
     """Keep a table of hourly figures current. A late event corrects the hour it belongs to."""
     counts = ("event_count", "abnormal_count", "alert_count", "alerted_users")
     columns = ", ".join(f"{name} bigint" for name in (*counts, "max_streak"))
-    table = VersionedTable(run.output / "dashboard", ["hour_start"], f"hour_start timestamp_ntz, {columns}")
+    schema = f"hour_start timestamp_ntz, {columns}"
+    table = VersionedTable(run.output / "dashboard", ["hour_start"], schema)
     tracker = StreakTracker(run)
-    alerted = FirstSeen(run.state("alerted_users"), ["hour_start", "user_id"])
+    alerted = FirstSeen(run.state("alerted_users"), ["hour_start", "user_id"], rising="hour_start")
     hour_start = truncated(events, "ts", timedelta(hours=1))
 
     def handle(delivery: Delivery) -> None:
@@ -228,9 +222,9 @@ def keep_dashboard(
         )
         # A distinct count can be added up if each user is counted only when first seen.
         alerts = hourly.where(reaches(threshold)).select("hour_start", "user_id").distinct()
-        newcomers = alerted.admit(delivery, alerts).select("hour_start", F.lit(1).alias("alerted_users"))
+        newcomers = alerted.admit(delivery, alerts).drop("user_id")
         sums = {name: F.sum(name) for name in counts}
-        changes = union_with(figures, newcomers)
+        changes = union_with(figures, newcomers.withColumn("alerted_users", F.lit(1)))
         table.merge(changes, delivery.number, **sums, max_streak=F.max("max_streak"))
 
     run.for_each_delivery(events, handle)

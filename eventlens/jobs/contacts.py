@@ -29,13 +29,14 @@ from eventlens.storage import Location
 from eventlens.streaming.joins import JoinSalts, join_streams
 from eventlens.streaming.run import Delivery, StreamRun
 
+_FIELD_PATHS = {"name": "$.name", "tel": "$.tel", "country": "$.addr.country"}
 _JOINED_COLUMNS = ("seq", "id", "name", "tel", "country", "age")
 _INT_RANGE = range(-(2**31), 2**31)
 
 
 def contact_fields(contacts: DataFrame, **more: JsonField) -> DataFrame:
     """Replace ``data`` by the texts of its name, tel and country, and by any ``more`` fields."""
-    texts = {"name": text_at("$.name"), "tel": text_at("$.tel"), "country": text_at("$.addr.country")}
+    texts = {name: text_at(path) for name, path in _FIELD_PATHS.items()}
     return with_json_fields(contacts, "data", **texts, **more).drop("data")
 
 
@@ -71,17 +72,18 @@ def cities_of(contact: tuple) -> Iterator[tuple]:
 def parse_contact(data: str | None) -> Iterator[tuple]:
     """Table function: yield name, tel and country if the record has all three in their types."""
     record = load_object(data) or {}
-    name, tel, country = string_in(record, "name"), record.get("tel"), string_in(record, "addr", "country")
+    name, country = string_in(record, "name"), string_in(record, "addr", "country")
+    tel = record.get("tel")
     if name is not None and country is not None and type(tel) is int and tel in _INT_RANGE:
         yield name, tel, country
 
 
-def join_ages(contacts: DataFrame, ages: DataFrame) -> DataFrame:
+def join_ages(contacts: DataFrame, contact_ages: DataFrame) -> DataFrame:
     """Pair every version of a contact with every age of its id.
 
     Both sides may be large, so none is broadcast by hand; adaptive execution splits a busy id.
     """
-    return contact_fields(contacts).join(ages, "id").select(*_JOINED_COLUMNS)
+    return contact_fields(contacts).join(contact_ages, "id").select(*_JOINED_COLUMNS)
 
 
 def join_age_streams(
@@ -158,7 +160,7 @@ class LatestContacts:
 
         Rows without an id or a JSON object are quarantined and replace nothing.
         """
-        parsed = contact_fields(contacts.withColumn("raw", F.col("data")), is_object=is_object)
+        parsed = contact_fields(contacts.withColumn("raw", F.col("data")), is_object=is_object())
         is_good = F.col("id").isNotNull() & F.col("is_object")
         with Delivery(parsed.withColumn("raw", F.when(~is_good, F.col("raw"))), batch_no) as batch:
             rejected = batch.rows.where(~is_good).select("seq", "id", F.col("raw").alias("data"))
@@ -169,3 +171,8 @@ class LatestContacts:
     def read(self) -> DataFrame:
         """Return one row per contact."""
         return self._table.read()
+
+
+def merge_latest_contacts(contacts: DataFrame, output: Location, batch_no: int) -> None:
+    """Merge one numbered batch of records into the table of each contact's newest good version."""
+    LatestContacts(output).merge(contacts, batch_no)

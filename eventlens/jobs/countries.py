@@ -145,10 +145,10 @@ def keep_current_tel_aggregate(contacts: DataFrame, run: StreamRun, aggregate: A
     return table.read()
 
 
-def age_profile(contacts: DataFrame, ages: DataFrame) -> DataFrame:
-    """Describe the ages of current contacts per country. An id's age is its greatest plausible one."""
+def age_profile(contacts: DataFrame, contact_ages: DataFrame) -> DataFrame:
+    """Describe the ages of current contacts per country, taking each id's greatest likely age."""
     versions = contact_fields(contacts.dropna(subset=["id"])).select("id", "seq", "country")
-    plausible = ages.where(F.col("age").between(*_PLAUSIBLE_AGES))
+    plausible = contact_ages.where(F.col("age").between(*_PLAUSIBLE_AGES))
     age_per_id = plausible.groupBy("id").agg(F.max("age").alias("age"))
     return (
         latest_per_key(versions, ["id"], "seq")

@@ -1,7 +1,8 @@
-"""Windows over streams as they really arrive: late rows are dropped and counted, or correct the result."""
+"""Windows over streams as they really arrive: a late row is dropped or corrects its window."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +12,14 @@ from eventlens.functions.clock import ZONELESS, event_micros, floor_to, micros
 from eventlens.functions.numbers import without_nan
 from eventlens.jobs import ticks as tick_jobs
 from eventlens.jobs.price_windows import DISORDER, WINDOW, WINDOW_SCHEMA, total_price
-from eventlens.operators.lateness import NEWEST_TIME, WINDOW_START, arrival_clock, assign_windows
+from eventlens.operators.lateness import (
+    NEWEST_TIME,
+    WINDOW_START,
+    arrival_clock,
+    assign_windows,
+    delay_sweep,
+    late_rows,
+)
 from eventlens.operators.windows import time_windows
 from eventlens.sinks.versioned_table import VersionedTable
 from eventlens.streaming.reorder import ReorderBuffer
@@ -19,6 +27,21 @@ from eventlens.streaming.run import Delivery, StreamRun
 from eventlens.streaming.state import ScanState
 
 _WINDOW_KEYS = ("name", "window_start", "window_end")
+_DELAYS_TO_TRY = (0, 1, 2, 3, 5, 10, 60, 600)
+
+
+def sweep_price_delays(
+    prices: DataFrame, size: timedelta = WINDOW, delay_seconds: Sequence[int] = _DELAYS_TO_TRY
+) -> DataFrame:
+    """Show how many of the stored prices each choice of allowed disorder would lose."""
+    return delay_sweep(prices, "seq", "ts", size, delay_seconds)
+
+
+def late_prices(
+    prices: DataFrame, size: timedelta = WINDOW, delay: timedelta = DISORDER
+) -> DataFrame:
+    """List the stored prices that came too late for their window, so that they can be booked."""
+    return late_rows(prices, "seq", "ts", size, delay)
 
 
 def total_prices_dropping_late(
@@ -26,7 +49,7 @@ def total_prices_dropping_late(
 ) -> DataFrame:
     """Keep each window's total of the rows that came in time, and count those that did not."""
     schema = f"{WINDOW_SCHEMA}, kept_count bigint, dropped_count bigint, total_price double"
-    table = VersionedTable(run.output / "window_totals", _WINDOW_KEYS, schema)
+    table = _window_table(run, schema)
     clock = ScanState(run.state("clock"), arrival_clock("seq", "ts"))
     is_open = F.col("is_open")
     figures = {
@@ -50,7 +73,7 @@ def total_prices_with_corrections(
 ) -> DataFrame:
     """Keep a table of window totals that any row revises, however late it is."""
     schema = f"{WINDOW_SCHEMA}, event_count bigint, total_price double"
-    table = VersionedTable(run.output / "window_totals", _WINDOW_KEYS, schema)
+    table = _window_table(run, schema)
     figures = {"event_count": F.count("*"), "total_price": total_price()}
 
     def handle(delivery: Delivery) -> None:
@@ -73,21 +96,22 @@ def count_ticks_dropping_late(
     Ticks that missed all their windows go to the run's ``missed`` output.
     """
     clock = ScanState(run.state("clock"), arrival_clock("seq", "ts_ms"))
-    open_windows, log = ReorderBuffer(run, delay), run.log("windows")
+    time = event_micros(ticks, "ts_ms")
+    open_windows, log = ReorderBuffer(run, time, delay), run.log("windows")
     last_instant = F.col(WINDOW_START) + (micros(size) - 1)
-    last_window_end = floor_to(event_micros(ticks, "ts_ms"), slide) + micros(size)
+    last_window_end = floor_to(time, slide) + micros(size)
     missed_all = last_window_end <= F.col(NEWEST_TIME) - micros(delay)
 
     def handle(delivery: Delivery) -> None:
         clocked = clock.advance(delivery, delivery.rows.dropna(subset=["ts_ms"]))
-        run.log("missed").append(clocked.where(missed_all), delivery.number)
-        partial_counts = delivery.cache(
+        delivery.alongside(run.log("missed").append, clocked.where(missed_all), delivery.number)
+        partial_counts = (
             assign_windows(clocked, "ts_ms", delay, size, slide)
             .where("is_open")
             .groupBy("tick_key", WINDOW_START)
-            .agg(F.count("*").alias("ticks"), F.max(NEWEST_TIME).alias(NEWEST_TIME))
+            .agg(F.count("*").alias("ticks"))
         )
-        closed = open_windows.release(delivery, partial_counts, F.col(NEWEST_TIME), last_instant)
+        closed = open_windows.release(delivery, partial_counts, due=last_instant)
         windows = closed.rows.withColumns(_bounds(size)).groupBy("tick_key", *_bounds(size))
         log.append(windows.agg(F.sum("ticks").alias("tick_count")), delivery.number)
 
@@ -102,6 +126,10 @@ def count_missed_ticks(run: StreamRun) -> int:
     return run.log("missed").read("seq bigint").count()
 
 
+def _window_table(run: StreamRun, schema: str) -> VersionedTable:
+    return VersionedTable(run.output / "window_totals", _WINDOW_KEYS, schema, rising="window_start")
+
+
 def _bounds(size: timedelta) -> dict[str, Column]:
     return {
         "window_start": ZONELESS.from_micros(F.col(WINDOW_START)),

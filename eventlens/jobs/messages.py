@@ -21,15 +21,15 @@ from eventlens.operators.streaks import DEFAULT_THRESHOLD, reaches, streaks
 from eventlens.operators.timeline import COPIES, Timeline
 from eventlens.sinks.delivery_log import DeliveryLog
 from eventlens.sources.topics import TARGET_PARTITION, Start, Topic
+from eventlens.storage import Location
 from eventlens.streaming.progress import OffsetFilter, ReplayFilter
 from eventlens.streaming.run import Delivery, StreamRun
 from eventlens.streaming.state import ScanState
 
-KEYED_MESSAGE_SCHEMA = "key binary, payload binary"
-RELAYED_MESSAGE_SCHEMA = f"partition_no bigint, msg_offset bigint, payload binary, {TARGET_PARTITION} int"
-
 _POSITION = ("partition_no", "msg_offset")
 _POSITION_SCHEMA = "partition_no bigint, msg_offset bigint"
+RELAYED_MESSAGE_SCHEMA = f"{_POSITION_SCHEMA}, payload binary, {TARGET_PARTITION} int"
+
 # ``monotonically_increasing_id`` counts a task's rows in its lowest bits.
 _ROW_IN_TASK_MASK = 2**33 - 1
 
@@ -49,10 +49,14 @@ def publish_rows(
     rows: DataFrame,
     message_format: MessageFormat,
     topic: Topic,
-    quarantine: DeliveryLog,
+    output: Location,
     delivery: int = 1,
 ) -> None:
-    """Publish each row as a message keyed by its ``seq``; quarantine rows that do not fit."""
+    """Publish each row as a message keyed by its ``seq``; quarantine rows that do not fit.
+
+    Give each batch of rows a new ``delivery`` number. A folder topic ignores a repeated one.
+    """
+    quarantine = DeliveryLog(output / "quarantine")
     encoded, fits = message_format.encode(rows), F.col(PAYLOAD).isNotNull()
     with Delivery(encoded, delivery) as batch:
         key = F.col("seq").cast("string").cast("binary").alias("key")
@@ -162,10 +166,11 @@ def audit_offsets(messages: DataFrame) -> DataFrame:
     """Report redeliveries, offset gaps and volume per topic and partition of stored messages."""
     size = F.coalesce(F.length(PAYLOAD), F.lit(0)).alias("size")
     keys = ["topic", "partition_no"]
-    timeline = Timeline.of(messages.select(*keys, "msg_offset", size), keys, ["msg_offset"], merge_copies=True)
+    sized = messages.select(*keys, "msg_offset", size)
+    timeline = Timeline.of(sized, keys, ["msg_offset"], merge_copies=True)
     gap = F.coalesce(F.col("msg_offset") - F.col("previous_offset") - 1, F.lit(0))
     return (
-        timeline.previous(previous_offset=F.col("msg_offset"))
+        timeline.previous_position("previous_offset", "msg_offset")
         .new_rows()
         .groupBy(*keys)
         .agg(

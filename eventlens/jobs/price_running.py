@@ -12,7 +12,8 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.custom.keyed import KeyedProcess, RollingFold
+from eventlens.custom.keyed import KeyedProcess
+from eventlens.custom.logic import RollingFold
 from eventlens.functions.clock import ZONELESS, event_micros, micros
 from eventlens.functions.numbers import is_finite, without_nan
 from eventlens.jobs.price_windows import DISORDER
@@ -35,7 +36,7 @@ _FOLD_SCHEMA = "seq bigint, name string, smoothed double"
 
 def expiring_sums(prices: DataFrame, ttl: timedelta = TTL) -> DataFrame:
     """Give each stored row its name's total, which restarts after ``ttl`` of idle event time."""
-    sums = _expiring_scan(["ts", "seq"], "ts", ttl)(prices.dropna(subset=["ts"]))
+    sums = _expiring_scan("ts", ttl)(prices.dropna(subset=["ts"]))
     return sums.select("seq", "name", "ts", "running_sum")
 
 
@@ -43,11 +44,12 @@ def store_expiring_sums(
     prices: DataFrame, run: StreamRun, ttl: timedelta = TTL, delay: timedelta = timedelta(0)
 ) -> DataFrame:
     """Append each row's expiring total, and release the state of names that have gone idle."""
-    state = ScanState(run.state("totals"), _expiring_scan(["ts", "seq"], "ts", ttl))
-    buffer, log, time = ReorderBuffer(run, delay), run.log("totals"), event_micros(prices, "ts")
+    state = ScanState(run.state("totals"), _expiring_scan("ts", ttl))
+    time = event_micros(prices, "ts")
+    buffer, log = ReorderBuffer(run, time, delay), run.log("totals")
 
     def handle(delivery: Delivery) -> None:
-        due = buffer.release(delivery, delivery.rows, time)
+        due = buffer.release(delivery)
         sums = state.advance_and_expire(delivery, due.rows, time > due.watermark - micros(ttl))
         log.append(sums.select("seq", "name", "ts", "running_sum"), delivery.number)
 
@@ -61,13 +63,13 @@ def store_wall_clock_sums(prices: DataFrame, run: StreamRun, ttl: timedelta = TT
     Rows are used at ``processed_at``, the start of their delivery. Spark logs that time with the
     offsets, so a delivery that is repeated after a failure expires the same totals.
     """
-    state = ScanState(run.state("totals"), _expiring_scan(["seq"], "processed_at", ttl))
+    state = ScanState(run.state("totals"), _expiring_scan("processed_at", ttl))
     log = run.log("totals")
     now = ZONELESS.from_micros(F.unix_micros(F.current_timestamp()))
     used = ZONELESS.to_micros(F.col("processed_at"))
 
     def handle(delivery: Delivery) -> None:
-        started = delivery.rows.agg(F.max(used)).first()[0]
+        (started,) = delivery.measure(F.max(used))
         alive = F.lit(True) if started is None else used > started - micros(ttl)
         sums = state.advance_and_expire(delivery, delivery.rows, alive)
         log.append(sums.select("seq", "name", "processed_at", "running_sum"), delivery.number)
@@ -89,11 +91,11 @@ def store_timer_sums(
 ) -> DataFrame:
     """Append each timer's total once event time has passed the timer."""
     timers = timer_sums(after)
-    buffer, state = ReorderBuffer(run, delay), ScanState(run.state("totals"), timers.scan)
-    log = run.log("timers")
+    buffer = ReorderBuffer(run, event_micros(prices, "ts"), delay)
+    state, log = ScanState(run.state("totals"), timers.scan), run.log("timers")
 
     def handle(delivery: Delivery) -> None:
-        due = buffer.release(delivery, timers.schedule(delivery.rows), timers.event_time, timers.due)
+        due = buffer.release(delivery, timers.schedule(delivery.rows), timers.due)
         log.append(state.advance(delivery, timers.instants(due.rows)), delivery.number)
 
     run.for_each_delivery(prices, handle)
@@ -113,10 +115,10 @@ def store_trailing_maxima(
     schema = "seq bigint, name string, ts timestamp_ntz, max_price double"
     table = DeclaredTable(run.output, "trailing_maxima", schema)
     state = ScanState(run.state("last_rows"), _trailing_scan(preceding))
-    buffer, time = ReorderBuffer(run, delay), event_micros(prices, "ts")
+    buffer = ReorderBuffer(run, event_micros(prices, "ts"), delay)
 
     def handle(delivery: Delivery) -> None:
-        maxima = state.advance(delivery, buffer.release(delivery, delivery.rows, time).rows)
+        maxima = state.advance(delivery, buffer.release(delivery).rows)
         table.insert_once(maxima.select(*table.schema.names), delivery.number)
 
     run.for_each_delivery(prices, handle)
@@ -150,8 +152,8 @@ def _amount() -> Column:
     return F.coalesce(without_nan(F.col("price")), F.lit(0.0))
 
 
-def _expiring_scan(order: list[str], time: str, ttl: timedelta) -> Scan:
-    return expiring_totals(["name"], order, time, ttl, running_sum=Running.sum(_amount()))
+def _expiring_scan(time: str, ttl: timedelta) -> Scan:
+    return expiring_totals(["name"], [time, "seq"], time, ttl, running_sum=Running.sum(_amount()))
 
 
 def _trailing_scan(preceding: int) -> Scan:

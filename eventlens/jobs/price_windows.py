@@ -9,7 +9,6 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator
 from datetime import timedelta
 from math import isfinite
-from statistics import median
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -104,9 +103,12 @@ def price_summary(size: timedelta = _MINUTE) -> WindowLogic:
 
 
 def _summarize(window: KeyedWindow, records: Iterator[tuple]) -> Iterable[tuple]:
-    prices = [price for (price,) in records if price is not None and isfinite(price)]
-    if prices:
-        yield len(prices), prices[0], prices[-1], median(prices)
+    finite = (price for (price,) in records if price is not None and isfinite(price))
+    prices = np.fromiter(finite, np.float64)
+    if prices.size:
+        opening, closing, middle = prices[0], prices[-1], prices.size // 2
+        prices.sort()
+        yield prices.size, opening, closing, (prices[middle] + prices[-middle - 1]) / 2
 
 
 def store_window_logic(
@@ -114,10 +116,10 @@ def store_window_logic(
 ) -> DataFrame:
     """Apply ``logic`` to each window once it has closed, and append to a declared table."""
     table = DeclaredTable(run.output, "window_results", f"{WINDOW_SCHEMA}, {logic.schema}")
-    buffer, time = ReorderBuffer(run, delay), event_micros(prices, logic.time)
+    buffer = ReorderBuffer(run, event_micros(prices, logic.time), delay)
 
     def handle(delivery: Delivery) -> None:
-        closed = buffer.release(delivery, delivery.rows, time, due=logic.last_instant(prices))
+        closed = buffer.release(delivery, due=logic.last_instant(prices))
         table.insert_once(logic(closed.rows), delivery.number)
 
     run.for_each_delivery(prices, handle)

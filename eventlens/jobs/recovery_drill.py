@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.jobs.alerts import StreakTracker
-from eventlens.operators.streaks import DEFAULT_THRESHOLD, reaches
+from eventlens.jobs.alerts import raise_alerts
+from eventlens.operators.streaks import DEFAULT_THRESHOLD
+from eventlens.sinks.delivery_log import DeliveryLog
 from eventlens.sources.replay import Replay
 from eventlens.storage import temporary_folder
-from eventlens.streaming.run import Delivery, StreamRun
+from eventlens.streaming.run import StreamRun
 
-_DELIVERIES = 4
+_FAILING_RUN = 2
 _FAILING_DELIVERY = 3
 
 
@@ -29,29 +32,41 @@ def rehearse_recovery(
     delivery, with its streaks saved and its alerts not. The third finishes, and a fourth finds
     nothing left to do. Apart from ``run_no``, the alerts equal those of one unbroken run.
     """
+
+    def start(replay: Replay, run_no: int) -> None:
+        raise_alerts(replay.stream(), _DrillRun(run.output, run.checkpoint, None, run_no), threshold)
+
     with temporary_folder(events.sparkSession, "drill") as folder:
-        replay = Replay(events, folder, ["seq"], deliveries=_DELIVERIES)
-        _start_job(replay.release(deliveries=1).stream(), run, threshold, run_no=1)
+        replay = Replay(events, folder, ["seq"], deliveries=_FAILING_DELIVERY)
+        start(replay.release(deliveries=1), run_no=1)
         try:
-            _start_job(replay.release().stream(), run, threshold, 2, fail_in=_FAILING_DELIVERY)
+            start(replay.release(), _FAILING_RUN)
         except StreamingQueryException as error:
             if PlannedFailure.__name__ not in str(error):
                 raise
-        for run_no in (3, 4):
-            _start_job(replay.stream(), run, threshold, run_no)
+        start(replay, run_no=3)
+        start(replay, run_no=4)
     return run.log("alerts").read("seq bigint, user_id string, streak bigint, run_no int")
 
 
-def _start_job(
-    events: DataFrame, run: StreamRun, threshold: int, run_no: int, fail_in: int | None = None
-) -> None:
-    tracker = StreakTracker(run)
+@dataclass(frozen=True)
+class _DrillRun(StreamRun):
+    """A run of the unchanged job, whose alerts go through a :class:`_DrillLog`."""
+
+    run_no: int = 1
+
+    def log(self, name: str, file_format: str = "parquet") -> DeliveryLog:
+        plain = super().log(name, file_format)
+        return _DrillLog(plain.folder, run_no=self.run_no) if name == "alerts" else plain
+
+
+@dataclass(frozen=True)
+class _DrillLog(DeliveryLog):
+    """Notes which run stored each row, and breaks down once."""
 
-    def handle(delivery: Delivery) -> None:
-        alerts = tracker.advance(delivery).where(reaches(threshold))
-        if delivery.number == fail_in:
-            raise PlannedFailure(f"delivery {delivery.number} is interrupted on purpose")
-        stamped = alerts.select("seq", "user_id", "streak", F.lit(run_no).alias("run_no"))
-        run.log("alerts").append(stamped, delivery.number)
+    run_no: int = 1
 
-    run.for_each_delivery(events, handle)
+    def append(self, rows: DataFrame, delivery: int) -> None:
+        if (self.run_no, delivery) == (_FAILING_RUN, _FAILING_DELIVERY):
+            raise PlannedFailure(f"delivery {delivery} is interrupted on purpose")
+        super().append(rows.withColumn("run_no", F.lit(self.run_no)), delivery)

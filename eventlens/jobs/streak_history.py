@@ -16,7 +16,7 @@ from eventlens.functions.numbers import is_true
 from eventlens.jobs.alerts import user_streaks
 from eventlens.operators.ranking import top_per_group
 from eventlens.operators.running import IDLE_MICROS, with_idle_time
-from eventlens.operators.streaks import DEFAULT_THRESHOLD, reaches
+from eventlens.operators.streaks import DEFAULT_THRESHOLD, reaches, streaks
 from eventlens.operators.timeline import Running, Timeline
 from eventlens.sinks.versioned_table import VersionedTable
 from eventlens.storage import Location
@@ -98,6 +98,26 @@ def most_alerted_users(
     return top.select("alert_date", "place", "user_id", "alert_count", "max_streak")
 
 
+def order_dependent_alerts(events: DataFrame, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
+    """List the events that are alerts in order of arrival or in order of time, but not in both.
+
+    They are the false and the missed alarms that late events cause in a job that does not wait
+    for them. Events without a time are left out of both orders.
+    """
+    timed = of_known_users(events, "ts").where(F.col("ts").isNotNull())
+    as_arrived = user_streaks()(timed).where(reaches(threshold))
+    in_time = streaks(["user_id"], ["ts", "seq"], F.col("is_abnormal"))(timed)
+    alerts = as_arrived.withColumn("alert_order", F.lit("arrival")).unionByName(
+        in_time.where(reaches(threshold)).withColumn("alert_order", F.lit("event_time"))
+    )
+    verdicts = alerts.groupBy("seq", "user_id", "ts").agg(
+        F.count("*").alias("orders"),
+        F.max("alert_order").alias("alert_order"),
+        F.max("streak").alias("streak"),
+    )
+    return verdicts.where(F.col("orders") == 1).drop("orders")
+
+
 def visit_streaks(events: DataFrame, gap: timedelta = timedelta(minutes=30)) -> DataFrame:
     """Cut each user's events into visits, at pauses longer than ``gap``, and rate each visit."""
     timed = of_known_users(events, "ts").where(F.col("ts").isNotNull())
@@ -149,3 +169,10 @@ class UserTotals:
         """Return one row per user."""
         totals = ("streak", "longest_streak", "event_count", "alert_count")
         return self._users.read().select("user_id", *totals, F.col("seq").alias("last_seq"))
+
+
+def merge_user_totals(
+    events: DataFrame, output: Location, threshold: int = DEFAULT_THRESHOLD
+) -> None:
+    """Merge the next batch of events into the table of each user's streak and alert totals."""
+    UserTotals(output, threshold).merge(events)

@@ -8,7 +8,8 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.custom.keyed import KeyContext, KeyedLogic, KeyedProcess
+from eventlens.custom.keyed import KeyedProcess
+from eventlens.custom.logic import KeyContext, KeyedLogic
 from eventlens.functions.clock import clock_of, event_micros, micros, truncated
 from eventlens.operators.windows import distinct_in_time, time_window, window_bounds, with_event_time
 from eventlens.sinks.delivery_log import DeliveryLog
@@ -28,24 +29,28 @@ _SKETCH_PRECISION = 14
 def ingest_events(events: DataFrame, run: StreamRun) -> DataFrame:
     """Land events, in any order, in a table by day, and count what became of them.
 
-    Copies of a row share its date, so they are looked for only in the days that a delivery
-    touches. The table itself is the memory; the stream holds no ids.
+    Copies of a row share its date and its seq, so they are looked for only in the days and the
+    range that a delivery touches. The table itself is the memory; the stream holds no ids.
     """
     stored = DeliveryLog(run.output / "events", partition_by=["event_date"])
     status = F.when(F.col("user_id").isNull(), "no_user").when(F.col("ts").isNull(), "no_time")
 
     def handle(delivery: Delivery) -> None:
-        dated = delivery.rows.withColumns({"event_date": F.col("ts").cast("date"), "status": status})
-        days = dated.agg(F.collect_set("event_date")).first()[0]
-        unique = delivery.cache(dated.distinct())
-        landed = stored.read(_STORED_SCHEMA, before=delivery.number).where(F.col("event_date").isin(days))
-        set_aside = run.quarantine.read(_REJECTED_SCHEMA, before=delivery.number)
-        rejected = unique.where(F.col("status").isNotNull())
-        run.set_aside(delivery, rejected.join(set_aside, "seq", "left_anti"))
-        clean = unique.where(F.col("status").isNull()).drop("status")
-        stored.append(clean.join(landed, "seq", "left_anti"), delivery.number)
+        days, first, last = delivery.measure(F.collect_set("event_date"), F.min("seq"), F.max("seq"))
+
+        def not_yet_in(earlier: DataFrame, rows: DataFrame) -> DataFrame:
+            candidates = earlier.where(F.col("seq").between(F.lit(first), F.lit(last)))
+            return rows.distinct().join(candidates, "seq", "left_anti")
 
-    run.for_each_delivery(events, handle)
+        set_aside = run.quarantine.read(_REJECTED_SCHEMA, before=delivery.number)
+        run.set_aside(delivery, not_yet_in(set_aside, delivery.rows.dropna(subset=["status"])))
+        landed = stored.read(_STORED_SCHEMA, before=delivery.number)
+        same_days = landed.where(F.col("event_date").isin(days))
+        clean = delivery.rows.where(F.col("status").isNull()).drop("status")
+        stored.append(not_yet_in(same_days, clean), delivery.number)
+
+    dated = events.withColumns({"event_date": F.col("ts").cast("date"), "status": status})
+    run.for_each_delivery(dated, handle)
     written = stored.read(_STORED_SCHEMA).withColumn("status", F.lit("stored"))
     return (
         written.unionByName(run.quarantine.read(_REJECTED_SCHEMA))
@@ -121,16 +126,15 @@ def flag_unresolved(
 ) -> DataFrame:
     """Apply :class:`UnresolvedAbnormality` to a stream and append its flags."""
     log = run.log("unresolved")
-    buffer = ReorderBuffer(run, delay)
+    buffer = ReorderBuffer(run, event_micros(events, "ts"), delay)
     state = ProcessState(run.state("users"), _unresolved_process(grace))
-    time = event_micros(events, "ts")
 
     def handle(delivery: Delivery) -> None:
-        due = buffer.release(delivery, delivery.rows.dropna(subset=["user_id"]), time)
+        due = buffer.release(delivery)
         # Copies of a row share its time, so they are released together.
         log.append(state.advance(delivery, due.rows.distinct(), due.watermark), delivery.number)
 
-    run.for_each_delivery(events, handle)
+    run.for_each_delivery(keep_where(events, F.col("user_id").isNotNull()), handle)
     return log.read(UnresolvedAbnormality.output_schema)
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.functions.clock import event_micros
+from eventlens.functions.columns import join_summary
 from eventlens.functions.numbers import is_true
 from eventlens.jobs.alerts import user_streaks
 from eventlens.jobs.streak_history import of_known_users
@@ -37,7 +38,7 @@ def lockstep_groups(events: DataFrame, min_shared: int = 3) -> DataFrame:
     groups = connected_components(overlaps.edges, scratch).toDF("user_id", "group_id")
     sizes = groups.groupBy("group_id").agg(F.count("*").alias("group_size"))
     links = overlaps.link_counts.withColumnRenamed("member", "user_id")
-    described = groups.join(links, "user_id").join(sizes, "group_id")
+    described = join_summary(groups.join(links, "user_id"), sizes, "group_id")
     return described.select("user_id", "group_id", "group_size", "link_count")
 
 
@@ -72,15 +73,14 @@ def assign_segments(users: DataFrame, model: Location) -> DataFrame:
 def next_event_examples(events: DataFrame) -> DataFrame:
     """Describe each event by its user's earlier events alone, with its own flag as ``label``."""
     label = is_true(F.col("is_abnormal"))
-
-    def history(timeline: Timeline) -> Timeline:
-        counted = timeline.running(position=Running.count(), abnormal_count=Running.count(label))
-        return counted.previous(prior_streak=F.col("streak"))
-
+    history = Timeline.of(of_known_users(events), ["user_id"], ["seq"], merge_copies=True).running(
+        position=Running.count(),
+        abnormal_count=Running.count(label),
+        streak=Running.count(label, restart=~label).with_previous("prior_streak"),
+    )
     earlier_abnormal = F.col("abnormal_count") - label.cast("long")
     earlier_share = (earlier_abnormal + 1) / (F.col("position") + 1)
-    described = user_streaks().then(history)(of_known_users(events))
-    return described.select(
+    return history.new_rows().select(
         "seq",
         "user_id",
         "position",
@@ -117,11 +117,13 @@ def score_next_events(examples: DataFrame, model: Location) -> DataFrame:
 
 def evaluate_next_event_model(events: DataFrame, output: Location) -> DataFrame:
     """Train on all but the last fifth of each user's events, and score that fifth."""
-    examples = materialize(next_event_examples(events), scratch_folder(events.sparkSession, "examples"))
+    scratch = scratch_folder(events.sparkSession, "examples")
+    examples = materialize(next_event_examples(events), scratch)
     total = F.max("position")
     last_trained = total - F.call_function("div", total, F.lit(_HELD_OUT_FRACTION))
     limits = examples.groupBy("user_id").agg(last_trained.alias("last_trained"))
-    split, is_held_out = examples.join(limits, "user_id"), F.col("position") > F.col("last_trained")
+    split = join_summary(examples, limits, "user_id")
+    is_held_out = F.col("position") > F.col("last_trained")
     train_next_event_model(split.where(~is_held_out), output)
     scored = score_next_events(split.where(is_held_out), output)
     return scored.select("seq", "user_id", "prior_streak", "label", "probability")

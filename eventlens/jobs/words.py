@@ -112,11 +112,11 @@ def track_frequent_words(lines: DataFrame, run: StreamRun, one_in: int = 1000) -
         added_words = counters.agg(F.sum("added")).first()[0] or 0
         pruned = prune_counters(counters.drop("added"), "word_count", capacity=4 * one_in)
         summary.replace(pruned.counters, delivery.number)
-        seen, deducted = totals.before(delivery.number) or (0, 0)
+        seen, deducted = totals.before(delivery.number, default=(0, 0))
         totals.save(delivery.number, (seen + added_words, deducted + pruned.deducted))
 
     run.for_each_delivery(lines.select("line"), handle)
-    seen, deducted = totals.before(summary.next_version()) or (0, 0)
+    seen, deducted = totals.before(summary.next_version(), default=(0, 0))
     frequent = summary.read().where(F.col("word_count") + deducted >= math.ceil(seen / one_in))
     return frequent.toDF("word", "estimated_count").withColumn("total_words", F.lit(seen).cast("long"))
 

@@ -15,6 +15,8 @@ UPDATE_AFTER = "+U"
 
 _OLD = "_old"
 _CHANGE = "_change"
+_ROWS = "_rows"
+_EARLIER_ROWS = "_earlier_rows"
 
 
 def to_changes(rows: DataFrame, keep: Sequence[str], old: Column, new: Column) -> DataFrame:
@@ -35,12 +37,16 @@ def to_changes(rows: DataFrame, keep: Sequence[str], old: Column, new: Column) -
 
 def aggregate_changes(keys: Sequence[str], order: Sequence[str], **totals: Running) -> Scan:
     """Emit every step of a grouped aggregate, with the ``order`` columns of the row behind it."""
+    tracked = {name: total.with_previous(f"{_OLD}_{name}") for name, total in totals.items()}
+    tracked[_ROWS] = Running.count().with_previous(_EARLIER_ROWS)
     new = F.struct(*keys, *totals)
+    old_values = (F.col(f"{_OLD}_{name}").alias(name) for name in totals)
+    old = F.when(F.col(_EARLIER_ROWS).isNotNull(), F.struct(*keys, *old_values))
 
     def steps(timeline: Timeline) -> Timeline:
-        return timeline.running(**totals).previous(**{_OLD: new})
+        return timeline.running(**tracked)
 
-    return Scan(keys, order, steps, lambda rows: to_changes(rows, order, F.col(_OLD), new))
+    return Scan(keys, order, steps, lambda rows: to_changes(rows, order, old, new))
 
 
 def version_changes(keys: Sequence[str], order: Sequence[str], values: Sequence[str]) -> Scan:

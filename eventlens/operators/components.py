@@ -11,6 +11,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventlens.functions.columns import join_summary
 from eventlens.storage import Location, materialize
 
 
@@ -32,21 +33,22 @@ def _are_stars(links: DataFrame) -> bool:
     """Test that every node is either a centre or a leaf with exactly one link."""
     as_leaf = links.select(F.col("high").alias("node"), F.lit(True).alias("is_leaf"))
     uses = as_leaf.union(links.select("low", F.lit(False))).groupBy("node")
-    return uses.agg((F.bool_or("is_leaf") & (F.count("*") > 1)).alias("mixed")).where("mixed").isEmpty()
+    is_mixed = F.bool_or("is_leaf") & (F.count("*") > 1)
+    return uses.agg(is_mixed.alias("is_mixed")).where("is_mixed").isEmpty()
 
 
-def _lowest_neighbours(links: DataFrame) -> DataFrame:
-    return links.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("lowest"))
+def _lowest_neighbours(links: DataFrame, node: str) -> DataFrame:
+    return links.groupBy(F.col("high").alias(node)).agg(F.min("low").alias("lowest"))
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Attach each node's larger neighbours to the smallest node around it."""
-    around_low = links.join(_lowest_neighbours(links), F.col("low") == F.col("node"), "left")
+    around_low = join_summary(links, _lowest_neighbours(links, "low"), "low", "left")
     return around_low.select("high", F.coalesce("lowest", "low").alias("low"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Attach each node and its smaller neighbours to the smallest of them."""
-    around_high = links.join(_lowest_neighbours(links), F.col("high") == F.col("node"))
+    around_high = join_summary(links, _lowest_neighbours(links, "high"), "high")
     moved = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
     return around_high.select(moved.alias("high"), F.col("lowest").alias("low")).distinct()

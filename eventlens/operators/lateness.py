@@ -13,7 +13,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.functions.clock import event_micros, floor_to, micros
+from eventlens.functions.clock import EPOCH_MILLIS, event_micros, floor_to, micros
 from eventlens.operators.timeline import Running, Scan, Timeline
 from eventlens.operators.windows import window_starts
 
@@ -63,3 +63,13 @@ def delay_sweep(
         for seconds in delay_seconds
     ]
     return lags.agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes"))
+
+
+def late_rows(
+    rows: DataFrame, arrival: str, time: str, size: timedelta, delay: timedelta
+) -> DataFrame:
+    """Keep the rows whose tumbling window had closed, and add by how much they were ``late_ms``."""
+    clocked = arrival_clock(arrival, time)(rows.where(F.col(time).isNotNull()))
+    dropped = assign_windows(clocked, time, delay, size).where(~F.col("is_open"))
+    late_ms = EPOCH_MILLIS.from_micros(F.col(NEWEST_TIME) - event_micros(rows, time))
+    return dropped.select(*rows.columns, late_ms.alias("late_ms"))

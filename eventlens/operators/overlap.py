@@ -17,6 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventlens.functions.columns import join_summary
 from eventlens.operators.ranking import top_per_group
 from eventlens.storage import Location, materialize
 
@@ -38,7 +39,7 @@ def find_overlaps(
     """Link the members of a table of ``member`` and ``mark`` that share ``min_shared`` marks."""
     marks = marks.select("member", "mark").distinct()
     crowds = marks.groupBy("mark").agg(F.count("*").alias("crowd")).where(F.col("crowd") > 1)
-    shared = materialize(marks.join(crowds, "mark"), scratch / "shared-marks")
+    shared = materialize(join_summary(marks, crowds, "mark"), scratch / "shared-marks")
     crowded = shared.where(F.col("crowd") > max_quiet_crowd)
     quiet_pairs = (
         _partners(shared.where(F.col("crowd") <= max_quiet_crowd))
@@ -81,7 +82,7 @@ def _with_crowds(
         .groupBy(F.col("first").alias("leader"))
         .agg(F.sum("links").alias("links"))
     )
-    through_classes = rich_members.join(reach, "leader", "left").select(
+    through_classes = join_summary(rich_members, reach, "leader", "left").select(
         "member", (F.col("class_size") - 1 + F.coalesce("links", F.lit(0))).alias("links")
     )
     edges = links.union(class_links).union(rich_members.select("leader", "member"))
@@ -96,10 +97,10 @@ def _classes(crowded: DataFrame) -> DataFrame:
     signed = crowded.groupBy("member").agg(
         F.count("*").alias("mark_count"), F.array(*halves).alias("fingerprint")
     )
-    classes = signed.groupBy("mark_count", "fingerprint").agg(
+    classes = signed.groupBy("fingerprint").agg(
         F.min("member").alias("leader"), F.count("*").alias("class_size")
     )
-    return signed.join(classes, ["mark_count", "fingerprint"]).drop("fingerprint")
+    return join_summary(signed, classes, "fingerprint").drop("fingerprint")
 
 
 def _without_most_crowded(marks: DataFrame, count: int) -> DataFrame:

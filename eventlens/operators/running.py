@@ -9,7 +9,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from eventlens.functions.clock import event_micros, micros
+from eventlens.functions.clock import clock_of, micros
 from eventlens.operators.timeline import Running, Scan, Timeline
 
 IDLE_MICROS = "_idle_micros"
@@ -18,10 +18,13 @@ _POSITION = "_position"
 
 
 def with_idle_time(timeline: Timeline, time: str) -> Timeline:
-    """Add ``IDLE_MICROS``, the time since the key's previous row; null on its first row."""
-    now = event_micros(timeline.rows, time)
-    with_previous = timeline.previous(**{IDLE_MICROS: now})
-    return with_previous.with_columns(**{IDLE_MICROS: now - F.col(IDLE_MICROS)})
+    """Add ``IDLE_MICROS``, the time since the key's previous row; null on its first row.
+
+    ``time`` is one of the timeline's order columns.
+    """
+    clock = clock_of(timeline.rows, time)
+    idle = clock.to_micros(F.col(time)) - clock.to_micros(F.col(IDLE_MICROS))
+    return timeline.previous_position(IDLE_MICROS, time).with_columns(**{IDLE_MICROS: idle})
 
 
 def running_totals(keys: Sequence[str], order: Sequence[str], **totals: Running) -> Scan:

@@ -1,11 +1,11 @@
 """Cutting busy keys into consecutive slices, so that ordered work on them can run in parallel.
 
 A window over ``partitionBy(key)`` gives all rows of a key to one task. Here a sample finds the
-keys that are too large for that, and their rows are numbered by the range of the order that they
-fall in. All other keys stay whole.
+keys that would fill a shuffle partition by themselves, and their rows are numbered by the range
+of the order that they fall in. All other keys stay whole.
 
-A slice holds about half of an average shuffle partition. The sample, the cut points and anything
-kept per slice are therefore bounded by ``spark.sql.shuffle.partitions``, not by the data.
+A slice holds about an eighth of an average shuffle partition. The sample, the cut points and
+anything kept per slice are therefore bounded by ``spark.sql.shuffle.partitions``, not by the data.
 """
 
 from __future__ import annotations
@@ -16,25 +16,32 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.functions.columns import join_on_keys, with_column_once
+from eventlens.functions.numbers import is_true
 from eventlens.session import shuffle_partitions
 
 # Unique across keys and rising with the order within one; null for keys that stay whole.
 SLICE = "_slice"
 # Whether SLICE is set. Unlike a test of SLICE, a filter on it runs before the slice is looked up.
 IS_SLICED = "_is_sliced"
+# The order columns, as a struct, of the row that ends the slice before.
+CUT_BEFORE = "_cut_before"
 
 MIN_SLICE_ROWS = "spark.eventlens.minSliceRows"
 _DEFAULT_MIN_SLICE_ROWS = 50_000
 
-_SLICES_PER_PARTITION = 2
-_SAMPLES_PER_SLICE = 32
+_SLICES_PER_PARTITION = 8
+_SAMPLES_PER_SLICE = 16
 _SAMPLE_SEED = 17
 _MAX_CUT_BYTES = 256 * 2**20
 
+_SAMPLE = "_sample"
+_PICKS = "_picks"
+_HAS_TIES = "_has_ties"
+_AT_BREAKS = "_at_breaks"
 _CUTS = "_cuts"
 _FIRST_SLICE = "_first_slice"
 _CUTS_PASSED = "_cuts_passed"
@@ -42,7 +49,7 @@ _CUTS_PASSED = "_cuts_passed"
 
 @dataclass(frozen=True)
 class Slicing:
-    """The cut points of the busy keys in one set of rows."""
+    """The cut points of the busy keys in one set of rows. Each cut is its slice's last row."""
 
     keys: Sequence[str]
     order: Sequence[str]
@@ -50,6 +57,8 @@ class Slicing:
     most_cuts: int
     # Some rows that tie in key and order fill more than a slice, and no cut can part them.
     has_large_ties: bool
+    # Every cut is one of the rows that the caller named as breaks.
+    ends_at_breaks: bool
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add ``SLICE`` and ``IS_SLICED`` by a binary search of each row's cut points."""
@@ -63,38 +72,54 @@ class Slicing:
         located = located.withColumn(_CUTS_PASSED, F.lit(0))
         for power in reversed(range(self.most_cuts.bit_length())):
             stride = 2**power
-            reached = F.get(_CUTS, passed + (stride - 1)) <= position
+            is_beyond = F.get(_CUTS, passed + (stride - 1)) < position
             located = located.withColumn(
-                _CUTS_PASSED, passed + F.when(reached, stride).otherwise(0)
+                _CUTS_PASSED, passed + F.when(is_beyond, stride).otherwise(0)
             )
         located = located.withColumn(IS_SLICED, F.col(_FIRST_SLICE).isNotNull()).drop(_CUTS)
         sliced = with_column_once(located, SLICE, F.col(_FIRST_SLICE) + passed)
         return sliced.drop(_FIRST_SLICE, _CUTS_PASSED)
 
+    def cuts_before(self) -> DataFrame:
+        """Return ``SLICE`` and ``CUT_BEFORE`` of every slice that is not its key's first."""
+        numbered = self.cuts.select(_FIRST_SLICE, F.posexplode(_CUTS).alias("cut_no", CUT_BEFORE))
+        return numbered.select((F.col(_FIRST_SLICE) + F.col("cut_no") + 1).alias(SLICE), CUT_BEFORE)
 
-def plan_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Slicing | None:
+
+def plan_slices(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    row_count: int | None = None,
+    breaks: Column | None = None,
+) -> Slicing | None:
     """Find where to cut the busy keys of ``rows``, or return None if every key fits a task.
 
-    Without keys, all rows count as one key. The cuts decide only how work is divided, never
-    what it returns.
+    Without keys, all rows count as one key. Cuts fall on rows that match ``breaks`` wherever one
+    is near. A rough ``row_count`` saves counting the rows; like the cuts, it decides only how
+    work is divided and never what it returns.
     """
-    spark, row_count = rows.sparkSession, rows.count()
+    spark = rows.sparkSession
+    row_count = rows.count() if row_count is None else row_count
     smallest = int(spark.conf.get(MIN_SLICE_ROWS, str(_DEFAULT_MIN_SLICE_ROWS)))
-    slice_count = _SLICES_PER_PARTITION * shuffle_partitions(spark)
-    slice_rows = max(smallest, math.ceil(row_count / slice_count))
-    if row_count < 2 * slice_rows:
+    busy_rows = max(2 * smallest, math.ceil(row_count / shuffle_partitions(spark)))
+    if row_count < busy_rows:
         return None
 
+    slice_rows = max(smallest, busy_rows // _SLICES_PER_PARTITION)
     stride = min(_SAMPLES_PER_SLICE, slice_rows)
-    picks = F.filter("sample", lambda _, index: (index > 0) & (index % stride == 0))
+    is_break = F.lit(False) if breaks is None else is_true(breaks)
+    sampled = F.struct(F.struct(*order).alias("position"), is_break.alias("is_break"))
     # Fetched once, so that every branch of a plan and every retried task sees the same cuts.
     found = (
-        rows.select(*keys, F.struct(*order).alias("position"))
-        .sample(fraction=stride / slice_rows, seed=_SAMPLE_SEED)
+        rows.sample(fraction=stride / slice_rows, seed=_SAMPLE_SEED)
         .groupBy(*keys)
-        .agg(F.sort_array(F.collect_list("position")).alias("sample"))
-        .where(F.size("sample") >= 2 * stride)
-        .select(*keys, F.array_distinct(picks).alias(_CUTS), F.size(picks).alias("_picks"))
+        .agg(F.sort_array(F.collect_list(sampled)).alias(_SAMPLE))
+        .where(F.size(_SAMPLE) >= stride * busy_rows // slice_rows)
+        .select(*keys, _one_pick_per(stride).alias(_PICKS))
+        .withColumn(_CUTS, F.array_distinct(f"{_PICKS}.position"))
+        .withColumn(_HAS_TIES, F.size(_CUTS) < F.size(_PICKS))
+        .select(*keys, _CUTS, _HAS_TIES, F.array_min(f"{_PICKS}.is_break").alias(_AT_BREAKS))
         .toArrow()
     )
     if found.num_rows == 0:
@@ -105,11 +130,27 @@ def plan_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> S
     cut_counts = pc.list_value_length(found[_CUTS]).to_numpy()
     slice_counts = cut_counts + 1
     first_slices = pa.array(slice_counts.cumsum() - slice_counts, pa.int32())
-    cuts = found.drop_columns("_picks").append_column(_FIRST_SLICE, first_slices)
+    cuts = found.select([*keys, _CUTS]).append_column(_FIRST_SLICE, first_slices)
     return Slicing(
         keys,
         order,
         spark.createDataFrame(cuts),
         most_cuts=int(cut_counts.max()),
-        has_large_ties=bool((found["_picks"].to_numpy() > cut_counts).any()),
+        has_large_ties=pc.any(found[_HAS_TIES]).as_py(),
+        ends_at_breaks=pc.all(found[_AT_BREAKS]).as_py(),
     )
+
+
+def _one_pick_per(stride: int) -> Column:
+    """From every ``stride`` rows of a key's sample, pick the last break or else the last row."""
+
+    def pick(start: Column) -> Column:
+        stretch = F.slice(_SAMPLE, start, stride)
+        return F.array_max(
+            F.transform(
+                stretch,
+                lambda row: F.struct(row.is_break.alias("is_break"), row.position.alias("position")),
+            )
+        )
+
+    return F.transform(F.sequence(F.lit(1), F.size(_SAMPLE) - stride + 1, F.lit(stride)), pick)

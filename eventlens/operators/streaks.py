@@ -28,9 +28,9 @@ def streaks(keys: Sequence[str], order: Sequence[str], abnormal: Column) -> Scan
     flag = is_true(abnormal)
 
     def steps(timeline: Timeline) -> Timeline:
-        return timeline.running(streak=Running.count(flag, restart=~flag))
+        return timeline.running_between_breaks(streak=Running.count(flag, restart=~flag))
 
-    return Scan(keys, order, steps, merge_copies=True)
+    return Scan(keys, order, steps, merge_copies=True, breaks=~flag)
 
 
 def expiring_streaks(
@@ -38,12 +38,15 @@ def expiring_streaks(
 ) -> Scan:
     """Like :func:`streaks`, but a key that was idle for ``expiry`` or longer starts from 0."""
     flag = is_true(abnormal)
-    restart = ~flag | (F.col(IDLE_MICROS) >= micros(expiry))
+    streak = Running.count(flag, restart=~flag | (F.col(IDLE_MICROS) >= micros(expiry)))
 
     def steps(timeline: Timeline) -> Timeline:
-        return with_idle_time(timeline, time).running(streak=Running.count(flag, restart))
+        return with_idle_time(timeline, time).running_between_breaks(streak=streak)
 
-    return Scan(keys, order, steps, lambda rows: rows.drop(IDLE_MICROS), merge_copies=True)
+    def finish(rows: DataFrame) -> DataFrame:
+        return rows.drop(IDLE_MICROS)
+
+    return Scan(keys, order, steps, finish, merge_copies=True, breaks=~flag)
 
 
 def reaches(threshold: int) -> Column:
@@ -71,12 +74,14 @@ def streak_alerts(
         keys,
         [*order, _ABNORMAL],
         merge_copies=True,
+        breaks=~flag,
     )
-    weighted = timeline.running(streak=Running.sum(flag.cast("long") * copies, restart=~flag))
+    weighted = timeline.running_between_breaks(streak=Running.count(flag, ~flag, weight=copies))
     alerts = weighted.new_rows().where(reaches(threshold))
 
     first, last = F.greatest(F.col("streak") - copies + 1, F.lit(threshold)), F.col("streak")
-    chunks = alerts.withColumn(_CHUNK_START, F.explode(F.sequence(first, last, F.lit(_CHUNK_LENGTH))))
+    chunk_starts = F.sequence(first, last, F.lit(_CHUNK_LENGTH))
+    chunks = alerts.withColumn(_CHUNK_START, F.explode(chunk_starts))
     if timeline.is_sliced:
         chunks = chunks.hint("rebalance")
     chunk = F.sequence(_CHUNK_START, F.least(F.col(_CHUNK_START) + (_CHUNK_LENGTH - 1), last))

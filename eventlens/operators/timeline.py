@@ -18,17 +18,23 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from eventlens.functions.columns import union_with
-from eventlens.operators.slicing import IS_SLICED, SLICE, plan_slices
+from eventlens.functions.numbers import is_true
+from eventlens.operators.slicing import CUT_BEFORE, IS_SLICED, SLICE, Slicing, plan_slices
 
 # 0 on new rows; -1 on the last carried row of a key, -2 on the one before it, and so on.
 CARRIED = "_carried"
 # With ``merge_copies``, how many equal input rows a row stands for.
 COPIES = "_copies"
 
+# A row's number within its slice, counted from 1 at either end.
 _PLACE = "_place"
 _FROM_END = "_from_end"
 
 
+def _unchanged(rows: DataFrame) -> DataFrame:
+    return rows
+
+
 @dataclass(frozen=True)
 class Running:
     """An associative aggregate over a key's rows so far.
@@ -40,6 +46,7 @@ class Running:
     aggregate: Callable[[Column], Column]
     combine: Callable[[Column, Column], Column]
     restart: Column | None = None
+    previous_name: str | None = None
 
     @staticmethod
     def sum(value: Column, restart: Column | None = None) -> Running:
@@ -47,9 +54,11 @@ class Running:
         return Running(value, F.sum, _add, restart)
 
     @staticmethod
-    def count(where: Column | None = None, restart: Column | None = None) -> Running:
-        """The number of rows, or of those for which ``where`` is true."""
-        step = F.lit(1) if where is None else F.when(where, 1).otherwise(0)
+    def count(
+        where: Column | None = None, restart: Column | None = None, weight: Column | int = 1
+    ) -> Running:
+        """The number of rows, or of those for which ``where`` is true, each ``weight`` times."""
+        step = F.lit(weight) if where is None else F.when(where, weight).otherwise(0)
         return _RunningCount(step.cast("long"), F.sum, _add, restart)
 
     @staticmethod
@@ -62,6 +71,10 @@ class Running:
         """The smallest value."""
         return Running(value, F.min, F.least, restart)
 
+    def with_previous(self, name: str) -> Running:
+        """Also give the aggregate as it stood on the key's row before, as the column ``name``."""
+        return replace(self, previous_name=name)
+
     def in_slice(self, name: str, groups: Sequence[str], order: Sequence[str]) -> Column:
         """Return the running aggregate of the column ``name`` within one slice."""
         return self.in_segment(name, groups, order)
@@ -71,6 +84,16 @@ class Running:
         segment = [] if self.restart is None else [_restarts(name)]
         return self.aggregate(F.col(name)).over(_so_far([*groups, *segment], order))
 
+    def across_slices(self, name: str) -> dict[str, Column]:
+        """Add what earlier slices pass on to the values that no restart has cut off from it."""
+        inherited = previous_inherited = F.col(_before(name))
+        if self.restart is not None:
+            restarts = F.col(_restarts(name))
+            previous_inherited = F.when(restarts == is_true(self.restart).cast("int"), inherited)
+            inherited = F.when(restarts == 0, inherited)
+        columns = {name: inherited, self.previous_name: previous_inherited}
+        return {each: self.combine(part, F.col(each)) for each, part in columns.items() if each}
+
 
 class _RunningCount(Running):
     """Counts subtract exactly, so a restart needs no second sort by segment."""
@@ -87,13 +110,16 @@ class _RunningCount(Running):
 class Timeline:
     """Rows seen per key in a fixed order. Each method returns a timeline with more columns.
 
-    The order should tell a key's rows apart; rows that tie in it must be interchangeable.
+    The order should tell a key's rows apart; rows that tie in it must be interchangeable. A step
+    reads the rows of sliced keys twice. It passes them through ``share`` first, which may cache
+    them; otherwise they are computed again.
     """
 
     rows: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
-    is_sliced: bool = False
+    slicing: Slicing | None = None
+    share: Callable[[DataFrame], DataFrame] = _unchanged
 
     @classmethod
     def of(
@@ -104,17 +130,20 @@ class Timeline:
         *,
         merge_copies: bool = False,
         carried: DataFrame | None = None,
+        row_count: int | None = None,
+        breaks: Column | None = None,
     ) -> Timeline:
-        """Arrange rows by key and order. They are counted and sampled to find busy keys.
+        """Arrange rows by key and order. They are sampled to find busy keys.
 
         ``merge_copies`` keeps one of each group of equal rows, within the shuffle that the
-        windows need anyway. ``carried`` is the :meth:`last_rows` of an earlier timeline.
+        windows need anyway. ``carried`` is the :meth:`last_rows` of an earlier timeline. A rough
+        ``row_count`` saves counting the rows. For ``breaks`` see :meth:`running_between_breaks`.
         """
         if carried is not None:
             rows, order = rows.withColumn(CARRIED, F.lit(0)), [CARRIED, *order]
-        slicing = plan_slices(rows, keys, order)
+        slicing = plan_slices(rows, keys, order, row_count, breaks)
         rows = union_with(rows, carried)
-        timeline = cls(slicing.assign(rows) if slicing else rows, keys, order, slicing is not None)
+        timeline = cls(slicing.assign(rows) if slicing else rows, keys, order, slicing)
         if not merge_copies:
             return timeline
         rows = timeline.rows
@@ -123,94 +152,100 @@ class Timeline:
             rows = rows.repartition(*timeline._groups)
         return replace(timeline, rows=rows.groupBy(*rows.columns).agg(F.count("*").alias(COPIES)))
 
+    @property
+    def is_sliced(self) -> bool:
+        """Whether any key was too busy to stay whole."""
+        return self.slicing is not None
+
     def with_columns(self, **columns: Column) -> Timeline:
         """Add columns that depend on the row alone."""
-        return replace(self, rows=self.rows.withColumns(columns))
+        return replace(self, rows=self.rows.withColumns(columns)) if columns else self
 
     def running(self, **aggregates: Running) -> Timeline:
         """Add each aggregate's value after every row."""
-        values = {name: self._resumed(name, each.value) for name, each in aggregates.items()}
-        restarts = {
-            _restarts(name): F.count_if(each.restart).over(_so_far(self._groups, self.order))
-            for name, each in aggregates.items()
-            if each.restart is not None
-        }
-        inputs = self.with_columns(**restarts, **values)
-        local = inputs.with_columns(
-            **{name: each.in_slice(name, self._groups, self.order) for name, each in aggregates.items()}
-        )
+        local = self._in_slices(aggregates)
         if not self.is_sliced:
-            return replace(self, rows=local.rows.drop(*restarts))
+            return replace(self, rows=local.drop(*map(_restarts, aggregates)))
 
-        if restarts:
-            ends = local.with_distance_to_end().rows.where(IS_SLICED).where(F.col(_FROM_END) == 1)
+        local = self.share(local)
+        if local.is_cached or any(each.restart is not None for each in aggregates.values()):
+            ends = local.where(IS_SLICED).where(F.col(_FROM_END) == 1)
         else:
-            # Without restarts the order inside a slice is irrelevant, so nothing is sorted.
-            totals = [each.aggregate(F.col(name)).alias(name) for name, each in aggregates.items()]
-            ends = inputs.rows.where(IS_SLICED).groupBy(*self._groups).agg(*totals)
-        joined = local.rows.join(F.broadcast(self._totals_before(ends, aggregates)), SLICE, "left")
-        completed = {}
+            # Without restarts the order inside a slice is irrelevant, so nothing is sorted again.
+            whole = [each.aggregate(F.col(name)).alias(name) for name, each in aggregates.items()]
+            inputs = self._with_inputs(aggregates).rows.where(IS_SLICED)
+            ends = inputs.groupBy(*self._groups).agg(*whole)
+        rows = local.join(F.broadcast(self._totals_before(ends, aggregates)), SLICE, "left")
         for name, each in aggregates.items():
-            earlier = F.col(_before(name))
-            if each.restart is not None:
-                earlier = F.when(F.col(_restarts(name)) == 0, earlier)
-            completed[name] = each.combine(earlier, F.col(name))
-        rows = joined.withColumns(completed).drop(*restarts, *map(_before, aggregates))
+            rows = rows.withColumns(each.across_slices(name)).drop(_restarts(name), _before(name))
         return replace(self, rows=rows)
 
+    def running_between_breaks(self, **aggregates: Running) -> Timeline:
+        """Like :meth:`running`, for aggregates that pass nothing on from a row of ``breaks``.
+
+        If all slices could be made to end at such a row, none needs anything from another.
+        """
+        if not (self.slicing and self.slicing.ends_at_breaks):
+            return self.running(**aggregates)
+        local = self._in_slices(aggregates).drop(*map(_restarts, aggregates))
+        return replace(self, rows=self.share(local))
+
     def previous(self, **columns: Column) -> Timeline:
         """Add each column's value on the key's row before, or null on its first row."""
         return self.looking_back(1, **{name: F.lag(value).over for name, value in columns.items()})
 
+    def previous_position(self, name: str, order_column: str) -> Timeline:
+        """Like :meth:`previous` for a column of the order, which the cuts hold without a reread."""
+        local = self._numbered(**{name: F.lag(order_column).over(self._in_order)})
+        if not self.is_sliced:
+            return local
+        joined = local.rows.join(F.broadcast(self.slicing.cuts_before()), SLICE, "left")
+        value = F.when(F.col(_PLACE) == 1, F.col(CUT_BEFORE)[order_column]).otherwise(F.col(name))
+        return replace(self, rows=joined.withColumn(name, value).drop(CUT_BEFORE))
+
     def looking_back(self, depth: int, **columns: Callable[[WindowSpec], Column]) -> Timeline:
         """Add window expressions that read a row and at most ``depth`` rows before it."""
-        local = {name: over(self._in_order) for name, over in columns.items()}
+        local = self._numbered(**{name: over(self._in_order) for name, over in columns.items()})
         if not self.is_sliced:
-            return self.with_columns(**local)
+            return local
 
         # Only a slice's first rows look into other slices, and only at their last rows.
-        placed = self.with_columns(**{_PLACE: F.row_number().over(self._in_order)})
-        is_head = F.col(IS_SLICED) & (F.col(_PLACE) <= depth)
+        rows, is_head = self.share(local.rows), F.col(IS_SLICED) & (F.col(_PLACE) <= depth)
         across = Window.partitionBy(*self.keys).orderBy(SLICE, _PLACE)
         heads = (
-            placed.with_distance_to_end()
-            .rows.where(IS_SLICED)
+            rows.where(IS_SLICED)
             .where(is_head | (F.col(_FROM_END) <= depth))
             .withColumns({_before(name): over(across) for name, over in columns.items()})
             .where(is_head)
             .select(SLICE, _PLACE, *map(_before, columns))
         )
-        joined = placed.rows.withColumns(local).join(F.broadcast(heads), [SLICE, _PLACE], "left")
         corrected = {
             name: F.when(is_head, F.col(_before(name))).otherwise(F.col(name)) for name in columns
         }
-        rows = joined.withColumns(corrected).drop(_PLACE, *map(_before, columns))
-        return replace(self, rows=rows)
+        joined = rows.join(F.broadcast(heads), [SLICE, _PLACE], "left")
+        return replace(self, rows=joined.withColumns(corrected).drop(*map(_before, columns)))
 
-    def with_distance_to_end(self) -> Timeline:
-        """Prepare for :meth:`last_rows` now, so that it needs no sort of its own later."""
-        if _FROM_END in self.rows.columns:
-            return self
-        whole = self._in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        distance = F.count("*").over(whole) - F.row_number().over(self._in_order) + 1
-        return self.with_columns(**{_FROM_END: distance})
+    def ready_to_carry(self) -> Timeline:
+        """Share the result, so that :meth:`new_rows` and :meth:`last_rows` compute it once."""
+        numbered = self._numbered()
+        return numbered if self.is_sliced else replace(self, rows=self.share(numbered.rows))
 
     def new_rows(self) -> DataFrame:
         """Return the rows that were not carried in, without the slicing columns."""
         rows = self.rows
         if CARRIED in rows.columns:
             rows = rows.where(F.col(CARRIED) == 0)
-        return rows.drop(CARRIED, SLICE, IS_SLICED, _FROM_END)
+        return rows.drop(CARRIED, SLICE, IS_SLICED, _PLACE, _FROM_END)
 
     def last_rows(self, depth: int = 1) -> DataFrame:
         """Return the last ``depth`` rows of every key, ready to be carried."""
         is_last = F.col(_FROM_END) <= depth
-        rows = self.with_distance_to_end().rows.where(is_last)
+        rows = self._numbered().rows.where(is_last)
         if self.is_sliced:
             backwards = Window.partitionBy(*self.keys).orderBy(F.desc(SLICE), _FROM_END)
             rows = rows.withColumn(_FROM_END, F.row_number().over(backwards)).where(is_last)
         rows = rows.withColumn(CARRIED, -F.col(_FROM_END).cast("int"))
-        return rows.drop(SLICE, IS_SLICED, COPIES, _FROM_END)
+        return rows.drop(SLICE, IS_SLICED, COPIES, _PLACE, _FROM_END)
 
     @property
     def _groups(self) -> list[str]:
@@ -220,11 +255,37 @@ class Timeline:
     def _in_order(self) -> WindowSpec:
         return Window.partitionBy(*self._groups).orderBy(*self.order)
 
-    def _resumed(self, name: str, value: Column) -> Column:
-        """Let a key's last carried row stand for everything that was aggregated before."""
-        if CARRIED not in self.rows.columns:
-            return value
-        return F.when(F.col(CARRIED) == 0, value).when(F.col(CARRIED) == -1, F.col(name))
+    def _numbered(self, **columns: Column) -> Timeline:
+        """Add window columns. The first such pass also numbers the rows, which saves later ones."""
+        if _PLACE not in self.rows.columns:
+            whole = self._in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+            place = F.row_number().over(self._in_order)
+            columns |= {_PLACE: place, _FROM_END: F.count("*").over(whole) - place + 1}
+        return self.with_columns(**columns)
+
+    def _with_inputs(self, aggregates: dict[str, Running]) -> Timeline:
+        """Add what each row contributes. A key's last carried row stands for all earlier ones."""
+        values = {name: each.value for name, each in aggregates.items()}
+        if CARRIED in self.rows.columns:
+            is_new, is_last_carried = F.col(CARRIED) == 0, F.col(CARRIED) == -1
+            values = {
+                name: F.when(is_new, value).when(is_last_carried, F.col(name))
+                for name, value in values.items()
+            }
+        return self.with_columns(**values)
+
+    def _in_slices(self, aggregates: dict[str, Running]) -> DataFrame:
+        """Run the aggregates over each slice by itself, and count their restarts in it."""
+        restarts, totals, previous = {}, {}, {}
+        for name, each in aggregates.items():
+            totals[name] = each.in_slice(name, self._groups, self.order)
+            if each.restart is not None:
+                so_far = _so_far(self._groups, self.order)
+                restarts[_restarts(name)] = F.count_if(each.restart).over(so_far)
+            if each.previous_name:
+                previous[each.previous_name] = F.lag(name).over(self._in_order)
+        counted = self._with_inputs(aggregates)._numbered(**restarts)
+        return counted.with_columns(**totals).with_columns(**previous).rows
 
     def _totals_before(self, ends: DataFrame, aggregates: dict[str, Running]) -> DataFrame:
         """Turn each slice's own totals into the totals that reach it from earlier slices."""
@@ -248,22 +309,38 @@ class Scan:
 
     Call it on a table, or give it to :class:`eventlens.streaming.state.ScanState`. ``steps``
     adds columns, ``finish`` shapes the output row by row, and ``depth`` is the greatest number
-    of earlier rows that a step looks at.
+    of earlier rows that a step looks at. The other options are those of :meth:`Timeline.of`.
     """
 
     keys: Sequence[str]
     order: Sequence[str]
     steps: Callable[[Timeline], Timeline]
-    finish: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    finish: Callable[[DataFrame], DataFrame] = _unchanged
     depth: int = 1
     merge_copies: bool = False
+    breaks: Column | None = None
 
     def __call__(self, rows: DataFrame) -> DataFrame:
-        return self.output(self.steps(self._start(rows, None)))
+        return self.output(self.resume(rows))
 
-    def resume(self, rows: DataFrame, carried: DataFrame | None = None) -> Timeline:
+    def resume(
+        self,
+        rows: DataFrame,
+        carried: DataFrame | None = None,
+        row_count: int | None = None,
+        share: Callable[[DataFrame], DataFrame] = _unchanged,
+    ) -> Timeline:
         """Apply the steps to ``rows``, going on from any carried rows and ready to carry again."""
-        return self.steps(self._start(rows, carried).with_distance_to_end())
+        start = Timeline.of(
+            rows,
+            self.keys,
+            self.order,
+            merge_copies=self.merge_copies,
+            carried=carried,
+            row_count=row_count,
+            breaks=self.breaks,
+        )
+        return self.steps(replace(start, share=share)).ready_to_carry()
 
     def output(self, timeline: Timeline) -> DataFrame:
         """Return the finished rows of a timeline that has been through the steps."""
@@ -273,11 +350,6 @@ class Scan:
         """Add further steps, which share this scan's shuffle."""
         return replace(self, steps=lambda timeline: steps(self.steps(timeline)))
 
-    def _start(self, rows: DataFrame, carried: DataFrame | None) -> Timeline:
-        return Timeline.of(
-            rows, self.keys, self.order, merge_copies=self.merge_copies, carried=carried
-        )
-
 
 def _add(left: Column, right: Column) -> Column:
     return F.coalesce(left + right, left, right)

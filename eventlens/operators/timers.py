@@ -43,11 +43,6 @@ class DelayedSum:
         """When a scheduled row takes effect, in epoch microseconds."""
         return F.col(_AT)
 
-    @property
-    def event_time(self) -> Column:
-        """The same for events, and null for timers, which must not move the watermark."""
-        return F.when(~F.col(_FIRES), self.due)
-
     def schedule(self, events: DataFrame) -> DataFrame:
         """Turn each event that has a time into one row for its value and one for its timer."""
         now = self.clock.to_micros(F.col(self.time))

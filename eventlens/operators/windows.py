@@ -33,7 +33,8 @@ def with_event_time(rows: DataFrame, time: str, delay: timedelta = NO_DISORDER)
     The closing row of a feed moves the watermark past all events. Its own window stays open
     and so is never emitted.
     """
-    instant = F.when(is_closing(rows), END_OF_TIME).otherwise(event_micros(rows, time) + _HEAD_START)
+    shifted = event_micros(rows, time) + _HEAD_START
+    instant = F.when(is_closing(rows), END_OF_TIME).otherwise(shifted)
     timed = keep_where(rows, F.col(time).isNotNull())
     timed = timed.withColumn(EVENT_TIME, F.timestamp_micros(instant))
     if not rows.isStreaming:
@@ -132,8 +133,7 @@ def _sessions_of_table(
     opens = F.coalesce(F.col("_start") > F.col("_reach_before"), F.lit(True))
     labelled = (
         Timeline.of(spans, keys, ["_start", *tie_break])
-        .running(_reach=Running.max(F.col("_end")))
-        .previous(_reach_before=F.col("_reach"))
+        .running(_reach=Running.max(F.col("_end")).with_previous("_reach_before"))
         .running(_session=Running.max(F.when(opens, F.col("_start"))))
         .new_rows()
     )

@@ -5,15 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from eventlens.jobs import late_data
-from eventlens.jobs.price_windows import WINDOW
-from eventlens.operators.lateness import delay_sweep
 from eventlens.plans.shared_sql import TIMED_PRICES
 from eventlens.sources.replay import replayed
 from eventlens.sources.tables import read_table
 from eventlens.streaming.run import StreamRun
 
-_DELAYS_TO_TRY = (0, 1, 2, 3, 5, 10, 60, 600)
-
 _CLOCKED_PRICES = f"""{TIMED_PRICES},
 clocked AS (
     SELECT *, time_bucket(INTERVAL 5 SECOND, ts) AS window_start,
@@ -40,8 +36,7 @@ FROM judged GROUP BY ALL
 
 def watermark_delay_sweep(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Show how many rows each choice of allowed disorder would lose."""
-    prices = read_table(spark, sf_dir, "price_events")
-    return delay_sweep(prices, "seq", "ts", WINDOW, _DELAYS_TO_TRY)
+    return late_data.sweep_price_delays(read_table(spark, sf_dir, "price_events"))
 
 
 DELAY_SWEEP_SQL = f"""
@@ -54,6 +49,18 @@ GROUP BY delay_seconds
 """
 
 
+def price_late_arrivals(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """List the prices that 5-second windows with 3 seconds of allowed disorder would drop."""
+    return late_data.late_prices(read_table(spark, sf_dir, "price_events"))
+
+
+LATE_PRICES_SQL = f"""
+WITH {_CLOCKED_PRICES}
+SELECT price_events.*, (epoch_us(newest) - epoch_us(clocked.ts)) // 1000 AS late_ms
+FROM price_events JOIN clocked USING (seq) WHERE window_end <= newest - INTERVAL 3 SECOND
+"""
+
+
 def price_window_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Keep a table of 5-second totals that late rows correct instead of being lost."""
     with replayed(read_table(spark, sf_dir, "price_events"), "seq") as prices:

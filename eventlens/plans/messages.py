@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from eventlens.formats.base import PAYLOAD, VALID
 from eventlens.jobs import messages
 from eventlens.jobs.greetings import greeting_format, write_count_window_sums
-from eventlens.sinks.delivery_log import DeliveryLog
 from eventlens.sources.replay import replayed
 from eventlens.sources.tables import read_table, stream_table
-from eventlens.sources.topics import TARGET_PARTITION, FolderTopic
+from eventlens.sources.topics import TARGET_PARTITION, FolderTopic, Start
 from eventlens.storage import scratch_folder
 from eventlens.streaming.run import StreamRun
 
@@ -159,21 +158,22 @@ def live_broker_exchange(spark: SparkSession, sf_dir: str) -> DataFrame:
     The greetings are published before they start, and the raw JSON traffic while they listen.
     """
     folder, message_format = scratch_folder(spark, "broker"), greeting_format("json")
-    topic = FolderTopic(folder / "topic", messages.KEYED_MESSAGE_SCHEMA)
+    topic = FolderTopic(folder / "topic")
     greetings = read_table(spark, sf_dir, "greetings")
-    messages.publish_rows(greetings, message_format, topic, DeliveryLog(folder / "quarantine"))
+    messages.publish_rows(greetings, message_format, topic, folder)
 
-    earliest, latest = (
-        messages.Subscriber(topic, message_format, StreamRun.in_scratch(spark, _POLLING_INTERVAL), start)
-        for start in ("earliest", "latest")
-    )
+    def subscriber(start: Start) -> messages.Subscriber:
+        run = StreamRun.in_scratch(spark, _POLLING_INTERVAL)
+        return messages.Subscriber(topic, message_format, run, start)
+
+    earliest, latest = subscriber("earliest"), subscriber("latest")
     key = F.concat_ws("/", "partition_no", "msg_offset").cast("binary").alias("key")
+    traffic = _stored_topic(spark, sf_dir, "greetings_json").select(key, PAYLOAD)
     with earliest.listening(), latest.listening():
-        topic.publish(_stored_topic(spark, sf_dir, "greetings_json").select(key, PAYLOAD), delivery=2)
+        topic.publish(traffic, delivery=2)
 
-    both = earliest.received().withColumn("started_at", F.lit("earliest")).union(
-        latest.received().withColumn("started_at", F.lit("latest"))
-    )
+    from_earliest = earliest.received().withColumn("started_at", F.lit("earliest"))
+    both = from_earliest.union(latest.received().withColumn("started_at", F.lit("latest")))
     return both.select("started_at", F.col("key").cast("string"), VALID, "num", "name")
 
 
@@ -183,8 +183,8 @@ def _stored_topic(spark: SparkSession, sf_dir: str, topic: str) -> DataFrame:
 
 def _publish_and_receive(spark: SparkSession, sf_dir: str, format_name: str) -> DataFrame:
     run, message_format = StreamRun.in_scratch(spark), greeting_format(format_name)
-    topic = FolderTopic(run.output / "topic", messages.KEYED_MESSAGE_SCHEMA)
-    messages.publish_rows(read_table(spark, sf_dir, "greetings"), message_format, topic, run.quarantine)
+    topic = FolderTopic(run.output / "topic")
+    messages.publish_rows(read_table(spark, sf_dir, "greetings"), message_format, topic, run.output)
     return messages.receive_rows(topic, message_format, run)
 
 

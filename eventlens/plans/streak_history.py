@@ -136,3 +136,30 @@ SELECT user_id, arg_max(streak, seq) AS streak, max(streak) AS longest_streak,
     count(*) AS event_count, count(*) FILTER (streak >= 3) AS alert_count, max(seq) AS last_seq
 FROM streaks GROUP BY user_id
 """
+
+
+def streak_alerts_order_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """List the alerts that late events cause or hide, against the order of event time."""
+    return streak_history.order_dependent_alerts(read_table(spark, sf_dir, "user_events"))
+
+
+ORDER_DEPENDENT_ALERTS_SQL = """
+WITH timed AS (
+    SELECT DISTINCT seq, user_id, ts, coalesce(is_abnormal, false) AS abnormal
+    FROM user_events WHERE user_id IS NOT NULL AND ts IS NOT NULL
+),
+placed AS (
+    SELECT *, 'arrival' AS alert_order,
+        row_number() OVER (PARTITION BY user_id ORDER BY seq) AS place
+    FROM timed
+    UNION ALL
+    SELECT *, 'event_time', row_number() OVER (PARTITION BY user_id ORDER BY ts, seq) FROM timed
+),
+alerts AS (
+    SELECT seq, user_id, ts, alert_order,
+        place - coalesce(max(place) FILTER (NOT abnormal) OVER so_far, 0) AS streak
+    FROM placed WINDOW so_far AS (PARTITION BY alert_order, user_id ORDER BY place)
+    QUALIFY streak >= 3
+)
+SELECT * FROM alerts QUALIFY count(*) OVER (PARTITION BY seq) = 1
+"""

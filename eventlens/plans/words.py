@@ -8,7 +8,7 @@ from eventlens.jobs import words
 from eventlens.plans.shared_sql import WORD_PATTERN
 from eventlens.sources.replay import Replay, replayed
 from eventlens.sources.synthetic import SyntheticRows
-from eventlens.sources.tables import read_table, stream_table
+from eventlens.sources.tables import read_table, spread_over_cores, stream_table
 from eventlens.storage import scratch_folder, temporary_folder
 from eventlens.streaming.run import StreamRun
 
@@ -77,7 +77,7 @@ def frequent_words_approx(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def top_words_by_language(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Find the twenty most frequent words of each language in a collection of documents."""
-    return words.top_words(read_table(spark, sf_dir, "documents"))
+    return words.top_words(spread_over_cores(read_table(spark, sf_dir, "documents")))
 
 
 TOP_WORDS_SQL = f"""

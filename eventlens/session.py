@@ -6,28 +6,42 @@ from pyspark.sql import SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 _DEFAULTS = {
-    # Window and join state lives off the heap, and a commit uploads only what changed.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Window and join state lives off the heap.
+    _STATE_STORE: _ROCKSDB,
     # A busy key reaches its state store as partial sessions instead of as raw rows.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+    # A join splits its busy keys even if the next step then needs a shuffle of its own.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # JSON allows a member name to repeat; the last one wins.
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Adaptive execution may also size the partitions of cached results.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # A cached delivery is of bounded size and short-lived, so compressing it does not pay.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+}
+
+_ROCKSDB_DEFAULTS = {
+    # A commit uploads only what changed, and a write is not preceded by a read.
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # A join of two streams opens one store per partition instead of four.
+    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
-# On a local disk the default checkpoint writer starts a process for every rename, and the file
-# system already keeps a checksum beside every file.
 _LOCAL_DEFAULTS = {
+    # On a local disk the default checkpoint writer starts a process for every rename, and the
+    # file system already keeps a checksum beside every file.
     "spark.sql.streaming.checkpointFileManagerClass": (
         "org.apache.spark.sql.execution.streaming.checkpointing"
         ".FileSystemBasedCheckpointFileManager"
     ),
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    # Streaming queries that run one after the other share generated code and Python workers.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
@@ -43,16 +57,21 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the library's defaults to a session. Settings that the caller made are kept."""
-    defaults = dict(_DEFAULTS)
+    _set_missing(spark, _DEFAULTS)
+    if spark.conf.get(_STATE_STORE) == _ROCKSDB:
+        _set_missing(spark, _ROCKSDB_DEFAULTS)
     if is_local(spark):
-        defaults |= _LOCAL_DEFAULTS
-        defaults[SHUFFLE_PARTITIONS] = str(spark.sparkContext.defaultParallelism)
-    for name, value in defaults.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
+        cores = str(spark.sparkContext.defaultParallelism)
+        _set_missing(spark, {**_LOCAL_DEFAULTS, SHUFFLE_PARTITIONS: cores})
     return spark
 
 
 def build_session(app_name: str = "eventlens") -> SparkSession:
     """Get or create a configured session. The master and resources come from ``spark-submit``."""
     return configure(SparkSession.builder.appName(app_name).getOrCreate())
+
+
+def _set_missing(spark: SparkSession, settings: dict[str, str]) -> None:
+    for name, value in settings.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)

@@ -31,7 +31,7 @@ class DeliveryLog:
             # Few files per partition value, while adaptive execution splits the large values.
             rows = rows.hint("rebalance", *self.partition_by)
         writer = rows.write.format(self.format).partitionBy(*self.partition_by)
-        self.folder.publish(f"{DELIVERY}={delivery:010d}", lambda to: writer.save(to.path))
+        self.folder.publish(_partition(delivery), lambda to: writer.save(to.path))
 
     def last_delivery(self) -> int:
         """Return the greatest stored delivery number, or 0 if there is none."""
@@ -47,3 +47,12 @@ class DeliveryLog:
         if before is not None:
             rows = rows.where(rows[DELIVERY] < before)
         return rows.select(*schema.names)
+
+    def read_delivery(self, schema: StructType | str, delivery: int) -> DataFrame:
+        """Read one stored delivery."""
+        partition = self.folder / _partition(delivery)
+        return self.folder.spark.read.schema(schema).load(partition.path, self.format)
+
+
+def _partition(delivery: int) -> str:
+    return f"{DELIVERY}={delivery:010d}"

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from eventlens.functions.columns import join_on_keys, union_with
+from eventlens.functions.columns import in_range_of, join_on_keys, union_with
 from eventlens.storage import Location, OwnedLocation
 
 # Below this size, writing a table again is cheaper than finding the keys that changed.
@@ -46,12 +46,18 @@ class VersionedTable:
         keys: Sequence[str] = (),
         schema: str | None = None,
         partition_by: Sequence[str] = (),
+        rising: str | None = None,
     ) -> None:
-        """``schema`` is needed for a partitioned table and to read one that was never written."""
+        """``schema`` is needed for a partitioned table and to read one that was never written.
+
+        ``rising`` names a column that is fixed per key and of which one change spans only a short
+        range, such as a window's start. Stored rows outside that range are not shuffled.
+        """
         self.folder = folder
         self.keys = keys
         self._schema = StructType.fromDDL(schema) if schema else None
         self._partition_by = partition_by
+        self._rising = rising
         self._written: list[OwnedLocation] = []
 
     def next_version(self) -> int:
@@ -71,6 +77,11 @@ class VersionedTable:
         live = self._live_versions(before=version)
         return self._current(live) if live else None
 
+    def is_small(self, before: int) -> bool:
+        """Tell whether the table, as it was ``before`` a version, is cheap to handle whole."""
+        limit = int(self.folder.spark.conf.get(MAX_REWRITE_BYTES, str(_DEFAULT_MAX_REWRITE_BYTES)))
+        return sum(version.size() for version in self._live_versions(before)) <= limit
+
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Store ``rows`` as the whole table, by default under the next version number."""
         self._publish(rows, self.next_version() if version is None else version, _WHOLE)
@@ -82,10 +93,10 @@ class VersionedTable:
         gathered many partial versions, is handed over and written whole.
         """
         live = self._live_versions(before=version)
-        if not live or len(live) >= _MAX_LIVE_VERSIONS or self._is_small(live):
+        if not (live and self.keys) or len(live) >= _MAX_LIVE_VERSIONS or self.is_small(version):
             stored, kind = (self._current(live) if live else None), _WHOLE
         else:
-            stored, kind = self._current(live, touched.select(*self.keys).distinct()), _CHANGES
+            stored, kind = self._current(live, touched), _CHANGES
         return Revision(stored, lambda rows: self._publish(rows, version, kind))
 
     def merge(self, changes: DataFrame, version: int, /, **combined: Column) -> None:
@@ -111,10 +122,6 @@ class VersionedTable:
                 live = [version] if version.name.endswith(_WHOLE) else [*live, version]
         return live
 
-    def _is_small(self, live: list[Location]) -> bool:
-        limit = int(self.folder.spark.conf.get(MAX_REWRITE_BYTES, str(_DEFAULT_MAX_REWRITE_BYTES)))
-        return not self.keys or sum(version.size() for version in live) < limit
-
     def _scan(self, version: Location) -> DataFrame:
         reader = self.folder.spark.read
         self._schema = self._schema or reader.parquet(version.path).schema
@@ -124,9 +131,12 @@ class VersionedTable:
         parts = [self._scan(each).withColumn(_VERSION, F.lit(_number(each))) for each in live]
         return reduce(DataFrame.unionByName, parts)
 
-    def _current(self, live: list[Location], wanted: DataFrame | None = None) -> DataFrame:
+    def _current(self, live: list[Location], touched: DataFrame | None = None) -> DataFrame:
         rows = self._stack(live)
-        if wanted is not None:
+        if touched is not None:
+            if self._rising:
+                rows = rows.where(in_range_of(touched, self._rising))
+            wanted = touched.select(*self.keys).distinct()
             rows = join_on_keys(rows, wanted, self.keys, "left_semi")
         if len(live) > 1:
             age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc(_VERSION)))
@@ -140,7 +150,8 @@ class VersionedTable:
         if self._partition_by:
             rows = rows.hint("rebalance", *self._partition_by)
         writer = rows.write.partitionBy(*self._partition_by)
-        published = self.folder.publish(f"{version:010d}-{kind}", lambda to: writer.parquet(to.path))
+        name = f"{version:010d}-{kind}"
+        published = self.folder.publish(name, lambda to: writer.parquet(to.path))
         if published:
             self._written.append(published)
         if published and kind == _WHOLE:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 
 from eventlens.session import configure
@@ -29,6 +31,8 @@ SCHEMAS = {
     "word_list": "word_id bigint, word string",
 }
 
+_ROW_GROUP_BYTES = 128 * 2**20
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read ``<folder>/<name>.parquet`` in a session that has the library's defaults."""
@@ -39,3 +43,16 @@ def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Stream a stored table where it lies, for jobs that do not depend on the order of rows."""
     # A file stream refuses the plain path of a single file, but takes a pattern that matches it.
     return read_feed(Location(spark, folder) / f"{{{name}.parquet}}", SCHEMAS[name])
+
+
+def spread_over_cores(rows: DataFrame) -> DataFrame:
+    """Deal out a table that may have fewer row groups than there are cores, ahead of heavy work.
+
+    Any larger table is read in parallel as it is, and is not shuffled.
+    """
+    spark, files = rows.sparkSession, rows.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    if len(files) >= cores:
+        return rows
+    stored_bytes = sum(Location(spark, unquote(file)).size() for file in files)
+    return rows.repartition(cores) if stored_bytes < cores * _ROW_GROUP_BYTES else rows

@@ -11,10 +11,11 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from typing import Literal, Protocol
+from urllib.parse import parse_qsl, urlsplit
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.functions.clock import ZONELESS
@@ -27,6 +28,7 @@ from eventlens.streaming.run import StreamRun
 Start = Literal["earliest", "latest"]
 
 TARGET_PARTITION = "target_partition"
+KEYED_MESSAGE_SCHEMA = "key binary, payload binary"
 
 
 class Topic(Protocol):
@@ -48,7 +50,7 @@ class FolderTopic:
     """A topic with one publisher, stored as Parquet. It takes each delivery exactly once."""
 
     folder: Location
-    schema: str
+    schema: str = KEYED_MESSAGE_SCHEMA
     partition_by: Sequence[str] = ()
 
     @property
@@ -71,7 +73,7 @@ class FolderTopic:
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """A Kafka topic. ``options`` go to Spark's connector, for example ``kafka.security.protocol``."""
+    """A Kafka topic. ``options``, such as ``maxOffsetsPerTrigger``, go to Spark's connector."""
 
     servers: str
     name: str
@@ -151,6 +153,22 @@ class PulsarTopic:
         )
 
 
+def topic_at(spark: SparkSession, address: str) -> Topic:
+    """Open ``kafka://host:port/name``, ``pulsar://host:port/name`` or else a folder.
+
+    A query string, as in ``?kafka.security.protocol=SSL``, gives options to the connector.
+    """
+    parts = urlsplit(address)
+    name, options = parts.path.removeprefix("/"), dict(parse_qsl(parts.query))
+    if parts.scheme not in ("kafka", "pulsar", "pulsar+ssl"):
+        return FolderTopic(Location(spark, address))
+    if not (parts.netloc and name):
+        raise ValueError(f"a topic's address is {parts.scheme}://host:port/name")
+    if parts.scheme == "kafka":
+        return KafkaTopic(parts.netloc, name, options)
+    return PulsarTopic(f"{parts.scheme}://{parts.netloc}", name, options)
+
+
 def _checked(start: str) -> str:
     if start not in ("earliest", "latest"):
         raise ValueError(f"a subscription starts at earliest or latest, not at {start!r}")
@@ -159,7 +177,8 @@ def _checked(start: str) -> str:
 
 def _renamed(messages: DataFrame, **names: str) -> DataFrame:
     """Keep those of the given columns that the messages have, under the connector's names."""
-    return messages.select(*(F.col(old).alias(names[old]) for old in messages.columns if old in names))
+    kept = [column for column in messages.columns if column in names]
+    return messages.select(*(F.col(column).alias(names[column]) for column in kept))
 
 
 @contextmanager

@@ -1,0 +1,40 @@
+"""The checkpoints of a streaming job, read from its folder whether it is running or stopped."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from eventlens.functions.clock import EPOCH_MILLIS, ZONELESS
+from eventlens.storage import Location
+from eventlens.streaming.run import STATE_FOLDER
+
+
+def checkpoint_history(checkpoint: Location) -> DataFrame:
+    """Show when each delivery began, how long it took and how many bytes of state tables it saved.
+
+    A delivery that is not ``completed`` is still running or has failed. Spark keeps the last
+    ``spark.sql.streaming.minBatchesToRetain`` deliveries. No file is opened.
+    """
+    reader = checkpoint.spark.read.option("recursiveFileLookup", "true")
+    files = reader.load(checkpoint.path, "binaryFile")
+    # Spark numbers the entries of its own logs from 0.
+    begun, ended = (_number_in(rf"/{log}/(\d+)$") + 1 for log in ("offsets", "commits"))
+    saved = _number_in(rf"/{STATE_FOLDER}/[^/]+/(?:delivery=)?(\d+)[^/]*(?:/[^/]+)?$")
+    written = F.unix_micros("modificationTime")
+    deliveries = files.groupBy(F.coalesce(saved, begun, ended).alias("delivery")).agg(
+        F.max(F.when(saved.isNull() & begun.isNotNull(), written)).alias("start"),
+        F.max(F.when(saved.isNull() & ended.isNotNull(), written)).alias("end"),
+        F.sum(F.when(saved.isNotNull(), F.col("length")).otherwise(0)).alias("state_bytes"),
+    )
+    return deliveries.where(F.col("start").isNotNull()).select(
+        "delivery",
+        ZONELESS.from_micros(F.col("start")).alias("started_at"),
+        F.col("end").isNotNull().alias("completed"),
+        EPOCH_MILLIS.from_micros(F.col("end") - F.col("start")).alias("duration_ms"),
+        "state_bytes",
+    )
+
+
+def _number_in(path_pattern: str) -> Column:
+    return F.regexp_extract("path", path_pattern, 1).try_cast("long")

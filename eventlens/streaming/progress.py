@@ -9,7 +9,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.functions.columns import join_on_keys, union_with
+from eventlens.functions.columns import in_range_of, join_on_keys, union_with
 from eventlens.sinks.delivery_log import DeliveryLog
 from eventlens.sinks.versioned_table import VersionedTable
 from eventlens.storage import Location, OwnedLocation
@@ -23,10 +23,10 @@ class Bookmark:
         self._folder = folder
         self._written: list[OwnedLocation] = []
 
-    def before(self, delivery: int) -> Any:
-        """Return the value that the latest earlier delivery saved, or None."""
+    def before(self, delivery: int, default: Any = None) -> Any:
+        """Return the value that the latest earlier delivery saved."""
         earlier = [file for file in self._folder.children() if int(file.name) < delivery]
-        return json.loads(earlier[-1].read_text()) if earlier else None
+        return json.loads(earlier[-1].read_text()) if earlier else default
 
     def save(self, delivery: int, value: Any) -> None:
         """Save a delivery's value. The one before it is kept, in case the delivery is repeated."""
@@ -58,16 +58,17 @@ class ReplayFilter:
 
     def fresh_rows(self, delivery: Delivery) -> DataFrame:
         """Return the delivery's rows that no earlier delivery held."""
-        position = _position_of(self._position)
+        position = F.when(self._position[0].isNotNull(), _position_of(self._position))
         reached = self._bookmark.before(delivery.number)
         is_fresh = position > _position_of([*map(F.lit, reached)]) if reached else F.lit(True)
-        newest, replay_count = delivery.rows.agg(
+        newest, replay_count = delivery.measure(
             F.max(F.when(is_fresh, position)), F.count_if(~is_fresh)
-        ).first()
+        )
         self._bookmark.save(delivery.number, newest or reached)
         if replay_count:
-            delivery.alongside(self._replays.append, delivery.rows.where(~is_fresh), delivery.number)
-        return delivery.rows.where(is_fresh)
+            replays = delivery.rows.where(~is_fresh)
+            delivery.alongside(self._replays.append, replays, delivery.number)
+        return delivery.rows.where(is_fresh) if replay_count else delivery.rows
 
 
 class OffsetFilter:
@@ -92,16 +93,19 @@ class OffsetFilter:
 class FirstSeen:
     """Lets each key through once, by remembering the keys that earlier deliveries brought."""
 
-    def __init__(self, folder: Location, keys: Sequence[str]) -> None:
+    def __init__(self, folder: Location, keys: Sequence[str], rising: str | None = None) -> None:
+        """``rising`` names a key, such as a time, of which a delivery spans only a short range."""
         self._log = DeliveryLog(folder)
         self._keys = keys
+        self._rising = rising
 
     def admit(self, delivery: Delivery, rows: DataFrame) -> DataFrame:
         """Store and return those of ``rows``, which have distinct keys, whose key is new."""
         seen = self._log.read(rows.schema, before=delivery.number).select(*self._keys)
-        admitted = delivery.cache(join_on_keys(rows, seen, self._keys, "left_anti"))
-        delivery.alongside(self._log.append, admitted, delivery.number)
-        return admitted
+        if self._rising:
+            seen = seen.where(in_range_of(rows, self._rising))
+        self._log.append(join_on_keys(rows, seen, self._keys, "left_anti"), delivery.number)
+        return self._log.read_delivery(rows.schema, delivery.number)
 
     def read(self, schema: str) -> DataFrame:
         """Return all rows that were let through."""

@@ -26,36 +26,40 @@ class Release:
 class ReorderBuffer:
     """Releases each row once, in the first delivery whose watermark has passed it.
 
-    The watermark is the newest event time minus ``delay``, and the end of input releases all
-    rows. A row whose turn has already gone by is written to the run's ``late`` output.
+    The watermark is the newest ``time``, in epoch microseconds, minus ``delay``. The end of input
+    releases all rows. A row whose turn has already gone by goes to the run's ``late`` output.
     """
 
-    def __init__(self, run: StreamRun, delay: timedelta) -> None:
+    def __init__(self, run: StreamRun, time: Column, delay: timedelta) -> None:
+        self._time = time
         self._delay = micros(delay)
         self._watermarks = Bookmark(run.state("watermark"))
         self._waiting = VersionedTable(run.state("waiting"))
         self._late = run.log("late")
 
     def release(
-        self, delivery: Delivery, rows: DataFrame, time: Column, due: Column | None = None
+        self, delivery: Delivery, rows: DataFrame | None = None, due: Column | None = None
     ) -> Release:
-        """Take in ``rows`` and give out what is due.
+        """Take in the delivery's rows, or other ``rows`` made from them, and give out what is due.
 
-        ``time`` moves the watermark and ``due``, by default the same, is what the watermark must
-        pass. Both are epoch microseconds; rows that are never due are skipped.
+        The watermark must pass a row's time, or else its later ``due``. Rows that have neither
+        are skipped.
         """
-        due = time if due is None else due
-        earlier = self._watermarks.before(delivery.number)
-        earlier = -END_OF_TIME if earlier is None else earlier
-        newest, late_count = rows.agg(F.max(time), F.count_if(due < earlier)).first()
+        rows = delivery.rows if rows is None else rows
+        due = self._time if due is None else due
+        earlier = self._watermarks.before(delivery.number, default=-END_OF_TIME)
+        oldest, newest = delivery.measure(F.min(self._time), F.max(self._time))
 
         watermark = earlier if newest is None else max(earlier, newest - self._delay)
         if delivery.is_last:
             watermark = END_OF_TIME
         self._watermarks.save(delivery.number, watermark)
-        if late_count:
+        if oldest is not None and oldest < earlier:
             delivery.alongside(self._late.append, rows.where(due < earlier), delivery.number)
 
-        held = union_with(rows.where(due >= earlier), self._waiting.read_before(delivery.number))
+        waiting = self._waiting.read_before(delivery.number)
+        if not self._waiting.is_small(before=delivery.number):
+            delivery.held_over = waiting.count()
+        held = union_with(rows.where(due >= earlier), waiting)
         delivery.alongside(self._waiting.replace, held.where(due >= watermark), delivery.number)
         return Release(held.where(due < watermark), watermark)

@@ -6,10 +6,9 @@ from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
-from functools import cached_property
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -19,6 +18,9 @@ from eventlens.sinks.delivery_log import DeliveryLog
 from eventlens.sources.feeds import END_OF_INPUT, is_closing
 from eventlens.storage import Location, scratch_folder, temporary_folder
 
+# Below a checkpoint folder, where a job keeps its state tables.
+STATE_FOLDER = "tables"
+
 
 class Delivery:
     """The rows that a job gets at one time: a micro-batch, or one batch of a periodic job.
@@ -29,11 +31,15 @@ class Delivery:
 
     def __init__(self, rows: DataFrame, number: int) -> None:
         self.number = number
+        # Rows from earlier deliveries that are worked on along with these, if they are many.
+        self.held_over = 0
         self._cleanup = ExitStack()
         self._threads = ThreadPoolExecutor()
         self._side_writes: list[Future] = []
-        self._received = self.cache(rows)
-        self.rows = self._received.where(~is_closing(rows)).drop(END_OF_INPUT)
+        self._counts: tuple[int, int] | None = None
+        self._received = rows.persist()
+        self._cleanup.callback(rows.unpersist)
+        self.rows = rows.where(~is_closing(rows)).drop(END_OF_INPUT)
 
     def __enter__(self) -> Delivery:
         return self
@@ -44,14 +50,23 @@ class Delivery:
             for write in self._side_writes:
                 write.result()
 
+    def measure(self, *aggregates: Column) -> tuple:
+        """Aggregate all rows, counting them in the same pass. A closing row holds only nulls."""
+        counts = F.count("*"), F.count_if(is_closing(self._received))
+        measured = self._received.agg(*counts, *aggregates).first()
+        self._counts = measured[:2]
+        return measured[2:]
+
     def alongside(self, write: Callable[..., None], *arguments: object) -> None:
         """Start a write that nothing in this delivery reads. The delivery fails if it does."""
+        self._count_once()
         in_job_group = inheritable_thread_target(self.rows.sparkSession)(write)
         self._side_writes.append(self._threads.submit(in_job_group, *arguments))
 
     def cache(self, rows: DataFrame) -> DataFrame:
-        """Cache an intermediate result until the delivery is done."""
+        """Compute a result now and cache it, so that writes which run side by side share it."""
         self._cleanup.callback(rows.persist().unpersist)
+        rows.select().write.format("noop").mode("overwrite").save()
         return rows
 
     def scratch(self) -> Location:
@@ -60,18 +75,19 @@ class Delivery:
 
     @property
     def row_count(self) -> int:
-        """The number of rows received."""
-        return self._summary.row_count
+        """The number of rows received or held over."""
+        return self._count_once()[0] + self.held_over
 
     @property
     def is_last(self) -> bool:
         """Whether this delivery closes its feed."""
-        return END_OF_INPUT in self._received.columns and self._summary.closing_rows > 0
+        return self._count_once()[1] > 0
 
-    @cached_property
-    def _summary(self) -> Row:
-        closing_rows = F.count_if(is_closing(self._received)).alias("closing_rows")
-        return self._received.agg(F.count("*").alias("row_count"), closing_rows).first()
+    def _count_once(self) -> tuple[int, int]:
+        """Count all rows and the closing ones, which also fills the cache."""
+        if self._counts is None:
+            self.measure()
+        return self._counts
 
 
 @dataclass(frozen=True)
@@ -101,7 +117,7 @@ class StreamRun:
 
     def state(self, name: str) -> Location:
         """Return the folder for a named piece of state, beside the stream's offsets."""
-        return self.checkpoint / "tables" / name
+        return self.checkpoint / STATE_FOLDER / name
 
     def log(self, name: str, file_format: str = "parquet") -> DeliveryLog:
         """Return an append-only output of this run."""
@@ -136,7 +152,8 @@ class StreamRun:
                 if delivery.row_count:
                     handle(delivery)
 
-        self._finish(self._writer(stream).outputMode(output_mode).foreachBatch(handle_batch).start())
+        writer = self._writer(stream).outputMode(output_mode)
+        self._finish(writer.foreachBatch(handle_batch).start())
 
     def append_to_files(
         self, stream: DataFrame, name: str, file_format: str = "parquet"
@@ -148,7 +165,7 @@ class StreamRun:
 
     @contextmanager
     def appending(self, stream: DataFrame, name: str) -> Iterator[StreamingQuery]:
-        """Append a stream to a folder in the background until the block ends and it has caught up."""
+        """Append a stream to a folder in the background. It catches up when the block ends."""
         query = self._writer(stream).format("parquet").start((self.output / name).path)
         try:
             yield query

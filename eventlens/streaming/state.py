@@ -57,9 +57,7 @@ class ScanState:
         return self._table.read().where(F.col(CARRIED) == -1).drop(CARRIED)
 
     def _resume(self, delivery: Delivery, rows: DataFrame, carried: DataFrame | None) -> Timeline:
-        timeline = self._scan.resume(rows, carried)
-        delivery.cache(timeline.rows)
-        return timeline
+        return self._scan.resume(rows, carried, delivery.row_count, share=delivery.cache)
 
 
 class ProcessState:
@@ -79,7 +77,9 @@ class ProcessState:
         if saved is not None:
             touched = touched.union(saved.where(F.col(NEXT_TIMER) < watermark).select(*keys))
         revision = self._table.revise(delivery.number, touched)
-        outcome = self._process.run(rows, delivery.scratch(), revision.stored, watermark)
+        outcome = self._process.run(
+            rows, delivery.scratch(), revision.stored, watermark, delivery.row_count
+        )
         delivery.cache(outcome.rows)
         delivery.alongside(revision.commit, outcome.states)
         return outcome.output

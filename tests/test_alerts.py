@@ -2,15 +2,21 @@
 
 from collections import defaultdict
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from eventlens.jobs import alerts
-from eventlens.plans.alerts import streak_alerts_cooldown, streak_alerts_resumed
+from eventlens.plans.alerts import (
+    alert_job_checkpoints,
+    streak_alerts_cooldown,
+    streak_alerts_resumed,
+)
 from eventlens.sinks.retry import Retry
 from eventlens.sinks.versioned_table import VersionedTable
 from eventlens.sources.tables import SCHEMAS
+from eventlens.streaming.history import checkpoint_history
 from tests.models import (
     alerts_of,
     by_key,
@@ -26,7 +32,6 @@ from tests.support import (
     at,
     forget_last_commit,
     frame,
-    rows_of,
     run_with_restart,
     stored_rows,
 )
@@ -189,3 +194,22 @@ def test_the_dashboard_is_current_after_each_delivery_and_counts_a_repeat_once(r
     assert_same_rows(alerts.keep_dashboard(feed.stream(), run), figures(first))
     forget_last_commit(run)
     assert_same_rows(alerts.keep_dashboard(feed.deliver(second).stream(), run), figures(first + second))
+
+
+def test_the_checkpoint_history_shows_a_delivery_that_did_not_finish(run, folder):
+    feed = Feed(folder / "input", "user_events").deliver(*cut(random_user_events(40), 2))
+    alerts.raise_alerts(feed.stream(), run)
+    forget_last_commit(run)
+    first, second = checkpoint_history(run.checkpoint).orderBy("delivery").collect()
+
+    assert (first.delivery, first.completed, second.delivery, second.completed) == (1, True, 2, False)
+    assert first.started_at + timedelta(milliseconds=first.duration_ms) <= second.started_at
+    assert second.duration_ms is None
+    files = [file for file in Path(run.state("").path).rglob("[!._]*") if file.is_file()]
+    assert first.state_bytes + second.state_bytes == sum(file.stat().st_size for file in files)
+
+
+def test_the_checkpoint_query_reports_every_delivery(spark, tables):
+    history = alert_job_checkpoints(spark, tables)
+    checks = history.selectExpr("delivery", "completed AND duration_ms > 0 AND state_bytes > 0")
+    assert_same_rows(checks, [(1, True), (2, True)])

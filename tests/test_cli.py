@@ -25,6 +25,31 @@ def test_the_alert_job_and_its_snapshot(spark, folder):
     assert (folder / "output/streak_snapshot").children()
 
 
+def test_the_alert_job_starts_from_stored_history(spark, folder):
+    events = random_user_events(60)
+    cutover = events[30][0]
+    Feed(folder / "input", "user_events").deliver(events)
+    paths = folders(folder, "input", "output", "checkpoint")
+    cli.main(["alerts-warm-start", *paths, "--cutover", str(cutover)])
+    cli.main(["alerts", *paths])
+    raised = spark.read.parquet((folder / "output/alerts").path).select("seq", "user_id", "ts", "streak")
+    assert_same_rows(raised, [alert for alert in alerts_of(events) if alert[0] > cutover])
+
+
+def test_rows_travel_through_a_topic_and_the_job_reports_its_status(spark, folder, capsys):
+    greetings = [(1, 5, "hi"), (2, -6, "")]
+    Feed(folder / "input", "greetings").deliver(greetings)
+    as_avro = ["--message-format", "avro"]
+    cli.main(["topic-publish", *folders(folder, "input", "topic", "output"), *as_avro])
+    topic = ["--input", (folder / "topic").path]
+    cli.main(["topic-receive", *topic, *folders(folder, "output", "checkpoint"), *as_avro])
+    received = spark.read.parquet((folder / "output/received").path)
+    assert_same_rows(received.select("seq", "num", "name"), greetings)
+
+    cli.main(["status", *folders(folder, "checkpoint")])
+    assert "true" in capsys.readouterr().out
+
+
 def test_a_closed_feed_and_durations(spark, folder):
     Feed(folder / "input", "ticks").deliver([(1, "a", 3, None), (2, "a", 1500, None)])
     cli.main(["close-feed", *folders(folder, "input")])

@@ -1,0 +1,50 @@
+"""Cooldowns give the sequential result without running a busy key in sequence."""
+
+from datetime import timedelta
+from itertools import accumulate
+
+import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
+from pyspark.sql import functions as F
+
+from eventlens.custom.keyed import KeyedProcess
+from eventlens.custom.logic import KeyContext
+from eventlens.custom.partitions import record_maker
+from eventlens.operators.cooldown import Cooldown
+from eventlens.operators.slicing import SLICE
+from tests.models import cut
+from tests.support import assert_same_rows, at, frame
+
+SCHEMA = "key string, ts timestamp_ntz"
+WAIT = timedelta(seconds=10)
+
+
+@settings(max_examples=500, deadline=None, database=None)
+@given(st.lists(st.sampled_from([1, 1, 2, 3, 5, 9, 10, 11]), min_size=1, max_size=80), st.integers(1, 9))
+def test_skipping_a_stretch_ends_in_the_same_hold_as_stepping_through_it(pauses, stretches):
+    cooldown, context, make_record = Cooldown("ts", WAIT, SCHEMA), KeyContext(()), record_maker(["ts"])
+    records = [make_record([at(seconds)]) for seconds in accumulate(pauses)]
+    for stretch in cut(records, stretches):
+        skipped = cooldown.skip(context.state, cooldown.summarize(iter(stretch)))
+        for record in stretch:
+            cooldown.on_record(record, context)
+        assert skipped == context.state
+
+
+def test_a_key_that_never_pauses_is_still_run_in_slices(spark, folder, as_if_large):
+    process = KeyedProcess(["key"], ["ts"], Cooldown("ts", WAIT, SCHEMA))
+    rows = [("quiet", at(0))] + [("busy", at(seconds)) for seconds in range(605)]
+    states, output = None, []
+    for delivery in cut(rows, 2):
+        outcome = process.run(frame(spark, delivery, SCHEMA), folder, states)
+        output += outcome.output.collect()
+        states = spark.createDataFrame(outcome.states.toArrow())
+
+    assert_same_rows(output, [(key, ts, ts.second % 10 == 0) for key, ts in rows])
+    assert outcome.rows.groupBy(SLICE).count().agg(F.max("count")).first()[0] < 30
+
+
+def test_a_cooldown_must_take_time():
+    with pytest.raises(ValueError, match="longer"):
+        Cooldown("ts", timedelta(0), SCHEMA)

@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventlens.custom.aggregates import Aggregate, aggregate_rows
-from eventlens.custom.keyed import KeyContext, KeyedLogic, KeyedProcess, RollingFold
+from eventlens.custom.keyed import KeyedProcess
+from eventlens.custom.logic import KeyContext, KeyedLogic, RollingFold
 from eventlens.custom.rows import column_function, flat_map_rows, map_rows
 from eventlens.jobs import records, user_activity
 from eventlens.jobs.countries import CountAndSum, LargestTels

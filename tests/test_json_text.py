@@ -44,7 +44,7 @@ def read(spark, texts, **fields):
 
 
 def test_anything_but_one_strict_object_has_no_fields(spark):
-    found = read(spark, NOT_JSON + NOT_OBJECTS, a=json_text.text_at("$.a"), ok=json_text.is_object)
+    found = read(spark, NOT_JSON + NOT_OBJECTS, a=json_text.text_at("$.a"), ok=json_text.is_object())
     assert set(found.values()) == {(None, False)}
     assert all(load_object(text) is None for text in NOT_JSON + NOT_OBJECTS)
 

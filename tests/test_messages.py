@@ -15,7 +15,13 @@ from eventlens.formats.avro_messages import AvroFormat
 from eventlens.jobs import messages
 from eventlens.jobs.greetings import greeting_format
 from eventlens.plans import messages as queries
-from eventlens.sources.topics import FolderTopic, KafkaTopic, MissingConnectorError, PulsarTopic
+from eventlens.sources.topics import (
+    FolderTopic,
+    KafkaTopic,
+    MissingConnectorError,
+    PulsarTopic,
+    topic_at,
+)
 from tests.support import Feed, assert_same_rows, at, frame, rows_of, run_with_restart, stored_rows
 
 INT_RANGE = range(-(2**31), 2**31)
@@ -224,3 +230,12 @@ def test_a_broker_without_its_connector_names_the_package(spark, run, topic):
         topic.subscribe(run)
     with pytest.raises(MissingConnectorError, match=topic.package):
         topic.publish(frame(spark, [(b"",)], "payload binary"), delivery=1)
+
+
+def test_a_topic_is_found_by_its_address(spark):
+    kafka = topic_at(spark, "kafka://a.invalid:9092,b.invalid:9092/t?maxOffsetsPerTrigger=9")
+    assert kafka == KafkaTopic("a.invalid:9092,b.invalid:9092", "t", {"maxOffsetsPerTrigger": "9"})
+    assert topic_at(spark, "pulsar://a.invalid/t") == PulsarTopic("pulsar://a.invalid", "t")
+    assert topic_at(spark, "hdfs://a.invalid/t").folder.path == "hdfs://a.invalid/t"
+    with pytest.raises(ValueError, match="host:port/name"):
+        topic_at(spark, "kafka://a.invalid")

@@ -47,6 +47,7 @@ CASES = [
     (countries.country_age_profile, countries.AGE_PROFILE_SQL),
     (late_data.price_tumbling_sum_late_dropped, late_data.PUNCTUAL_TOTALS_SQL),
     (late_data.watermark_delay_sweep, late_data.DELAY_SWEEP_SQL),
+    (late_data.price_late_arrivals, late_data.LATE_PRICES_SQL),
     (late_data.price_window_upsert, late_data.CORRECTED_TOTALS_SQL),
     (late_data.tick_sliding_count_late_dropped, late_data.PUNCTUAL_TICK_COUNTS_SQL),
     (messages.greeting_count_window_sum, messages.COUNT_WINDOW_SUMS_SQL),
@@ -75,6 +76,7 @@ CASES = [
     (streak_history.daily_top_alerted_users, streak_history.MOST_ALERTED_USERS_SQL),
     (streak_history.user_session_streaks, streak_history.VISIT_STREAKS_SQL),
     (streak_history.streak_state_incremental_merge, streak_history.USER_TOTALS_SQL),
+    (streak_history.streak_alerts_order_audit, streak_history.ORDER_DEPENDENT_ALERTS_SQL),
     (ticks.tick_tumbling_count, ticks.TUMBLING_COUNTS_SQL),
     (ticks.tick_sliding_count, ticks.SLIDING_COUNTS_SQL),
     (ticks.tick_session_count, ticks.FIXED_GAP_SESSIONS_SQL),

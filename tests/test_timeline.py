@@ -6,9 +6,11 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from eventlens.functions.columns import join_summary
+from eventlens.jobs.alerts import user_streaks
 from eventlens.operators.slicing import MIN_SLICE_ROWS, SLICE, plan_slices
 from eventlens.operators.timeline import COPIES, Running, Scan, Timeline
-from tests.models import KEYS, by_key, cut
+from tests.models import KEYS, by_key, cut, with_streaks
 from tests.support import assert_same_rows, frame, physical_plan, rows_of
 
 SCHEMA = "key string, seq bigint, value bigint, restart boolean"
@@ -113,3 +115,49 @@ def test_a_flood_of_copies_is_merged_before_it_is_shuffled(spark, as_if_large):
 
 def test_empty_input_gives_empty_output(spark):
     assert rows_of(Scan(["key"], ["seq"], all_steps)(frame(spark, [], SCHEMA))) == []
+
+
+def test_previous_values_reach_over_the_cuts(spark, at_both_sizes):
+    rows, expected = random_rows(300), []
+    for group in by_key(expected_steps(by_key(rows, 0).values()), 0).values():
+        for before, row in zip([(None,) * 8, *group], group, strict=False):
+            expected.append((row[1], before[1], before[4], before[5], before[7]))
+
+    value, restart = F.col("value"), F.col("restart")
+    timeline = Timeline.of(frame(spark, rows, SCHEMA), ["key"], ["seq"])
+    stepped = timeline.previous_position("old_seq", "seq").running(
+        total=Running.sum(value, restart).with_previous("old_total"),
+        positives=Running.count(value > 0, restart).with_previous("old_positives"),
+        lowest=Running.min(value).with_previous("old_lowest"),
+    )
+    columns = "seq", "old_seq", "old_total", "old_positives", "old_lowest"
+    assert_same_rows(stepped.new_rows().select(*columns), expected)
+
+
+@pytest.mark.parametrize(
+    ("abnormal_spell", "shuffles"), [(0, 1), (1500, 3)], ids=["short runs", "a run of many slices"]
+)
+def test_a_busy_key_is_shuffled_once_if_it_can_be_cut_at_normal_events(
+    spark, setting, abnormal_spell, shuffles
+):
+    setting(MIN_SLICE_ROWS, 200)
+    draw = random.Random(9)
+    flags = [draw.random() < 0.4 or 0 <= seq - 1000 < abnormal_spell for seq in range(4000)]
+    events = [(seq, None, "busy", flag) for seq, flag in enumerate(flags)]
+    streaks = user_streaks()(frame(spark, events + events[::50], "user_events"))
+
+    plan = physical_plan(streaks)
+    assert SLICE in plan
+    assert plan.count("Exchange hashpartitioning") == shuffles
+    assert_same_rows(streaks.select("seq", "user_id", "ts", "streak"), with_streaks(events))
+
+
+def test_a_busy_key_is_split_when_rows_are_joined_to_their_own_aggregate(spark, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    setting("spark.sql.adaptive.advisoryPartitionSizeInBytes", "8k")
+    setting("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "8k")
+    rows = spark.range(50_000).withColumn("key", F.least("id", F.lit(1000)))
+    joined = join_summary(rows, rows.groupBy("key").agg(F.max("id").alias("last")), "key")
+    gaps = joined.groupBy("key").agg(F.max(F.col("last") - F.col("id")))
+    assert max(rows_of(gaps)) == (1000, 48_999)
+    assert "skew=true" in physical_plan(gaps)
