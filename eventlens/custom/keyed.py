@@ -115,7 +115,9 @@ class KeyedProcess:
 
         busy, is_record = inputs.where(IS_SLICED), F.col(STATE).isNull()
         slices, schema = [*self.keys, SLICE], f"{_SUMMARY} binary"
-        summaries = map_groups(busy.where(is_record), slices, columns, summarize, schema, self.order)
+        summaries = map_groups(
+            busy.where(is_record), slices, columns, summarize, schema, self.order
+        )
         handovers = map_groups(
             union_with(summaries, busy.where(~is_record).select(*self.keys, STATE)),
             self.keys,

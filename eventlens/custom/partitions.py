@@ -64,7 +64,9 @@ def map_groups(
         .sortWithinPartitions(*keys, *order)
         .select(*keys, *(F.col(name).alias(f"_value_{name}") for name in columns))
     )
-    return map_partitions(grouped, run, StructType([*grouped.schema[: len(keys)], *_parsed(schema)]))
+    return map_partitions(
+        grouped, run, StructType([*grouped.schema[: len(keys)], *_parsed(schema)])
+    )
 
 
 def record_maker(columns: Sequence[str]) -> Callable[[Iterable], tuple]:

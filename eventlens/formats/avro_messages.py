@@ -57,7 +57,7 @@ class _Field:
 
 
 class AvroFormat(MessageFormat):
-    """A record of boolean, int, long, string and bytes fields, each perhaps in a union with null."""
+    """A record of boolean, int, long, string and bytes fields, or of their unions with null."""
 
     def __init__(self, schema_text: str) -> None:
         record = json.loads(schema_text)
@@ -150,7 +150,8 @@ def _read_varint(rows: DataFrame, width: int) -> DataFrame:
     fits = (F.col(_VARINT) != "") & (F.ascii(F.substring(_VARINT, _LONG_BYTES, 1)) <= 1)
     rows = rows.withColumn(_NUMBER, F.when(fits, reduce(operator.add, groups)))
     zigzag = F.col(_NUMBER)
-    return rows.withColumn(_NUMBER, F.shiftrightunsigned(zigzag, 1).bitwiseXOR(-zigzag.bitwiseAND(1)))
+    signed = F.shiftrightunsigned(zigzag, 1).bitwiseXOR(-zigzag.bitwiseAND(1))
+    return rows.withColumn(_NUMBER, signed)
 
 
 def _varint_width(field: _Field) -> int:

@@ -13,7 +13,7 @@ VALID = "valid"
 
 
 class MessageFormat(ABC):
-    """Maps the columns of ``schema`` to a binary ``payload`` and back. Other columns pass through."""
+    """Maps the columns of ``schema`` to a binary ``payload`` and back, keeping any others."""
 
     schema: StructType
 

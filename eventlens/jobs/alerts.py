@@ -67,7 +67,9 @@ class StreakTracker:
         return self._state.read().select("user_id", "streak")
 
 
-def raise_alerts(events: DataFrame, run: StreamRun, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
+def raise_alerts(
+    events: DataFrame, run: StreamRun, threshold: int = DEFAULT_THRESHOLD
+) -> DataFrame:
     """Append one alert for every event that leaves a streak of ``threshold`` or more."""
     tracker, log = StreakTracker(run), run.log("alerts")
     is_alert = reaches(threshold)

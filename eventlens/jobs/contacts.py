@@ -118,7 +118,8 @@ def store_edited_contacts(
     A caller's ``edit`` maps the JSON text of each accepted record to new text instead; see
     :func:`eventlens.custom.json_records.record_edit` for writing one in Python.
     """
-    table = DeclaredTable(output, "edited_contacts", "seq bigint, id bigint, tel bigint, data string")
+    schema = "seq bigint, id bigint, tel bigint, data string"
+    table = DeclaredTable(output, "edited_contacts", schema)
     quarantine, is_accepted = DeliveryLog(output / "quarantine"), F.col("edited").isNotNull()
     with Delivery(with_next_tel(contacts), quarantine.last_delivery() + 1) as batch:
         accepted = batch.rows.where(is_accepted)
@@ -132,7 +133,7 @@ def store_edited_contacts(
 
 
 def edit_and_filter(contacts: DataFrame, run: StreamRun, country_part: str) -> DataFrame:
-    """Raise each streamed record's tel by 1, and append those whose country has ``country_part``."""
+    """Raise each record's tel by 1, and append those whose country contains ``country_part``."""
     log = run.log("contacts")
 
     def handle(delivery: Delivery) -> None:

@@ -56,7 +56,8 @@ def rolling_tel_sums(contacts: DataFrame) -> DataFrame:
 def publish_rolling_tel_sums(contacts: DataFrame, run: StreamRun) -> DataFrame:
     """Append each country's running total of tel after every record."""
     schema = "seq bigint, country string, running_sum bigint"
-    return _append_scan(_typed_country_and_tel(contacts), run, _rolling_sum_scan(), "totals", schema)
+    tels = _typed_country_and_tel(contacts)
+    return _append_scan(tels, run, _rolling_sum_scan(), "totals", schema)
 
 
 def publish_new_countries(contacts: DataFrame, run: StreamRun) -> DataFrame:
@@ -64,7 +65,8 @@ def publish_new_countries(contacts: DataFrame, run: StreamRun) -> DataFrame:
     countries = FirstSeen(run.output / "countries", ["country"])
 
     def handle(delivery: Delivery) -> None:
-        countries.admit(delivery, delivery.rows.groupBy("country").agg(F.min("seq").alias("first_seq")))
+        appearances = delivery.rows.groupBy("country").agg(F.min("seq").alias("first_seq"))
+        countries.admit(delivery, appearances)
 
     run.for_each_delivery(contact_fields(contacts).select("seq", "country"), handle)
     return countries.read("country string, first_seq bigint")
@@ -128,12 +130,15 @@ def keep_tel_aggregate(contacts: DataFrame, run: StreamRun, aggregate: Aggregate
     return table.read()
 
 
-def keep_current_tel_aggregate(contacts: DataFrame, run: StreamRun, aggregate: Aggregate) -> DataFrame:
+def keep_current_tel_aggregate(
+    contacts: DataFrame, run: StreamRun, aggregate: Aggregate
+) -> DataFrame:
     """Keep an aggregate over each contact's current version, undoing the version it replaces.
 
     The contacts' changes are appended to a log, and the totals are updated from them alone.
     """
-    versions = ScanState(run.state("versions"), version_changes(["id"], ["seq"], ["country", "tel"]))
+    scan = version_changes(["id"], ["seq"], ["country", "tel"])
+    versions = ScanState(run.state("versions"), scan)
     table = AggregateTable(run.output / "countries", ["country"], aggregate)
 
     def handle(delivery: Delivery) -> None:
@@ -174,7 +179,9 @@ def _typed_country_and_tel(contacts: DataFrame) -> DataFrame:
 
 def _count_and_max_scan() -> Scan:
     id_count = Running.count(F.col("id").isNotNull())
-    return aggregate_changes(["country"], ["seq"], id_count=id_count, max_tel=Running.max(F.col("tel")))
+    return aggregate_changes(
+        ["country"], ["seq"], id_count=id_count, max_tel=Running.max(F.col("tel"))
+    )
 
 
 def _rolling_sum_scan() -> Scan:

@@ -45,7 +45,8 @@ def count_window_sums(greetings: DataFrame, size: int = 2) -> DataFrame:
 
 def write_count_window_sums(greetings: DataFrame, run: StreamRun, size: int = 2) -> DataFrame:
     """Write one line of text for every ``size`` consecutive rows of a name, as they arrive."""
-    state, log = ScanState(run.state("windows"), _count_window_scan(size)), run.log("windows", "text")
+    state = ScanState(run.state("windows"), _count_window_scan(size))
+    log = run.log("windows", "text")
 
     def handle(delivery: Delivery) -> None:
         windows = _as_windows(state.advance(delivery, delivery.rows))

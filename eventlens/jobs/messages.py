@@ -42,7 +42,9 @@ def user_event_format() -> JsonFormat:
 
 def alert_format() -> JsonFormat:
     """The format of published alerts."""
-    return JsonFormat(f"{_POSITION_SCHEMA}, publish_ts timestamp_ntz, user_id string, streak bigint")
+    return JsonFormat(
+        f"{_POSITION_SCHEMA}, publish_ts timestamp_ntz, user_id string, streak bigint"
+    )
 
 
 def publish_rows(

@@ -157,7 +157,9 @@ def _expiring_scan(time: str, ttl: timedelta) -> Scan:
 
 
 def _trailing_scan(preceding: int) -> Scan:
-    return trailing(["name"], ["ts", "seq"], preceding, max_price=F.max(without_nan(F.col("price"))))
+    return trailing(
+        ["name"], ["ts", "seq"], preceding, max_price=F.max(without_nan(F.col("price")))
+    )
 
 
 def _fold_process(rule: FoldRule) -> KeyedProcess:

@@ -17,7 +17,9 @@ _MEASURED_SCHEMA = "id bigint, data_length bigint, total bigint"
 _LONG_RANGE = range(-(2**63), 2**63)
 
 
-def route_to_tables(rows: DataFrame, run: StreamRun, routes: Mapping[str, Column | str]) -> DataFrame:
+def route_to_tables(
+    rows: DataFrame, run: StreamRun, routes: Mapping[str, Column | str]
+) -> DataFrame:
     """Feed one declared table per route from a single read of any stream.
 
     A route's filter is SQL text or a column, which may call the caller's own function. A row can
@@ -30,7 +32,9 @@ def route_to_tables(rows: DataFrame, run: StreamRun, routes: Mapping[str, Column
             tables[name].insert_once(delivery.rows.where(condition), delivery.number)
 
     run.for_each_delivery(rows, handle)
-    contents = (table.read().select(F.lit(name).alias("sink"), "*") for name, table in tables.items())
+    contents = (
+        table.read().select(F.lit(name).alias("sink"), "*") for name, table in tables.items()
+    )
     return reduce(DataFrame.union, contents)
 
 
@@ -51,7 +55,7 @@ def store_measured_records(
     measure: Callable[[str | None], int | None] = text_length,
     combine: Callable[[tuple], tuple] = id_plus_length,
 ) -> DataFrame:
-    """Apply ``measure`` to each text and ``combine`` to each row, and append to a declared table."""
+    """Apply ``measure`` to each text and ``combine`` to each row, and append to a table."""
     length = column_function(measure, "bigint")(F.col("data")).alias("data_length")
     table = DeclaredTable(output, "measured_records", _MEASURED_SCHEMA)
     table.insert(map_rows(records.select("id", length), combine, _MEASURED_SCHEMA))

@@ -34,7 +34,8 @@ def rehearse_recovery(
     """
 
     def start(replay: Replay, run_no: int) -> None:
-        raise_alerts(replay.stream(), _DrillRun(run.output, run.checkpoint, None, run_no), threshold)
+        drill_run = _DrillRun(run.output, run.checkpoint, run_no=run_no)
+        raise_alerts(replay.stream(), drill_run, threshold)
 
     with temporary_folder(events.sparkSession, "drill") as folder:
         replay = Replay(events, folder, ["seq"], deliveries=_FAILING_DELIVERY)

@@ -58,9 +58,9 @@ def send_documents(
     A delivery counts as done only when all its documents are sent. If a request fails more often
     than ``retry`` allows, so does the job, and a restart sends the delivery again.
     """
-    actions = documents.select("seq", entry(id_entry).alias("doc_id"), "doc").dropna(subset=["doc_id"])
+    actions = documents.select("seq", entry(id_entry).alias("doc_id"), "doc")
 
     def handle(delivery: Delivery) -> None:
         send_in_bulk(delivery.rows, delivery.number, sender, limits, retry)
 
-    run.for_each_delivery(actions, handle)
+    run.for_each_delivery(actions.dropna(subset=["doc_id"]), handle)

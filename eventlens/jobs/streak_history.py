@@ -26,7 +26,8 @@ from eventlens.streaming.state import ScanState
 
 def of_known_users(events: DataFrame, *columns: str) -> DataFrame:
     """Keep the events that have a user, with only the columns that streaks need and ``columns``."""
-    return events.where(F.col("user_id").isNotNull()).select("seq", "user_id", "is_abnormal", *columns)
+    known = events.where(F.col("user_id").isNotNull())
+    return known.select("seq", "user_id", "is_abnormal", *columns)
 
 
 def backfill_alerts(
@@ -123,8 +124,9 @@ def visit_streaks(events: DataFrame, gap: timedelta = timedelta(minutes=30)) ->
     timed = of_known_users(events, "ts").where(F.col("ts").isNotNull())
     abnormal = is_true(F.col("is_abnormal"))
     opens = F.coalesce(F.col(IDLE_MICROS) > micros(gap), F.lit(True))
-    timeline = with_idle_time(Timeline.of(timed, ["user_id"], ["ts", "seq"], merge_copies=True), "ts")
-    labelled = timeline.running(
+    gap_interval = F.make_dt_interval(secs=F.lit(gap.total_seconds()))
+    timeline = Timeline.of(timed, ["user_id"], ["ts", "seq"], merge_copies=True)
+    labelled = with_idle_time(timeline, "ts").running(
         session_start=Running.max(F.when(opens, F.col("ts"))),
         streak=Running.count(abnormal, restart=opens | ~abnormal),
     )
@@ -132,7 +134,7 @@ def visit_streaks(events: DataFrame, gap: timedelta = timedelta(minutes=30)) ->
         labelled.new_rows()
         .groupBy("user_id", "session_start")
         .agg(
-            (F.max("ts") + F.make_dt_interval(secs=F.lit(gap.total_seconds()))).alias("session_end"),
+            (F.max("ts") + gap_interval).alias("session_end"),
             F.count("*").alias("event_count"),
             F.count_if(abnormal).alias("abnormal_count"),
             F.max("streak").alias("longest_streak"),

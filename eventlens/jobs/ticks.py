@@ -41,7 +41,9 @@ def write_window_counts(
     return _write_lines(window_counts(ticks, size, slide), run)
 
 
-def write_session_counts(ticks: DataFrame, run: StreamRun, gap: timedelta | None = None) -> DataFrame:
+def write_session_counts(
+    ticks: DataFrame, run: StreamRun, gap: timedelta | None = None
+) -> DataFrame:
     """Write each key's tick count per session, under a fixed gap or each tick's own."""
     return _write_lines(session_counts(ticks, gap), run)
 

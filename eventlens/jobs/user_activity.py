@@ -11,7 +11,12 @@ from pyspark.sql import functions as F
 from eventlens.custom.keyed import KeyedProcess
 from eventlens.custom.logic import KeyContext, KeyedLogic
 from eventlens.functions.clock import clock_of, event_micros, micros, truncated
-from eventlens.operators.windows import distinct_in_time, time_window, window_bounds, with_event_time
+from eventlens.operators.windows import (
+    distinct_in_time,
+    time_window,
+    window_bounds,
+    with_event_time,
+)
 from eventlens.sinks.delivery_log import DeliveryLog
 from eventlens.sinks.versioned_table import VersionedTable
 from eventlens.sources.feeds import keep_where
@@ -36,7 +41,9 @@ def ingest_events(events: DataFrame, run: StreamRun) -> DataFrame:
     status = F.when(F.col("user_id").isNull(), "no_user").when(F.col("ts").isNull(), "no_time")
 
     def handle(delivery: Delivery) -> None:
-        days, first, last = delivery.measure(F.collect_set("event_date"), F.min("seq"), F.max("seq"))
+        days, first, last = delivery.measure(
+            F.collect_set("event_date"), F.min("seq"), F.max("seq")
+        )
 
         def not_yet_in(earlier: DataFrame, rows: DataFrame) -> DataFrame:
             candidates = earlier.where(F.col("seq").between(F.lit(first), F.lit(last)))

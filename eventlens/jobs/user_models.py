@@ -110,7 +110,9 @@ def train_next_event_model(examples: DataFrame, model: Location) -> None:
 def score_next_events(examples: DataFrame, model: Location) -> DataFrame:
     """Add the saved model's ``probability`` that each example is abnormal."""
     rates = F.broadcast(VersionedTable(model).read())
-    probability = F.coalesce(F.try_element_at("band_rates", "history_band"), "streak_rate", F.lit(0.5))
+    probability = F.coalesce(
+        F.try_element_at("band_rates", "history_band"), "streak_rate", F.lit(0.5)
+    )
     rated = examples.select("*", _capped_streak()).join(rates, "capped_streak", "left")
     return rated.select(*examples.columns, probability.alias("probability"))
 

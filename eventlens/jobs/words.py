@@ -33,7 +33,9 @@ def count_words(lines: DataFrame, text: str = "line") -> DataFrame:
     return occurrences.groupBy("word").agg(F.count("*").alias("word_count"))
 
 
-def count_text_files(source: Location, output: Location, lines_per_file: int = 1_000_000) -> DataFrame:
+def count_text_files(
+    source: Location, output: Location, lines_per_file: int = 1_000_000
+) -> DataFrame:
     """Count the words of a folder of text files into a new folder of ``(word,count)`` lines."""
     counts = count_words(source.spark.read.text(source.path), "value")
     lines = counts.select(count_line(F.col("word"), F.col("word_count")))
@@ -118,7 +120,8 @@ def track_frequent_words(lines: DataFrame, run: StreamRun, one_in: int = 1000) -
     run.for_each_delivery(lines.select("line"), handle)
     seen, deducted = totals.before(summary.next_version(), default=(0, 0))
     frequent = summary.read().where(F.col("word_count") + deducted >= math.ceil(seen / one_in))
-    return frequent.toDF("word", "estimated_count").withColumn("total_words", F.lit(seen).cast("long"))
+    total_words = F.lit(seen).cast("long")
+    return frequent.toDF("word", "estimated_count").withColumn("total_words", total_words)
 
 
 def top_words(documents: DataFrame, count: int = 20) -> DataFrame:
@@ -139,7 +142,10 @@ def top_words(documents: DataFrame, count: int = 20) -> DataFrame:
 
 
 def _count_draws(
-    draws: DataFrame, word_list: DataFrame, run: StreamRun, write: Callable[[DataFrame, Delivery], None]
+    draws: DataFrame,
+    word_list: DataFrame,
+    run: StreamRun,
+    write: Callable[[DataFrame, Delivery], None],
 ) -> None:
     """Decode each delivery's draws, quarantine unknown ids and hand over the running counts."""
     scan = running_totals(["word"], ["seq"], running_count=Running.count())

@@ -118,7 +118,9 @@ def _links_needing_quiet_marks(
     """Keep the pairs that have enough marks in all, but not enough crowded ones alone."""
     pairs = quiet_pairs
     for side in ("first", "second"):
-        leaders = members.select(F.col("member").alias(side), F.col("leader").alias(f"{side}_leader"))
+        leaders = members.select(
+            F.col("member").alias(side), F.col("leader").alias(f"{side}_leader")
+        )
         pairs = pairs.join(leaders, side, "left")
     # A member without crowded marks leads itself, which keeps null keys out of the join below.
     sides = {f"{side}_leader": F.coalesce(f"{side}_leader", side) for side in ("first", "second")}
@@ -136,7 +138,9 @@ def _links_needing_quiet_marks(
 def _count_shared(pairs: DataFrame, classes: DataFrame, class_marks: DataFrame) -> DataFrame:
     """Count the marks of each pair of classes by looking the poorer one's up in the richer one."""
     for side in ("first", "second"):
-        counts = classes.select(F.col("member").alias(side), F.col("mark_count").alias(f"{side}_marks"))
+        counts = classes.select(
+            F.col("member").alias(side), F.col("mark_count").alias(f"{side}_marks")
+        )
         pairs = pairs.join(counts, side)
     first_is_poorer = F.col("first_marks") <= F.col("second_marks")
     oriented = pairs.select(

@@ -44,7 +44,9 @@ def expiring_totals(
     return Scan(keys, order, steps, lambda rows: rows.drop(IDLE_MICROS))
 
 
-def trailing(keys: Sequence[str], order: Sequence[str], preceding: int, **aggregates: Column) -> Scan:
+def trailing(
+    keys: Sequence[str], order: Sequence[str], preceding: int, **aggregates: Column
+) -> Scan:
     """Add each aggregate over a row and the up to ``preceding`` rows of its key before it."""
     if preceding < 1:
         raise ValueError(f"a trailing frame needs at least 1 preceding row, not {preceding}")

@@ -56,7 +56,8 @@ def _means_of_equal_groups(points: DataFrame, features: Sequence[str], count: in
     )
     shares = ranked.withColumn("_group", F.explode(F.lit(list(range(count)))))
     shares = shares.withColumn(_WEIGHT, overlap).where(F.col(_WEIGHT) > 0)
-    return sorted(tuple(row.mean) for row in shares.groupBy("_group").agg(_mean(features)).collect())
+    means = shares.groupBy("_group").agg(_mean(features))
+    return sorted(tuple(row.mean) for row in means.collect())
 
 
 def _improve(points: DataFrame, features: Sequence[str], means: Means, count: int) -> Means:
@@ -67,7 +68,8 @@ def _improve(points: DataFrame, features: Sequence[str], means: Means, count: in
         segment = nearest_mean(features, means)
         moved = F.lit(True) if earlier is None else segment != nearest_mean(features, earlier)
         moved_weight = F.sum(moved.cast("long") * F.col(_WEIGHT)).alias("moved")
-        found = sorted(points.groupBy(segment.alias("segment")).agg(*totals, moved_weight).collect())
+        segments = points.groupBy(segment.alias("segment")).agg(*totals, moved_weight)
+        found = sorted(segments.collect())
         moved_share = sum(row.moved for row in found) / sum(row.weight for row in found)
         if moved_share <= _SETTLED_SHARE:
             return [mean for _, mean in sorted(zip(means, earlier, strict=True))]
@@ -89,7 +91,9 @@ def _farthest_point(points: DataFrame, features: Sequence[str], means: Means) ->
 def _squared_distances(features: Sequence[str], means: Means) -> Column:
     """List a row's squared distance to each mean. As SQL text this is one call into the JVM."""
     sums = (
-        " + ".join(f"pow(`{name}` - {value!r}D, 2)" for name, value in zip(features, mean, strict=True))
+        " + ".join(
+            f"pow(`{name}` - {value!r}D, 2)" for name, value in zip(features, mean, strict=True)
+        )
         for mean in means
     )
     return F.expr(f"array({', '.join(sums)})")

@@ -144,13 +144,10 @@ def plan_slices(
 def _one_pick_per(stride: int) -> Column:
     """From every ``stride`` rows of a key's sample, pick the last break or else the last row."""
 
+    def ranked(row: Column) -> Column:
+        return F.struct(row.is_break.alias("is_break"), row.position.alias("position"))
+
     def pick(start: Column) -> Column:
-        stretch = F.slice(_SAMPLE, start, stride)
-        return F.array_max(
-            F.transform(
-                stretch,
-                lambda row: F.struct(row.is_break.alias("is_break"), row.position.alias("position")),
-            )
-        )
+        return F.array_max(F.transform(F.slice(_SAMPLE, start, stride), ranked))
 
     return F.transform(F.sequence(F.lit(1), F.size(_SAMPLE) - stride + 1, F.lit(stride)), pick)

@@ -100,7 +100,8 @@ WHERE json_type(doc, '$.addr.city') = 'VARCHAR'
 
 def contact_country_insert(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Pull the country out of each streamed record and append it to a declared table."""
-    return jobs.store_countries(stream_table(spark, sf_dir, "contacts"), StreamRun.in_scratch(spark))
+    contacts = stream_table(spark, sf_dir, "contacts")
+    return jobs.store_countries(contacts, StreamRun.in_scratch(spark))
 
 
 STORED_COUNTRIES_SQL = f"WITH {CONTACT_FIELDS} SELECT seq, id, country AS data FROM fields"

@@ -36,7 +36,9 @@ steps AS (
         count(id) OVER earlier AS old_count, max(tel_number) OVER earlier AS old_max
     FROM fields
     WINDOW so_far AS (PARTITION BY country ORDER BY seq),
-        earlier AS (PARTITION BY country ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+        earlier AS (
+            PARTITION BY country ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+        )
 ),
 updates AS (
     SELECT * FROM steps
@@ -94,7 +96,8 @@ def country_two_largest_tel(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 TWO_LARGEST_TELS_SQL = f"""
 WITH {CONTACT_FIELDS}
-SELECT country, (row_number() OVER (PARTITION BY country ORDER BY tel_number DESC))::INTEGER AS slot,
+SELECT country,
+    (row_number() OVER (PARTITION BY country ORDER BY tel_number DESC))::INTEGER AS slot,
     tel_number AS tel
 FROM fields WHERE tel_number IS NOT NULL QUALIFY slot <= 2 AND tel_number <> 0
 """

@@ -82,7 +82,8 @@ def tick_sliding_count_late_dropped(spark: SparkSession, sf_dir: str) -> DataFra
 
 PUNCTUAL_TICK_COUNTS_SQL = """
 WITH clocked AS (
-    SELECT *, max(ts_ms) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newest
+    SELECT *,
+        max(ts_ms) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newest
     FROM ticks WHERE ts_ms IS NOT NULL
 ),
 placed AS (SELECT *, ts_ms - (ts_ms & 1) - unnest([0, 2, 4]) AS start_ms FROM clocked)

@@ -31,7 +31,8 @@ def greeting_count_window_sum(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 COUNT_WINDOW_SUMS_SQL = """
 WITH placed AS (
-    SELECT *, (row_number() OVER (PARTITION BY name ORDER BY seq) - 1) // 2 AS window_no FROM greetings
+    SELECT *, (row_number() OVER (PARTITION BY name ORDER BY seq) - 1) // 2 AS window_no
+    FROM greetings
 )
 SELECT name, window_no, max(seq) AS last_seq, coalesce(sum(num), 0)::BIGINT AS num_sum
 FROM placed GROUP BY ALL HAVING count(*) = 2
@@ -93,7 +94,9 @@ def topic_relay(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Relay text messages to another topic, at least once and spread over its partitions."""
     source = stream_table(spark, sf_dir, "topic_messages").where(F.col("topic") == "relay_in")
     run = StreamRun.in_scratch(spark)
-    target = FolderTopic(run.output / "relay_out", messages.RELAYED_MESSAGE_SCHEMA, [TARGET_PARTITION])
+    target = FolderTopic(
+        run.output / "relay_out", messages.RELAYED_MESSAGE_SCHEMA, [TARGET_PARTITION]
+    )
     messages.relay_texts(source.select("partition_no", "msg_offset", PAYLOAD), run, target)
     return messages.relayed_messages(target.read())
 
@@ -112,7 +115,8 @@ TOPIC_ALERTS_SQL = f"""
 WITH {_TOPIC_TEXTS.format(topic="user_events_json")},
 parsed AS (SELECT *, CASE WHEN json_valid(text) THEN text::JSON END AS doc FROM texts),
 decoded AS (
-    SELECT *, doc ->> 'userId' AS user_id, coalesce((doc ->> 'isAbnormal') = 'true', false) AS abnormal,
+    SELECT *, doc ->> 'userId' AS user_id,
+        coalesce((doc ->> 'isAbnormal') = 'true', false) AS abnormal,
         row_number() OVER (ORDER BY publish_ts, partition_no, msg_offset) AS place
     FROM parsed
     WHERE json_type(doc, '$.userId') = 'VARCHAR'
@@ -141,8 +145,8 @@ WITH once AS (
 ),
 gaps AS (
     SELECT *,
-        msg_offset - 1 - lag(msg_offset) OVER (PARTITION BY topic, partition_no ORDER BY msg_offset) AS gap
-    FROM once
+        msg_offset - 1 - lag(msg_offset) OVER in_order AS gap
+    FROM once WINDOW in_order AS (PARTITION BY topic, partition_no ORDER BY msg_offset)
 )
 SELECT topic, partition_no, min(msg_offset) AS first_offset, max(msg_offset) AS last_offset,
     count(*) AS message_count, (sum(copies) - count(*))::BIGINT AS redelivered,
@@ -153,7 +157,7 @@ FROM gaps GROUP BY ALL
 
 
 def live_broker_exchange(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Show what two endless subscribers get, one from the earliest and one from the latest position.
+    """Show what two endless subscribers get, from the earliest and from the latest position.
 
     The greetings are published before they start, and the raw JSON traffic while they listen.
     """
@@ -190,4 +194,5 @@ def _publish_and_receive(spark: SparkSession, sf_dir: str, format_name: str) ->
 
 def _consume_greetings(spark: SparkSession, sf_dir: str, format_name: str) -> DataFrame:
     with replayed(_stored_topic(spark, sf_dir, f"greetings_{format_name}"), "msg_offset") as source:
-        return messages.consume_topic(source, StreamRun.in_scratch(spark), greeting_format(format_name))
+        run = StreamRun.in_scratch(spark)
+        return messages.consume_topic(source, run, greeting_format(format_name))

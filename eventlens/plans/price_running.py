@@ -25,7 +25,8 @@ pauses AS (
     FROM prices
 ),
 spells AS (
-    SELECT *, count(*) FILTER (expired) OVER (PARTITION BY name ORDER BY ts, seq) AS spell FROM pauses
+    SELECT *, count(*) FILTER (expired) OVER (PARTITION BY name ORDER BY ts, seq) AS spell
+    FROM pauses
 )
 SELECT seq, name, ts,
     sum(coalesce(price, 0)) OVER (PARTITION BY name, spell ORDER BY ts, seq) AS running_sum
@@ -67,7 +68,8 @@ def price_trailing_max(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 TRAILING_MAXIMA_SQL = f"""
 WITH {TIMED_PRICES}
-SELECT seq, name, ts, max(price) OVER (PARTITION BY name ORDER BY ts, seq ROWS 2 PRECEDING) AS max_price
+SELECT seq, name, ts,
+    max(price) OVER (PARTITION BY name ORDER BY ts, seq ROWS 2 PRECEDING) AS max_price
 FROM prices
 """
 

@@ -64,7 +64,8 @@ pauses AS (
     FROM prices
 ),
 sessions AS (
-    SELECT *, count(*) FILTER (opens) OVER (PARTITION BY name ORDER BY ts, seq) AS session FROM pauses
+    SELECT *, count(*) FILTER (opens) OVER (PARTITION BY name ORDER BY ts, seq) AS session
+    FROM pauses
 )
 SELECT name, min(ts) AS window_start, max(ts) + INTERVAL 5 SECOND AS window_end,
     sum(price) AS total_price
@@ -96,7 +97,8 @@ def price_window_custom_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 MINUTE_SUMMARIES_SQL = f"""
 WITH {TIMED_PRICES}
-SELECT name, date_trunc('minute', ts) AS window_start, window_start + INTERVAL 1 MINUTE AS window_end,
+SELECT name, date_trunc('minute', ts) AS window_start,
+    window_start + INTERVAL 1 MINUTE AS window_end,
     count(*) AS price_count, first(price ORDER BY ts, seq) AS open_price,
     last(price ORDER BY ts, seq) AS close_price, median(price) AS median_price
 FROM prices WHERE isfinite(price) GROUP BY name, window_start

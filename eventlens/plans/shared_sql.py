@@ -24,7 +24,7 @@ prices AS (
 
 # ``fields``: each contact with its parsed ``doc``, three texts, and tel as ``tel_number``.
 CONTACT_FIELDS = """
-parsed AS (SELECT seq, id, data, CASE WHEN json_valid(data) THEN data::JSON END AS doc FROM contacts),
+parsed AS (SELECT *, CASE WHEN json_valid(data) THEN data::JSON END AS doc FROM contacts),
 texts AS (
     SELECT *,
         CASE WHEN json_type(doc, '$.name') NOT IN ('OBJECT', 'ARRAY')
@@ -37,7 +37,8 @@ texts AS (
 ),
 fields AS (
     SELECT *,
-        CASE WHEN regexp_full_match(tel, '[+-]?[0-9]+') THEN try_cast(tel AS BIGINT) END AS tel_number,
+        CASE WHEN regexp_full_match(tel, '[+-]?[0-9]+')
+             THEN try_cast(tel AS BIGINT) END AS tel_number,
         json_type(doc, '$.tel') IN ('BIGINT', 'UBIGINT') AS tel_is_integer,
         json_type(doc, '$.addr.country') = 'VARCHAR' AS country_is_string
     FROM texts

@@ -88,7 +88,9 @@ daily AS (
     FROM streaks WHERE streak >= 3 AND ts IS NOT NULL GROUP BY ALL
 )
 SELECT alert_date,
-    (row_number() OVER (PARTITION BY alert_date ORDER BY alert_count DESC, user_id))::INTEGER AS place,
+    (row_number() OVER (
+        PARTITION BY alert_date ORDER BY alert_count DESC, user_id
+    ))::INTEGER AS place,
     user_id, alert_count, max_streak
 FROM daily QUALIFY place <= 10
 """
@@ -102,7 +104,8 @@ def user_session_streaks(spark: SparkSession, sf_dir: str) -> DataFrame:
 VISIT_STREAKS_SQL = f"""
 WITH {USER_STREAKS},
 pauses AS (
-    SELECT *, ts > lag(ts) OVER (PARTITION BY user_id ORDER BY ts, seq) + INTERVAL 30 MINUTE AS opens
+    SELECT *,
+        ts > lag(ts) OVER (PARTITION BY user_id ORDER BY ts, seq) + INTERVAL 30 MINUTE AS opens
     FROM known WHERE ts IS NOT NULL
 ),
 visits AS (

@@ -20,7 +20,8 @@ def user_events_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 EVENTS_BY_STATUS_SQL = """
 SELECT ts::DATE AS event_date,
-    CASE WHEN user_id IS NULL THEN 'no_user' WHEN ts IS NULL THEN 'no_time' ELSE 'stored' END AS status,
+    CASE WHEN user_id IS NULL THEN 'no_user' WHEN ts IS NULL THEN 'no_time' ELSE 'stored'
+    END AS status,
     count(*) AS event_count, count(*) FILTER (is_abnormal) AS abnormal_count
 FROM (SELECT DISTINCT * FROM user_events) GROUP BY ALL
 """
@@ -94,7 +95,9 @@ reached AS (
     UNION
     SELECT reached.user_id, links.partner FROM reached JOIN links ON reached.partner = links.user_id
 ),
-grouped AS (SELECT user_id, min(partner) AS group_id, count(*) AS group_size FROM reached GROUP BY ALL)
+grouped AS (
+    SELECT user_id, min(partner) AS group_id, count(*) AS group_size FROM reached GROUP BY ALL
+)
 SELECT user_id, group_id, group_size, count(*) AS link_count
 FROM grouped JOIN links USING (user_id) GROUP BY ALL
 """

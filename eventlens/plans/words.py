@@ -88,7 +88,8 @@ counts AS (
     SELECT lang, word, count(*) AS word_count, count(DISTINCT doc_id) AS doc_count
     FROM occurrences GROUP BY ALL
 )
-SELECT lang, (row_number() OVER (PARTITION BY lang ORDER BY word_count DESC, word))::INTEGER AS place,
+SELECT lang,
+    (row_number() OVER (PARTITION BY lang ORDER BY word_count DESC, word))::INTEGER AS place,
     word, word_count, doc_count
 FROM counts QUALIFY place <= 20
 """

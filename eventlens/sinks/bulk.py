@@ -114,7 +114,7 @@ def file_sender(folder: Location, refuse_once: Iterable[str] = ()) -> Sender:
 
 
 def read_sent(folder: Location, action_schema: str) -> DataFrame:
-    """Read a :func:`file_sender` log as one row per action, with ``request_id`` and ``attempts``."""
+    """Read a :func:`file_sender` log: each action with its ``request_id`` and ``attempts``."""
     schema = f"request_id string, attempts int, actions array<struct<{action_schema}>>"
     requests = folder.spark.read.schema(schema).json(folder.path)
     return requests.select(F.inline("actions"), "request_id", "attempts")

@@ -1,4 +1,4 @@
-"""One Spark session for all tests, and settings that make small inputs take the large-scale paths."""
+"""One Spark session for all tests, and settings that make small inputs take large-scale paths."""
 
 import os
 

@@ -23,7 +23,7 @@ def random_user_events(count, seed=1, abnormal_share=0.7):
 
 
 def random_prices(count, seed=1, disorder=2):
-    """Rows of ``price_events`` in seq order, beginning before the epoch and slightly out of order."""
+    """Rows of ``price_events`` in seq order, from before the epoch on, with slight disorder."""
     draw, rows, now = random.Random(seed), [], -12
     for index in range(count):
         now += draw.choice([0, 0, 0.25, 0.5, 0.5, 1, 2, 5 if index % 10 == 0 else 0])

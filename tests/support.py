@@ -114,7 +114,7 @@ def run_with_restart(job, run, schema, deliveries, closed=False):
 
 
 def forget_last_commit(run):
-    """Leave a checkpoint as a crash does that comes after a delivery's writes but before its commit."""
+    """Leave a checkpoint as a crash between a delivery's writes and its commit does."""
     last = max((run.checkpoint / "commits").children(), key=lambda file: int(file.name))
     Path(last.path).unlink()
     Path(last.path).with_name(f".{last.name}.crc").unlink(missing_ok=True)

@@ -51,7 +51,9 @@ def events_from_flags(**flags):
 def with_cooldown(events):
     last_sent = {}
     for seq, user, ts, streak in alerts_of(events):
-        sent = ts is not None and (user not in last_sent or (ts - last_sent[user]).total_seconds() >= 60)
+        sent = ts is not None and (
+            user not in last_sent or (ts - last_sent[user]).total_seconds() >= 60
+        )
         if sent:
             last_sent[user] = ts
         yield seq, user, ts, streak, sent
@@ -106,7 +108,10 @@ def test_a_threshold_below_one_is_refused(run, folder):
 
 def test_the_recovery_drill_equals_one_unbroken_run(spark, tables):
     stored = streak_alerts_resumed(spark, tables)
-    expected = [(seq, user, streak) for seq, user, _, streak in alerts_of(stored_rows(tables, "user_events"))]
+    expected = [
+        (seq, user, streak)
+        for seq, user, _, streak in alerts_of(stored_rows(tables, "user_events"))
+    ]
     assert_same_rows(stored.drop("run_no"), expected)
     runs = [row.run_no for row in stored.orderBy("seq").collect()]
     assert runs == sorted(runs)
@@ -183,17 +188,23 @@ def test_expiring_alerts_follow_event_time(run, at_both_sizes):
 
 def test_the_dashboard_is_current_after_each_delivery_and_counts_a_repeat_once(run, folder):
     def figures(events):
-        hourly = [(ts and ts.replace(minute=0, second=0), user, streak) for _, user, ts, streak in with_streaks(events)]
+        hourly = [
+            (ts and ts.replace(minute=0, second=0), user, streak)
+            for _, user, ts, streak in with_streaks(events)
+        ]
         for hour, rows in by_key(hourly, 0).items():
             alerted = [user for _, user, streak in rows if streak >= 3]
             streaks = [streak for _, _, streak in rows]
-            yield hour, len(rows), sum(map(bool, streaks)), len(alerted), len(set(alerted)), max(streaks)
+            abnormal = sum(map(bool, streaks))
+            yield hour, len(rows), abnormal, len(alerted), len(set(alerted)), max(streaks)
 
     first, second = cut(random_user_events(400), 2)
     feed = Feed(folder / "input", "user_events").deliver(first)
     assert_same_rows(alerts.keep_dashboard(feed.stream(), run), figures(first))
     forget_last_commit(run)
-    assert_same_rows(alerts.keep_dashboard(feed.deliver(second).stream(), run), figures(first + second))
+    assert_same_rows(
+        alerts.keep_dashboard(feed.deliver(second).stream(), run), figures(first + second)
+    )
 
 
 def test_the_checkpoint_history_shows_a_delivery_that_did_not_finish(run, folder):
@@ -202,7 +213,8 @@ def test_the_checkpoint_history_shows_a_delivery_that_did_not_finish(run, folder
     forget_last_commit(run)
     first, second = checkpoint_history(run.checkpoint).orderBy("delivery").collect()
 
-    assert (first.delivery, first.completed, second.delivery, second.completed) == (1, True, 2, False)
+    assert (first.delivery, first.completed) == (1, True)
+    assert (second.delivery, second.completed) == (2, False)
     assert first.started_at + timedelta(milliseconds=first.duration_ms) <= second.started_at
     assert second.duration_ms is None
     files = [file for file in Path(run.state("").path).rglob("[!._]*") if file.is_file()]

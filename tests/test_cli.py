@@ -32,7 +32,9 @@ def test_the_alert_job_starts_from_stored_history(spark, folder):
     paths = folders(folder, "input", "output", "checkpoint")
     cli.main(["alerts-warm-start", *paths, "--cutover", str(cutover)])
     cli.main(["alerts", *paths])
-    raised = spark.read.parquet((folder / "output/alerts").path).select("seq", "user_id", "ts", "streak")
+    raised = spark.read.parquet((folder / "output/alerts").path).select(
+        "seq", "user_id", "ts", "streak"
+    )
     assert_same_rows(raised, [alert for alert in alerts_of(events) if alert[0] > cutover])
 
 
@@ -61,8 +63,13 @@ def test_a_closed_feed_and_durations(spark, folder):
 def test_a_job_with_a_lookup_table(spark, folder):
     Feed(folder / "input", "word_draws").deliver([(1, 0), (2, 0)])
     frame(spark, [(0, "only")], "word_list").write.parquet((folder / "word-list").path)
-    cli.main(["draws-running-counts", *folders(folder, "input", "output", "checkpoint", "word-list")])
-    assert_same_rows(spark.read.text((folder / "output/lines").path).select("value"), [("(only,1)",), ("(only,2)",)])
+    cli.main(
+        ["draws-running-counts", *folders(folder, "input", "output", "checkpoint", "word-list")]
+    )
+    assert_same_rows(
+        spark.read.text((folder / "output/lines").path).select("value"),
+        [("(only,1)",), ("(only,2)",)],
+    )
 
 
 def test_batch_jobs_write_their_result(spark, folder, tables):

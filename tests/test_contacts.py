@@ -46,7 +46,8 @@ def canonical(record):
 
 def test_name_pieces_keep_empty_ends_and_take_the_delimiter_literally(spark):
     rows = [contact(1, 1, 0, "x", ".a..b"), contact(2, 2, 0, "x", ""), contact(3, 3, 0, "x", None)]
-    pieces = contacts.name_pieces(frame(spark, rows, "contacts"), ".").select("seq", "piece_no", "piece")
+    table = frame(spark, rows, "contacts")
+    pieces = contacts.name_pieces(table, ".").select("seq", "piece_no", "piece")
     assert_same_rows(pieces, [(1, 0, ""), (1, 1, "a"), (1, 2, ""), (1, 3, "b"), (2, 0, "")])
 
 
@@ -60,7 +61,10 @@ def test_the_increment_query_changes_nothing_but_tel(spark, larger_tables):
     stored = queries.contact_tel_increment(spark, larger_tables)
     assert_same_rows(
         [(*row[:3], canonical(json.loads(row[3]))) for row in rows_of(stored)],
-        [(seq, key, record["tel"], canonical(record)) for seq, key, record in with_raised_tel(larger_tables)],
+        [
+            (seq, key, record["tel"], canonical(record))
+            for seq, key, record in with_raised_tel(larger_tables)
+        ],
     )
 
 
@@ -95,21 +99,31 @@ def test_batches_of_contacts_load_in_any_order_and_more_than_once(spark, folder,
 
 
 def test_waiting_rows_of_a_stream_join_survive_a_restart_with_other_salts(spark, run, folder):
-    early, late = [contact(seq, 1, seq, "x") for seq in range(40)], [contact(50, 2, 0, "x"), contact(51, None, 0, "x")]
+    early = [contact(seq, 1, seq, "x") for seq in range(40)]
+    late = [contact(50, 2, 0, "x"), contact(51, None, 0, "x")]
     ages = [[(2, 30)] * 20 + [(None, 1)], [(1, 18), (1, 18), (1, None)]]
-    history = frame(spark, early + late, "contacts"), frame(spark, ages[0] + ages[1], "contact_ages")
+    history = (
+        frame(spark, early + late, "contacts"),
+        frame(spark, ages[0] + ages[1], "contact_ages"),
+    )
     salts = JoinSalts.from_history(*history, "id")
     assert dict(salts.left)[1] > 8 and dict(salts.right)[2] > 8
 
     left, right = Feed(folder / "left", "contacts"), Feed(folder / "right", "contact_ages")
-    assert contacts.join_age_streams(left.deliver(early).stream(), right.deliver(ages[0]).stream(), run, salts).isEmpty()
-    pairs = contacts.join_age_streams(left.deliver(late).stream(), right.deliver(ages[1]).stream(), run)
+    assert contacts.join_age_streams(
+        left.deliver(early).stream(), right.deliver(ages[0]).stream(), run, salts
+    ).isEmpty()
+    pairs = contacts.join_age_streams(
+        left.deliver(late).stream(), right.deliver(ages[1]).stream(), run
+    )
     assert pairs.count() == 40 * 3 + 20
     assert_same_rows(pairs, contacts.join_ages(*history))
 
 
 def test_changes_are_an_insert_and_then_old_and_new_values(spark, run, at_both_sizes):
-    rows = [*CONTACTS, contact(5, None, 1, "China"), contact(6, None, "+200", "China"), (7, None, None)]
+    rows = [
+        *CONTACTS, contact(5, None, 1, "China"), contact(6, None, "+200", "China"), (7, None, None)
+    ]
     expected = [
         (1, "+I", "Germany", 1, 123),
         (2, "+I", "China", 1, 135),
@@ -126,15 +140,30 @@ def test_changes_are_an_insert_and_then_old_and_new_values(spark, run, at_both_s
 
 
 def test_a_rolling_sum_comes_back_from_beyond_64_bits(spark, run):
-    rows = [*CONTACTS, contact(5, 5, LARGEST_LONG, "USA"), contact(6, 6, "1", "USA"), contact(7, 7, -200, "USA")]
-    expected = [(1, "Germany", 123), (2, "China", 135), (3, "USA", 124), (4, "China", 167), (5, "USA", None), (7, "USA", LARGEST_LONG - 76)]
+    rows = [
+        *CONTACTS,
+        contact(5, 5, LARGEST_LONG, "USA"),
+        contact(6, 6, "1", "USA"),
+        contact(7, 7, -200, "USA"),
+    ]
+    expected = [
+        (1, "Germany", 123),
+        (2, "China", 135),
+        (3, "USA", 124),
+        (4, "China", 167),
+        (5, "USA", None),
+        (7, "USA", LARGEST_LONG - 76),
+    ]
     assert_same_rows(countries.rolling_tel_sums(frame(spark, rows, "contacts")), expected)
     job = countries.publish_rolling_tel_sums
     assert_same_rows(run_with_restart(job, run, "contacts", [rows[:5], rows[5:]]), expected)
 
 
 def test_no_country_is_emitted_again_after_a_restart(run):
-    deliveries = [[*CONTACTS, (5, 5, None)], [contact(6, 6, 0, "China"), contact(7, 7, 0, "china"), (8, 8, "{")]]
+    deliveries = [
+        [*CONTACTS, (5, 5, None)],
+        [contact(6, 6, 0, "China"), contact(7, 7, 0, "china"), (8, 8, "{")],
+    ]
     seen = run_with_restart(countries.publish_new_countries, run, "contacts", deliveries)
     assert_same_rows(seen, [("Germany", 1), ("China", 2), ("USA", 3), (None, 5), ("china", 7)])
 
@@ -144,14 +173,24 @@ def test_the_largest_tels_are_current_after_every_delivery(spark, run, folder, a
     for delivery in (CONTACTS, [contact(5, 5, 124, "China"), contact(6, 6, 0, "USA")]):
         so_far += delivery
         kept = countries.keep_tel_aggregate(feed.deliver(delivery).stream(), run, aggregate)
-        assert_same_rows(kept, countries.aggregate_tels(frame(spark, so_far, "contacts"), aggregate))
+        assert_same_rows(
+            kept, countries.aggregate_tels(frame(spark, so_far, "contacts"), aggregate)
+        )
         forget_last_commit(run)
-    assert_same_rows(kept, [("China", 1, 135), ("China", 2, 124), ("Germany", 1, 123), ("USA", 1, 124)])
+    assert_same_rows(
+        kept, [("China", 1, 135), ("China", 2, 124), ("Germany", 1, 123), ("USA", 1, 124)]
+    )
 
 
 def test_a_country_vanishes_when_its_last_contact_leaves(run, at_both_sizes):
-    moves = [contact(5, 3, 100, "China"), (6, 1, "broken"), contact(7, None, 1, "USA"), contact(8, 4, 32, "China")]
+    moves = [
+        contact(5, 3, 100, "China"),
+        (6, 1, "broken"),
+        contact(7, None, 1, "USA"),
+        contact(8, 4, 32, "China"),
+    ]
     job = partial(countries.keep_current_tel_aggregate, aggregate=countries.CountAndSum())
     assert rows_of(run_with_restart(job, run, "contacts", [CONTACTS, moves])) == [("China", 3, 267)]
-    changes = run.log("contact_changes").read("op string, id bigint, country string").where("id = 3")
+    logged = run.log("contact_changes").read("op string, id bigint, country string")
+    changes = logged.where("id = 3")
     assert_same_rows(changes, [("+I", 3, "USA"), ("-U", 3, "USA"), ("+U", 3, "China")])

@@ -21,9 +21,13 @@ WAIT = timedelta(seconds=10)
 
 
 @settings(max_examples=500, deadline=None, database=None)
-@given(st.lists(st.sampled_from([1, 1, 2, 3, 5, 9, 10, 11]), min_size=1, max_size=80), st.integers(1, 9))
+@given(
+    st.lists(st.sampled_from([1, 1, 2, 3, 5, 9, 10, 11]), min_size=1, max_size=80),
+    st.integers(1, 9),
+)
 def test_skipping_a_stretch_ends_in_the_same_hold_as_stepping_through_it(pauses, stretches):
-    cooldown, context, make_record = Cooldown("ts", WAIT, SCHEMA), KeyContext(()), record_maker(["ts"])
+    cooldown, context = Cooldown("ts", WAIT, SCHEMA), KeyContext(())
+    make_record = record_maker(["ts"])
     records = [make_record([at(seconds)]) for seconds in accumulate(pauses)]
     for stretch in cut(records, stretches):
         skipped = cooldown.skip(context.state, cooldown.summarize(iter(stretch)))

@@ -46,7 +46,9 @@ def test_a_column_function_gets_none_for_null(spark):
 def test_lengths_count_code_points_and_overflow_gives_null(spark, folder):
     rows = [(1, "🙂é"), (1, "🙂é"), (2, ""), (3, None), (None, "a"), (LARGEST_LONG, "a")]
     stored = records.store_measured_records(frame(spark, rows, "plain_records"), folder)
-    expected = [(1, 3, 4), (1, 3, 4), (2, 0, 2), (3, None, None), (None, 1, None), (LARGEST_LONG, 1, None)]
+    expected = [
+        (1, 3, 4), (1, 3, 4), (2, 0, 2), (3, None, None), (None, 1, None), (LARGEST_LONG, 1, None)
+    ]
     assert_same_rows(stored, expected)
 
 
@@ -66,7 +68,9 @@ def test_aggregates_do_not_depend_on_the_division_of_rows(spark, tasks):
 
 
 def test_a_task_with_very_many_keys_hands_them_on_in_parts(spark):
-    rows = spark.range(0, 300_000, numPartitions=1).select((F.col("id") % 150_000).alias("key"), F.lit(1).alias("tel"))
+    rows = spark.range(0, 300_000, numPartitions=1).select(
+        (F.col("id") % 150_000).alias("key"), F.lit(1).alias("tel")
+    )
     totals = aggregate_rows(rows, ["key"], CountAndSum()).groupBy("tel_count").count()
     assert rows_of(totals) == [(2, 150_000)]
 
@@ -88,7 +92,9 @@ def test_equal_timers_are_one_and_survive_saving():
     assert restored.saved()[1] == 40
 
 
-def test_logic_that_forgets_is_run_in_slices_and_other_logic_in_sequence(spark, folder, as_if_large):
+def test_logic_that_forgets_is_run_in_slices_and_other_logic_in_sequence(
+    spark, folder, as_if_large
+):
     def total_since_zero(previous, record):
         return record.value and (previous or 0) + record.value
 
@@ -120,7 +126,8 @@ def test_a_cleared_state_stays_cleared(spark, folder, at_both_sizes):
 
     state, output = ProcessState(folder, KeyedProcess(["key"], ["seq"], Remember())), []
     words = ["a"] * 15 + [None, "b"]
-    for number, rows in enumerate(cut([(0, *each) for each in enumerate(words[:16])], 2) + [[(0, 16, "b")]], 1):
+    events = [(0, seq, word) for seq, word in enumerate(words)]
+    for number, rows in enumerate([*cut(events[:16], 2), events[16:]], start=1):
         with Delivery(frame(spark, rows, "key int, seq bigint, word string"), number) as delivery:
             output += rows_of(state.advance(delivery, delivery.rows))
     assert_same_rows(output, enumerate([None, *words[:-1]]))
@@ -139,4 +146,6 @@ def test_unresolved_abnormality_on_a_table_and_a_stream(spark, run, at_both_size
 
     table = frame(spark, events, "user_events")
     assert_same_rows(user_activity.unresolved_in_history(table, grace), expected)
-    assert_same_rows(run_with_restart(job, run, "user_events", cut(events, 2), closed=True), expected)
+    assert_same_rows(
+        run_with_restart(job, run, "user_events", cut(events, 2), closed=True), expected
+    )

@@ -26,13 +26,15 @@ NOT_JSON = [
     '{"a": "x", "b": "raw\ttab"}',
     '{"a": "x", "b": "\\q"}',
     '{"a": "x" /* comment */}',
-    '﻿{"a": "x"}',
+    '\ufeff{"a": "x"}',
 ]
 NOT_OBJECTS = ['[{"a": "x"}]', '"a"', "null", "5"]
 
+FINITE_FLOATS = st.floats(allow_nan=False, allow_infinity=False)
+MEMBER_NAMES = st.text() | st.just("tel")
 JSON_VALUES = st.recursive(
-    st.none() | st.booleans() | st.integers() | st.floats(allow_nan=False, allow_infinity=False) | st.text(),
-    lambda inner: st.lists(inner, max_size=3) | st.dictionaries(st.text() | st.just("tel"), inner, max_size=3),
+    st.none() | st.booleans() | st.integers() | FINITE_FLOATS | st.text(),
+    lambda inner: st.lists(inner, max_size=3) | st.dictionaries(MEMBER_NAMES, inner, max_size=3),
     max_leaves=6,
 )
 
@@ -44,7 +46,9 @@ def read(spark, texts, **fields):
 
 
 def test_anything_but_one_strict_object_has_no_fields(spark):
-    found = read(spark, NOT_JSON + NOT_OBJECTS, a=json_text.text_at("$.a"), ok=json_text.is_object())
+    found = read(
+        spark, NOT_JSON + NOT_OBJECTS, a=json_text.text_at("$.a"), ok=json_text.is_object()
+    )
     assert set(found.values()) == {(None, False)}
     assert all(load_object(text) is None for text in NOT_JSON + NOT_OBJECTS)
 
@@ -59,7 +63,9 @@ def test_scalars_come_as_written_and_containers_as_null(spark):
         "{}": None,
         "[1]": None,
     }
-    texts = {f' {{"A": 7, "n": "2|", "a": {{"b": {value}}}}}\n': text for value, text in values.items()}
+    texts = {
+        f' {{"A": 7, "n": "2|", "a": {{"b": {value}}}}}\n': text for value, text in values.items()
+    }
     found = read(spark, texts, b=json_text.text_at("$.a.b"))
     assert found == {text: (expected,) for text, expected in texts.items()}
 
@@ -86,7 +92,9 @@ def test_typed_fields_accept_only_their_own_kind(spark):
 
 def test_a_record_is_parsed_once_however_many_fields_are_filtered_on(spark):
     texts = spark.range(5).select(F.col("id").cast("string").alias("text"))
-    fields = json_text.with_json_fields(texts, "text", a=json_text.string_at("$.a"), b=json_text.integer_at("$.b"))
+    fields = json_text.with_json_fields(
+        texts, "text", a=json_text.string_at("$.a"), b=json_text.integer_at("$.b")
+    )
     assert physical_plan(fields.where("a = 'x' AND b > 1")).count("parseJson") == 1
 
 
@@ -98,7 +106,9 @@ def edited(spark, texts):
 def test_an_edit_touches_only_the_top_level_member(spark):
     cases = {
         '{"x": 1.50, "tel" : -1}': '{"x": 1.50, "tel":0}',
-        '{"a": {"tel": 5.0}, "tel": 1, "z": ["tel", "|", 1e400]}': '{"a":{"tel":5.0},"tel":2,"z":["tel","|",1e400]}',
+        '{"a": {"tel": 5.0}, "tel": 1, "z": ["tel", "|", 1e400]}': (
+            '{"a":{"tel":5.0},"tel":2,"z":["tel","|",1e400]}'
+        ),
         '{"a": {"tel": 5}, "t\\u0065l": 1}': '{"a":{"tel":5},"tel":2}',
         '{"a\\"tel": 5, "tel": 1}': '{"a\\"tel":5,"tel":2}',
         '{"tel": 9223372036854775807}': None,
@@ -109,9 +119,13 @@ def test_an_edit_touches_only_the_top_level_member(spark):
 
 
 @settings(max_examples=8, deadline=None, database=None, suppress_health_check=list(HealthCheck))
-@given(st.lists(st.dictionaries(st.text(), JSON_VALUES, max_size=3), min_size=15, max_size=15), st.booleans())
+@given(
+    st.lists(st.dictionaries(st.text(), JSON_VALUES, max_size=3), min_size=15, max_size=15),
+    st.booleans(),
+)
 def test_an_edit_keeps_every_other_value(spark, records, escaped):
     records = [{**record, "inner": {"tel": 3}, "tel": 41} for record in records]
     results = edited(spark, [json.dumps(record, ensure_ascii=escaped) for record in records])
     for record, result in zip(records, results, strict=True):
-        assert json.dumps(json.loads(result), sort_keys=True) == json.dumps({**record, "tel": 42}, sort_keys=True)
+        expected = json.dumps({**record, "tel": 42}, sort_keys=True)
+        assert json.dumps(json.loads(result), sort_keys=True) == expected

@@ -57,8 +57,12 @@ def test_late_prices_correct_their_window_once(run, folder, at_both_sizes):
 
 
 def test_a_late_tick_misses_only_the_windows_that_have_closed(run):
-    deliveries = [[(1, "a", 9, 0)], [(2, "b", 9, 0), (3, "a", 7, 0), (4, "a", 3, 0), (5, "a", None, 0)]]
-    windows = run_with_restart(late_data.count_ticks_dropping_late, run, "ticks", deliveries, closed=True)
+    deliveries = [
+        [(1, "a", 9, 0)], [(2, "b", 9, 0), (3, "a", 7, 0), (4, "a", 3, 0), (5, "a", None, 0)]
+    ]
+    windows = run_with_restart(
+        late_data.count_ticks_dropping_late, run, "ticks", deliveries, closed=True
+    )
     expected = [("a", 6, 2), ("a", 8, 1), ("b", 6, 1), ("b", 8, 1)]
     assert_same_rows(
         windows, [(key, at(start / 1000), at((start + 5) / 1000), n) for key, start, n in expected]

@@ -26,7 +26,9 @@ from tests.support import Feed, assert_same_rows, at, frame, rows_of, run_with_r
 
 INT_RANGE = range(-(2**31), 2**31)
 INVALID = (False, None, None)
-NAMES = ["", " padded ", "null", 'a,"b"', "two\r\nlines", "back\\slash", "\t", "🙂뤼솔", "x" * 300, None]
+NAMES = [
+    "", " padded ", "null", 'a,"b"', "two\r\nlines", "back\\slash", "\t", "🙂뤼솔", "x" * 300, None
+]
 NUMBERS = [0, -1, 63, 64, -65, 8192, 2**31 - 1, -(2**31), None]
 GREETINGS = [(num, name) for num in NUMBERS for name in NAMES]
 
@@ -45,7 +47,10 @@ def avro_greeting(num, name):
 
 def parse_avro(payload):
     parts = re.fullmatch(rb"([\x80-\xff]*[\0-\x7f])([\x80-\xff]*[\0-\x7f])(.*)", payload, re.DOTALL)
-    zigzags = [sum(byte % 128 * 128**place for place, byte in enumerate(part)) for part in parts.groups()[:2]]
+    zigzags = [
+        sum(byte % 128 * 128**place for place, byte in enumerate(part))
+        for part in parts.groups()[:2]
+    ]
     num, size = (-(value + 1) // 2 if value % 2 else value // 2 for value in zigzags)
     return (True, num, parts[3].decode()) if num in INT_RANGE and size == len(parts[3]) else INVALID
 
@@ -77,19 +82,41 @@ def topic_rows(*entries):
 )
 def test_odd_greetings_survive_encoding_and_decoding(spark, format_name, expected):
     message_format = greeting_format(format_name)
-    payloads = message_format.encode(frame(spark, GREETINGS, "num int, name string")).select("payload")
+    greetings = frame(spark, GREETINGS, "num int, name string")
+    payloads = message_format.encode(greetings).select("payload")
     assert_same_rows(message_format.decode(payloads).drop("payload"), expected)
 
 
 def test_json_messages_must_have_the_declared_types(spark):
-    invalid = [None, b"", b'{"f0":"1"}', b'{"f0":1.0}', b'{"f0":2147483648}', b'{"f1":1}', b'{"f1":"\xff"}', b"[1]"]
+    invalid = [
+        None,
+        b"",
+        b'{"f0":"1"}',
+        b'{"f0":1.0}',
+        b'{"f0":2147483648}',
+        b'{"f1":1}',
+        b'{"f1":"\xff"}',
+        b"[1]",
+    ]
     valid = {b"{}": (True, None, None), b'{"f2":[],"f1":null,"f0":-1}': (True, -1, None)}
     expected = dict.fromkeys(invalid, INVALID) | valid
     assert decoded(spark, "json", expected) == expected
 
 
 def test_csv_messages_must_be_one_record_of_two_fields(spark):
-    invalid = [None, b"", b"1", b"1,a,b", b'1,"a', b'1,a"b', b'1,"a"b', b"1,a\n2,b", b" 1,a", b"2147483648,a", b"1,\xff"]
+    invalid = [
+        None,
+        b"",
+        b"1",
+        b"1,a,b",
+        b'1,"a',
+        b'1,a"b',
+        b'1,"a"b',
+        b"1,a\n2,b",
+        b" 1,a",
+        b"2147483648,a",
+        b"1,\xff",
+    ]
     valid = {b",": (True, None, None), b'"+07",""': (True, 7, None), b'1,""""': (True, 1, '"')}
     expected = dict.fromkeys(invalid, INVALID) | valid
     assert decoded(spark, "csv", expected) == expected
@@ -97,7 +124,14 @@ def test_csv_messages_must_be_one_record_of_two_fields(spark):
 
 def test_avro_messages_must_be_exactly_one_record(spark):
     whole = avro_greeting(300, "é")
-    invalid = [None, whole + b"\0", b"\x02\x01", b"\x02\x02\xff", avro_greeting(2**31, ""), b"\x02" + b"\xff" * 12]
+    invalid = [
+        None,
+        whole + b"\0",
+        b"\x02\x01",
+        b"\x02\x02\xff",
+        avro_greeting(2**31, ""),
+        b"\x02" + b"\xff" * 12,
+    ]
     invalid += [whole[:size] for size in range(len(whole))] + [b"\x02" + avro_varint(2**62)]
     expected = dict.fromkeys(invalid, INVALID) | {whole: (True, 300, "é"), b"\0\0": (True, 0, "")}
     assert decoded(spark, "avro", expected) == expected
@@ -115,25 +149,33 @@ def test_avro_handles_longs_bytes_flags_and_unions(spark):
 
 def test_unsupported_avro_types_are_refused():
     with pytest.raises(ValueError, match="unsupported"):
-        AvroFormat('{"type": "record", "name": "R", "fields": [{"name": "m", "type": {"type": "map"}}]}')
+        AvroFormat(
+            '{"type": "record", "name": "R", "fields": [{"name": "m", "type": {"type": "map"}}]}'
+        )
 
 
 def test_the_json_query_returns_what_it_published(spark, tables):
     received = queries.greetings_json_round_trip(spark, tables)
     assert_same_rows(received.drop("payload"), stored_rows(tables, "greetings"))
-    assert all(json.loads(row.payload) == {"f0": row.num, "f1": row.name} for row in received.collect())
+    assert all(
+        json.loads(row.payload) == {"f0": row.num, "f1": row.name} for row in received.collect()
+    )
 
 
 def test_the_csv_query_returns_what_it_published(spark, tables):
     received = queries.greetings_csv_round_trip(spark, tables)
     expected = [(seq, num, name or None) for seq, num, name in stored_rows(tables, "greetings")]
     assert_same_rows(received.drop("payload"), expected)
-    assert all(parse_csv(row.payload.encode()) == (True, row.num, row.name) for row in received.collect())
+    assert all(
+        parse_csv(row.payload.encode()) == (True, row.num, row.name) for row in received.collect()
+    )
 
 
 def test_the_avro_query_writes_the_standard_encoding(spark, tables):
     complete = [row for row in stored_rows(tables, "greetings") if None not in row]
-    expected = [(seq, avro_greeting(num, name).hex().upper(), num, name) for seq, num, name in complete]
+    expected = [
+        (seq, avro_greeting(num, name).hex().upper(), num, name) for seq, num, name in complete
+    ]
     assert_same_rows(queries.greetings_avro_round_trip(spark, tables), expected)
 
 
@@ -160,7 +202,9 @@ def test_a_consumer_resumes_each_partition_at_its_own_offset(run):
     second = topic_rows((0, 50, b"1,a"), (1, 1, b"broken"), (1, 2, b"2,b"), (2, 0, None))
     job = partial(messages.consume_topic, message_format=greeting_format("csv"))
     fates = run_with_restart(job, run, "topic_messages", [first, second])
-    assert_same_rows(fates, [(0, 50, True, 1, "a"), (1, 1, *INVALID), (1, 2, True, 2, "b"), (2, 0, *INVALID)])
+    assert_same_rows(
+        fates, [(0, 50, True, 1, "a"), (1, 1, *INVALID), (1, 2, True, 2, "b"), (2, 0, *INVALID)]
+    )
     assert_same_rows(run.quarantine.read("payload binary"), [(b"broken",), (None,)])
 
 
@@ -176,7 +220,8 @@ def test_a_relay_takes_partitions_in_turn_and_loses_nothing_in_an_outage(run, fo
     target = FolderTopic(folder / "target", messages.RELAYED_MESSAGE_SCHEMA, ["target_partition"])
     messages.relay_texts(feed.stream(), run, target)
 
-    assert Counter(row.target_partition for row in target.read().collect()) == dict.fromkeys(range(4), 200)
+    per_partition = Counter(row.target_partition for row in target.read().collect())
+    assert per_partition == dict.fromkeys(range(4), 200)
     assert_same_rows(run.quarantine.read("payload binary"), [(None,), (b"\xff",)])
 
 
@@ -184,17 +229,25 @@ def test_the_relay_query_passes_on_every_text_unchanged(spark, tables):
     expected = {
         (partition, offset, payload.decode())
         for topic, partition, offset, _, payload in stored_rows(tables, "topic_messages")
-        if topic == "relay_in" and payload is not None and payload.decode(errors="replace").encode() == payload
+        if topic == "relay_in"
+        and payload is not None
+        and payload.decode(errors="replace").encode() == payload
     }
     assert_same_rows(queries.topic_relay(spark, tables).drop("target_partition"), expected)
 
 
 def test_topic_alerts_span_partitions_restarts_and_broken_messages(run, folder):
     abnormal = b'{"userId": "u", "isAbnormal": true}'
-    first = topic_rows((0, 1, abnormal), (1, 2, abnormal), (1, 3, b'{"userId": "u", "isAbnormal": "no"}'))
-    second = first + topic_rows((2, 4, abnormal), (0, 5, b'{"userId": "u"}'), (0, 6, abnormal), (0, 7, b"{}"))
+    first = topic_rows(
+        (0, 1, abnormal), (1, 2, abnormal), (1, 3, b'{"userId": "u", "isAbnormal": "no"}')
+    )
+    second = first + topic_rows(
+        (2, 4, abnormal), (0, 5, b'{"userId": "u"}'), (0, 6, abnormal), (0, 7, b"{}")
+    )
     target = FolderTopic(folder / "alerts", "payload binary")
-    run_with_restart(partial(messages.alert_from_topic, target=target), run, "topic_messages", [first, second])
+    run_with_restart(
+        partial(messages.alert_from_topic, target=target), run, "topic_messages", [first, second]
+    )
 
     published = messages.alert_format().decode(target.read()).drop("payload", "valid")
     assert rows_of(published) == [(2, 4, at(4), "u", 3)]
@@ -203,7 +256,11 @@ def test_topic_alerts_span_partitions_restarts_and_broken_messages(run, folder):
 
 def test_a_late_subscriber_gets_only_what_is_published_after_it_starts(spark, tables):
     received = queries.live_broker_exchange(spark, tables)
-    later = [(f"{row[1]}/{row[2]}",) for row in stored_rows(tables, "topic_messages") if row[0] == "greetings_json"]
+    later = [
+        (f"{row[1]}/{row[2]}",)
+        for row in stored_rows(tables, "topic_messages")
+        if row[0] == "greetings_json"
+    ]
     earlier = [(str(seq), num, name) for seq, num, name in stored_rows(tables, "greetings")]
     earliest, is_later = received.where("started_at = 'earliest'"), F.col("key").contains("/")
     assert_same_rows(received.where("started_at = 'latest'").select("key"), later)
@@ -224,7 +281,9 @@ def test_kafka_records_take_the_form_that_consumers_expect(spark):
     }
 
 
-@pytest.mark.parametrize("topic", [KafkaTopic("broker.invalid:9092", "t"), PulsarTopic("pulsar://broker.invalid", "t")])
+@pytest.mark.parametrize(
+    "topic", [KafkaTopic("broker.invalid:9092", "t"), PulsarTopic("pulsar://broker.invalid", "t")]
+)
 def test_a_broker_without_its_connector_names_the_package(spark, run, topic):
     with pytest.raises(MissingConnectorError, match=topic.package):
         topic.subscribe(run)

@@ -56,13 +56,19 @@ def smoothed_prices(prices):
             partial(price_running.store_expiring_sums, delay=TWO_SECONDS),
             lambda prices: expiring_sums(in_time_order(prices)),
         ),
-        (lambda table: price_running.timer_sums()(table), price_running.store_timer_sums, timer_sums),
+        (
+            lambda table: price_running.timer_sums()(table),
+            price_running.store_timer_sums,
+            timer_sums,
+        ),
         (price_running.trailing_maxima, price_running.store_trailing_maxima, trailing_maxima),
         (price_running.fold_prices, price_running.store_folded_prices, smoothed_prices),
     ],
     ids=["expiring sum", "timer sum", "trailing maximum", "fold"],
 )
-def test_table_and_stream_match_a_sequential_pass(spark, run, as_if_large, on_table, on_stream, model):
+def test_table_and_stream_match_a_sequential_pass(
+    spark, run, as_if_large, on_table, on_stream, model
+):
     prices = random_prices(200)
     assert_same_rows(on_table(frame(spark, prices, "price_events")), model(prices))
     streamed = run_with_restart(on_stream, run, "price_events", cut(prices, 2), closed=True)
@@ -77,7 +83,9 @@ def test_the_state_of_an_idle_name_is_released(run, folder):
 
 
 def test_a_timer_fires_only_once_event_time_has_passed_it(run, folder):
-    feed = Feed(folder / "input", "price_events").deliver([(1, at(0), "a", 1.0), (2, at(4), "b", 8.0)])
+    feed = Feed(folder / "input", "price_events").deliver(
+        [(1, at(0), "a", 1.0), (2, at(4), "b", 8.0)]
+    )
     assert price_running.store_timer_sums(feed.stream(), run).isEmpty()
     feed.deliver([(3, at(2), "a", 2.0), (4, at(4.5), "b", 8.0)])
     assert rows_of(price_running.store_timer_sums(feed.stream(), run)) == [("a", at(2), 3.0)]
@@ -85,7 +93,9 @@ def test_a_timer_fires_only_once_event_time_has_passed_it(run, folder):
 
 def test_a_row_beyond_the_allowed_disorder_is_set_aside(run):
     deliveries = [[(1, at(10), "a", 1.0)], [(2, at(6.5), "a", 9.0), (3, at(7), "a", 5.0)]]
-    maxima = run_with_restart(price_running.store_trailing_maxima, run, "price_events", deliveries, closed=True)
+    maxima = run_with_restart(
+        price_running.store_trailing_maxima, run, "price_events", deliveries, closed=True
+    )
     assert_same_rows(maxima.select("seq", "max_price"), [(3, 5.0), (1, 5.0)])
     assert rows_of(run.log("late").read("seq bigint")) == [(2,)]
 
@@ -104,7 +114,9 @@ def test_the_wall_clock_query_agrees_with_its_own_processing_times(spark, tables
     sums = price_running_sum_wall_clock_ttl(spark, tables)
     processed_at = dict(rows_of(sums.select("seq", "processed_at")))
     prices = sorted(stored_rows(tables, "price_events"), key=lambda row: row[0])
-    assert_same_rows(sums, expiring_sums([(seq, processed_at[seq], *rest) for seq, _, *rest in prices]))
+    assert_same_rows(
+        sums, expiring_sums([(seq, processed_at[seq], *rest) for seq, _, *rest in prices])
+    )
 
 
 def test_the_fold_query_matches_a_sequential_pass(spark, tables):
@@ -115,7 +127,13 @@ def test_the_fold_query_matches_a_sequential_pass(spark, tables):
 def test_an_unfinished_count_window_waits_across_deliveries(spark, run, at_both_sizes):
     numbers = [1, 2, 3, 4, 5, 6, 6]
     rows = [(seq, num, "hi" if num % 2 else "hello") for seq, num in enumerate(numbers)]
-    rows += [(7, None, None), (8, 2**31 - 1, "a\nb"), (9, None, None), (10, 2**31 - 1, "a\nb"), (11, 1, "")]
+    rows += [
+        (7, None, None),
+        (8, 2**31 - 1, "a\nb"),
+        (9, None, None),
+        (10, 2**31 - 1, "a\nb"),
+        (11, 1, ""),
+    ]
     expected = [
         ("hi", 0, 2, 4),
         ("hello", 0, 3, 6),

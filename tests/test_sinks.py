@@ -34,8 +34,9 @@ def test_a_log_takes_a_delivery_once_and_hides_a_failed_one(spark, folder):
     log = DeliveryLog(folder)
     log.append(spark.range(2), 1)
     log.append(spark.range(50), 1)
+    last_row_fails = F.when(F.col("id") < 8, F.col("id")).otherwise(F.raise_error("lost"))
     with pytest.raises(Exception, match="lost"):
-        log.append(spark.range(9).select(F.when(F.col("id") < 8, F.col("id")).otherwise(F.raise_error("lost")).alias("id")), 2)
+        log.append(spark.range(9).select(last_row_fails.alias("id")), 2)
     assert_same_rows(log.read("id bigint"), [(0,), (1,)])
     assert log.last_delivery() == 1
 
@@ -57,7 +58,8 @@ def test_merging_writes_only_changed_keys_and_compacts_now_and_then(spark, folde
     assert_same_rows(table.read(), [("rare", 5), (None, 14)])
     assert_same_rows(table.read_before(14), [("rare", 5), (None, 13)])
     whole, changes = folder.children()[-2:]
-    assert (spark.read.parquet(whole.path).count(), spark.read.parquet(changes.path).count()) == (2, 1)
+    assert spark.read.parquet(whole.path).count() == 2
+    assert spark.read.parquet(changes.path).count() == 1
 
 
 def test_only_versions_written_in_the_same_run_are_cleared_away(spark, folder):
@@ -85,7 +87,9 @@ def test_a_declared_table_is_filled_by_position(spark, folder):
     assert_same_rows(spark.sql(f"SELECT * FROM {table.name}"), [("a", 1), ("b", 2)])
 
 
-@pytest.mark.parametrize("schema", ["key int, value bigint", "key string, value double", "key string"])
+@pytest.mark.parametrize(
+    "schema", ["key int, value bigint", "key string, value double", "key string"]
+)
 def test_a_declared_table_refuses_rows_that_do_not_fit(spark, folder, schema):
     with pytest.raises(TypeError):
         DeclaredTable(folder, "pairs", PAIRS).insert(frame(spark, [], schema))
@@ -95,22 +99,35 @@ def test_a_failure_between_two_sinks_adds_no_rows_when_repeated(run, folder):
     rows = [(1, "x"), (1, "x"), (3, "tag"), (None, "tag"), (9, None)]
     feed = Feed(folder / "input", "plain_records").deliver(rows)
     with pytest.raises(StreamingQueryException, match="broken filter"):
-        route_to_tables(feed.stream(), run, {"low": "id <= 3", "tagged": "if(id = 9, raise_error('broken filter'), true)"})
-    routed = route_to_tables(feed.stream(), run, {"low": "id <= 3", "tagged": F.col("data") == "tag"})
-    assert_same_rows(routed, [("low", *row) for row in rows[:3]] + [("tagged", *row) for row in rows[2:4]])
+        route_to_tables(
+            feed.stream(),
+            run,
+            {"low": "id <= 3", "tagged": "if(id = 9, raise_error('broken filter'), true)"},
+        )
+    routed = route_to_tables(
+        feed.stream(), run, {"low": "id <= 3", "tagged": F.col("data") == "tag"}
+    )
+    assert_same_rows(
+        routed, [("low", *row) for row in rows[:3]] + [("tagged", *row) for row in rows[2:4]]
+    )
 
 
 def test_each_index_is_stored_apart_whatever_its_name(run, at_both_sizes):
     names = ["a", "A", "a/b=%2", "../뤼솔", "__HIVE_DEFAULT_PARTITION__", "n" * 400]
     first = [(seq, {"id": "7", "name": name, "old": "x"}) for seq, name in enumerate(names)]
-    rejected = [(20, None), (21, {}), (22, {"id": "", "name": "a"}), (23, {"id": "1", "name": None})]
-    second = [(10, {"id": "7", "name": "a", "new": None}), (11, {"id": "07", "name": "a"}), *rejected]
+    rejected = [
+        (20, None), (21, {}), (22, {"id": "", "name": "a"}), (23, {"id": "1", "name": None})
+    ]
+    second = [
+        (10, {"id": "7", "name": "a", "new": None}), (11, {"id": "07", "name": "a"}), *rejected
+    ]
     run_with_restart(search.keep_indexes, run, "search_docs", [first, second])
 
     indexes = SearchIndexes(run.output / "indexes")
     assert_same_rows(indexes.read("a").select("seq", "doc"), second[:2])
     assert_same_rows(indexes.read().select("seq", "doc"), first[1:] + second[:2])
-    assert len({path.name for path in Path(run.output.path).glob("indexes/*/index_folder=*")}) == len(names)
+    partitions = {path.name for path in Path(run.output.path).glob("indexes/*/index_folder=*")}
+    assert len(partitions) == len(names)
     assert run.quarantine.read("seq bigint").count() == len(rejected)
 
 

@@ -20,9 +20,12 @@ def test_a_replay_delivers_every_row_in_order_and_closes_last(spark, run):
     rows = spark.range(600).select((F.col("id") * 7 % 600).alias("position"))
     deliveries = []
     with replayed(rows, "position", deliveries=4, closed=True) as stream:
-        run.for_each_delivery(stream, lambda each: deliveries.append((sorted(rows_of(each.rows)), each.is_last)))
+        run.for_each_delivery(
+            stream, lambda each: deliveries.append((sorted(rows_of(each.rows)), each.is_last))
+        )
     assert [is_last for _, is_last in deliveries] == [False, False, False, True]
-    assert [position for delivered, _ in deliveries for (position,) in delivered] == list(range(600))
+    positions = [position for delivered, _ in deliveries for (position,) in delivered]
+    assert positions == list(range(600))
 
 
 def test_equal_rows_are_spread_over_the_batches(spark):
@@ -33,15 +36,25 @@ def test_equal_rows_are_spread_over_the_batches(spark):
 
 
 def test_csv_files_give_back_every_character(spark, run, folder):
-    lines = [('say "hi", twice',), ("ends in \\",), ("  padded\t",), ("two\nlines",), ("#not a comment",), ("\\N",)]
-    stream = Replay(frame(spark, lines, "line string"), folder / "csv", file_format="csv").release().stream()
+    lines = [
+        ('say "hi", twice',),
+        ("ends in \\",),
+        ("  padded\t",),
+        ("two\nlines",),
+        ("#not a comment",),
+        ("\\N",),
+    ]
+    replay = Replay(frame(spark, lines, "line string"), folder / "csv", file_format="csv")
+    stream = replay.release().stream()
     assert_same_rows(run.append_to_files(stream, "copy"), lines)
 
 
 def test_a_table_stored_as_a_folder_can_be_streamed_in_place(spark, run, folder):
     rows = [(seq, seq % 3) for seq in range(20)]
     frame(spark, rows, "word_draws").write.parquet((folder / "word_draws.parquet").path)
-    assert_same_rows(run.append_to_files(stream_table(spark, folder.path, "word_draws"), "copy"), rows)
+    assert_same_rows(
+        run.append_to_files(stream_table(spark, folder.path, "word_draws"), "copy"), rows
+    )
 
 
 def test_generated_values_keep_their_bounds(spark):
@@ -77,7 +90,8 @@ def test_a_generated_stream_has_the_rows_of_the_table(spark, folder):
 
 
 def test_the_generated_draws_are_uniform(spark, larger_tables):
-    rows, count = synthetic_rows_source(spark, larger_tables).collect(), len(stored_rows(larger_tables, "word_draws"))
+    rows = synthetic_rows_source(spark, larger_tables).collect()
+    count = len(stored_rows(larger_tables, "word_draws"))
     drawn = Counter(row.word_id for row in rows)
     assert sorted(row.row_id for row in rows) == list(range(count))
     assert set(drawn) == set(range(18))

@@ -70,7 +70,9 @@ def test_visits_end_only_at_pauses_longer_than_the_gap(spark, at_both_sizes):
             runs = [len(list(run)) for flag, run in groupby(bool(row[3]) for row in visit) if flag]
             bounds = visit[0][1], visit[-1][1] + gap
             expected.append((user, *bounds, len(visit), sum(runs), max(runs, default=0)))
-    assert_same_rows(streak_history.visit_streaks(frame(spark, events, "user_events"), gap), expected)
+    assert_same_rows(
+        streak_history.visit_streaks(frame(spark, events, "user_events"), gap), expected
+    )
 
 
 def test_the_threshold_sweep_of_nothing_is_all_zeros(spark):
@@ -92,7 +94,9 @@ def test_a_failed_merge_leaves_the_earlier_totals_readable(spark, folder):
     totals.merge(frame(spark, first, "user_events"))
     unreadable = F.raise_error("unreadable").cast("boolean")
     with pytest.raises(Exception, match="unreadable"):
-        totals.merge(frame(spark, second, "user_events").repartition(2).withColumn("is_abnormal", unreadable))
+        totals.merge(
+            frame(spark, second, "user_events").repartition(2).withColumn("is_abnormal", unreadable)
+        )
     assert_same_rows(totals.read(), user_totals(first))
     totals.merge(frame(spark, second, "user_events"))
     assert_same_rows(totals.read(), user_totals(first + second))

@@ -100,7 +100,9 @@ def test_a_busy_key_is_spread_evenly_and_quiet_keys_stay_whole(spark, setting):
 
 
 def test_without_a_busy_key_the_plan_is_one_shuffle_and_one_sort(spark):
-    timeline = Timeline.of(frame(spark, random_rows(50), SCHEMA), ["key"], ["seq"], merge_copies=True)
+    timeline = Timeline.of(
+        frame(spark, random_rows(50), SCHEMA), ["key"], ["seq"], merge_copies=True
+    )
     plan = physical_plan(timeline.running(n=Running.count(restart=F.col("restart"))).new_rows())
     assert not timeline.is_sliced
     assert (plan.count("Exchange"), plan.count("Sort [")) == (1, 1)

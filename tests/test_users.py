@@ -31,10 +31,15 @@ def test_ingestion_stores_each_event_once_in_any_order(run):
     counts = run_with_restart(user_activity.ingest_events, run, "user_events", cut(shuffled, 3))
 
     fates = [
-        ((ts and ts.date(), "no_user" if user is None else "stored" if ts else "no_time"), bool(flag))
+        (
+            (ts and ts.date(), "no_user" if user is None else "stored" if ts else "no_time"),
+            bool(flag),
+        )
         for _, ts, user, flag in set(events)
     ]
-    expected = [(*key, len(rows), sum(flag for _, flag in rows)) for key, rows in by_key(fates, 0).items()]
+    expected = [
+        (*key, len(rows), sum(flag for _, flag in rows)) for key, rows in by_key(fates, 0).items()
+    ]
     assert_same_rows(counts, expected)
 
 
@@ -43,7 +48,9 @@ def test_bursts_need_not_be_in_a_row_and_replays_add_nothing(run):
     events = [(seq, at(70 + seq), "a", flag) for seq, flag in enumerate(flags)]
     repeated = [(9, at(72), "b", True)] * 2
     deliveries = [events[:3] + repeated, repeated + events[2:]]
-    bursts = run_with_restart(user_activity.find_bursts, run, "user_events", deliveries, closed=True)
+    bursts = run_with_restart(
+        user_activity.find_bursts, run, "user_events", deliveries, closed=True
+    )
     assert_same_rows(bursts, [("a", at(-120), at(180), 3, 5), ("a", at(0), at(300), 3, 5)])
 
 
@@ -62,8 +69,11 @@ def assert_user_estimates_are_close(estimates, events):
 
 def test_hourly_user_estimates_merge_across_a_restart(run):
     crowd = [(10_000 + n, at(5), f"user{n % 30_000}", n % 3 == 0) for n in range(40_000)]
-    events = crowd[:20_000] + random_user_events(300) + [(99_999, at(10**6), "", False)] + crowd[20_000:]
-    estimates = run_with_restart(user_activity.estimate_hourly_users, run, "user_events", cut(events, 2))
+    others = [*random_user_events(300), (99_999, at(10**6), "", False)]
+    events = crowd[:20_000] + others + crowd[20_000:]
+    estimates = run_with_restart(
+        user_activity.estimate_hourly_users, run, "user_events", cut(events, 2)
+    )
     assert_user_estimates_are_close(estimates, events)
 
 
@@ -83,13 +93,18 @@ def test_a_long_chain_is_joined_up_in_few_passes(spark, folder):
 @pytest.mark.parametrize("max_quiet_crowd", [1, 5, 100], ids=["all crowded", "mixed", "all quiet"])
 def test_overlaps_match_comparing_every_pair(spark, folder, max_quiet_crowd):
     draw = random.Random(8)
-    marks = {member: {int(draw.expovariate(1 / 18)) for _ in range(draw.randint(1, 9))} for member in range(45)}
+    marks = {
+        member: {int(draw.expovariate(1 / 18)) for _ in range(draw.randint(1, 9))}
+        for member in range(45)
+    }
     marks |= {member: {0, 1, 2, member} for member in range(100, 106)}
     links = [(a, b) for a, b in combinations(marks, 2) if len(marks[a] & marks[b]) >= 3]
     rows = [(member, mark) for member, own in marks.items() for mark in own] * 2
 
     found = find_overlaps(frame(spark, rows, "member int, mark int"), 3, folder, max_quiet_crowd)
-    assert_same_rows(found.link_counts, Counter(member for link in links for member in link).items())
+    assert_same_rows(
+        found.link_counts, Counter(member for link in links for member in link).items()
+    )
     assert_same_rows(components_of(rows_of(found.edges)), components_of(links))
 
 
@@ -125,14 +140,20 @@ def assert_good_segments(points, labels):
 )
 def test_segments_of_few_distinct_points(spark, points):
     table = frame(spark, points, "x double, y double")
-    rows = np.array(rows_of(table.withColumn("segment", nearest_mean("xy", fit_means(table, "xy", 4)))))
+    rows = np.array(
+        rows_of(table.withColumn("segment", nearest_mean("xy", fit_means(table, "xy", 4))))
+    )
     assert_good_segments(rows[:, :2], rows[:, 2].astype(int))
 
 
 def test_the_segment_query_beats_equal_groups(spark, larger_tables):
     segments = queries.user_behaviour_segments(spark, larger_tables)
     shares = [
-        (user, sum(row[3] > 0 for row in rows) / len(rows), sum(row[3] >= 3 for row in rows) / len(rows))
+        (
+            user,
+            sum(row[3] > 0 for row in rows) / len(rows),
+            sum(row[3] >= 3 for row in rows) / len(rows),
+        )
         for user, rows in by_key(with_streaks(stored_rows(larger_tables, "user_events")), 1).items()
     ]
     assert_same_rows(segments.drop("segment"), shares)
@@ -153,7 +174,9 @@ def split_examples(events):
     training, held_out = [], []
     for user, rows in by_key(with_streaks(events), 1).items():
         priors = [0] + [row[3] for row in rows]
-        examples = [(row[0], user, prior, row[3] > 0) for row, prior in zip(rows, priors, strict=False)]
+        examples = [
+            (row[0], user, prior, row[3] > 0) for row, prior in zip(rows, priors, strict=False)
+        ]
         boundary = len(rows) - len(rows) // 5
         training += examples[:boundary]
         held_out += examples[boundary:]
@@ -169,7 +192,9 @@ def test_the_next_event_model_is_no_worse_than_counting_by_streak(spark, larger_
     model_loss = baseline_loss = 0
     for _, _, prior, label, probability in rows_of(scored):
         capped = min(prior, 5)
-        baseline_loss -= math.log((seen[capped, label] + 1) / (seen[capped, True] + seen[capped, False] + 2))
+        baseline_loss -= math.log(
+            (seen[capped, label] + 1) / (seen[capped, True] + seen[capped, False] + 2)
+        )
         model_loss -= math.log(probability if label else 1 - probability)
     assert model_loss <= baseline_loss
 
@@ -177,9 +202,13 @@ def test_the_next_event_model_is_no_worse_than_counting_by_streak(spark, larger_
 def test_held_out_labels_do_not_reach_the_model(spark, folder, as_if_large):
     events = random_user_events(200)
     last_seqs = {rows[-1][0] for rows in by_key(split_examples(events)[1], 1).values()}
-    flipped = [(seq, ts, user, not flag if seq in last_seqs else flag) for seq, ts, user, flag in events]
+    flipped = [
+        (seq, ts, user, not flag if seq in last_seqs else flag) for seq, ts, user, flag in events
+    ]
     before, after = (
-        user_models.evaluate_next_event_model(frame(spark, rows, "user_events"), folder / name).drop("label")
+        user_models.evaluate_next_event_model(
+            frame(spark, rows, "user_events"), folder / name
+        ).drop("label")
         for name, rows in (("before", events), ("after", flipped))
     )
     assert_same_rows(before, after, tolerance=0)

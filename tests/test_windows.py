@@ -86,7 +86,9 @@ def test_a_tick_that_ties_the_newest_time_still_extends_its_session(run):
 
 def test_windows_stay_open_until_the_feed_is_closed(run, folder):
     feed = Feed(folder / "input", "ticks", closable=True).deliver(tick_rows(-7, 1, 2, 12))
-    assert_same_rows(ticks.write_window_counts(feed.stream(), run), [("hi", -10, -5, 1), ("hi", 0, 5, 2)])
+    assert_same_rows(
+        ticks.write_window_counts(feed.stream(), run), [("hi", -10, -5, 1), ("hi", 0, 5, 2)]
+    )
     assert ticks.write_window_counts(feed.close().stream(), run).count() == 3
 
 
@@ -98,7 +100,8 @@ def test_price_totals_per_tumbling_window(spark):
 
 def test_an_array_aggregate_gets_a_whole_window(spark):
     unpriced = [(9, at(1), "Cleo", None), (10, at(2), "Cleo", math.nan)]
-    means = price_windows.price_aggregate(np.mean, "mean")(frame(spark, PAYMENTS + unpriced, "price_events"))
+    logic = price_windows.price_aggregate(np.mean, "mean")
+    means = logic(frame(spark, PAYMENTS + unpriced, "price_events"))
     alice = windows_of("Alice", (0, 5, 65.05), (5, 10, 13.1), (10, 15, 20.1))
     others = windows_of("Bob", (0, 5, 28.8), (5, 10, 16.1)) + windows_of("Cleo", (0, 5, None))
     assert_same_rows(means, alice + others, 1e-6)
@@ -126,7 +129,9 @@ def test_window_logic_gets_the_key_the_bounds_and_the_rows_in_order(spark):
     ],
     ids=["tumbling", "sliding", "session"],
 )
-def test_a_disordered_stream_gives_the_windows_of_its_table(spark, run, as_if_large, on_table, on_stream):
+def test_a_disordered_stream_gives_the_windows_of_its_table(
+    spark, run, as_if_large, on_table, on_stream
+):
     prices = random_prices(300, disorder=3)
     streamed = run_with_restart(on_stream, run, "price_events", cut(prices, 3), closed=True)
     assert_same_rows(streamed, on_table(frame(spark, prices, "price_events")))
@@ -134,14 +139,22 @@ def test_a_disordered_stream_gives_the_windows_of_its_table(spark, run, as_if_la
 
 def test_window_summaries_of_a_stream_and_a_table(spark, run, as_if_large):
     prices, logic = random_prices(300, disorder=3), price_windows.price_summary()
-    minutes = [((name, ts.replace(second=0, microsecond=0)), price) for _, ts, name, price in in_time_order(prices) if is_number(price)]
+    minutes = [
+        ((name, ts.replace(second=0, microsecond=0)), price)
+        for _, ts, name, price in in_time_order(prices)
+        if is_number(price)
+    ]
     expected = []
     for (name, start), rows in by_key(minutes, 0).items():
         values = [price for _, price in rows]
-        expected.append((name, start, start + logic.size, len(values), values[0], values[-1], median(values)))
+        expected.append(
+            (name, start, start + logic.size, len(values), values[0], values[-1], median(values))
+        )
 
     job = partial(price_windows.store_window_logic, logic=logic)
-    assert_same_rows(run_with_restart(job, run, "price_events", cut(prices, 3), closed=True), expected)
+    assert_same_rows(
+        run_with_restart(job, run, "price_events", cut(prices, 3), closed=True), expected
+    )
     assert_same_rows(logic(frame(spark, prices, "price_events")), expected)
 
 
@@ -160,16 +173,32 @@ def test_windows_of_any_length_align_to_the_epoch(spark):
 
 
 def test_resends_are_removed_across_a_restart(run):
-    first = [(1, at(1), "a", 0.0), (2, at(1), "a", math.nan), (3, at(1), None, None), (4, None, "a", 1.0)]
-    second = [(5, at(1), "a", -0.0), (6, at(1), "a", math.nan), (7, at(1), None, None), (8, at(1), "a", None)]
-    unique = run_with_restart(price_windows.drop_resends, run, "price_events", [first, second], closed=True)
+    first = [
+        (1, at(1), "a", 0.0), (2, at(1), "a", math.nan), (3, at(1), None, None), (4, None, "a", 1.0)
+    ]
+    second = [
+        (5, at(1), "a", -0.0),
+        (6, at(1), "a", math.nan),
+        (7, at(1), None, None),
+        (8, at(1), "a", None),
+    ]
+    unique = run_with_restart(
+        price_windows.drop_resends, run, "price_events", [first, second], closed=True
+    )
     assert_same_rows(unique.drop("ts"), [("a", 0.0), ("a", math.nan), ("a", None), (None, None)])
 
 
 def assert_quantiles_are_close(estimates, prices):
-    hourly = [(ts.replace(minute=0, second=0, microsecond=0), price) for _, ts, _, price in prices if ts and price is not None and math.isfinite(price)]
+    hourly = [
+        (ts.replace(minute=0, second=0, microsecond=0), price)
+        for _, ts, _, price in prices
+        if ts and price is not None and math.isfinite(price)
+    ]
     hours = {hour: sorted(price for _, price in rows) for hour, rows in by_key(hourly, 0).items()}
-    assert_same_rows(estimates.select("hour_start", "price_count"), [(hour, len(values)) for hour, values in hours.items()])
+    assert_same_rows(
+        estimates.select("hour_start", "price_count"),
+        [(hour, len(values)) for hour, values in hours.items()],
+    )
     for hour, count, *quantiles in rows_of(estimates):
         for share, value in zip((0.5, 0.95, 0.99), quantiles, strict=True):
             below, through = bisect_left(hours[hour], value), bisect_right(hours[hour], value)
@@ -180,7 +209,9 @@ def assert_quantiles_are_close(estimates, prices):
 def test_hourly_quantiles_skip_prices_that_are_not_finite(run):
     prices = [(-1, at(-12), "a", math.inf), (-2, at(-12), "a", -math.inf), *random_prices(300)]
     job = price_windows.estimate_hourly_quantiles
-    assert_quantiles_are_close(run_with_restart(job, run, "price_events", cut(prices, 2), closed=True), prices)
+    assert_quantiles_are_close(
+        run_with_restart(job, run, "price_events", cut(prices, 2), closed=True), prices
+    )
 
 
 def test_the_quantile_query_stays_within_its_bounds(spark, larger_tables):

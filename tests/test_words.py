@@ -13,19 +13,31 @@ from eventlens.jobs import words as jobs
 from eventlens.plans.words import frequent_words_approx
 from eventlens.sinks.versioned_table import VersionedTable
 from tests.models import cut
-from tests.support import assert_same_rows, frame, physical_plan, rows_of, run_with_restart, stored_rows
+from tests.support import (
+    assert_same_rows,
+    frame,
+    physical_plan,
+    rows_of,
+    run_with_restart,
+    stored_rows,
+)
 
 WORD_LIST = [(0, "zero"), (1, "shared"), (2, "shared")]
 
 
 def written_lines(location):
-    return sorted(line for file in Path(location.path).rglob("part-*") for line in file.read_text().splitlines())
+    return sorted(
+        line
+        for file in Path(location.path).rglob("part-*")
+        for line in file.read_text().splitlines()
+    )
 
 
 def test_words_split_at_exactly_the_characters_that_python_splits_at(spark):
     characters = [chr(code) for code in range(sys.maxunicode + 1) if not 0xD800 <= code <= 0xDFFF]
     text = "".join(characters)
-    assert frame(spark, [(text,)], "text string").select(words(F.col("text"))).first()[0] == text.split()
+    table = frame(spark, [(text,)], "text string")
+    assert table.select(words(F.col("text"))).first()[0] == text.split()
 
 
 def test_totals_go_to_text_files_of_bounded_size(folder):
@@ -39,7 +51,9 @@ def test_totals_go_to_text_files_of_bounded_size(folder):
 
 
 def test_a_changed_count_is_a_delete_and_an_insert(run, at_both_sizes):
-    counts = run_with_restart(jobs.publish_count_changes, run, "line string", [[("a b a",)], [("a",), (None,)]])
+    counts = run_with_restart(
+        jobs.publish_count_changes, run, "line string", [[("a b a",)], [("a",), (None,)]]
+    )
     assert_same_rows(counts, [("a", 3, 1), ("b", 1, 1)])
     assert written_lines(run.output / "changes") == [
         '{"data":[{"word":"a","count":2}],"type":"DELETE"}',
@@ -53,7 +67,9 @@ def test_running_counts_carry_on_and_unknown_ids_are_quarantined(spark, run):
     def job(draws, run):
         return jobs.write_running_counts(draws, frame(spark, WORD_LIST, "word_list"), run)
 
-    counts = run_with_restart(job, run, "word_draws", [[(1, 1), (2, -1), (3, 0)], [(4, 2), (5, None)]])
+    counts = run_with_restart(
+        job, run, "word_draws", [[(1, 1), (2, -1), (3, 0)], [(4, 2), (5, None)]]
+    )
     assert_same_rows(counts, [(1, "shared", 1), (3, "zero", 1), (4, "shared", 2)])
     assert written_lines(run.output / "lines") == ["(shared,1)", "(shared,2)", "(zero,1)"]
     assert_same_rows(run.quarantine.read("seq bigint"), [(2,), (5,)])
@@ -87,18 +103,32 @@ def test_frequent_words_are_found_in_bounded_state(run):
     def job(lines, run):
         return jobs.track_frequent_words(lines, run, one_in=50)
 
-    report = run_with_restart(job, run, "line string", cut([(word,) for word in drawn] + [("",), (None,)], 4))
+    report = run_with_restart(
+        job, run, "line string", cut([(word,) for word in drawn] + [("",), (None,)], 4)
+    )
     assert_frequent_words_are_bounded(report, Counter(drawn), 50)
     assert VersionedTable(run.state("counters")).read().count() <= 200 < len(set(drawn))
 
 
 def test_the_frequent_word_query_stays_within_its_bounds(spark, larger_tables):
-    counts = Counter(word for *_, line in stored_rows(larger_tables, "text_lines") for word in line.split())
+    counts = Counter(
+        word for *_, line in stored_rows(larger_tables, "text_lines") for word in line.split()
+    )
     assert_frequent_words_are_bounded(frequent_words_approx(spark, larger_tables), counts, 1000)
 
 
 def test_top_words_count_documents_and_limit_before_the_shuffle(spark):
-    rows = [(1, "b a b", "x"), (2, "b a b", "x"), (3, "c a a a", "x"), (4, None, "x"), (5, "é z y", None)]
+    rows = [
+        (1, "b a b", "x"),
+        (2, "b a b", "x"),
+        (3, "c a a a", "x"),
+        (4, None, "x"),
+        (5, "é z y", None),
+    ]
     top = jobs.top_words(frame(spark, rows, "documents"), count=2)
-    assert "Partial" in next(line for line in physical_plan(top).splitlines()[::-1] if "WindowGroupLimit" in line)
-    assert_same_rows(top, [("x", 1, "a", 5, 3), ("x", 2, "b", 4, 2), (None, 1, "y", 1, 1), (None, 2, "z", 1, 1)])
+    assert "Partial" in next(
+        line for line in physical_plan(top).splitlines()[::-1] if "WindowGroupLimit" in line
+    )
+    assert_same_rows(
+        top, [("x", 1, "a", 5, 3), ("x", 2, "b", 4, 2), (None, 1, "y", 1, 1), (None, 2, "z", 1, 1)]
+    )
