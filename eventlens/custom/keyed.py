@@ -15,6 +15,7 @@ from __future__ import annotations
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import groupby
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -58,12 +59,16 @@ class Outcome:
 
 @dataclass(frozen=True)
 class KeyedProcess:
-    """Runs ``logic`` over each key's rows in ``order``. Timers need ``time`` to lead the order."""
+    """Runs ``logic`` over each key's rows in ``order``.
+
+    Timers need ``time`` to lead the order. With ``merge_copies``, equal rows count once.
+    """
 
     keys: Sequence[str]
     order: Sequence[str]
     logic: KeyedLogic
     time: str | None = None
+    merge_copies: bool = False
 
     def __call__(self, rows: DataFrame) -> DataFrame:
         return self.run(rows, scratch_folder(rows.sparkSession, "handovers")).output
@@ -81,6 +86,9 @@ class KeyedProcess:
         if self.time:
             rows = rows.where(F.col(self.time).isNotNull())
         slicing = plan_slices(rows, self.keys, self.order, row_count)
+        # Copies sort next to each other and are skipped there, unless they would swamp a task.
+        if self.merge_copies and slicing and slicing.has_large_ties:
+            rows = rows.distinct()
         now = event_micros(rows, self.time) if self.time else F.lit(-END_OF_TIME)
         inputs = rows.withColumns({_TIME: now, STATE: F.lit(None).cast("binary")})
         if states is not None:
@@ -98,10 +106,11 @@ class KeyedProcess:
         self, inputs: DataFrame, columns: list[str], logic: SkippableLogic
     ) -> DataFrame:
         """Add the state that each slice starts from, and each busy key's last under no slice."""
-        make_record = record_maker(columns)
+        merge_copies, make_record = self.merge_copies, record_maker(columns)
 
         def summarize(key_and_slice: tuple, values: Iterator[tuple]) -> Iterator[tuple]:
-            yield (pickle.dumps(logic.summarize(map(make_record, values))),)
+            records = map(make_record, _once_each(values) if merge_copies else values)
+            yield (pickle.dumps(logic.summarize(records)),)
 
         def skip_through(key: tuple, values: Iterator[tuple]) -> Iterator[tuple]:
             context = KeyContext(key)
@@ -162,13 +171,14 @@ class KeyedProcess:
         keep_output: bool = True,
     ) -> DataFrame:
         """Run the logic over each key and slice, whose state row, if any, sorts first."""
-        logic, make_record = self.logic, record_maker(columns)
+        logic, merge_copies, make_record = self.logic, self.merge_copies, record_maker(columns)
 
         def process(key_and_slice: tuple, values: Iterator[tuple]) -> Iterator[tuple]:
             context = KeyContext(key_and_slice[:-1])
             # Timers that are left at the end of a slice belong to the slices after it.
             limit = watermark if key_and_slice[-1] is None else -END_OF_TIME
-            for result in _feed(logic, context, values, make_record, limit):
+            entries = _once_each(values) if merge_copies else values
+            for result in _feed(logic, context, entries, make_record, limit):
                 if keep_output:
                     yield None, None, result
             yield *context.saved(), None
@@ -184,6 +194,10 @@ class KeyedProcess:
         )
 
 
+def _once_each(values: Iterator[tuple]) -> Iterator[tuple]:
+    return (row for row, _ in groupby(values))
+
+
 def _feed(
     logic: KeyedLogic,
     context: KeyContext,

@@ -58,7 +58,7 @@ class KeyContext:
 class KeyedLogic(ABC):
     """What to do on a record and on a timer. Both may run more than once, so keep them pure."""
 
-    # The columns of the tuples that the two methods yield, as DDL.
+    # The columns of the yielded tuples, as DDL. A timestamp may be given in epoch microseconds.
     output_schema: str
 
     @abstractmethod

@@ -74,16 +74,7 @@ def record_maker(columns: Sequence[str]) -> Callable[[Iterable], tuple]:
     return namedtuple("Record", columns, rename=True)._make
 
 
-def _parsed(schema: StructType | str) -> StructType:
-    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
-
-
-def _tuples(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    for batch in batches:
-        yield from zip(*map(_values, batch.columns), strict=True)
-
-
-def _values(column: pa.Array) -> list:
+def column_values(column: pa.Array) -> list:
     """Unpack a column, through numpy where that is faithful, as it is many times faster."""
     kind = column.type
     is_zoneless_time = pa.types.is_timestamp(kind) and kind.tz is None
@@ -95,3 +86,12 @@ def _values(column: pa.Array) -> list:
         numbers[column.is_null().to_numpy(zero_copy_only=False)] = None
         return numbers.tolist()
     return column.to_pylist()
+
+
+def _parsed(schema: StructType | str) -> StructType:
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
+
+
+def _tuples(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    for batch in batches:
+        yield from zip(*map(column_values, batch.columns), strict=True)

@@ -6,15 +6,23 @@ from collections.abc import Callable, Iterable, Iterator
 from itertools import chain
 from typing import Any
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
-from eventlens.custom.partitions import map_partitions, record_maker
+from eventlens.custom.partitions import column_values, map_partitions, record_maker
 
 
 def column_function(function: Callable[..., Any], result_type: str) -> Callable[..., Column]:
     """Make a Python function of values usable on columns. A null arrives as None."""
-    return F.udf(function, result_type, useArrow=True)
+    arrow_type = to_arrow_type(DataType.fromDDL(result_type))
+
+    def over_batch(*columns: pa.Array) -> pa.Array:
+        return pa.array(list(map(function, *map(column_values, columns))), arrow_type)
+
+    return F.arrow_udf(over_batch, result_type)
 
 
 def flat_map_rows(
@@ -37,10 +45,10 @@ def map_rows(rows: DataFrame, function: Callable[[tuple], tuple], schema: str) -
 def register_table_function(
     spark: SparkSession, name: str, function: Callable[..., Iterable[tuple]], schema: str
 ) -> None:
-    """Let SQL call a generator of rows, as in ``FROM t, LATERAL name(column)``."""
-
-    class TableFunction:
-        def eval(self, *arguments: Any) -> Iterator[tuple]:
-            yield from function(*arguments)
+    """Let SQL call a generator of rows, as in ``FROM t LATERAL VIEW inline(name(column))``.
 
-    spark.udtf.register(name, F.udtf(TableFunction, returnType=schema))
+    A function that returns each input's rows as a list takes whole Arrow batches, whereas Spark
+    would exchange a ``udtf``'s results one input row at a time.
+    """
+    as_list = column_function(lambda *values: list(function(*values)), f"array<struct<{schema}>>")
+    spark.udf.register(name, as_list)

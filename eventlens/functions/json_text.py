@@ -123,9 +123,10 @@ def replace_number(text: Column, member: str, number: Column) -> Column:
     digits = number.cast("string")
 
     # A name that occurs once, in text without escaped ASCII, can only be the top-level member.
-    unambiguous = (F.regexp_count(text, F.lit(f'"{member}"')) == 1) & ~text.rlike(r"\\u00[2-7]")
-    around = F.split(text, rf'"{member}"\s*:\s*{_NUMBER}', 2)
-    spliced = F.concat(around[0], F.lit(f'"{member}":'), digits, F.get(around, 1))
+    occurs_once = F.substring_index(text, f'"{member}"', 2) == text
+    unambiguous = occurs_once & ~text.rlike(r"\\u00[2-7]")
+    replacement = F.concat(F.lit(f'"{member}":'), digits)
+    spliced = F.regexp_replace(text, rf'"{member}"\s*:\s*{_NUMBER}', replacement)
 
     members = F.transform_values(
         F.try_parse_json(_tag(text)).try_cast("map<string,variant>"),

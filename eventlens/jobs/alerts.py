@@ -48,7 +48,7 @@ class StreakTracker:
     def __init__(self, run: StreamRun, scan: Scan | None = None) -> None:
         """``scan`` is :func:`user_streaks`, perhaps with further steps."""
         self._run = run
-        self._replays = ReplayFilter(run, [F.col("seq")])
+        self._replays = ReplayFilter(run, "seq")
         self._state = ScanState(run.state("streaks"), scan or user_streaks())
 
     def start_from(self, last_rows: DataFrame, cutover: int) -> None:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from datetime import timedelta
 
@@ -26,6 +27,8 @@ from eventlens.streaming.reorder import ReorderBuffer
 from eventlens.streaming.run import Delivery, StreamRun
 from eventlens.streaming.state import ScanState
 
+_log = logging.getLogger(__name__)
+
 _WINDOW_KEYS = ("name", "window_start", "window_end")
 _DELAYS_TO_TRY = (0, 1, 2, 3, 5, 10, 60, 600)
 
@@ -93,7 +96,8 @@ def count_ticks_dropping_late(
 ) -> DataFrame:
     """Append each sliding window once, counting the ticks that arrived while it was open.
 
-    Ticks that missed all their windows go to the run's ``missed`` output.
+    Ticks that missed all their windows go to the run's ``missed`` output, and their number is
+    logged.
     """
     clock = ScanState(run.state("clock"), arrival_clock("seq", "ts_ms"))
     time = event_micros(ticks, "ts_ms")
@@ -102,9 +106,14 @@ def count_ticks_dropping_late(
     last_window_end = floor_to(time, slide) + micros(size)
     missed_all = last_window_end <= F.col(NEWEST_TIME) - micros(delay)
 
+    def report(missed: DataFrame, delivery_no: int) -> None:
+        run.log("missed").append(missed, delivery_no)
+        if count := missed.count():
+            _log.warning("%d ticks of delivery %d missed all their windows", count, delivery_no)
+
     def handle(delivery: Delivery) -> None:
         clocked = clock.advance(delivery, delivery.rows.dropna(subset=["ts_ms"]))
-        delivery.alongside(run.log("missed").append, clocked.where(missed_all), delivery.number)
+        delivery.alongside(report, clocked.where(missed_all), delivery.number)
         partial_counts = (
             assign_windows(clocked, "ts_ms", delay, size, slide)
             .where("is_open")

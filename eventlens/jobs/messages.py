@@ -15,14 +15,13 @@ from pyspark.sql.types import StructType
 
 from eventlens.formats.base import PAYLOAD, VALID, MessageFormat, payload_text
 from eventlens.formats.json_messages import JsonFormat
-from eventlens.functions.clock import event_micros
 from eventlens.functions.columns import union_with
 from eventlens.operators.streaks import DEFAULT_THRESHOLD, reaches, streaks
 from eventlens.operators.timeline import COPIES, Timeline
 from eventlens.sinks.delivery_log import DeliveryLog
 from eventlens.sources.topics import TARGET_PARTITION, Start, Topic
 from eventlens.storage import Location
-from eventlens.streaming.progress import OffsetFilter, ReplayFilter
+from eventlens.streaming.progress import OffsetFilter
 from eventlens.streaming.run import Delivery, StreamRun
 from eventlens.streaming.state import ScanState
 
@@ -104,13 +103,11 @@ def consume_topic(messages: DataFrame, run: StreamRun, message_format: MessageFo
     offsets, table = OffsetFilter(run), run.log("rows")
 
     def handle(delivery: Delivery) -> None:
-        decoded = delivery.cache(offsets.fresh_rows(delivery))
-        run.set_aside(delivery, decoded.where(~F.col(VALID)).select(*_POSITION, PAYLOAD))
-        table.append(decoded.where(VALID).drop(VALID, PAYLOAD), delivery.number)
+        fresh = offsets.fresh_rows(delivery)
+        run.set_aside(delivery, fresh.where(~F.col(VALID)).select(*_POSITION, PAYLOAD).distinct())
+        table.append(fresh.where(VALID).drop(VALID, PAYLOAD).distinct(), delivery.number)
 
-    judged = message_format.decode(messages.select(*_POSITION, PAYLOAD))
-    # Only the payloads that go to quarantine are taken through the shuffle.
-    run.for_each_delivery(judged.withColumn(PAYLOAD, F.when(~F.col(VALID), F.col(PAYLOAD))), handle)
+    run.for_each_delivery(_decoded(messages.select(*_POSITION, PAYLOAD), message_format), handle)
     stored = table.read(StructType([*StructType.fromDDL(_POSITION_SCHEMA), *message_format.schema]))
     set_aside = run.quarantine.read(_POSITION_SCHEMA).withColumn(VALID, F.lit(False))
     fates = union_with(stored.withColumn(VALID, F.lit(True)), set_aside)
@@ -147,21 +144,24 @@ def relayed_messages(target: DataFrame) -> DataFrame:
 def alert_from_topic(
     messages: DataFrame, run: StreamRun, target: Topic, threshold: int = DEFAULT_THRESHOLD
 ) -> None:
-    """Decode user events, in order of publication, and publish each streak alert as JSON."""
+    """Decode user events, in order of publication, and publish each streak alert as JSON.
+
+    The events of a partition that lags behind the others count when they are delivered.
+    """
     order = ["publish_ts", *_POSITION]
-    replays = ReplayFilter(run, [event_micros(messages, "publish_ts"), *map(F.col, _POSITION)])
+    offsets = OffsetFilter(run, ["publish_ts", "msg_offset"])
     state = ScanState(run.state("streaks"), streaks(["user_id"], order, F.col("is_abnormal")))
     published = alert_format()
 
     def handle(delivery: Delivery) -> None:
-        fresh = replays.fresh_rows(delivery)
+        fresh = offsets.fresh_rows(delivery)
         skipped = fresh.where(~F.col(VALID)).select(*order, PAYLOAD).distinct()
         run.set_aside(delivery, skipped)
         events = fresh.where(VALID).select(*order, "user_id", "is_abnormal")
         alerts = state.advance(delivery, events).where(reaches(threshold))
         target.publish(published.encode(alerts).select(PAYLOAD), delivery.number)
 
-    run.for_each_delivery(user_event_format().decode(messages.select(*order, PAYLOAD)), handle)
+    run.for_each_delivery(_decoded(messages.select(*order, PAYLOAD), user_event_format()), handle)
 
 
 def audit_offsets(messages: DataFrame) -> DataFrame:
@@ -185,3 +185,9 @@ def audit_offsets(messages: DataFrame) -> DataFrame:
             F.sum("size").alias("payload_bytes"),
         )
     )
+
+
+def _decoded(messages: DataFrame, message_format: MessageFormat) -> DataFrame:
+    """Decode messages, and keep the payload of only those that go to quarantine."""
+    judged = message_format.decode(messages)
+    return judged.withColumn(PAYLOAD, F.when(~F.col(VALID), F.col(PAYLOAD)))

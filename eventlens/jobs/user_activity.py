@@ -96,7 +96,7 @@ class UnresolvedAbnormality(KeyedLogic):
     output_schema = "seq bigint, user_id string, fire_ts timestamp_ntz, abnormal_count bigint"
 
     def __init__(self, grace: timedelta) -> None:
-        self._grace = grace
+        self._grace = micros(grace)
 
     def on_record(self, record: tuple, context: KeyContext) -> Iterable[tuple]:
         if not record.is_abnormal:
@@ -104,25 +104,26 @@ class UnresolvedAbnormality(KeyedLogic):
                 context.cancel_timer(context.state["timer"])
             context.state = None
         elif context.state is None:
-            timer = context.time + micros(self._grace)
+            timer = context.time + self._grace
             context.set_timer(timer)
-            context.state = {"seq": record.seq, "ts": record.ts, "timer": timer, "count": 1}
+            context.state = {"seq": record.seq, "timer": timer, "count": 1}
         elif context.state:
             context.state["count"] += 1
         return ()
 
     def on_timer(self, context: KeyContext) -> Iterable[tuple]:
         run, context.state = context.state, {}
-        yield run["seq"], *context.key, run["ts"] + self._grace, run["count"]
+        yield run["seq"], *context.key, context.time, run["count"]
 
 
 def _unresolved_process(grace: timedelta) -> KeyedProcess:
-    return KeyedProcess(["user_id"], ["ts", "seq"], UnresolvedAbnormality(grace), time="ts")
+    logic = UnresolvedAbnormality(grace)
+    return KeyedProcess(["user_id"], ["ts", "seq"], logic, time="ts", merge_copies=True)
 
 
 def unresolved_in_history(events: DataFrame, grace: timedelta = timedelta(minutes=1)) -> DataFrame:
     """Apply :class:`UnresolvedAbnormality` to stored events."""
-    return _unresolved_process(grace)(events.dropna(subset=["user_id"]).distinct())
+    return _unresolved_process(grace)(events.dropna(subset=["user_id"]))
 
 
 def flag_unresolved(
@@ -139,7 +140,7 @@ def flag_unresolved(
     def handle(delivery: Delivery) -> None:
         due = buffer.release(delivery)
         # Copies of a row share its time, so they are released together.
-        log.append(state.advance(delivery, due.rows.distinct(), due.watermark), delivery.number)
+        log.append(state.advance(delivery, due.rows, due.watermark), delivery.number)
 
     run.for_each_delivery(keep_where(events, F.col("user_id").isNotNull()), handle)
     return log.read(UnresolvedAbnormality.output_schema)

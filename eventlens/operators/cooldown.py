@@ -6,12 +6,12 @@ from bisect import bisect_left
 from collections import deque
 from collections.abc import Iterable, Iterator
 from datetime import datetime, timedelta
-from operator import attrgetter, itemgetter
+from operator import attrgetter
 
 from eventlens.custom.logic import KeyContext, SkippableLogic
 
-# The time of a stretch's last record, and pairs of times in rising order. A pair says that a hold
-# which ends by its first time, and after that of the pair before, leads to one until its second.
+# The time of a stretch's last record, and the courses that it can take: each is the latest record
+# that leads to it when sent first, and the record that it sends last.
 Summary = tuple[datetime, list[tuple[datetime, datetime]]]
 
 
@@ -19,7 +19,7 @@ class Cooldown(SkippableLogic):
     """Adds ``sent``: whether a record lies ``wait`` or more after the last one that was sent.
 
     A key's records must come with strictly rising ``time``. That loses nothing, because a record
-    that is no newer than an earlier one is never sent. The state is the end of the current hold.
+    that is no newer than an earlier one is never sent. The state is the time last sent.
     """
 
     def __init__(self, time: str, wait: timedelta, record_schema: str) -> None:
@@ -31,9 +31,9 @@ class Cooldown(SkippableLogic):
 
     def on_record(self, record: tuple, context: KeyContext) -> Iterable[tuple]:
         now = self._time_of(record)
-        is_sent = context.state is None or now >= context.state
+        is_sent = context.state is None or now - context.state >= self._wait
         if is_sent:
-            context.state = now + self._wait
+            context.state = now
         return [(*record, is_sent)]
 
     def summarize(self, records: Iterator[tuple]) -> Summary:
@@ -44,20 +44,21 @@ class Cooldown(SkippableLogic):
         """
         times = map(self._time_of, records)
         first = now = next(times)
-        courses = deque([(first, first + self._wait)])
+        courses = deque([(first, first)])
         for now in times:
             begun_at = now if now - first < self._wait else None
-            while courses and courses[0][1] <= now:
+            while courses and now - courses[0][1] >= self._wait:
                 begun_at, _ = courses.popleft()
             if begun_at is not None:
-                courses.append((begun_at, now + self._wait))
+                courses.append((begun_at, now))
         return now, sorted(courses)
 
     def skip(self, state: datetime | None, summary: Summary) -> datetime:
         last, courses = summary
         if state is None:
             return courses[0][1]
-        if state > last:
+        if last - state < self._wait:
             return state
-        # A hold that outlasts all beginnings joins the first course at its second record.
-        return courses[bisect_left(courses, state, key=itemgetter(0)) % len(courses)][1]
+        taken = bisect_left(courses, self._wait, key=lambda course: course[0] - state)
+        # A hold that outlasts all beginnings leads into the first course, one record later.
+        return courses[taken % len(courses)][1]

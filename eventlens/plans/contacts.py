@@ -60,7 +60,7 @@ def contact_sql_lateral_parse(spark: SparkSession, sf_dir: str) -> DataFrame:
     parsed_schema = "name string, tel int, country string"
     register_table_function(spark, "parse_contact", jobs.parse_contact, parsed_schema)
     return spark.sql(
-        "SELECT c.*, parsed.* FROM {contacts} AS c, LATERAL parse_contact(c.data) AS parsed",
+        "SELECT * FROM {contacts} LATERAL VIEW inline(parse_contact(data)) parsed",
         contacts=read_table(spark, sf_dir, "contacts"),
     )
 

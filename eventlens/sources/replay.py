@@ -49,7 +49,8 @@ class Replay:
         self._schema = rows.schema
 
         if order:
-            # The tie break spreads a large group of equal rows over several files.
+            # The tie break spreads a large group of equal rows over several files. It is seeded,
+            # so a retried task that reads the same stored rows sends each to the same file.
             cut = rows.repartitionByRange(file_count, *order, F.rand(_TIE_BREAK_SEED))
         else:
             cut = rows.repartition(file_count)

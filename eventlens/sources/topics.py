@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.functions.clock import ZONELESS
+from eventlens.session import shuffle_partitions
 from eventlens.sinks.delivery_log import DELIVERY, DeliveryLog
 from eventlens.sources.feeds import read_feed
 from eventlens.storage import Location
@@ -30,6 +31,8 @@ Start = Literal["earliest", "latest"]
 TARGET_PARTITION = "target_partition"
 KEYED_MESSAGE_SCHEMA = "key binary, payload binary"
 
+_DELIVERY_MESSAGES_PER_TASK = 1_000_000
+
 
 class Topic(Protocol):
     """A place to publish messages to and to consume them from."""
@@ -96,8 +99,11 @@ class KafkaTopic:
             records.write.save(format="kafka", mode="append", **self.write_options())
 
     def subscribe(self, run: StreamRun, start: Start = "earliest") -> DataFrame:
+        spark = run.output.spark
+        delivery_size = _DELIVERY_MESSAGES_PER_TASK * shuffle_partitions(spark)
+        reader = spark.readStream.option("maxOffsetsPerTrigger", delivery_size)
         with _needing(self.package):
-            records = run.output.spark.readStream.load(format="kafka", **self.read_options(start))
+            records = reader.load(format="kafka", **self.read_options(start))
         return self.as_messages(records)
 
     @staticmethod

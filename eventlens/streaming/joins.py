@@ -70,6 +70,7 @@ def _part_count(key: str, busy: BusyKeys) -> Column:
 
 
 def _any_part(part_count: Column) -> Column:
+    """Draw a part. Unlike a hash this spreads equal rows too; a retried task draws the same."""
     return F.floor(F.rand(_SALT_SEED) * part_count).cast("int")
 
 

@@ -6,7 +6,7 @@ import json
 from collections.abc import Sequence
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.functions.columns import in_range_of, join_on_keys, union_with
@@ -15,6 +15,8 @@ from eventlens.sinks.versioned_table import VersionedTable
 from eventlens.storage import Location, OwnedLocation
 from eventlens.streaming.run import Delivery, StreamRun
 
+_REACHED = "_reached"
+
 
 class Bookmark:
     """One small JSON value per delivery."""
@@ -40,54 +42,53 @@ class Bookmark:
 class ReplayFilter:
     """Drops the rows that an ordered stream has delivered before.
 
-    As the stream comes in order of ``position``, anything at or below the greatest position of
-    the earlier deliveries is a replay. So the state is one position, not a set of all ids, and
+    As the stream comes in order of an integer ``position``, anything at or below the greatest one
+    of the earlier deliveries is a replay. So the state is one number, not a set of all ids, and
     the filter needs no shuffle. Dropped rows are kept in the run's ``replays`` output, where a
     source that breaks the order shows up. Copies within one delivery are left to the caller.
     """
 
-    def __init__(self, run: StreamRun, position: Sequence[Column]) -> None:
-        """``position`` is one or more integer columns, the most significant first."""
+    def __init__(self, run: StreamRun, position: str) -> None:
         self._bookmark = Bookmark(run.state("position"))
         self._replays = run.log("replays")
-        self._position = position
+        self._position = F.col(position)
 
-    def start_after(self, *position: int) -> None:
+    def start_after(self, position: int) -> None:
         """Treat everything up to ``position`` as delivered."""
         self._bookmark.save(0, position)
 
     def fresh_rows(self, delivery: Delivery) -> DataFrame:
         """Return the delivery's rows that no earlier delivery held."""
-        position = F.when(self._position[0].isNotNull(), _position_of(self._position))
         reached = self._bookmark.before(delivery.number)
-        is_fresh = position > _position_of([*map(F.lit, reached)]) if reached else F.lit(True)
+        is_replay = F.lit(False) if reached is None else self._position <= reached
         newest, replay_count = delivery.measure(
-            F.max(F.when(is_fresh, position)), F.count_if(~is_fresh)
+            F.max(F.when(~is_replay, self._position)), F.count_if(is_replay)
         )
-        self._bookmark.save(delivery.number, newest or reached)
-        if replay_count:
-            replays = delivery.rows.where(~is_fresh)
-            delivery.alongside(self._replays.append, replays, delivery.number)
-        return delivery.rows.where(is_fresh) if replay_count else delivery.rows
+        self._bookmark.save(delivery.number, reached if newest is None else newest)
+        if not replay_count:
+            return delivery.rows
+        delivery.alongside(self._replays.append, delivery.rows.where(is_replay), delivery.number)
+        return delivery.rows.where(~is_replay)
 
 
 class OffsetFilter:
-    """Drops redelivered messages of a topic, whose order holds only within each partition."""
+    """Like :class:`ReplayFilter` for a topic, whose ``order`` holds only within each partition."""
 
-    def __init__(self, run: StreamRun) -> None:
+    def __init__(self, run: StreamRun, order: Sequence[str] = ("msg_offset",)) -> None:
         self._offsets = VersionedTable(run.state("offsets"))
+        self._position = F.struct(*order)
 
     def fresh_rows(self, delivery: Delivery) -> DataFrame:
-        """Return each message of the delivery once, unless an earlier delivery held it."""
-        messages = delivery.rows
+        """Return the delivery's messages that no earlier delivery held."""
         consumed = self._offsets.read_before(delivery.number)
-        offsets = messages.select("partition_no", F.col("msg_offset").alias("consumed"))
-        reached = union_with(offsets, consumed).groupBy("partition_no").agg(F.max("consumed"))
-        delivery.alongside(self._offsets.replace, reached.toDF(*offsets.columns), delivery.number)
-        if consumed is not None:
-            is_fresh = F.coalesce(F.col("msg_offset") > F.col("consumed"), F.lit(True))
-            messages = messages.join(consumed, "partition_no", "left").where(is_fresh)
-        return messages.select(*delivery.rows.columns).distinct()
+        positions = delivery.rows.select("partition_no", self._position.alias(_REACHED))
+        partitions = union_with(positions, consumed).groupBy("partition_no")
+        reached = partitions.agg(F.max(_REACHED).alias(_REACHED))
+        delivery.alongside(self._offsets.replace, reached, delivery.number)
+        if consumed is None:
+            return delivery.rows
+        is_fresh = F.coalesce(self._position > F.col(_REACHED), F.lit(True))
+        return delivery.rows.join(consumed, "partition_no", "left").where(is_fresh).drop(_REACHED)
 
 
 class FirstSeen:
@@ -110,7 +111,3 @@ class FirstSeen:
     def read(self, schema: str) -> DataFrame:
         """Return all rows that were let through."""
         return self._log.read(schema)
-
-
-def _position_of(parts: Sequence[Column]) -> Column:
-    return F.struct(*(part.cast("long").alias(f"part_{index}") for index, part in enumerate(parts)))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
@@ -21,6 +22,8 @@ from eventlens.storage import Location, scratch_folder, temporary_folder
 # Below a checkpoint folder, where a job keeps its state tables.
 STATE_FOLDER = "tables"
 
+_JOB_ID = "_job_id"
+
 
 class Delivery:
     """The rows that a job gets at one time: a micro-batch, or one batch of a periodic job.
@@ -179,7 +182,16 @@ class StreamRun:
         self._finish(self._writer(table.fit(stream)).format("parquet").toTable(table.name))
         return table.read()
 
+    def _claim_output(self) -> None:
+        """Refuse another checkpoint's output, whose deliveries would be taken for this job's."""
+        self.checkpoint.publish(_JOB_ID, lambda file: file.write_text(uuid.uuid4().hex))
+        job_id = (self.checkpoint / _JOB_ID).read_text()
+        self.output.publish(_JOB_ID, lambda file: file.write_text(job_id))
+        if (self.output / _JOB_ID).read_text() != job_id:
+            raise ValueError(f"{self.output.path} was written under another checkpoint")
+
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
+        self._claim_output()
         writer = stream.writeStream.option("checkpointLocation", self.checkpoint.path)
         if self.interval:
             return writer.trigger(processingTime=self.interval)

@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 from eventlens.custom.aggregates import Aggregate, aggregate_rows
 from eventlens.custom.keyed import KeyedProcess
 from eventlens.custom.logic import KeyContext, KeyedLogic, RollingFold
-from eventlens.custom.rows import column_function, flat_map_rows, map_rows
+from eventlens.custom.rows import column_function, flat_map_rows, map_rows, register_table_function
 from eventlens.jobs import records, user_activity
 from eventlens.jobs.countries import CountAndSum, LargestTels
 from eventlens.operators.slicing import SLICE
 from eventlens.streaming.run import Delivery
 from eventlens.streaming.state import ProcessState
 from tests.models import by_key, cut, in_time_order, known_events, random_user_events
-from tests.support import assert_same_rows, at, frame, rows_of, run_with_restart
+from tests.support import assert_same_rows, at, frame, physical_plan, rows_of, run_with_restart
 
 LARGEST_LONG = 2**63 - 1
 
@@ -149,3 +149,23 @@ def test_unresolved_abnormality_on_a_table_and_a_stream(spark, run, at_both_size
     assert_same_rows(
         run_with_restart(job, run, "user_events", cut(events, 2), closed=True), expected
     )
+
+
+def test_a_flood_of_copies_reaches_keyed_logic_once(spark, at_both_sizes):
+    fold = RollingFold(lambda seen, record: record.seq, [], "seq bigint")
+    table = frame(spark, [(0, seq) for seq in [*range(50), *[7] * 200]], "key int, seq bigint")
+    output = KeyedProcess(["key"], ["seq"], fold, merge_copies=True)(table)
+    assert_same_rows(output, [(seq,) for seq in range(50)])
+
+
+def test_sql_calls_a_registered_generator_once_per_row_and_in_batches(spark):
+    def repeat(word, times):
+        for place in range(times or 0):
+            yield place, word
+
+    register_table_function(spark, "repeat_word", repeat, "place int, copy string")
+    table = frame(spark, [("a", 2), ("b", 0), ("c", None)], "word string, times int")
+    query = "SELECT r.* FROM {table} LATERAL VIEW inline(repeat_word(word, times)) r"
+    repeated = spark.sql(query, table=table)
+    assert physical_plan(repeated).count("ArrowEvalPython") == 1
+    assert_same_rows(repeated, [(0, "a"), (1, "a")])

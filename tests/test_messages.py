@@ -254,6 +254,16 @@ def test_topic_alerts_span_partitions_restarts_and_broken_messages(run, folder):
     assert_same_rows(run.quarantine.read("msg_offset bigint"), [(3,), (7,)])
 
 
+def test_a_partition_that_lags_behind_is_not_taken_for_a_replay(run, folder):
+    abnormal = b'{"userId": "u", "isAbnormal": true}'
+    deliveries = [topic_rows((0, 8, abnormal), (0, 9, abnormal)), topic_rows((1, 1, abnormal))]
+    target = FolderTopic(folder / "alerts", "payload binary")
+    job = partial(messages.alert_from_topic, target=target)
+    run_with_restart(job, run, "topic_messages", deliveries)
+    published = messages.alert_format().decode(target.read())
+    assert rows_of(published.select("partition_no", "streak")) == [(1, 3)]
+
+
 def test_a_late_subscriber_gets_only_what_is_published_after_it_starts(spark, tables):
     received = queries.live_broker_exchange(spark, tables)
     later = [

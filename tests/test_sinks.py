@@ -17,7 +17,7 @@ from eventlens.sinks.delivery_log import DeliveryLog
 from eventlens.sinks.retry import Retry
 from eventlens.sinks.search_index import SearchIndexes
 from eventlens.sinks.versioned_table import VersionedTable
-from eventlens.streaming.run import Delivery
+from eventlens.streaming.run import Delivery, StreamRun
 from tests.support import (
     Feed,
     assert_same_rows,
@@ -170,3 +170,10 @@ def test_the_bulk_query_delivers_every_document_that_has_an_id(spark, tables):
     assert_same_rows(received.select("seq", "doc_id", "entry_count"), expected)
     assert received.select("request_id").distinct().count() == len(expected)
     assert_same_rows(received.groupBy("attempts").count(), [(1, len(expected) - 1), (2, 1)])
+
+
+def test_the_output_of_another_checkpoint_is_refused(run, folder):
+    feed = Feed(folder / "input", PAIRS).deliver([("a", 1)])
+    run.append_to_files(feed.stream(), "copy")
+    with pytest.raises(ValueError, match="another checkpoint"):
+        StreamRun(run.output, folder / "new checkpoint").append_to_files(feed.stream(), "copy")
