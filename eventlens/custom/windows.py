@@ -1,4 +1,4 @@
-"""A caller's logic over all rows of a tumbling window.
+"""A caller's logic over all rows of a tumbling or sliding window.
 
 Such logic cannot be merged from parts, so one task sees one key's rows of one window. Spark sorts
 them, spilling if need be, and the logic reads them from an iterator. Where the logic can be
@@ -18,7 +18,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.custom.partitions import map_groups, record_maker
-from eventlens.functions.clock import clock_of, event_micros, floor_to, micros
+from eventlens.functions.clock import clock_of, event_micros, micros
+from eventlens.operators.windows import window_starts
+
+_START = "_window_start"
 
 
 class KeyedWindow(NamedTuple):
@@ -44,28 +47,35 @@ class WindowLogic:
     function: Callable[[KeyedWindow, Iterator[tuple]], Iterable[tuple]]
     schema: str
     order: Sequence[str] = ()
+    slide: timedelta | None = None
 
     def __call__(self, rows: DataFrame) -> DataFrame:
-        clock, start = clock_of(rows, self.time), self._start(rows)
+        return self.apply(self.assign(rows))
+
+    def assign(self, rows: DataFrame) -> DataFrame:
+        """Give each row that has a time once per window that holds it."""
+        starts = window_starts(event_micros(rows, self.time), self.size, self.slide)
+        return rows.withColumn(_START, F.explode(starts))
+
+    @property
+    def last_instant(self) -> Column:
+        """What the watermark must pass to close an assigned row's window, in epoch microseconds."""
+        return F.col(_START) + (micros(self.size) - 1)
+
+    def apply(self, assigned: DataFrame) -> DataFrame:
+        """Call the function on the assigned rows of whole windows."""
+        clock = clock_of(assigned, self.time)
         bounds = {
-            "window_start": clock.from_micros(start),
-            "window_end": clock.from_micros(start + micros(self.size)),
+            "window_start": clock.from_micros(F.col(_START)),
+            "window_end": clock.from_micros(F.col(_START) + micros(self.size)),
         }
-        windowed = rows.where(F.col(self.time).isNotNull()).withColumns(bounds)
         function, make_record = self.function, record_maker(self.columns)
 
-        def apply(group: tuple, values: Iterator[tuple]) -> Iterable[tuple]:
+        def call(group: tuple, values: Iterator[tuple]) -> Iterable[tuple]:
             return function(KeyedWindow(group[:-2], *group[-2:]), map(make_record, values))
 
-        groups = [*self.keys, *bounds]
-        return map_groups(windowed, groups, self.columns, apply, self.schema, self.order)
-
-    def last_instant(self, rows: DataFrame) -> Column:
-        """Return, in epoch microseconds, what the watermark must pass to close a row's window."""
-        return self._start(rows) + (micros(self.size) - 1)
-
-    def _start(self, rows: DataFrame) -> Column:
-        return floor_to(event_micros(rows, self.time), self.size)
+        windowed, groups = assigned.withColumns(bounds), [*self.keys, *bounds]
+        return map_groups(windowed, groups, self.columns, call, self.schema, self.order)
 
 
 def over_values(

@@ -6,6 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from eventlens.storage import Location
+
+
+def write_prose(lines: DataFrame, text: str, folder: Location) -> None:
+    """Lay a column out as text files from which exactly the same words are read back.
+
+    A reader takes U+FEFF at the start of a file for a byte order mark, so a space goes before it.
+    """
+    lines.select(F.regexp_replace(text, r"\A\uFEFF", " $0")).write.text(folder.path)
+
 
 def to_json_lines(rows: DataFrame) -> DataFrame:
     """Turn each row into one ``value`` for a text sink."""

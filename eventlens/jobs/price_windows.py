@@ -119,8 +119,8 @@ def store_window_logic(
     buffer = ReorderBuffer(run, event_micros(prices, logic.time), delay)
 
     def handle(delivery: Delivery) -> None:
-        closed = buffer.release(delivery, due=logic.last_instant(prices))
-        table.insert_once(logic(closed.rows), delivery.number)
+        closed = buffer.release(delivery, logic.assign(delivery.rows), logic.last_instant)
+        table.insert_once(logic.apply(closed.rows), delivery.number)
 
     run.for_each_delivery(prices, handle)
     return table.read()

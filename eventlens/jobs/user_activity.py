@@ -41,9 +41,8 @@ def ingest_events(events: DataFrame, run: StreamRun) -> DataFrame:
     status = F.when(F.col("user_id").isNull(), "no_user").when(F.col("ts").isNull(), "no_time")
 
     def handle(delivery: Delivery) -> None:
-        days, first, last = delivery.measure(
-            F.collect_set("event_date"), F.min("seq"), F.max("seq")
-        )
+        day = F.unix_date("event_date")
+        days, first, last = delivery.measure(F.collect_set(day), F.min("seq"), F.max("seq"))
 
         def not_yet_in(earlier: DataFrame, rows: DataFrame) -> DataFrame:
             candidates = earlier.where(F.col("seq").between(F.lit(first), F.lit(last)))
@@ -52,9 +51,8 @@ def ingest_events(events: DataFrame, run: StreamRun) -> DataFrame:
         set_aside = run.quarantine.read(_REJECTED_SCHEMA, before=delivery.number)
         run.set_aside(delivery, not_yet_in(set_aside, delivery.rows.dropna(subset=["status"])))
         landed = stored.read(_STORED_SCHEMA, before=delivery.number)
-        same_days = landed.where(F.col("event_date").isin(days))
         clean = delivery.rows.where(F.col("status").isNull()).drop("status")
-        stored.append(not_yet_in(same_days, clean), delivery.number)
+        stored.append(not_yet_in(landed.where(day.isin(days)), clean), delivery.number)
 
     dated = events.withColumns({"event_date": F.col("ts").cast("date"), "status": status})
     run.for_each_delivery(dated, handle)

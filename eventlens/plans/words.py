@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from eventlens.formats.lines import write_prose
 from eventlens.jobs import words
 from eventlens.plans.shared_sql import WORD_PATTERN
 from eventlens.sources.replay import Replay, replayed
@@ -22,7 +23,7 @@ counted AS (
 def word_count_text_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Export the stored lines as text files, and count their words into text files."""
     with temporary_folder(spark, "text-files") as files:
-        read_table(spark, sf_dir, "text_lines").select("line").write.text(files.path)
+        write_prose(read_table(spark, sf_dir, "text_lines"), "line", files)
         return words.count_text_files(files, scratch_folder(spark, "word-counts"))
 
 

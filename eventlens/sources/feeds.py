@@ -22,6 +22,7 @@ FORMAT_OPTIONS = {
     "text": {},
     "csv": {
         "escape": '"',
+        "charToEscapeQuoteEscaping": '"',
         "multiLine": "true",
         "quoteAll": "true",
         "ignoreLeadingWhiteSpace": "false",

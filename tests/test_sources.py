@@ -43,6 +43,7 @@ def test_csv_files_give_back_every_character(spark, run, folder):
         ("two\nlines",),
         ("#not a comment",),
         ("\\N",),
+        ('"quoted" and\0null',),
     ]
     replay = Replay(frame(spark, lines, "line string"), folder / "csv", file_format="csv")
     stream = replay.release().stream()

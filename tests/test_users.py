@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter, defaultdict
+from datetime import datetime
 from itertools import combinations
 
 import numpy as np
@@ -26,7 +27,8 @@ def components_of(edges):
 
 
 def test_ingestion_stores_each_event_once_in_any_order(run):
-    events = random_user_events(150) + [(1000, at(90_000), "a", True)]
+    other_days = [(1000, at(90_000), "a", True), (1001, datetime.min, "a", True)]
+    events = random_user_events(150) + other_days
     shuffled = random.Random(2).sample(events * 2, 2 * len(events))
     counts = run_with_restart(user_activity.ingest_events, run, "user_events", cut(shuffled, 3))
 

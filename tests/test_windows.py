@@ -2,6 +2,7 @@
 
 import math
 from bisect import bisect_left, bisect_right
+from dataclasses import replace
 from datetime import datetime, timedelta
 from functools import partial
 from statistics import median
@@ -158,6 +159,15 @@ def test_window_summaries_of_a_stream_and_a_table(spark, run, as_if_large):
     assert_same_rows(logic(frame(spark, prices, "price_events")), expected)
 
 
+def test_logic_on_sliding_windows_agrees_with_the_built_in_sum(spark, run):
+    prices = random_prices(200, disorder=3)
+    logic = replace(price_windows.price_aggregate(np.sum, "total"), slide=price_windows.SLIDE)
+    job = partial(price_windows.store_window_logic, logic=logic)
+    streamed = run_with_restart(job, run, "price_events", cut(prices, 2), closed=True)
+    table = frame(spark, prices, "price_events")
+    assert_same_rows(streamed, price_windows.window_totals(table, slide=logic.slide))
+
+
 def test_windows_do_not_depend_on_the_session_time_zone(spark, setting):
     setting("spark.sql.session.timeZone", "America/New_York")
     skipped_hour = datetime(2025, 3, 9, 2)

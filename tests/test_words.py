@@ -8,6 +8,7 @@ from pathlib import Path
 
 from pyspark.sql import functions as F
 
+from eventlens.formats.lines import write_prose
 from eventlens.functions.text import words
 from eventlens.jobs import words as jobs
 from eventlens.plans.words import frequent_words_approx
@@ -50,6 +51,12 @@ def test_totals_go_to_text_files_of_bounded_size(folder):
     assert len((folder / "output").children()) > 1
 
 
+def test_a_word_that_begins_like_a_byte_order_mark_survives_its_file(spark, folder):
+    write_prose(frame(spark, [("\ufeffa a",)], "line string"), "line", folder / "input")
+    counts = jobs.count_text_files(folder / "input", folder / "output")
+    assert_same_rows(counts, [("\ufeffa", 1), ("a", 1)])
+
+
 def test_a_changed_count_is_a_delete_and_an_insert(run, at_both_sizes):
     counts = run_with_restart(
         jobs.publish_count_changes, run, "line string", [[("a b a",)], [("a",), (None,)]]
