@@ -135,7 +135,7 @@ class Timeline:
     ) -> Timeline:
         """Arrange rows by key and order. They are sampled to find busy keys.
 
-        ``merge_copies`` keeps one of each group of equal rows, within the shuffle that the
+        ``merge_copies`` keeps one of each group of equal rows, within the sort that the
         windows need anyway. ``carried`` is the :meth:`last_rows` of an earlier timeline. A rough
         ``row_count`` saves counting the rows. For ``breaks`` see :meth:`running_between_breaks`.
         """
@@ -144,13 +144,7 @@ class Timeline:
         slicing = plan_slices(rows, keys, order, row_count, breaks)
         rows = union_with(rows, carried)
         timeline = cls(slicing.assign(rows) if slicing else rows, keys, order, slicing)
-        if not merge_copies:
-            return timeline
-        rows = timeline.rows
-        # A flood of copies gets a shuffle of its own, before which each task merges its share.
-        if timeline._groups and not (slicing and slicing.has_large_ties):
-            rows = rows.repartition(*timeline._groups)
-        return replace(timeline, rows=rows.groupBy(*rows.columns).agg(F.count("*").alias(COPIES)))
+        return timeline._with_copies_merged() if merge_copies else timeline
 
     @property
     def is_sliced(self) -> bool:
@@ -255,6 +249,20 @@ class Timeline:
     def _in_order(self) -> WindowSpec:
         return Window.partitionBy(*self._groups).orderBy(*self.order)
 
+    def _with_copies_merged(self) -> Timeline:
+        columns = self.rows.columns
+        if self.slicing and self.slicing.has_large_ties:
+            # A flood of copies gets a shuffle of its own, before which each task merges its share.
+            return replace(self, rows=self.rows.groupBy(*columns).agg(F.count("*").alias(COPIES)))
+        others = (name for name in columns if name not in (*self._groups, *self.order))
+        alike = Window.partitionBy(*self._groups).orderBy(*self.order, *others)
+        first = F.rank().over(alike)
+        marked = self.with_columns(
+            _is_first=F.row_number().over(alike) == first,
+            **{COPIES: F.count("*").over(alike) - first + 1},
+        )
+        return replace(self, rows=marked.rows.where("_is_first").drop("_is_first"))
+
     def _numbered(self, **columns: Column) -> Timeline:
         """Add window columns. The first such pass also numbers the rows, which saves later ones."""
         if _PLACE not in self.rows.columns:
