@@ -21,7 +21,7 @@ from eventlens.sinks.retry import Retry
 from eventlens.sinks.versioned_table import VersionedTable
 from eventlens.sources.feeds import keep_where, read_feed
 from eventlens.sources.tables import SCHEMAS
-from eventlens.storage import Location
+from eventlens.storage import Location, materialize
 from eventlens.streaming.progress import FirstSeen, ReplayFilter
 from eventlens.streaming.reorder import ReorderBuffer
 from eventlens.streaming.run import Delivery, StreamRun
@@ -170,10 +170,12 @@ def damp_alerts(
     is_stale = F.col("newest_alert_ts").eqNullSafe(F.col("earlier_alert_ts"))
 
     def handle(delivery: Delivery) -> None:
-        alerts = tracker.advance(delivery).where(reaches(threshold))
-        judged = waits.advance(delivery, alerts.where(~is_stale).select(*_ALERT_COLUMNS))
+        # The alerts are few and are read several times, so they are set apart from the events.
+        raised = tracker.advance(delivery).where(reaches(threshold))
+        alerts = materialize(raised, delivery.scratch())
+        decided = waits.advance(delivery, alerts.where(~is_stale).select(*_ALERT_COLUMNS))
         held_back = alerts.where(is_stale).select(*_ALERT_COLUMNS, F.lit(False).alias("sent"))
-        log.append(judged.unionByName(held_back), delivery.number)
+        log.append(decided.unionByName(held_back), delivery.number)
 
     run.for_each_delivery(events, handle)
     return log.read(cooldown.output_schema)

@@ -24,6 +24,7 @@ def contact(seq, contact_id, tel, country, name="Ilvi"):
     return seq, contact_id, json.dumps({"name": name, "tel": tel, "addr": {"country": country}})
 
 
+# Four made-up contacts, two of them in the same country.
 CONTACTS = [
     contact(1, 1, 123, "Germany"),
     contact(2, 2, 135, "China"),

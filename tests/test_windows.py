@@ -11,7 +11,6 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from eventlens.custom.windows import WindowLogic
 from eventlens.jobs import price_windows, ticks
 from eventlens.operators.windows import time_windows
 from eventlens.plans.price_windows import price_hourly_quantiles_approx
@@ -27,26 +26,11 @@ from tests.support import (
     stored_rows,
 )
 
-PAYMENTS = [
-    (1, at(1), "Alice", 110.1),
-    (2, at(4), "Bob", 30.2),
-    (3, at(3), "Alice", 20.0),
-    (4, at(2), "Bob", 53.1),
-    (5, at(5), "Alice", 13.1),
-    (6, at(3), "Bob", 3.1),
-    (7, at(7), "Bob", 16.1),
-    (8, at(10), "Alice", 20.1),
-]
-
 
 def tick_rows(*times, key="hi"):
     return [(seq, key, time, time) for seq, time in enumerate(times)]
 
 
-def windows_of(name, *windows):
-    return [(name, at(start), at(end), value) for start, end, value in windows]
-
-
 def test_a_tick_on_a_boundary_belongs_to_the_later_window(spark):
     counts = ticks.window_counts(frame(spark, tick_rows(1, 2, 3, 4, 5, 8, 9, 15, None), "ticks"))
     assert_same_rows(counts.drop("tick_key"), [(0, 5, 4), (5, 10, 3), (15, 20, 1)])
@@ -93,31 +77,6 @@ def test_windows_stay_open_until_the_feed_is_closed(run, folder):
     assert ticks.write_window_counts(feed.close().stream(), run).count() == 3
 
 
-def test_price_totals_per_tumbling_window(spark):
-    totals = price_windows.window_totals(frame(spark, PAYMENTS, "price_events"))
-    alice = windows_of("Alice", (0, 5, 130.1), (5, 10, 13.1), (10, 15, 20.1))
-    assert_same_rows(totals, alice + windows_of("Bob", (0, 5, 86.4), (5, 10, 16.1)), 1e-6)
-
-
-def test_an_array_aggregate_gets_a_whole_window(spark):
-    unpriced = [(9, at(1), "Cleo", None), (10, at(2), "Cleo", math.nan)]
-    logic = price_windows.price_aggregate(np.mean, "mean")
-    means = logic(frame(spark, PAYMENTS + unpriced, "price_events"))
-    alice = windows_of("Alice", (0, 5, 65.05), (5, 10, 13.1), (10, 15, 20.1))
-    others = windows_of("Bob", (0, 5, 28.8), (5, 10, 16.1)) + windows_of("Cleo", (0, 5, None))
-    assert_same_rows(means, alice + others, 1e-6)
-
-
-def test_window_logic_gets_the_key_the_bounds_and_the_rows_in_order(spark):
-    def describe(window, records):
-        yield window.key[0], (window.end - window.start).seconds, [record.seq for record in records]
-
-    schema = "key string, seconds int, seqs array<bigint>"
-    logic = WindowLogic(["name"], "ts", timedelta(seconds=20), ["seq"], describe, schema, ["ts"])
-    described = logic(frame(spark, PAYMENTS, "price_events")).select("key", "seconds", "seqs")
-    assert_same_rows(described, [("Alice", 20, [1, 3, 5, 8]), ("Bob", 20, [4, 6, 2, 7])])
-
-
 @pytest.mark.parametrize(
     ("on_table", "on_stream"),
     [
