@@ -109,7 +109,8 @@ class KeyedProcess:
         merge_copies, make_record = self.merge_copies, record_maker(columns)
 
         def summarize(key_and_slice: tuple, values: Iterator[tuple]) -> Iterator[tuple]:
-            records = map(make_record, _once_each(values) if merge_copies else values)
+            entries = _once_each(values) if merge_copies else values
+            records = ((time, make_record(fields)) for time, *fields in entries)
             yield (pickle.dumps(logic.summarize(records)),)
 
         def skip_through(key: tuple, values: Iterator[tuple]) -> Iterator[tuple]:
@@ -119,13 +120,13 @@ class KeyedProcess:
                     context.restore(saved)
                     continue
                 yield slice_no, context.saved()[0]
-                context.state = logic.skip(context.state, pickle.loads(summary))
+                logic.skip(pickle.loads(summary), context)
             yield None, context.saved()[0]
 
         busy, is_record = inputs.where(IS_SLICED), F.col(STATE).isNull()
         slices, schema = [*self.keys, SLICE], f"{_SUMMARY} binary"
         summaries = map_groups(
-            busy.where(is_record), slices, columns, summarize, schema, self.order
+            busy.where(is_record), slices, [_TIME, *columns], summarize, schema, self.order
         )
         handovers = map_groups(
             union_with(summaries, busy.where(~is_record).select(*self.keys, STATE)),

@@ -71,18 +71,18 @@ class KeyedLogic(ABC):
 
 
 class SkippableLogic(KeyedLogic):
-    """Logic without timers that can say what a stretch of records does to any state before it.
+    """Logic that can say what a stretch of records does to any state before it.
 
     A busy key of such logic is always divided among tasks, however long its state remembers.
     """
 
     @abstractmethod
-    def summarize(self, records: Iterator[tuple]) -> Any:
-        """Condense consecutive records, at least one, into a picklable value for :meth:`skip`."""
+    def summarize(self, records: Iterator[tuple[int, tuple]]) -> Any:
+        """Condense one or more consecutive pairs of time and record into a picklable value."""
 
     @abstractmethod
-    def skip(self, state: Any, summary: Any) -> Any:
-        """Return the state that :meth:`on_record` would reach over the summarized records."""
+    def skip(self, summary: Any, context: KeyContext) -> None:
+        """Leave the state and the timers as they would be after the last summarized record."""
 
 
 class RollingFold(KeyedLogic):

@@ -161,8 +161,8 @@ def damp_alerts(
     wait: timedelta = timedelta(minutes=1),
 ) -> DataFrame:
     """Append every alert with whether it is ``sent`` or held back by the user's cooldown."""
-    cooldown, log = Cooldown("ts", wait, _ALERT_SCHEMA), run.log("alerts")
-    waits = ProcessState(run.state("waits"), KeyedProcess(["user_id"], ["seq"], cooldown))
+    cooldown, log = Cooldown(wait, _ALERT_SCHEMA), run.log("alerts")
+    waits = ProcessState(run.state("waits"), KeyedProcess(["user_id"], ["ts"], cooldown, time="ts"))
     # Only an alert that is newer than all of the user's earlier ones can be sent.
     newest = Running.max(F.when(reaches(threshold), F.col("ts"))).with_previous("earlier_alert_ts")
     scan = user_streaks().then(lambda timeline: timeline.running(newest_alert_ts=newest))

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.custom.keyed import KeyedProcess
-from eventlens.custom.logic import KeyContext, KeyedLogic
+from eventlens.custom.logic import KeyContext, SkippableLogic
 from eventlens.functions.clock import clock_of, event_micros, micros, truncated
 from eventlens.operators.windows import (
     distinct_in_time,
@@ -84,11 +84,11 @@ def find_bursts(
     return run.append_to_files(bursts, "bursts")
 
 
-class UnresolvedAbnormality(KeyedLogic):
+class UnresolvedAbnormality(SkippableLogic):
     """Flags a user who shows no normal event within ``grace`` of turning abnormal.
 
-    The state is None while the user is normal, describes the abnormal run while its timer is
-    set, and is empty once the run has been flagged.
+    The state is None while the user is normal. Otherwise it is the abnormal run so far: the seq
+    of its first event, the time at which it is due to be flagged, and its length.
     """
 
     output_schema = "seq bigint, user_id string, fire_ts timestamp_ntz, abnormal_count bigint"
@@ -97,21 +97,41 @@ class UnresolvedAbnormality(KeyedLogic):
         self._grace = micros(grace)
 
     def on_record(self, record: tuple, context: KeyContext) -> Iterable[tuple]:
-        if not record.is_abnormal:
-            if context.state:
-                context.cancel_timer(context.state["timer"])
-            context.state = None
-        elif context.state is None:
-            timer = context.time + self._grace
-            context.set_timer(timer)
-            context.state = {"seq": record.seq, "timer": timer, "count": 1}
-        elif context.state:
-            context.state["count"] += 1
+        earlier = context.state
+        context.state = run = self._run_after(earlier, context.time, record)
+        if run and not earlier:
+            context.set_timer(run["due"])
+        elif earlier and not run:
+            context.cancel_timer(earlier["due"])
         return ()
 
     def on_timer(self, context: KeyContext) -> Iterable[tuple]:
-        run, context.state = context.state, {}
-        yield run["seq"], *context.key, context.time, run["count"]
+        yield context.state["seq"], *context.key, context.time, context.state["length"]
+
+    def summarize(self, records: Iterator[tuple[int, tuple]]) -> tuple:
+        run, is_unbroken = None, True
+        for time, record in records:
+            run = self._run_after(run, time, record)
+            is_unbroken = is_unbroken and run is not None
+        return run, is_unbroken, time
+
+    def skip(self, summary: tuple, context: KeyContext) -> None:
+        earlier, (run, is_unbroken, last_time) = context.state, summary
+        if earlier:
+            context.cancel_timer(earlier["due"])
+            if is_unbroken:
+                run = {**earlier, "length": earlier["length"] + run["length"]}
+        # A timer that is due sooner has fired within the stretch.
+        if run and run["due"] >= last_time:
+            context.set_timer(run["due"])
+        context.state = run
+
+    def _run_after(self, run: dict | None, time: int, record: tuple) -> dict | None:
+        if not record.is_abnormal:
+            return None
+        if run is None:
+            return {"seq": record.seq, "due": time + self._grace, "length": 1}
+        return {**run, "length": run["length"] + 1}
 
 
 def _unresolved_process(grace: timedelta) -> KeyedProcess:

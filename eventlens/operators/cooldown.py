@@ -5,60 +5,57 @@ from __future__ import annotations
 from bisect import bisect_left
 from collections import deque
 from collections.abc import Iterable, Iterator
-from datetime import datetime, timedelta
-from operator import attrgetter
+from datetime import timedelta
+from operator import itemgetter
 
 from eventlens.custom.logic import KeyContext, SkippableLogic
+from eventlens.functions.clock import micros
 
-# The time of a stretch's last record, and the courses that it can take: each is the latest record
-# that leads to it when sent first, and the record that it sends last.
-Summary = tuple[datetime, list[tuple[datetime, datetime]]]
+# The time of a stretch's last record, and the courses that it can take. Each is the latest time
+# at which sending can begin on it, and the end of the hold that it leaves.
+Summary = tuple[int, list[tuple[int, int]]]
 
 
 class Cooldown(SkippableLogic):
     """Adds ``sent``: whether a record lies ``wait`` or more after the last one that was sent.
 
-    A key's records must come with strictly rising ``time``. That loses nothing, because a record
-    that is no newer than an earlier one is never sent. The state is the time last sent.
+    A key's records must come with strictly rising times. That loses nothing, because a record
+    that is no newer than an earlier one is never sent. The state is the end of the current hold.
     """
 
-    def __init__(self, time: str, wait: timedelta, record_schema: str) -> None:
+    def __init__(self, wait: timedelta, record_schema: str) -> None:
         if wait <= timedelta(0):
             raise ValueError(f"a cooldown must last longer than {wait}")
-        self._time_of = attrgetter(time)
-        self._wait = wait
+        self._wait = micros(wait)
         self.output_schema = f"{record_schema}, sent boolean"
 
     def on_record(self, record: tuple, context: KeyContext) -> Iterable[tuple]:
-        now = self._time_of(record)
-        is_sent = context.state is None or now - context.state >= self._wait
+        is_sent = context.state is None or context.time >= context.state
         if is_sent:
-            context.state = now
+            context.state = context.time + self._wait
         return [(*record, is_sent)]
 
-    def summarize(self, records: Iterator[tuple]) -> Summary:
+    def summarize(self, records: Iterator[tuple[int, tuple]]) -> Summary:
         """Follow all courses that the stretch can take, one per record that may be sent first.
 
         A hold from before ends less than ``wait`` into the stretch, so only that part begins
         courses. Those that send the same record go on as one.
         """
-        times = map(self._time_of, records)
-        first = now = next(times)
-        courses = deque([(first, first)])
-        for now in times:
-            begun_at = now if now - first < self._wait else None
-            while courses and now - courses[0][1] >= self._wait:
-                begun_at, _ = courses.popleft()
+        first = now = next(records)[0]
+        courses = deque([(first, first + self._wait)])
+        for now, _ in records:
+            begun_at = now if now < first + self._wait else None
+            while courses and courses[0][1] <= now:
+                begun_at = courses.popleft()[0]
             if begun_at is not None:
-                courses.append((begun_at, now))
+                courses.append((begun_at, now + self._wait))
         return now, sorted(courses)
 
-    def skip(self, state: datetime | None, summary: Summary) -> datetime:
+    def skip(self, summary: Summary, context: KeyContext) -> None:
         last, courses = summary
-        if state is None:
-            return courses[0][1]
-        if last - state < self._wait:
-            return state
-        taken = bisect_left(courses, self._wait, key=lambda course: course[0] - state)
-        # A hold that outlasts all beginnings leads into the first course, one record later.
-        return courses[taken % len(courses)][1]
+        if context.state is None:
+            context.state = courses[0][1]
+        elif context.state <= last:
+            taken = bisect_left(courses, context.state, key=itemgetter(0))
+            # A hold that outlasts all beginnings joins the first course at its second sending.
+            context.state = courses[taken % len(courses)][1]
