@@ -6,8 +6,9 @@ Pairing everyone who has a mark is quadratic in the mark's crowd, so marks are t
 * Members whose *crowded* marks are the same form a class and are handled as one. Two classes
   that share ``n`` marks also share one outside the ``n - 1`` most crowded marks of either (the
   prefix filter of Chaudhuri et al., ICDE 2006), so those are never joined on.
+* Where it is cheaper, the classes of a remaining crowd meet only if they share a second mark.
 
-Both parts are exact; no link is left out.
+All parts are exact; no link is left out.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.functions.columns import join_summary
+from eventlens.functions.numbers import is_true
 from eventlens.operators.ranking import top_per_group
 from eventlens.storage import Location, materialize
 
@@ -62,7 +64,7 @@ def _with_crowds(
 
     # Links that crowded marks make by themselves hold between whole classes.
     rich_marks = class_marks.where(F.col("mark_count") >= min_shared)
-    candidates = _partners(_without_most_crowded(rich_marks, min_shared - 1)).distinct()
+    candidates = materialize(_candidates(rich_marks, min_shared, scratch), scratch / "candidates")
     class_links = materialize(
         _count_shared(candidates, classes, class_marks)
         .where(F.col("crowded_shared") >= min_shared)
@@ -103,6 +105,42 @@ def _classes(crowded: DataFrame) -> DataFrame:
     return join_summary(signed, classes, "fingerprint").drop("fingerprint")
 
 
+def _candidates(marks: DataFrame, min_shared: int, scratch: Location) -> DataFrame:
+    """Return pairs of classes, among them all that share ``min_shared`` of these marks."""
+    if min_shared == 1:
+        return _partners(marks).distinct()
+    probes = materialize(_without_most_crowded(marks, min_shared - 1), scratch / "probes")
+
+    # A class with fewer marks than a crowd has members lists its own marks instead of them.
+    is_light = F.col("mark_count") <= F.col("crowd")
+    others = marks.select("member", F.col("mark").alias("other"), F.col("crowd").alias("its_crowd"))
+    couples = (
+        probes.where(is_light)
+        .join(others, "member")
+        .where((F.col("its_crowd") >= F.col("crowd")) & (F.col("other") != F.col("mark")))
+        .select("member", "mark", "other", "crowd")
+    )
+    couples = materialize(couples, scratch / "couples")
+    # That does not pay where the same classes would meet again under every other mark.
+    parted = (
+        couples.groupBy("mark", "crowd", "other")
+        .count()
+        .groupBy("mark", "crowd")
+        .agg(F.sum(F.pow("count", 2) - F.col("count")).alias("meetings"))
+        .select("mark", (F.col("meetings") < F.pow("crowd", 2)).alias("is_parted"))
+    )
+    parted = materialize(parted, scratch / "parted")
+
+    coupled = couples.join(parted.where("is_parted"), "mark")
+    by_two_marks = _partners(coupled.withColumn("mark", F.struct("mark", "other")))
+    rest = probes.join(parted, "mark", "left").where(~(is_light & is_true(F.col("is_parted"))))
+    met = rest.join(probes.select("mark", F.col("member").alias("partner")), "mark")
+    by_one_mark = met.where(F.col("member") != F.col("partner")).select(
+        F.least("member", "partner"), F.greatest("member", "partner")
+    )
+    return by_two_marks.union(by_one_mark).distinct()
+
+
 def _without_most_crowded(marks: DataFrame, count: int) -> DataFrame:
     largest = top_per_group(marks, ["member"], [F.desc("crowd"), "mark"], count)
     return marks.join(largest.select("member", "mark"), ["member", "mark"], "left_anti")

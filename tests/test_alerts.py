@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from eventlens.jobs import alerts
+from eventlens.jobs.recovery_drill import rehearse_recovery
 from eventlens.plans.alerts import (
     alert_job_checkpoints,
     streak_alerts_cooldown,
@@ -118,6 +119,13 @@ def test_the_recovery_drill_equals_one_unbroken_run(spark, tables):
     assert set(runs) == {1, 2, 3}
 
 
+def test_replays_and_nulls_come_through_the_recovery_drill(spark, run):
+    events = random_user_events(150)
+    stored = rehearse_recovery(frame(spark, events + [events[75]] * 200, "user_events"), run)
+    expected = [(seq, user, streak) for seq, user, _, streak in alerts_of(events)]
+    assert_same_rows(stored.drop("run_no"), expected)
+
+
 def test_a_warm_start_continues_streaks_and_ignores_replayed_history(spark, run, folder):
     events = random_user_events(120)
     cutover = events[60][0]

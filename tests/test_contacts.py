@@ -78,6 +78,18 @@ def test_the_filter_query_searches_only_the_country(spark, larger_tables):
     assert_same_rows([(*row[:4], canonical(json.loads(row[4]))) for row in rows_of(kept)], expected)
 
 
+def test_the_filter_quarantines_bad_records_whatever_their_country(run):
+    escaped = (1, None, '{"tel": -1, "addr": {"country": "Indo\\u0043hina"}}')
+    others = [
+        contact(2, 2, 5, "china"), contact(3, 3, 5, "x", "China"), contact(4, 4, 5, ["China"])
+    ]
+    bad = [contact(5, 5, LARGEST_LONG, "China"), contact(6, 6, "5", "x"), (7, 7, None)]
+    job = partial(contacts.edit_and_filter, country_part="China")
+    kept = run_with_restart(job, run, "contacts", [[escaped, *others], bad])
+    assert rows_of(kept.drop("data")) == [(1, None, "IndoChina", 0)]
+    assert_same_rows(run.quarantine.read("seq bigint, id bigint, data string"), bad)
+
+
 def test_a_caller_can_supply_the_edit_in_python(spark, folder):
     rows = [contact(1, 1, 21, "x"), contact(2, 2, "21", "x"), (3, 3, "{")]
     double_tel = record_edit(lambda record: {**record, "tel": 2 * record["tel"]})

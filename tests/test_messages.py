@@ -278,6 +278,15 @@ def test_a_late_subscriber_gets_only_what_is_published_after_it_starts(spark, ta
     assert_same_rows(earliest.where(~is_later).select("key", "num", "name"), earlier)
 
 
+def test_the_latest_position_counts_only_at_a_subscriptions_first_start(spark, run, folder):
+    topic, csv_format = FolderTopic(folder / "topic"), greeting_format("csv")
+    batches = [[(1, 1, "missed")], [(2, None, "sent while\nit was down")], [(3, 0, None)]]
+    for number, rows in enumerate(batches, start=1):
+        messages.publish_rows(frame(spark, rows, "greetings"), csv_format, topic, folder, number)
+        received = messages.receive_rows(topic, csv_format, run, start="latest")
+    assert_same_rows(received.select("seq", "num", "name"), batches[1] + batches[2])
+
+
 def test_kafka_records_take_the_form_that_consumers_expect(spark):
     records = spark.sql(
         "SELECT 't' AS topic, 3 AS partition, 9L AS offset, timestamp_seconds(5) AS timestamp,"

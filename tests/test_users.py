@@ -117,6 +117,17 @@ def test_a_crowd_in_lockstep_is_not_paired_up(spark, folder):
     assert found.edges.count() <= 20_000
 
 
+def test_strangers_in_many_crowds_are_not_paired_up(spark, folder):
+    # Each member is a point of a grid and its marks are six lines through it. Points share at
+    # most one line, but the member -1 has three of the member 0's.
+    lines = [f"{slope} * 100 + (id div 53 + {slope} * id) % 53" for slope in range(6)]
+    grid = spark.range(53 * 53).selectExpr("id AS member", f"explode(array({', '.join(lines)}))")
+    twin = frame(spark, [(-1, 0), (-1, 100), (-1, 200)], "member bigint, mark bigint")
+    found = find_overlaps(twin.union(grid), 3, folder)
+    assert_same_rows(found.link_counts, [(-1, 1), (0, 1)])
+    assert spark.read.parquet((folder / "candidates").path).count() == 1
+
+
 def assert_good_segments(points, labels):
     def cost(groups):
         return sum(((group - group.mean(axis=0)) ** 2).sum() for group in groups if len(group))
