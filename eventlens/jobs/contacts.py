@@ -120,15 +120,18 @@ def store_edited_contacts(
     """
     schema = "seq bigint, id bigint, tel bigint, data string"
     table = DeclaredTable(output, "edited_contacts", schema)
-    quarantine, is_accepted = DeliveryLog(output / "quarantine"), F.col("edited").isNotNull()
-    with Delivery(with_next_tel(contacts), quarantine.last_delivery() + 1) as batch:
-        accepted = batch.rows.where(is_accepted)
-        if edit:
-            rewritten = accepted.withColumn("edited", edit(F.col("data")))
-            accepted = with_json_fields(rewritten, "edited", tel=integer_at("$.tel"))
-        # The quarantine is written last and numbers the batches, so a failed run can be repeated.
-        table.insert_once(accepted.select("seq", "id", "tel", "edited"), batch.number)
-        quarantine.append(batch.rows.where(~is_accepted).select(*contacts.columns), batch.number)
+    quarantine, is_accepted = DeliveryLog(output / "quarantine"), F.col("tel").isNotNull()
+    # The input may be of any size, so it is read once per output rather than cached.
+    checked = with_next_tel(contacts)
+    accepted = checked.where(is_accepted)
+    if edit:
+        rewritten = accepted.withColumn("edited", edit(F.col("data")))
+        accepted = with_json_fields(rewritten, "edited", tel=integer_at("$.tel"))
+
+    # The quarantine is written last and numbers the batches, so a failed run can be repeated.
+    batch_no = quarantine.last_delivery() + 1
+    table.insert_once(accepted.select("seq", "id", "tel", "edited"), batch_no)
+    quarantine.append(checked.where(~is_accepted).select(*contacts.columns), batch_no)
     return table.read()
 
 

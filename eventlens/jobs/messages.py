@@ -57,12 +57,10 @@ def publish_rows(
 
     Give each batch of rows a new ``delivery`` number. A folder topic ignores a repeated one.
     """
-    quarantine = DeliveryLog(output / "quarantine")
     encoded, fits = message_format.encode(rows), F.col(PAYLOAD).isNotNull()
-    with Delivery(encoded, delivery) as batch:
-        key = F.col("seq").cast("string").cast("binary").alias("key")
-        batch.alongside(quarantine.append, batch.rows.where(~fits).drop(PAYLOAD), delivery)
-        topic.publish(batch.rows.where(fits).select(key, PAYLOAD), delivery)
+    key = F.col("seq").cast("string").cast("binary").alias("key")
+    DeliveryLog(output / "quarantine").append(encoded.where(~fits).drop(PAYLOAD), delivery)
+    topic.publish(encoded.where(fits).select(key, PAYLOAD), delivery)
 
 
 def receive_rows(

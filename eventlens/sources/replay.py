@@ -55,8 +55,9 @@ class Replay:
         else:
             cut = rows.repartition(file_count)
         waiting = folder / "waiting"
-        cut.write.format(file_format).options(**FORMAT_OPTIONS[file_format]).save(waiting.path)
-        self._waiting = waiting.children()
+        writer = cut.write.options(maxRecordsPerFile=0, **FORMAT_OPTIONS[file_format])
+        writer.save(waiting.path, file_format)
+        self._waiting = sorted(waiting.children(), key=_task_number)
         self._clock = 0
 
     def release(self, deliveries: int | None = None) -> Replay:
@@ -100,6 +101,11 @@ def in_batches(rows: DataFrame, *order: str, count: int = 3) -> Iterator[Iterato
         yield Replay(rows, folder, order, deliveries=count).batches()
 
 
+def _task_number(part_file: Location) -> int:
+    """Read the number in ``part-00012-...``, which stops sorting by name at six digits."""
+    return int(part_file.name.split("-")[1])
+
+
 def _layout(row_count: int, deliveries: int, tasks: int) -> tuple[int, int]:
     """Choose the number of files and how many of them make a delivery."""
     per_delivery = max(1, min(tasks, row_count // (deliveries * _MIN_FILE_ROWS)))

@@ -9,22 +9,27 @@ from eventlens.functions.clock import EPOCH_MILLIS, ZONELESS
 from eventlens.storage import Location
 from eventlens.streaming.run import STATE_FOLDER
 
+# The paths of files that hold state, with their delivery's number as the first group.
+_STATE_TABLE_FILE = rf"/{STATE_FOLDER}/[^/]+/(?:delivery=)?(\d{{10}})[^/]*(?:/[^/]+)?$"
+_STATE_STORE_FILE = r"/(\d+)(?:_[^/]+)?\.(?:changelog|delta|snapshot|zip)$"
+
 
 def checkpoint_history(checkpoint: Location) -> DataFrame:
-    """Show when each delivery began, how long it took and how many bytes of state tables it saved.
+    """Show when each delivery began, how long it took and how many bytes of state it saved.
 
     A delivery that is not ``completed`` is still running or has failed. Spark keeps the last
-    ``spark.sql.streaming.minBatchesToRetain`` deliveries. No file is opened.
+    ``spark.sql.streaming.minBatchesToRetain`` deliveries, and state that has since been replaced
+    and removed no longer counts. No file is opened.
     """
-    reader = checkpoint.spark.read.option("recursiveFileLookup", "true")
+    reader = checkpoint.spark.read.options(recursiveFileLookup=True, ignoreMissingFiles=True)
     files = reader.load(checkpoint.path, "binaryFile")
     # Spark numbers the entries of its own logs from 0.
     begun, ended = (_number_in(rf"/{log}/(\d+)$") + 1 for log in ("offsets", "commits"))
-    saved = _number_in(rf"/{STATE_FOLDER}/[^/]+/(?:delivery=)?(\d+)[^/]*(?:/[^/]+)?$")
+    saved = F.coalesce(_number_in(_STATE_TABLE_FILE), _number_in(_STATE_STORE_FILE))
     written = F.unix_micros("modificationTime")
     deliveries = files.groupBy(F.coalesce(saved, begun, ended).alias("delivery")).agg(
-        F.max(F.when(saved.isNull() & begun.isNotNull(), written)).alias("start"),
-        F.max(F.when(saved.isNull() & ended.isNotNull(), written)).alias("end"),
+        F.max(F.when(begun.isNotNull(), written)).alias("start"),
+        F.max(F.when(ended.isNotNull(), written)).alias("end"),
         F.sum(F.when(saved.isNotNull(), F.col("length")).otherwise(0)).alias("state_bytes"),
     )
     return deliveries.where(F.col("start").isNotNull()).select(

@@ -16,7 +16,8 @@ from eventlens.streaming.run import StreamRun
 from tests.support import assert_same_rows, frame, rows_of, stored_rows
 
 
-def test_a_replay_delivers_every_row_in_order_and_closes_last(spark, run):
+def test_a_replay_delivers_every_row_in_order_and_closes_last(spark, run, setting):
+    setting("spark.sql.files.maxRecordsPerFile", 100)
     rows = spark.range(600).select((F.col("id") * 7 % 600).alias("position"))
     deliveries = []
     with replayed(rows, "position", deliveries=4, closed=True) as stream:
