@@ -58,15 +58,15 @@ def map_groups(
             for result in transform(key, map(values_of, members)):
                 yield (*key, *result)
 
+    group = keys or [F.lit("all rows")]
     # Adaptive execution sizes partitions for the JVM's speed, so the count is fixed here.
     grouped = (
-        rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
-        .sortWithinPartitions(*keys, *order)
+        rows.repartition(shuffle_partitions(rows.sparkSession), *group)
+        .sortWithinPartitions(*group, *order)
         .select(*keys, *(F.col(name).alias(f"_value_{name}") for name in columns))
     )
-    return map_partitions(
-        grouped, run, StructType([*grouped.schema[: len(keys)], *_parsed(schema)])
-    )
+    key_fields = grouped.schema[: len(keys)]
+    return map_partitions(grouped, run, StructType([*key_fields, *_parsed(schema)]))
 
 
 def record_maker(columns: Sequence[str]) -> Callable[[Iterable], tuple]:

@@ -12,6 +12,7 @@ from eventlens.functions.clock import micros
 from eventlens.functions.numbers import is_true
 from eventlens.operators.running import IDLE_MICROS, with_idle_time
 from eventlens.operators.timeline import COPIES, Running, Scan, Timeline
+from eventlens.session import shuffle_partitions
 
 DEFAULT_THRESHOLD = 3
 
@@ -82,7 +83,7 @@ def streak_alerts(
     first, last = F.greatest(F.col("streak") - copies + 1, F.lit(threshold)), F.col("streak")
     chunk_starts = F.sequence(first, last, F.lit(_CHUNK_LENGTH))
     chunks = alerts.withColumn(_CHUNK_START, F.explode(chunk_starts))
-    if timeline.is_sliced:
-        chunks = chunks.hint("rebalance")
+    if timeline.slicing and timeline.slicing.has_large_ties:
+        chunks = chunks.repartition(shuffle_partitions(events.sparkSession))
     chunk = F.sequence(_CHUNK_START, F.least(F.col(_CHUNK_START) + (_CHUNK_LENGTH - 1), last))
     return chunks.select(*events.columns, F.explode(chunk).alias("streak"))

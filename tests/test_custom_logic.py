@@ -67,6 +67,10 @@ def test_aggregates_do_not_depend_on_the_division_of_rows(spark, tasks):
     )
 
 
+def test_an_aggregate_without_keys_covers_all_rows(spark):
+    assert rows_of(aggregate_rows(spark.range(10).toDF("tel"), [], CountAndSum())) == [(10, 45)]
+
+
 def test_a_task_with_very_many_keys_hands_them_on_in_parts(spark):
     rows = spark.range(0, 300_000, numPartitions=1).select(
         (F.col("id") % 150_000).alias("key"), F.lit(1).alias("tel")
