@@ -57,12 +57,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the library's defaults to a session. Settings that the caller made are kept."""
-    _set_missing(spark, _DEFAULTS)
+    set_missing(spark, _DEFAULTS)
     if spark.conf.get(_STATE_STORE) == _ROCKSDB:
-        _set_missing(spark, _ROCKSDB_DEFAULTS)
+        set_missing(spark, _ROCKSDB_DEFAULTS)
     if is_local(spark):
         cores = str(spark.sparkContext.defaultParallelism)
-        _set_missing(spark, {**_LOCAL_DEFAULTS, SHUFFLE_PARTITIONS: cores})
+        set_missing(spark, {**_LOCAL_DEFAULTS, SHUFFLE_PARTITIONS: cores})
     return spark
 
 
@@ -71,7 +71,8 @@ def build_session(app_name: str = "eventlens") -> SparkSession:
     return configure(SparkSession.builder.appName(app_name).getOrCreate())
 
 
-def _set_missing(spark: SparkSession, settings: dict[str, str]) -> None:
+def set_missing(spark: SparkSession, settings: dict[str, str]) -> None:
+    """Apply those of the settings for which the session has no value of its own."""
     for name, value in settings.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
