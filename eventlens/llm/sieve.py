@@ -1,0 +1,49 @@
+"""A bitmap of keys that keeps the texts of irrelevant rows out of a shuffle."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from eventlens.llm.documents import unused_name
+from eventlens.storage import Location, materialize
+
+_WORDS = 2**20
+
+
+class Sieve:
+    """A Bloom filter with one hash, held as a table of at most 2**20 words of 64 bits.
+
+    That bound holds for any number of keys, so the table can always be broadcast. A key of the set
+    always passes. Others pass more often as the bitmap fills, which costs work but changes no
+    result, because callers follow up with an exact join or grouping.
+    """
+
+    def __init__(self, rows: DataFrame, key: Column, location: Location) -> None:
+        word, bit = _address(key)
+        words = rows.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+        self._words = materialize(words, location)
+
+    def flag(self, rows: DataFrame, key: Column, name: str) -> DataFrame:
+        """Add the column ``name``, which is false only where ``key`` is not in the set."""
+        word, bit = _address(key)
+        index, bits = unused_name(rows, "sieve_word"), unused_name(rows, "sieve_bits")
+        joined = rows.join(F.broadcast(self._words.toDF(index, bits)), word == F.col(index), "left")
+        passes = F.coalesce(F.col(bits), F.lit(0)).bitwiseAND(bit) != 0
+        return joined.withColumn(name, passes).drop(index, bits)
+
+    def split(self, rows: DataFrame, key: Column) -> tuple[DataFrame, DataFrame]:
+        """Return the rows whose key may be in the set, and those whose key is not."""
+        passes = unused_name(rows, "passes")
+        flagged = self.flag(rows, key, passes)
+        return flagged.where(F.col(passes)).drop(passes), flagged.where(~F.col(passes)).drop(passes)
+
+    def keep(self, rows: DataFrame, key: Column) -> DataFrame:
+        """Return the rows whose key may be in the set."""
+        return self.split(rows, key)[0]
+
+
+def _address(key: Column) -> tuple[Column, Column]:
+    hashed = F.xxhash64(key)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), hashed.bitwiseAND(63).cast("int"))
+    return F.pmod(F.shiftright(hashed, 6), F.lit(_WORDS)), bit
