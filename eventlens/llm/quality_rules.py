@@ -16,7 +16,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.llm.documents import WORD, ascii_words, unused_name, whole_text
+from eventlens.llm.documents import WORD, ascii_words, let, unused_name, whole_text
 
 # Markup and filler characters that prose rarely has.
 _SYMBOL = r"[#*$%&|<>]"
@@ -59,8 +59,8 @@ def text_measures(text: Column, words: Column | None = None) -> dict[str, Column
         "n_words": F.size(words),
         "word_chars": F.length(F.concat_ws("", words)),
         "n_symbols": F.regexp_count(text, F.lit(_SYMBOL)),
-        "n_dup_lines": _let(_lines(text), _surplus),
-        "n_repeat_words": _let(words, _repeated_words),
+        "n_dup_lines": let(_lines(text), _surplus),
+        "n_repeat_words": let(words, _repeated_words),
     }
     return {name: count.cast("long") for name, count in counts.items()}
 
@@ -154,11 +154,6 @@ def _timed(sample: DataFrame, number: int, rule: Rule) -> DataFrame:
     )
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once, however often ``body`` uses it."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def _lines(text: Column) -> Column:
     return F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
 
@@ -187,7 +182,7 @@ def _repeated_words(words: Column) -> Column:
     tagged = F.transform(starts, lambda start: F.shiftleft(F.xxhash64(*window(start)), 31) + start)
     suspects = _repeats(tagged, lambda each: F.shiftright(each, 31))
     repeats = _repeats(F.transform(suspects, spelled_out), lambda each: each["text"])
-    count = _let(F.sort_array(repeats["start"]), covered)
+    count = let(F.sort_array(repeats["start"]), covered)
     return F.when(F.size(words) > _WINDOW_WORDS, count).otherwise(0)
 
 
@@ -201,4 +196,4 @@ def _repeats(items: Column, key: Callable[[Column], Column]) -> Column:
             | (key(item) == key(F.get(ordered, n + 1))),
         )
 
-    return _let(F.sort_array(items), beside_an_equal)
+    return let(F.sort_array(items), beside_an_equal)
