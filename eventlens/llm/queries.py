@@ -8,10 +8,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.llm.documents import byte_length, read_documents, whole_text, word_count
+from eventlens.llm.documents import byte_length, read_documents, read_labels, whole_text, word_count
 from eventlens.llm.exact_dedup import group_exact_duplicates, text_digest
+from eventlens.llm.labelled import LabelledSample, is_held_out, sample_labelled
+from eventlens.llm.minhash import Similarity
 from eventlens.llm.mixing import allocate_copies, cycled_weights
+from eventlens.llm.near_dedup import group_near_duplicates
 from eventlens.llm.packing import pack_into_batches
+from eventlens.llm.quality_classifier import CompressionClassifier
 from eventlens.llm.quality_rules import (
     apply_cascade,
     base_rules,
@@ -20,7 +24,9 @@ from eventlens.llm.quality_rules import (
     with_text_measures,
 )
 from eventlens.llm.sharding import fit_shard_tree
+from eventlens.llm.substring_dedup import remove_repeated_passages
 from eventlens.llm.token_counts import Vocabulary, token_count, with_token_counts
+from eventlens.llm.toxicity import ToxicityModel
 from eventlens.sources.tables import spread_over_cores
 from eventlens.storage import materialize, scratch_folder
 
@@ -28,6 +34,7 @@ SHARD_COUNT = 40
 RECORD_OVERHEAD_BYTES = 16
 TOKENIZER = "piece_bpe_32k.model"
 CONTEXT_TOKENS = 4096
+QUALITY_THRESHOLD = 0.3
 SOURCE_WEIGHTS = (5, 2, 1)
 MIX_LIMITS = {"total_share": 1.5, "max_copies": 2}
 
@@ -133,6 +140,38 @@ def document_token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return counted.select("doc_id", "n_bytes", "n_tokens", over_limit.alias("over_limit"))
 
 
+def recurrent_toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Learn toxicity from the labels that are not held out, and score every document."""
+    model = ToxicityModel.fit(training_sample(spark, sf_dir, "toxic"))
+    return _predictions(model.classify(_spread_documents(spark, sf_dir)))
+
+
+def minhash_near_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Group the documents that share 85% of their three-word shingles, directly or in a chain."""
+    similarity = Similarity(shingle_words=3, threshold=0.85)
+    return group_near_duplicates(_spread_documents(spark, sf_dir), similarity)
+
+
+def suffix_array_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Tell what is left of each document without the 50-byte strings that earlier ones have."""
+    cut = remove_repeated_passages(_spread_documents(spark, sf_dir), min_length=50)
+    spans, zero = F.col("removed_spans"), F.lit(0).cast("long")
+    n_removed = F.aggregate(spans, zero, lambda total, span: total + span["end"] - span["start"])
+    return cut.select(
+        "doc_id",
+        byte_length(whole_text()).alias("n_bytes"),
+        n_removed.alias("n_removed"),
+        F.size(spans).cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
+def compression_quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Learn quality from the labels that are not held out, and score every document."""
+    model = CompressionClassifier.fit(training_sample(spark, sf_dir, "quality"))
+    return _predictions(model.classify(_spread_documents(spark, sf_dir), QUALITY_THRESHOLD))
+
+
 def pareto_source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Tell how many words of each document go into a mix of one and a half times the corpus."""
     size = word_count(whole_text()).alias("size")
@@ -143,5 +182,15 @@ def pareto_source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     return mix.select("doc_id", "size", "source_size", "target", taken, "copies", "source")
 
 
+def training_sample(spark: SparkSession, sf_dir: str, label: str) -> LabelledSample:
+    """Sample the stored documents that have a value for ``label`` and are not held out."""
+    labels = read_labels(spark, sf_dir).where(~is_held_out())
+    return sample_labelled(read_documents(spark, sf_dir), labels, label)
+
+
+def _predictions(classified: DataFrame) -> DataFrame:
+    return classified.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
+
+
 def _spread_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return spread_over_cores(read_documents(spark, sf_dir))

@@ -144,9 +144,8 @@ def fit_shard_tree(
             located = _descend(points, "keys", "node", levels)
             searches = _widest_sides(located, nodes, len(values), total / count)
             ends = _weighted_medians(located, searches, slack=tolerance * total / count)
-            levels.append(
-                [{"axis": search.axis, "last_left": key} for search, (key, _) in zip(searches, ends)]
-            )
+            cuts = zip(searches, ends)
+            levels.append([{"axis": search.axis, "last_left": key} for search, (key, _) in cuts])
             nodes = [child for node, (_, left) in zip(nodes, ends) for child in node.children(left)]
     return ShardTree(count, _keys(values, root), levels, [node.first for node in nodes])
 
