@@ -51,15 +51,19 @@ def publish_rows(
     message_format: MessageFormat,
     topic: Topic,
     output: Location,
-    delivery: int = 1,
+    delivery: int | None = None,
 ) -> None:
     """Publish each row as a message keyed by its ``seq``; quarantine rows that do not fit.
 
-    Give each batch of rows a new ``delivery`` number. A folder topic ignores a repeated one.
+    Each call is the next delivery. To repeat one after a failure, give its ``delivery`` number,
+    which a folder topic takes only once.
     """
+    quarantine = DeliveryLog(output / "quarantine")
+    if delivery is None:
+        delivery = max(topic.last_delivery(), quarantine.last_delivery()) + 1
     encoded, fits = message_format.encode(rows), F.col(PAYLOAD).isNotNull()
     key = F.col("seq").cast("string").cast("binary").alias("key")
-    DeliveryLog(output / "quarantine").append(encoded.where(~fits).drop(PAYLOAD), delivery)
+    quarantine.append(encoded.where(~fits).drop(PAYLOAD), delivery)
     topic.publish(encoded.where(fits).select(key, PAYLOAD), delivery)
 
 
@@ -144,10 +148,11 @@ def alert_from_topic(
 ) -> None:
     """Decode user events, in order of publication, and publish each streak alert as JSON.
 
-    The events of a partition that lags behind the others count when they are delivered.
+    The events of a partition that lags behind the others count when they are delivered, and so does
+    a new offset with an earlier time.
     """
     order = ["publish_ts", *_POSITION]
-    offsets = OffsetFilter(run, ["publish_ts", "msg_offset"])
+    offsets = OffsetFilter(run, or_by=["publish_ts"])
     state = ScanState(run.state("streaks"), streaks(["user_id"], order, F.col("is_abnormal")))
     published = alert_format()
 

@@ -12,12 +12,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.functions.clock import micros
+from eventlens.functions.columns import join_summary
 from eventlens.functions.numbers import is_true
 from eventlens.jobs.alerts import user_streaks
 from eventlens.operators.ranking import top_per_group
 from eventlens.operators.running import IDLE_MICROS, with_idle_time
 from eventlens.operators.streaks import DEFAULT_THRESHOLD, reaches, streaks
 from eventlens.operators.timeline import Running, Timeline
+from eventlens.sinks.delivery_log import DeliveryLog
 from eventlens.sinks.versioned_table import VersionedTable
 from eventlens.storage import Location
 from eventlens.streaming.run import Delivery
@@ -153,19 +155,26 @@ class UserTotals:
                 alert_count=Running.count(reaches(threshold)),
             )
 
-        self._users = ScanState(folder, user_streaks().then(totals))
+        self._users = ScanState(folder / "totals", user_streaks().then(totals))
+        self.replays = DeliveryLog(folder / "replays")
 
     def merge(self, events: DataFrame) -> None:
-        """Add the next batch in ``seq`` order, reading only it and the table.
+        """Add the next batch, reading only it and the table.
 
-        The table's greatest seq tells which events it holds, so merging them again changes nothing.
+        An event counts if it comes after the last one merged for its user. The others, repeated or
+        too late for their user's streak, go to ``replays`` and leave the totals as they are.
         """
-        runs_so_far, fresh = self._users.last_delivery(), of_known_users(events)
+        runs_so_far, seq = self._users.last_delivery(), F.col("seq")
         merged_up_to = self.read().agg(F.max("last_seq")).first()[0] if runs_so_far else None
-        if merged_up_to is not None:
-            fresh = fresh.where(F.col("seq") > merged_up_to)
-        with Delivery(fresh, runs_so_far + 1) as batch:
-            self._users.advance(batch, batch.rows)
+        with Delivery(of_known_users(events), runs_so_far + 1) as batch:
+            fresh, (first,) = batch.rows, batch.measure(F.min(seq))
+            if None not in (first, merged_up_to) and first <= merged_up_to:
+                reached = self.read().select("user_id", "last_seq")
+                marked = join_summary(batch.rows, reached, "user_id", "left")
+                is_behind = is_true(seq <= F.col("last_seq"))
+                self.replays.append(marked.where(is_behind).drop("last_seq"), batch.number)
+                fresh = marked.where(~is_behind).select(*batch.rows.columns)
+            self._users.advance(batch, fresh)
 
     def read(self) -> DataFrame:
         """Return one row per user."""

@@ -31,6 +31,8 @@ FORMAT_OPTIONS = {
 }
 
 _DELIVERY_BYTES_PER_TASK = 128 * 2**20
+# Unless told otherwise, Spark skips a file that is a week older than the newest it has seen.
+_ANY_FILE_AGE = "3650000d"
 
 
 def read_feed(
@@ -41,7 +43,7 @@ def read_feed(
     closable: bool = False,
     files_per_delivery: int | None = None,
 ) -> DataFrame:
-    """Stream a folder's files, oldest first, under a declared schema.
+    """Stream a folder's files, oldest first and however old, under a declared schema.
 
     A backlog is cut into deliveries that the session's shuffle can hold, or else into
     ``files_per_delivery`` files each. A ``closable`` feed has the ``end_of_input`` column.
@@ -52,6 +54,7 @@ def read_feed(
     if closable:
         schema = StructType(list(schema)).add(END_OF_INPUT, "boolean")
     reader = spark.readStream.schema(schema).format(file_format)
+    reader = reader.option("maxFileAge", _ANY_FILE_AGE)
     if files_per_delivery:
         reader = reader.option("maxFilesPerTrigger", files_per_delivery)
     else:

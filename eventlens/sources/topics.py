@@ -40,6 +40,10 @@ class Topic(Protocol):
     def publish(self, messages: DataFrame, delivery: int) -> None:
         """Send a delivery's messages, at least once."""
 
+    def last_delivery(self) -> int:
+        """Return the greatest delivery number that the topic would ignore, or 0."""
+        return 0
+
     def subscribe(self, run: StreamRun, start: Start = "earliest") -> DataFrame:
         """Stream the messages. ``start`` counts only until the run has a checkpoint."""
 
@@ -49,7 +53,7 @@ class MissingConnectorError(RuntimeError):
 
 
 @dataclass(frozen=True)
-class FolderTopic:
+class FolderTopic(Topic):
     """A topic with one publisher, stored as Parquet. It takes each delivery exactly once."""
 
     folder: Location
@@ -63,9 +67,12 @@ class FolderTopic:
     def publish(self, messages: DataFrame, delivery: int) -> None:
         self._log.append(messages, delivery)
 
+    def last_delivery(self) -> int:
+        return self._log.last_delivery()
+
     def subscribe(self, run: StreamRun, start: Start = "earliest") -> DataFrame:
         first_start = Bookmark(run.state("subscription"))
-        first_start.save(0, self._log.last_delivery() if _checked(start) == "latest" else 0)
+        first_start.save(0, self.last_delivery() if _checked(start) == "latest" else 0)
         messages = read_feed(self.folder.make_folder(), f"{self.schema}, {DELIVERY} bigint")
         return messages.where(F.col(DELIVERY) > first_start.before(1)).drop(DELIVERY)
 
@@ -75,7 +82,7 @@ class FolderTopic:
 
 
 @dataclass(frozen=True)
-class KafkaTopic:
+class KafkaTopic(Topic):
     """A Kafka topic. ``options``, such as ``maxOffsetsPerTrigger``, go to Spark's connector."""
 
     servers: str
@@ -120,7 +127,7 @@ class KafkaTopic:
 
 
 @dataclass(frozen=True)
-class PulsarTopic:
+class PulsarTopic(Topic):
     """A Pulsar topic of raw bytes. Pulsar has message ids, as ``message_id``, but no offsets."""
 
     service_url: str

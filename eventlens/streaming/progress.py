@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -15,8 +17,6 @@ from eventlens.sinks.versioned_table import VersionedTable
 from eventlens.storage import Location, OwnedLocation
 from eventlens.streaming.run import Delivery, StreamRun
 
-_REACHED = "_reached"
-
 
 class Bookmark:
     """One small JSON value per delivery."""
@@ -72,23 +72,37 @@ class ReplayFilter:
 
 
 class OffsetFilter:
-    """Like :class:`ReplayFilter` for a topic, whose ``order`` holds only within each partition."""
+    """Like :class:`ReplayFilter` for a topic, which is in order only within each partition.
+
+    A message is new if it lies beyond its partition's earlier ones by ``msg_offset``, or by the
+    columns ``or_by``, for sources that are read in another order. The rest goes to ``replays``.
+    """
 
-    def __init__(self, run: StreamRun, order: Sequence[str] = ("msg_offset",)) -> None:
+    def __init__(self, run: StreamRun, or_by: Sequence[str] = ()) -> None:
         self._offsets = VersionedTable(run.state("offsets"))
-        self._position = F.struct(*order)
+        self._replays = run.log("replays")
+        self._positions = {"_reached_offset": F.col("msg_offset")}
+        if or_by:
+            self._positions["_reached_otherwise"] = F.struct(*or_by, "msg_offset")
 
     def fresh_rows(self, delivery: Delivery) -> DataFrame:
         """Return the delivery's messages that no earlier delivery held."""
-        consumed = self._offsets.read_before(delivery.number)
-        positions = delivery.rows.select("partition_no", self._position.alias(_REACHED))
+        consumed, marks = self._offsets.read_before(delivery.number), list(self._positions)
+        positions = delivery.rows.withColumns(self._positions).select("partition_no", *marks)
         partitions = union_with(positions, consumed).groupBy("partition_no")
-        reached = partitions.agg(F.max(_REACHED).alias(_REACHED))
+        reached = partitions.agg(*(F.max(mark).alias(mark) for mark in marks))
         delivery.alongside(self._offsets.replace, reached, delivery.number)
         if consumed is None:
             return delivery.rows
-        is_fresh = F.coalesce(self._position > F.col(_REACHED), F.lit(True))
-        return delivery.rows.join(consumed, "partition_no", "left").where(is_fresh).drop(_REACHED)
+        is_beyond = reduce(or_, (each > F.col(mark) for mark, each in self._positions.items()))
+        is_fresh = F.coalesce(is_beyond, F.lit(True))
+        marked = delivery.rows.join(consumed, "partition_no", "left")
+        delivery.alongside(self._keep_replays, marked.where(~is_fresh).drop(*marks), delivery)
+        return marked.where(is_fresh).drop(*marks)
+
+    def _keep_replays(self, replays: DataFrame, delivery: Delivery) -> None:
+        if not replays.isEmpty():
+            self._replays.append(replays, delivery.number)
 
 
 class FirstSeen:

@@ -317,3 +317,25 @@ def test_a_topic_is_found_by_its_address(spark):
     assert topic_at(spark, "hdfs://a.invalid/t").folder.path == "hdfs://a.invalid/t"
     with pytest.raises(ValueError, match="host:port/name"):
         topic_at(spark, "kafka://a.invalid")
+
+
+@pytest.mark.parametrize("last", [(9, 3), (3, 9)], ids=["earlier time", "earlier offset"])
+def test_a_message_is_a_replay_only_if_neither_its_offset_nor_its_time_is_new(run, folder, last):
+    def message(offset, seconds):
+        return "t", 0, offset, at(seconds), b'{"userId": "u", "isAbnormal": true}'
+
+    deliveries = [[message(5, 5), message(6, 6)], [message(6, 6), message(*last)]]
+    target = FolderTopic(folder / "alerts", "payload binary")
+    job = partial(messages.alert_from_topic, target=target)
+    run_with_restart(job, run, "topic_messages", deliveries)
+    published = messages.alert_format().decode(target.read())
+    assert rows_of(published.select("msg_offset", "streak")) == [(last[0], 3)]
+    assert rows_of(run.log("replays").read("msg_offset bigint")) == [(6,)]
+
+
+def test_each_publish_is_a_new_delivery_unless_it_names_an_old_one(spark, folder):
+    topic, json_format = FolderTopic(folder / "topic"), greeting_format("json")
+    for seq, output, delivery in [(1, "a", None), (2, "a", None), (3, "b", None), (4, "b", 3)]:
+        rows = frame(spark, [(seq, 0, "hi")], "greetings")
+        messages.publish_rows(rows, json_format, topic, folder / output, delivery)
+    assert_same_rows(topic.read().select("key"), [(b"1",), (b"2",), (b"3",)])

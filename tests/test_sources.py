@@ -13,7 +13,7 @@ from eventlens.sources.synthetic import SyntheticRows
 from eventlens.sources.tables import stream_table
 from eventlens.storage import CHECKPOINT_DIR, scratch_folder, temporary_folder
 from eventlens.streaming.run import StreamRun
-from tests.support import assert_same_rows, frame, rows_of, stored_rows
+from tests.support import Feed, assert_same_rows, frame, rows_of, stored_rows
 
 
 def test_a_replay_delivers_every_row_in_order_and_closes_last(spark, run, setting):
@@ -108,3 +108,12 @@ def test_scratch_folders_lie_in_the_shared_checkpoint_folder(spark):
     assert lent.path.startswith(shared.rstrip("/"))
     assert not lent.exists()
     assert scratch_folder(spark, "test").path != lent.path
+
+
+def test_a_file_that_arrives_with_an_old_date_is_still_read(run, folder):
+    feed = Feed(folder / "input", "word_draws").deliver([(1, 0)])
+    run.append_to_files(feed.stream(), "copy")
+    _, week_old, ancient = feed.deliver([(2, 0)], [(3, 0)]).folder.children()
+    week_old.set_modified((int(time.time()) - 8 * 86_400) * 1000)
+    ancient.set_modified(1000)
+    assert_same_rows(run.append_to_files(feed.stream(), "copy"), [(1, 0), (2, 0), (3, 0)])

@@ -100,3 +100,13 @@ def test_a_failed_merge_leaves_the_earlier_totals_readable(spark, folder):
     assert_same_rows(totals.read(), user_totals(first))
     totals.merge(frame(spark, second, "user_events"))
     assert_same_rows(totals.read(), user_totals(first + second))
+
+
+def test_a_late_batch_counts_where_it_can_and_is_set_aside_where_not(spark, folder):
+    totals = streak_history.UserTotals(folder)
+    on_time = [(2, None, "quiet", True), (10, None, "busy", True)]
+    late = [(3, None, "new", True), (4, None, "quiet", True), (5, None, "busy", True)]
+    for batch in (on_time, late):
+        totals.merge(frame(spark, batch, "user_events"))
+    assert_same_rows(totals.read(), user_totals(on_time + late[:2]))
+    assert rows_of(totals.replays.read("seq bigint, user_id string")) == [(5, "busy")]
