@@ -6,6 +6,7 @@ of the order that they fall in. All other keys stay whole.
 
 A slice holds about an eighth of an average shuffle partition. The sample, the cut points and
 anything kept per slice are therefore bounded by ``spark.sql.shuffle.partitions``, not by the data.
+Cuts that would still be too large to broadcast are thinned out before they are fetched.
 """
 
 from __future__ import annotations
@@ -16,8 +17,9 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, BinaryType, DataType, StringType, StructType, VariantType
 
 from eventlens.functions.columns import join_on_keys, with_column_once
 from eventlens.functions.numbers import is_true
@@ -32,11 +34,13 @@ CUT_BEFORE = "_cut_before"
 
 MIN_SLICE_ROWS = "spark.eventlens.minSliceRows"
 _DEFAULT_MIN_SLICE_ROWS = 50_000
+MAX_CUT_BYTES = "spark.eventlens.maxCutBytes"
+_DEFAULT_MAX_CUT_BYTES = 64 * 2**20
 
 _SLICES_PER_PARTITION = 8
 _SAMPLES_PER_SLICE = 16
 _SAMPLE_SEED = 17
-_MAX_CUT_BYTES = 256 * 2**20
+_MAX_BROADCAST_ROWS = 1_000_000
 
 _SAMPLE = "_sample"
 _PICKS = "_picks"
@@ -55,6 +59,7 @@ class Slicing:
     order: Sequence[str]
     cuts: DataFrame
     most_cuts: int
+    slice_count: int
     # Some rows that tie in key and order fill more than a slice, and no cut can part them.
     has_large_ties: bool
     # Every cut is one of the rows that the caller named as breaks.
@@ -80,6 +85,14 @@ class Slicing:
         sliced = with_column_once(located, SLICE, F.col(_FIRST_SLICE) + passed)
         return sliced.drop(_FIRST_SLICE, _CUTS_PASSED)
 
+    def broadcast_if_small(self, rows: DataFrame, per_slice: int = 1) -> DataFrame:
+        """Mark a table of ``per_slice`` rows for each slice for broadcast, if its size is bounded.
+
+        Otherwise adaptive execution chooses the join, from the size that it measures.
+        """
+        is_short = self.slice_count * per_slice <= _MAX_BROADCAST_ROWS
+        return F.broadcast(rows) if is_short and _has_fixed_width(rows.schema) else rows
+
     def cuts_before(self) -> DataFrame:
         """Return ``SLICE`` and ``CUT_BEFORE`` of every slice that is not its key's first."""
         numbered = self.cuts.select(_FIRST_SLICE, F.posexplode(_CUTS).alias("cut_no", CUT_BEFORE))
@@ -110,22 +123,20 @@ def plan_slices(
     stride = min(_SAMPLES_PER_SLICE, slice_rows)
     is_break = F.lit(False) if breaks is None else is_true(breaks)
     sampled = F.struct(F.struct(*order).alias("position"), is_break.alias("is_break"))
-    # Fetched once, so that every branch of a plan and every retried task sees the same cuts.
-    found = (
+    picked = (
         rows.sample(fraction=stride / slice_rows, seed=_SAMPLE_SEED)
         .groupBy(*keys)
         .agg(F.sort_array(F.collect_list(sampled)).alias(_SAMPLE))
         .where(F.size(_SAMPLE) >= stride * busy_rows // slice_rows)
         .select(*keys, _one_pick_per(stride).alias(_PICKS))
-        .withColumn(_CUTS, F.array_distinct(f"{_PICKS}.position"))
+        .withColumn(_CUTS, _distinct_positions(F.col(_PICKS)))
         .withColumn(_HAS_TIES, F.size(_CUTS) < F.size(_PICKS))
         .select(*keys, _CUTS, _HAS_TIES, F.array_min(f"{_PICKS}.is_break").alias(_AT_BREAKS))
-        .toArrow()
     )
+    # Fetched once, so that every branch of a plan and every retried task sees the same cuts.
+    found = _thinned(picked, keys).toArrow()
     if found.num_rows == 0:
         return None
-    if found.nbytes > _MAX_CUT_BYTES:
-        raise ValueError("the cut points are too large to broadcast; order by narrower columns")
 
     cut_counts = pc.list_value_length(found[_CUTS]).to_numpy()
     slice_counts = cut_counts + 1
@@ -136,6 +147,7 @@ def plan_slices(
         order,
         spark.createDataFrame(cuts),
         most_cuts=int(cut_counts.max()),
+        slice_count=int(slice_counts.sum()),
         has_large_ties=pc.any(found[_HAS_TIES]).as_py(),
         ends_at_breaks=pc.all(found[_AT_BREAKS]).as_py(),
     )
@@ -151,3 +163,29 @@ def _one_pick_per(stride: int) -> Column:
         return F.array_max(F.transform(F.slice(_SAMPLE, start, stride), ranked))
 
     return F.transform(F.sequence(F.lit(1), F.size(_SAMPLE) - stride + 1, F.lit(stride)), pick)
+
+
+def _distinct_positions(picks: Column) -> Column:
+    """The picks are sorted, so a repeated position is its neighbour's."""
+
+    def is_new(pick: Column, place: Column) -> Column:
+        return ~pick.position.eqNullSafe(F.get(picks, place - 1).position)
+
+    return F.filter(picks, is_new).position
+
+
+def _thinned(picked: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Keep every n-th cut, for the least n that fits them all, each with its key, in the limit."""
+    limit = int(picked.sparkSession.conf.get(MAX_CUT_BYTES, str(_DEFAULT_MAX_CUT_BYTES)))
+    key_bytes = F.octet_length(F.to_json(F.struct(*keys)))
+    size = F.octet_length(F.to_json(_CUTS)) + key_bytes * F.size(_CUTS).cast("long")
+    stepped = picked.withColumn("_step", F.ceil(F.sum(size).over(Window.partitionBy()) / limit))
+    kept = F.filter(_CUTS, lambda _, place: (place + 1) % F.col("_step") == 0)
+    return stepped.withColumn(_CUTS, kept).where(F.size(_CUTS) > 0).drop("_step")
+
+
+def _has_fixed_width(kind: DataType) -> bool:
+    if isinstance(kind, StructType):
+        return all(_has_fixed_width(field.dataType) for field in kind)
+    is_variable = isinstance(kind, (StringType, BinaryType, VariantType))
+    return isinstance(kind, AtomicType) and not is_variable

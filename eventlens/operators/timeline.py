@@ -169,7 +169,8 @@ class Timeline:
             whole = [each.aggregate(F.col(name)).alias(name) for name, each in aggregates.items()]
             inputs = self._with_inputs(aggregates).rows.where(IS_SLICED)
             ends = inputs.groupBy(*self._groups).agg(*whole)
-        rows = local.join(F.broadcast(self._totals_before(ends, aggregates)), SLICE, "left")
+        inherited = self.slicing.broadcast_if_small(self._totals_before(ends, aggregates))
+        rows = local.join(inherited, SLICE, "left")
         for name, each in aggregates.items():
             rows = rows.withColumns(each.across_slices(name)).drop(_restarts(name), _before(name))
         return replace(self, rows=rows)
@@ -216,7 +217,7 @@ class Timeline:
         corrected = {
             name: F.when(is_head, F.col(_before(name))).otherwise(F.col(name)) for name in columns
         }
-        joined = rows.join(F.broadcast(heads), [SLICE, _PLACE], "left")
+        joined = rows.join(self.slicing.broadcast_if_small(heads, depth), [SLICE, _PLACE], "left")
         return replace(self, rows=joined.withColumns(corrected).drop(*map(_before, columns)))
 
     def ready_to_carry(self) -> Timeline:

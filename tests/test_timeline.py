@@ -1,6 +1,7 @@
 """Ordered per-key computation gives the same answer whole, in slices and across deliveries."""
 
 import random
+import time
 from collections import Counter
 
 import pytest
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from eventlens.functions.columns import join_summary
 from eventlens.jobs.alerts import user_streaks
-from eventlens.operators.slicing import MIN_SLICE_ROWS, SLICE, plan_slices
+from eventlens.operators.slicing import MAX_CUT_BYTES, MIN_SLICE_ROWS, SLICE, plan_slices
 from eventlens.operators.timeline import COPIES, Running, Scan, Timeline
 from tests.models import KEYS, by_key, cut, with_streaks
 from tests.support import assert_same_rows, frame, physical_plan, rows_of
@@ -163,3 +164,33 @@ def test_a_busy_key_is_split_when_rows_are_joined_to_their_own_aggregate(spark,
     gaps = joined.groupBy("key").agg(F.max(F.col("last") - F.col("id")))
     assert max(rows_of(gaps)) == (1000, 48_999)
     assert "skew=true" in physical_plan(gaps)
+
+
+def test_sixty_thousand_cuts_are_planned_in_seconds(spark, setting):
+    setting(MIN_SLICE_ROWS, 4)
+    setting("spark.sql.shuffle.partitions", 8000)
+    rows = spark.range(250_000).select(F.lit("busy").alias("key"), "id")
+    started = time.monotonic()
+    assert plan_slices(rows, ["key"], ["id"]).most_cuts > 60_000
+    assert time.monotonic() - started < 45
+
+
+def test_cuts_that_are_too_large_are_thinned_and_the_totals_stay_right(spark, as_if_large, setting):
+    setting(MAX_CUT_BYTES, 2000)
+    rows = spark.range(2000).select("id", F.lpad("id", 200, "0").alias("wide"))
+    timeline = Timeline.of(rows, [], ["wide"])
+    assert 1 < timeline.slicing.most_cuts < 10
+    counted = timeline.running(count=Running.count()).new_rows()
+    assert_same_rows(counted.select("id", "count"), zip(range(2000), range(1, 2001), strict=True))
+
+
+def test_only_tables_of_a_known_size_are_marked_for_broadcast(spark, as_if_large):
+    def is_marked(rows, per_slice):
+        marked = slicing.broadcast_if_small(rows, per_slice)
+        return "broadcast" in marked._jdf.queryExecution().analyzed().toString()
+
+    numbers = spark.range(500)
+    slicing = plan_slices(numbers, [], ["id"])
+    assert is_marked(numbers, 1)
+    assert not is_marked(numbers, 10**6)
+    assert not is_marked(numbers.select(F.col("id").cast("string")), 1)
