@@ -189,6 +189,7 @@ COMMANDS = {
     "ticks-sessions": Command(ticks.write_session_counts, "ticks"),
     "ticks-drop-late": Command(late_data.count_ticks_dropping_late, "ticks"),
     "greetings-count-windows": Command(greetings.write_count_window_sums, "greetings"),
+    "greetings-reduce": Command(greetings.store_reduced_greetings, "greetings"),
     "contacts-fields": Command(contacts.labelled_contacts, "contacts"),
     "contacts-countries": Command(contacts.store_countries, "contacts"),
     "contacts-edit": Command(contacts.store_edited_contacts, "contacts"),

@@ -7,12 +7,14 @@ before it ends in. Those states are found in one of two ways:
 * Other logic mostly forgets: after a normal event, a pause or some hundred smoothing steps, the
   state no longer depends on how it began. So all slices start from a blank state, and are then
   run again from the states that this gave. Once a pass changes none of them, they equal the
-  sequential ones. A key whose states keep changing is streamed through a single task instead.
+  sequential ones. A key whose states keep changing is streamed through a single task instead, with
+  a warning. Every job of this library uses skippable logic.
 """
 
 from __future__ import annotations
 
 import pickle
+import warnings
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import groupby
@@ -152,9 +154,9 @@ class KeyedProcess:
             if changed.isEmpty():
                 return union_with(inputs, handovers)
 
-        # There are no more of these than there are slices.
+        warnings.warn("a busy key runs in one task; make its logic skippable", stacklevel=2)
         unsettled = changed.select(*self.keys, F.lit(True).alias(_UNSETTLED)).distinct()
-        marked = join_on_keys(inputs, F.broadcast(unsettled), self.keys, "left")
+        marked = join_on_keys(inputs, unsettled, self.keys, "left")
         rejoined = marked.withColumn(SLICE, F.when(F.col(_UNSETTLED).isNull(), F.col(SLICE)))
         return union_with(rejoined, join_on_keys(handovers, unsettled, self.keys, "left_anti"))
 

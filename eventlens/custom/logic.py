@@ -6,6 +6,7 @@ import heapq
 import pickle
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import reduce
 from typing import Any
 
 from eventlens.functions.clock import END_OF_TIME
@@ -102,3 +103,62 @@ class RollingFold(KeyedLogic):
     def on_record(self, record: tuple, context: KeyContext) -> Iterable[tuple]:
         context.state = self._rule(context.state, record)
         return [(*[getattr(record, name) for name in self._keep], context.state)]
+
+
+class LinearFold(RollingFold, SkippableLogic):
+    """A fold of numbers whose rule is ``decay * previous`` plus a term of the record alone.
+
+    Smoothing and sums are such rules. What a stretch of records does is told by where it ends from
+    no value and from zero, and by how much of an earlier value is left after it.
+    """
+
+    def __init__(
+        self,
+        rule: Callable[[float | None, tuple], float],
+        decay: float,
+        keep: Sequence[str],
+        output_schema: str,
+    ) -> None:
+        super().__init__(rule, keep, output_schema)
+        self._decay = decay
+
+    def summarize(self, records: Iterator[tuple[int, tuple]]) -> tuple[float, float, float]:
+        from_nothing, from_zero, left = None, 0.0, 1.0
+        for _, record in records:
+            from_nothing = self._rule(from_nothing, record)
+            from_zero = self._rule(from_zero, record)
+            left *= self._decay
+        return from_nothing, from_zero, left
+
+    def skip(self, summary: tuple[float, float, float], context: KeyContext) -> None:
+        from_nothing, from_zero, left = summary
+        context.state = from_nothing if context.state is None else left * context.state + from_zero
+
+
+class AssociativeReduce(SkippableLogic):
+    """Reduces each key's records with ``combine(earlier, later)`` and emits every step.
+
+    ``value`` turns a record into a tuple, and ``combine`` makes one such tuple of two. Their order
+    may matter, but not how they are bracketed. The output is the columns of ``keep``, taken from
+    the record, and then the key's tuple so far.
+    """
+
+    def __init__(
+        self,
+        value: Callable[[tuple], tuple],
+        combine: Callable[[tuple, tuple], tuple],
+        keep: Sequence[str],
+        output_schema: str,
+    ) -> None:
+        self._value, self._combine, self._keep = value, combine, keep
+        self.output_schema = output_schema
+
+    def on_record(self, record: tuple, context: KeyContext) -> Iterable[tuple]:
+        self.skip(self._value(record), context)
+        return [(*[getattr(record, name) for name in self._keep], *context.state)]
+
+    def summarize(self, records: Iterator[tuple[int, tuple]]) -> tuple:
+        return reduce(self._combine, (self._value(record) for _, record in records))
+
+    def skip(self, summary: tuple, context: KeyContext) -> None:
+        context.state = summary if context.state is None else self._combine(context.state, summary)

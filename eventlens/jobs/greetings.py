@@ -1,19 +1,22 @@
-"""Small typed rows of a number and a name: their message formats, and sums per count window."""
+"""Small typed rows of a number and a name: message formats, count windows and reductions."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventlens.custom.keyed import KeyedProcess
+from eventlens.custom.logic import AssociativeReduce
 from eventlens.formats.avro_messages import AvroFormat
 from eventlens.formats.base import MessageFormat
 from eventlens.formats.csv_messages import CsvFormat
 from eventlens.formats.json_messages import JsonFormat
 from eventlens.formats.lines import from_json_lines, to_json_lines
+from eventlens.operators.ranking import latest_per_key
 from eventlens.operators.running import count_windows
 from eventlens.operators.timeline import Running, Scan
 from eventlens.streaming.run import Delivery, StreamRun
-from eventlens.streaming.state import ScanState
+from eventlens.streaming.state import ProcessState, ScanState
 
 _SCHEMA = "num int, name string"
 _AVRO_SCHEMA = """
@@ -57,6 +60,43 @@ def write_count_window_sums(greetings: DataFrame, run: StreamRun, size: int = 2)
     return from_json_lines(log.read("value string"), schema)
 
 
+def sum_and_peak(record: tuple) -> tuple[int, int]:
+    """The total and the highest total of a single record. A null number is 0."""
+    return record.num or 0, record.num or 0
+
+
+def add_sums_and_peaks(earlier: tuple[int, int], later: tuple[int, int]) -> tuple[int, int]:
+    """The total and the highest total of two stretches of records, one after the other."""
+    return earlier[0] + later[0], max(earlier[1], earlier[0] + later[1])
+
+
+RUNNING_PEAK = AssociativeReduce(
+    sum_and_peak,
+    add_sums_and_peaks,
+    keep=["seq", "name"],
+    output_schema="seq bigint, name string, running_sum bigint, peak_sum bigint",
+)
+
+
+def reduce_greetings(greetings: DataFrame, rule: AssociativeReduce = RUNNING_PEAK) -> DataFrame:
+    """Reduce each name's stored rows in arrival order, and return its last step."""
+    return latest_per_key(KeyedProcess(["name"], ["seq"], rule)(greetings), ["name"], "seq")
+
+
+def store_reduced_greetings(
+    greetings: DataFrame, run: StreamRun, rule: AssociativeReduce = RUNNING_PEAK
+) -> DataFrame:
+    """Append each name's reduced value after every row, by default its total and its peak."""
+    state = ProcessState(run.state("values"), KeyedProcess(["name"], ["seq"], rule))
+    log = run.log("values")
+
+    def handle(delivery: Delivery) -> None:
+        log.append(state.advance(delivery, delivery.rows), delivery.number)
+
+    run.for_each_delivery(greetings, handle)
+    return log.read(rule.output_schema)
+
+
 def _count_window_scan(size: int) -> Scan:
     num = F.coalesce(F.col("num").cast("long"), F.lit(0))
     return count_windows(["name"], ["seq"], size, num_sum=Running.sum(num))

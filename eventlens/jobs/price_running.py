@@ -13,10 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.custom.keyed import KeyedProcess
-from eventlens.custom.logic import RollingFold
+from eventlens.custom.logic import LinearFold, RollingFold
 from eventlens.functions.clock import ZONELESS, event_micros, micros
-from eventlens.functions.numbers import is_finite, without_nan
-from eventlens.jobs.price_windows import DISORDER
+from eventlens.functions.numbers import without_nan
+from eventlens.jobs.price_windows import DISORDER, finite_prices
 from eventlens.operators.running import expiring_totals, trailing
 from eventlens.operators.timeline import Running, Scan
 from eventlens.operators.timers import DelayedSum
@@ -130,21 +130,32 @@ def smooth_price(previous: float | None, record: tuple) -> float:
     return record.price if previous is None else 0.8 * previous + 0.2 * record.price
 
 
-def fold_prices(prices: DataFrame, rule: FoldRule = smooth_price) -> DataFrame:
+def price_fold(rule: FoldRule, decay: float | None = None) -> RollingFold:
+    """Make the logic for a rule. If it is linear, give its ``decay`` so that busy names split."""
+    if decay is None:
+        return RollingFold(rule, ["seq", "name"], _FOLD_SCHEMA)
+    return LinearFold(rule, decay, ["seq", "name"], _FOLD_SCHEMA)
+
+
+SMOOTHING = price_fold(smooth_price, decay=0.8)
+
+
+def fold_prices(prices: DataFrame, fold: RollingFold = SMOOTHING) -> DataFrame:
     """Fold each name's stored finite prices in arrival order, and return every step."""
-    return _fold_process(rule)(_finite_prices(prices))
+    return KeyedProcess(["name"], ["seq"], fold)(finite_prices(prices))
 
 
 def store_folded_prices(
-    prices: DataFrame, run: StreamRun, rule: FoldRule = smooth_price
+    prices: DataFrame, run: StreamRun, fold: RollingFold = SMOOTHING
 ) -> DataFrame:
     """Fold each name's finite prices as they arrive, and append every step."""
-    state, log = ProcessState(run.state("folds"), _fold_process(rule)), run.log("folds")
+    state = ProcessState(run.state("folds"), KeyedProcess(["name"], ["seq"], fold))
+    log = run.log("folds")
 
     def handle(delivery: Delivery) -> None:
         log.append(state.advance(delivery, delivery.rows), delivery.number)
 
-    run.for_each_delivery(_finite_prices(prices), handle)
+    run.for_each_delivery(finite_prices(prices), handle)
     return log.read(_FOLD_SCHEMA)
 
 
@@ -160,11 +171,3 @@ def _trailing_scan(preceding: int) -> Scan:
     return trailing(
         ["name"], ["ts", "seq"], preceding, max_price=F.max(without_nan(F.col("price")))
     )
-
-
-def _fold_process(rule: FoldRule) -> KeyedProcess:
-    return KeyedProcess(["name"], ["seq"], RollingFold(rule, ["seq", "name"], _FOLD_SCHEMA))
-
-
-def _finite_prices(prices: DataFrame) -> DataFrame:
-    return prices.where(is_finite(F.col("price"))).select("seq", "name", "price")

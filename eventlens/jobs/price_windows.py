@@ -50,6 +50,11 @@ def total_price() -> Column:
     return F.sum(without_nan(F.col("price")))
 
 
+def finite_prices(prices: DataFrame) -> DataFrame:
+    """Keep ``seq``, ``name`` and ``price`` of the rows whose price is a finite number."""
+    return prices.where(is_finite(F.col("price"))).select("seq", "name", "price")
+
+
 def window_totals(
     prices: DataFrame,
     size: timedelta = WINDOW,

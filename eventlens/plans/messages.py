@@ -7,7 +7,11 @@ from pyspark.sql import functions as F
 
 from eventlens.formats.base import PAYLOAD, VALID
 from eventlens.jobs import messages
-from eventlens.jobs.greetings import greeting_format, write_count_window_sums
+from eventlens.jobs.greetings import (
+    greeting_format,
+    store_reduced_greetings,
+    write_count_window_sums,
+)
 from eventlens.sources.replay import replayed
 from eventlens.sources.tables import read_table, stream_table
 from eventlens.sources.topics import TARGET_PARTITION, FolderTopic, Start
@@ -39,6 +43,22 @@ FROM placed GROUP BY ALL HAVING count(*) = 2
 """
 
 
+def greeting_associative_reduce(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Reduce each name's greetings with an associative rule, here a running total and its peak."""
+    with replayed(read_table(spark, sf_dir, "greetings"), "seq") as greetings:
+        return store_reduced_greetings(greetings, StreamRun.in_scratch(spark))
+
+
+RUNNING_PEAKS_SQL = """
+WITH summed AS (
+    SELECT seq, name,
+        (sum(coalesce(num, 0)) OVER (PARTITION BY name ORDER BY seq))::BIGINT AS running_sum
+    FROM greetings
+)
+SELECT *, max(running_sum) OVER (PARTITION BY name ORDER BY seq) AS peak_sum FROM summed
+"""
+
+
 def greetings_json_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Publish the greetings as JSON messages and read them back."""
     received = _publish_and_receive(spark, sf_dir, "json")

@@ -78,4 +78,4 @@ def price_rolling_custom_fold(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Fold each name's prices with an order-dependent rule, here smoothing, and emit every step."""
     with replayed(read_table(spark, sf_dir, "price_events"), "seq") as prices:
         run = StreamRun.in_scratch(spark)
-        return price_running.store_folded_prices(prices, run, price_running.smooth_price)
+        return price_running.store_folded_prices(prices, run, price_running.SMOOTHING)

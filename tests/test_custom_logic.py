@@ -108,7 +108,8 @@ def test_logic_that_forgets_is_run_in_slices_and_other_logic_in_sequence(
     rows += [("never resets", seq, 1) for seq in range(400)] + [("quiet", 0, 5)]
     fold = RollingFold(total_since_zero, ["key", "seq"], "key string, seq bigint, total bigint")
     table = frame(spark, rows, "key string, seq bigint, value bigint")
-    outcome = KeyedProcess(["key"], ["seq"], fold).run(table, folder)
+    with pytest.warns(UserWarning, match="one task"):
+        outcome = KeyedProcess(["key"], ["seq"], fold).run(table, folder)
 
     totals, expected = Counter(), []
     for key, seq, value in rows:

@@ -1,11 +1,15 @@
 """Results after every record: the same on a table and on a stream, across a restart."""
 
 import math
+import random
 from datetime import timedelta
 from functools import partial
+from itertools import accumulate
 
 import pytest
+from pyspark.sql import functions as F
 
+from eventlens.custom.keyed import KeyedProcess
 from eventlens.jobs import greetings, price_running
 from eventlens.plans.price_running import (
     price_rolling_custom_fold,
@@ -144,3 +148,31 @@ def test_an_unfinished_count_window_waits_across_deliveries(spark, run, at_both_
     assert_same_rows(greetings.count_window_sums(frame(spark, rows, "greetings")), expected)
     written = run_with_restart(greetings.write_count_window_sums, run, "greetings", cut(rows, 2))
     assert_same_rows(written, expected)
+
+
+def running_peaks(rows):
+    for name, of_name in by_key(rows, 2).items():
+        sums = list(accumulate(num or 0 for _, num, _ in of_name))
+        for row, total, peak in zip(of_name, sums, accumulate(sums, max), strict=True):
+            yield row[0], name, total, peak
+
+
+def test_an_associative_reduce_goes_on_after_a_restart(spark, run, as_if_large):
+    draw = random.Random(4)
+    numbers, names = [None, -7, -1, 3, 2**31 - 1, -(2**31)], ["busy"] * 6 + ["", None]
+    rows = [(seq, draw.choice(numbers), draw.choice(names)) for seq in range(300)]
+    streamed = run_with_restart(greetings.store_reduced_greetings, run, "greetings", cut(rows, 2))
+    assert_same_rows(streamed, running_peaks(rows))
+    finals = [steps[-1] for steps in by_key(running_peaks(rows), 1).values()]
+    assert_same_rows(greetings.reduce_greetings(frame(spark, rows, "greetings")), finals)
+
+
+def test_a_running_sum_and_a_steady_price_of_one_key_spread_over_tasks(spark, as_if_large):
+    ones = [(seq, 1, "busy") for seq in range(1000)]
+    steady = [(seq, None, "busy", 7.25 if seq else 1e6) for seq in range(1000)]
+    sums = KeyedProcess(["name"], ["seq"], greetings.RUNNING_PEAK)(frame(spark, ones, "greetings"))
+    smoothed = price_running.fold_prices(frame(spark, steady, "price_events"))
+    for result, expected in ((sums, running_peaks(ones)), (smoothed, smoothed_prices(steady))):
+        rows = rows_of(result.select(F.spark_partition_id(), "*"))
+        assert_same_rows([row[1:] for row in rows], expected)
+        assert max(map(len, by_key(rows, 0).values())) < 400
