@@ -128,13 +128,17 @@ def replace_number(text: Column, member: str, number: Column) -> Column:
     replacement = F.concat(F.lit(f'"{member}":'), digits)
     spliced = F.regexp_replace(text, rf'"{member}"\s*:\s*{_NUMBER}', replacement)
 
+    # Half a surrogate pair would not survive parsing. So such escapes, and those of the backslash
+    # itself, have their backslashes doubled on the way in and halved on the way out.
+    shielded = F.regexp_replace(text, r"(\\)(?:(\\)|(u005[cC]|u[dD][89a-fA-F]))", "$1$1$2$2$3")
     members = F.transform_values(
-        F.try_parse_json(_tag(text)).try_cast("map<string,variant>"),
+        F.try_parse_json(_tag(shielded)).try_cast("map<string,variant>"),
         lambda name, value: F.when(
             name == f"|{member}", F.concat(digits, F.lit("|")).cast("variant")
         ).otherwise(value),
     )
-    return F.when(unambiguous, spliced).otherwise(_untag(F.to_json(members)))
+    rebuilt = F.replace(_untag(F.to_json(members)), F.lit("\\\\"), F.lit("\\"))
+    return F.when(unambiguous, spliced).otherwise(rebuilt)
 
 
 def _field_of_kind(path: str, kind: str, as_type: str) -> JsonField:

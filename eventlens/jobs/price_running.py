@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import timedelta
+from time import time_ns
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,10 +18,11 @@ from eventlens.custom.logic import LinearFold, RollingFold
 from eventlens.functions.clock import ZONELESS, event_micros, micros
 from eventlens.functions.numbers import without_nan
 from eventlens.jobs.price_windows import DISORDER, finite_prices
-from eventlens.operators.running import expiring_totals, trailing
+from eventlens.operators.running import expiring_totals, running_totals, trailing
 from eventlens.operators.timeline import Running, Scan
 from eventlens.operators.timers import DelayedSum
 from eventlens.sinks.declared_table import DeclaredTable
+from eventlens.streaming.progress import Bookmark
 from eventlens.streaming.reorder import ReorderBuffer
 from eventlens.streaming.run import Delivery, StreamRun
 from eventlens.streaming.state import ProcessState, ScanState
@@ -36,7 +38,7 @@ _FOLD_SCHEMA = "seq bigint, name string, smoothed double"
 
 def expiring_sums(prices: DataFrame, ttl: timedelta = TTL) -> DataFrame:
     """Give each stored row its name's total, which restarts after ``ttl`` of idle event time."""
-    sums = _expiring_scan("ts", ttl)(prices.dropna(subset=["ts"]))
+    sums = _expiring_scan(ttl)(prices.dropna(subset=["ts"]))
     return sums.select("seq", "name", "ts", "running_sum")
 
 
@@ -44,7 +46,7 @@ def store_expiring_sums(
     prices: DataFrame, run: StreamRun, ttl: timedelta = TTL, delay: timedelta = timedelta(0)
 ) -> DataFrame:
     """Append each row's expiring total, and release the state of names that have gone idle."""
-    state = ScanState(run.state("totals"), _expiring_scan("ts", ttl))
+    state = ScanState(run.state("totals"), _expiring_scan(ttl))
     time = event_micros(prices, "ts")
     buffer, log = ReorderBuffer(run, time, delay), run.log("totals")
 
@@ -60,19 +62,26 @@ def store_expiring_sums(
 def store_wall_clock_sums(prices: DataFrame, run: StreamRun, ttl: timedelta = TTL) -> DataFrame:
     """Append running totals in arrival order, forgetting a name ``ttl`` after its last use.
 
-    Rows are used at ``processed_at``, the start of their delivery. Spark logs that time with the
-    offsets, so a delivery that is repeated after a failure expires the same totals.
+    A name is in use from ``processed_at``, the start of its delivery, until that delivery's end.
+    Both times are saved, so a delivery that is repeated after a failure expires the same totals.
     """
-    state = ScanState(run.state("totals"), _expiring_scan("processed_at", ttl))
-    log = run.log("totals")
+    scan = running_totals(["name"], ["seq"], running_sum=Running.sum(_amount()))
+    state, log = ScanState(run.state("totals"), scan), run.log("totals")
+    recent_deliveries = Bookmark(run.state("recent"))
     now = ZONELESS.from_micros(F.unix_micros(F.current_timestamp()))
     used = ZONELESS.to_micros(F.col("processed_at"))
 
     def handle(delivery: Delivery) -> None:
         (started,) = delivery.measure(F.max(used))
-        alive = F.lit(True) if started is None else used > started - micros(ttl)
-        sums = state.advance_and_expire(delivery, delivery.rows, alive)
+        if started is None:
+            return
+        earlier = recent_deliveries.before(delivery.number, default=[])
+        recent = [(start, end) for start, end in earlier if started - end < micros(ttl)]
+        is_alive = used >= (recent[0][0] if recent else started)
+        sums = state.expire_and_advance(delivery, delivery.rows, is_alive)
         log.append(sums.select("seq", "name", "processed_at", "running_sum"), delivery.number)
+        delivery.await_side_writes()
+        recent_deliveries.save(delivery.number, [*recent, (started, time_ns() // 1000)])
 
     run.for_each_delivery(prices.withColumn("processed_at", now), handle)
     return log.read("seq bigint, name string, processed_at timestamp_ntz, running_sum double")
@@ -163,8 +172,8 @@ def _amount() -> Column:
     return F.coalesce(without_nan(F.col("price")), F.lit(0.0))
 
 
-def _expiring_scan(time: str, ttl: timedelta) -> Scan:
-    return expiring_totals(["name"], [time, "seq"], time, ttl, running_sum=Running.sum(_amount()))
+def _expiring_scan(ttl: timedelta) -> Scan:
+    return expiring_totals(["name"], ["ts", "seq"], "ts", ttl, running_sum=Running.sum(_amount()))
 
 
 def _trailing_scan(preceding: int) -> Scan:

@@ -20,7 +20,6 @@ from eventlens.operators.running import IDLE_MICROS, with_idle_time
 from eventlens.operators.streaks import DEFAULT_THRESHOLD, reaches, streaks
 from eventlens.operators.timeline import Running, Timeline
 from eventlens.sinks.delivery_log import DeliveryLog
-from eventlens.sinks.versioned_table import VersionedTable
 from eventlens.storage import Location
 from eventlens.streaming.run import Delivery
 from eventlens.streaming.state import ScanState
@@ -35,13 +34,17 @@ def of_known_users(events: DataFrame, *columns: str) -> DataFrame:
 def backfill_alerts(
     events: DataFrame, output: Location, threshold: int = DEFAULT_THRESHOLD
 ) -> DataFrame:
-    """Recompute all alerts and replace the table in ``output``, which is divided by day."""
+    """Recompute all alerts as the plain table ``alerts_by_day`` in ``output``.
+
+    A rerun swaps in a new table once that is complete. The old one is kept in ``_superseded``,
+    which Spark's readers ignore.
+    """
     alerts = user_streaks()(of_known_users(events, "ts")).where(reaches(threshold))
-    schema = "seq bigint, user_id string, ts timestamp_ntz, streak bigint, alert_date date"
-    table = VersionedTable(output, schema=schema, partition_by=["alert_date"])
     alert_date = F.col("ts").cast("date").alias("alert_date")
-    table.replace(alerts.select("seq", "user_id", "ts", "streak", alert_date))
-    return table.read()
+    dated = alerts.select("seq", "user_id", "ts", "streak", alert_date)
+    writer = dated.hint("rebalance", "alert_date").write.partitionBy("alert_date")
+    table = output.supersede("alerts_by_day", lambda to: writer.parquet(to.path))
+    return output.spark.read.schema(dated.schema).parquet(table.path)
 
 
 def episodes(events: DataFrame, min_length: int = DEFAULT_THRESHOLD) -> DataFrame:

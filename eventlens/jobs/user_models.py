@@ -55,19 +55,24 @@ def behaviour_shares(events: DataFrame, threshold: int = DEFAULT_THRESHOLD) -> D
 
 
 def segment_users(events: DataFrame, output: Location, count: int = 4) -> DataFrame:
-    """Divide the users into segments, numbered by rising abnormality, and save the means."""
-    spark = events.sparkSession
-    users = materialize(behaviour_shares(events), scratch_folder(spark, "shares"))
-    means = [F.lit(list(mean)) for mean in fit_means(users, _SHARES, count)]
-    listed = F.posexplode(F.array(*means).cast("array<array<double>>")).alias("segment", "mean")
-    VersionedTable(output).replace(spark.range(0, 1, numPartitions=1).select(listed))
-    return assign_segments(users, output)
+    """Divide the users into segments, numbered by rising abnormality, and save the model.
+
+    It holds each segment's ``mean`` over its users, and the ``centre`` that they are nearest to.
+    The two differ slightly, because fitting stops once hardly any user would change segment.
+    """
+    users = materialize(behaviour_shares(events), scratch_folder(events.sparkSession, "shares"))
+    centres = fit_means(users, _SHARES, count)
+    assigned = users.withColumn("segment", nearest_mean(_SHARES, centres))
+    listed = F.array(*(F.lit(list(centre)) for centre in centres)).cast("array<array<double>>")
+    means = assigned.groupBy("segment").agg(F.array(*map(F.avg, _SHARES)).alias("mean"))
+    VersionedTable(output).replace(means.withColumn("centre", listed[F.col("segment")]))
+    return assigned
 
 
 def assign_segments(users: DataFrame, model: Location) -> DataFrame:
     """Add the nearest saved ``segment`` to rows of :func:`behaviour_shares`."""
-    means = [tuple(row.mean) for row in sorted(VersionedTable(model).read().collect())]
-    return users.withColumn("segment", nearest_mean(_SHARES, means))
+    centres = [tuple(row.centre) for row in sorted(VersionedTable(model).read().collect())]
+    return users.withColumn("segment", nearest_mean(_SHARES, centres))
 
 
 def next_event_examples(events: DataFrame) -> DataFrame:

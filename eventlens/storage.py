@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import time
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -111,6 +112,15 @@ class Location:
             raise
         return target
 
+    def supersede(self, name: str, write: Callable[[Location], None]) -> Location:
+        """Like :meth:`publish`, but an earlier child makes way and is kept in ``_superseded``."""
+        target, tag = self / name, f"{name}-{time.time_ns()}"
+        finished = self.publish(f"_next-{tag}", write)
+        if target.exists():
+            target.move_to((self / "_superseded").make_folder() / tag)
+        finished.move_to(target)
+        return target
+
 
 class OwnedLocation(Location):
     """A location that this run created. Nothing else can be removed through the library."""

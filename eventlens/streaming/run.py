@@ -50,8 +50,7 @@ class Delivery:
     def __exit__(self, *error: object) -> None:
         with self._cleanup:
             self._threads.shutdown()
-            for write in self._side_writes:
-                write.result()
+            self.await_side_writes()
 
     def measure(self, *aggregates: Column) -> tuple:
         """Aggregate all rows, counting them in the same pass. A closing row holds only nulls."""
@@ -66,6 +65,11 @@ class Delivery:
         in_job_group = inheritable_thread_target(self.rows.sparkSession)(write)
         self._side_writes.append(self._threads.submit(in_job_group, *arguments))
 
+    def await_side_writes(self) -> None:
+        """Wait for everything that was started :meth:`alongside`."""
+        for write in self._side_writes:
+            write.result()
+
     def cache(self, rows: DataFrame) -> DataFrame:
         """Compute a result now and cache it, so that writes which run side by side share it."""
         self._cleanup.callback(rows.persist().unpersist)

@@ -48,6 +48,14 @@ class ScanState:
         delivery.alongside(self._table.replace, alive, delivery.number)
         return self._scan.output(timeline)
 
+    def expire_and_advance(self, delivery: Delivery, rows: DataFrame, keep: Column) -> DataFrame:
+        """Like :meth:`advance`, but first forget each key whose saved last row fails ``keep``."""
+        saved = self._table.read_before(delivery.number)
+        timeline = self._resume(delivery, rows, None if saved is None else saved.where(keep))
+        alive = timeline.last_rows(self._scan.depth)
+        delivery.alongside(self._table.replace, alive, delivery.number)
+        return self._scan.output(timeline)
+
     def last_delivery(self) -> int:
         """Return the number of the newest delivery in the state, or 0 if there is none."""
         return self._table.next_version() - 1

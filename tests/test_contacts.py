@@ -207,3 +207,12 @@ def test_a_country_vanishes_when_its_last_contact_leaves(run, at_both_sizes):
     logged = run.log("contact_changes").read("op string, id bigint, country string")
     changes = logged.where("id = 3")
     assert_same_rows(changes, [("+I", 3, "USA"), ("-U", 3, "USA"), ("+U", 3, "China")])
+
+
+def test_an_edit_keeps_half_surrogates_and_backslashes(spark):
+    names = [r"\ud83d", r"\\ud83d", r"\\\uDC00\n", r"\ud83d", r"🙂 \"\\"]
+    records = [f'{{"name": "{name}", "tel": 1, "addr": {{"tel": 7}}}}' for name in names]
+    table = frame(spark, [(seq, 1, data) for seq, data in enumerate(records)], "contacts")
+    edited = sorted(rows_of(contacts.with_next_tel(table).select("seq", "edited")))
+    expected = [{**json.loads(data), "tel": 2} for data in records]
+    assert [json.loads(data) for _, data in edited] == expected

@@ -114,13 +114,25 @@ def test_wall_clock_totals_expire_between_deliveries(run, ttl, last_sum):
     assert_same_rows(sums, [(1, 1.0), (2, 3.0), (3, last_sum)])
 
 
-def test_the_wall_clock_query_agrees_with_its_own_processing_times(spark, tables):
-    sums = price_running_sum_wall_clock_ttl(spark, tables)
-    processed_at = dict(rows_of(sums.select("seq", "processed_at")))
+def test_a_name_in_back_to_back_deliveries_keeps_its_total_and_an_idle_one_loses_it(run, folder):
+    deliveries = [
+        [(1, None, "busy", 1.0), (2, None, "idle", 1.0)],
+        [(3, None, "busy", 1.0)],
+        [(4, None, "busy", 1.0), (5, None, "idle", 1.0)],
+    ]
+    stream = Feed(folder / "input", "price_events").deliver(*deliveries).stream()
+    # The second delivery takes longer than a total lives.
+    pause = "java_method('java.lang.Thread', 'sleep', if(seq = 3, 2100L, 0L))"
+    slowed = stream.withColumn("pause", F.expr(pause))
+    sums = price_running.store_wall_clock_sums(slowed, run, ttl=TWO_SECONDS)
+    assert_same_rows(sums.select("seq", "running_sum"), enumerate([1.0, 1.0, 2.0, 3.0, 1.0], 1))
+
+
+def test_the_wall_clock_query_forgets_nothing_between_two_deliveries_in_a_row(spark, tables):
+    sums = price_running_sum_wall_clock_ttl(spark, tables).drop("processed_at")
     prices = sorted(stored_rows(tables, "price_events"), key=lambda row: row[0])
-    assert_same_rows(
-        sums, expiring_sums([(seq, processed_at[seq], *rest) for seq, _, *rest in prices])
-    )
+    expected = expiring_sums([(seq, at(0), *rest) for seq, _, *rest in prices])
+    assert_same_rows(sums, [(seq, name, total) for seq, name, _, total in expected])
 
 
 def test_the_fold_query_matches_a_sequential_pass(spark, tables):

@@ -43,6 +43,8 @@ def test_a_rerun_of_the_backfill_replaces_the_earlier_output(spark, folder):
     stored = streak_history.backfill_alerts(table, folder, threshold=4)
     assert_same_rows(stored, [(*row, row[2] and row[2].date()) for row in alerts_of(events, 4)])
     assert all("/alert_date=" in file for file in stored.inputFiles())
+    assert_same_rows(spark.read.parquet(folder.path), stored)
+    assert spark.read.parquet(folder.path, recursiveFileLookup=True).count() == stored.count()
     assert streak_history.backfill_alerts(table, folder, threshold=1000).isEmpty()
 
 

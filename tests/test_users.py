@@ -14,6 +14,7 @@ from eventlens.operators.components import connected_components
 from eventlens.operators.overlap import find_overlaps
 from eventlens.operators.segments import fit_means, nearest_mean
 from eventlens.plans import users as queries
+from eventlens.sinks.versioned_table import VersionedTable
 from tests.models import by_key, cut, random_user_events, with_streaks
 from tests.support import assert_same_rows, at, frame, rows_of, run_with_restart, stored_rows
 
@@ -180,6 +181,8 @@ def test_saved_means_place_new_users_beside_their_like(spark, folder):
     newcomers = frame(spark, shares, "abnormal_share double, alert_share double")
     assert_same_rows(user_models.assign_segments(newcomers, folder), known.drop("user_id"))
     assert known.select("segment").distinct().count() == 4
+    saved = VersionedTable(folder).read().selectExpr("segment", "mean[0]", "mean[1]")
+    assert_same_rows(saved, known.groupBy("segment").avg("abnormal_share", "alert_share"))
 
 
 def split_examples(events):
