@@ -42,3 +42,11 @@ def in_range_of(rows: DataFrame, column: str) -> Column:
     """Test whether ``column`` is null or lies between its least and greatest value in ``rows``."""
     least, greatest = (rows.agg(extreme(column)).scalar() for extreme in (F.min, F.max))
     return F.col(column).between(least, greatest) | F.col(column).isNull()
+
+
+def unused_name(rows: DataFrame, stem: str) -> str:
+    """Name a working column so that it clashes with none of the caller's."""
+    taken = {name.lower() for name in rows.columns}
+    while stem in taken:
+        stem += "_"
+    return stem

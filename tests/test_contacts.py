@@ -210,7 +210,7 @@ def test_a_country_vanishes_when_its_last_contact_leaves(run, at_both_sizes):
 
 
 def test_an_edit_keeps_half_surrogates_and_backslashes(spark):
-    names = [r"\ud83d", r"\\ud83d", r"\\\uDC00\n", r"\ud83d", r"🙂 \"\\"]
+    names = [r"\ud83d", r"\\ud83d", r"\\\uDC00\n", "\\" + "u005cud83d", r"🙂 \"\\"]
     records = [f'{{"name": "{name}", "tel": 1, "addr": {{"tel": 7}}}}' for name in names]
     table = frame(spark, [(seq, 1, data) for seq, data in enumerate(records)], "contacts")
     edited = sorted(rows_of(contacts.with_next_tel(table).select("seq", "edited")))
