@@ -75,11 +75,3 @@ def constant(value: Any, data_type: str) -> Column:
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once, however often ``body`` uses it."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
-def unused_name(rows: DataFrame, stem: str) -> str:
-    """Name a working column so that it clashes with none of the caller's."""
-    taken = {name.lower() for name in rows.columns}
-    while stem in taken:
-        stem += "_"
-    return stem

@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.functions.columns import join_summary
-from eventlens.llm.documents import ascii_lower, byte_length, unused_name, whole_text
-from eventlens.llm.sieve import Sieve
+from eventlens.functions.columns import join_summary, unused_name
+from eventlens.llm.documents import ascii_lower, byte_length, whole_text
+from eventlens.operators.sieve import Sieve
 from eventlens.storage import Location, materialize, scratch_folder, temporary_folder
 
 PREFIX_CHARS = 64

@@ -27,12 +27,12 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.functions.columns import join_summary
+from eventlens.functions.columns import join_summary, unused_name
 from eventlens.llm import arrays
-from eventlens.llm.documents import unused_name, whole_text
+from eventlens.llm.documents import whole_text
 from eventlens.llm.minhash import SetBlock, Similarity
-from eventlens.llm.sieve import Sieve
 from eventlens.operators.components import connected_components
+from eventlens.operators.sieve import Sieve
 from eventlens.storage import Location, materialize, scratch_folder, temporary_folder
 
 BLOCK_SHINGLES = 2**19

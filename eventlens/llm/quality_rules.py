@@ -16,7 +16,8 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.llm.documents import WORD, ascii_words, let, unused_name, whole_text
+from eventlens.functions.columns import unused_name
+from eventlens.llm.documents import WORD, ascii_words, let, whole_text
 
 # Markup and filler characters that prose rarely has.
 _SYMBOL = r"[#*$%&|<>]"

@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from eventlens.functions.columns import with_column_once
-from eventlens.llm.documents import constant, unused_name
+from eventlens.functions.columns import unused_name, with_column_once
+from eventlens.llm.documents import constant
 from eventlens.llm.numbering import number_rows
 from eventlens.storage import materialize, temporary_folder
 

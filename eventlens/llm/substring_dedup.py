@@ -25,12 +25,13 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventlens.functions.columns import unused_name
 from eventlens.llm import arrays
-from eventlens.llm.documents import byte_length, let, unused_name, whole_text
+from eventlens.llm.documents import byte_length, let, whole_text
 from eventlens.llm.minimizers import Runs, find_runs, longest_run
 from eventlens.llm.packed_records import PACKED_SCHEMA, pack, unpack
-from eventlens.llm.sieve import Sieve
 from eventlens.llm.suffix_sort import SuffixSorter
+from eventlens.operators.sieve import Sieve
 from eventlens.session import shuffle_partitions
 from eventlens.storage import materialize, scratch_folder, temporary_folder
 
