@@ -58,8 +58,10 @@ class StreakTracker:
 
     def advance(self, delivery: Delivery) -> DataFrame:
         """Return the new events with their ``streak``, and quarantine those without a user."""
-        events, has_user = self._replays.fresh_rows(delivery), F.col("user_id").isNotNull()
-        self._run.set_aside(delivery, events.where(~has_user).distinct())
+        has_user = F.col("user_id").isNotNull()
+        without_user = delivery.counter(~has_user)
+        events = self._replays.fresh_rows(delivery)
+        self._run.set_aside(delivery, events.where(~has_user).distinct(), without_user)
         return self._state.advance(delivery, events.where(has_user))
 
     def current_streaks(self) -> DataFrame:

@@ -140,8 +140,8 @@ def edit_and_filter(contacts: DataFrame, run: StreamRun, country_part: str) -> D
     log = run.log("contacts")
 
     def handle(delivery: Delivery) -> None:
-        rejected = delivery.rows.where(F.col("tel").isNull())
-        run.set_aside(delivery, rejected.select("seq", "id", "data"))
+        rejected = delivery.rows.where(F.isnull("tel")).select("seq", "id", "data")
+        run.set_aside(delivery, rejected, delivery.counter(F.isnull("tel")))
         kept = delivery.rows.where(F.col("edited").isNotNull()).withColumn("data", F.col("edited"))
         log.append(kept.select("seq", "id", "country", "tel", "data"), delivery.number)
 

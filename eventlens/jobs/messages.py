@@ -105,8 +105,9 @@ def consume_topic(messages: DataFrame, run: StreamRun, message_format: MessageFo
     offsets, table = OffsetFilter(run), run.log("rows")
 
     def handle(delivery: Delivery) -> None:
-        fresh = offsets.fresh_rows(delivery)
-        run.set_aside(delivery, fresh.where(~F.col(VALID)).select(*_POSITION, PAYLOAD).distinct())
+        invalid, fresh = delivery.counter(~F.col(VALID)), offsets.fresh_rows(delivery)
+        skipped = fresh.where(~F.col(VALID)).select(*_POSITION, PAYLOAD).distinct()
+        run.set_aside(delivery, skipped, invalid)
         table.append(fresh.where(VALID).drop(VALID, PAYLOAD).distinct(), delivery.number)
 
     run.for_each_delivery(_decoded(messages.select(*_POSITION, PAYLOAD), message_format), handle)
@@ -131,7 +132,7 @@ def relay_texts(
         batch_no = F.call_function("div", row_in_task, F.lit(batch_size))
         turn = (batch_no + F.spark_partition_id() + delivery.number) % partitions
         routed = delivery.rows.where(is_text).withColumn(TARGET_PARTITION, turn.cast("int"))
-        run.set_aside(delivery, delivery.rows.where(~is_text))
+        run.set_aside(delivery, delivery.rows.where(~is_text), delivery.counter(~is_text))
         target.publish(routed, delivery.number)
 
     run.for_each_delivery(messages, handle)
@@ -157,9 +158,9 @@ def alert_from_topic(
     published = alert_format()
 
     def handle(delivery: Delivery) -> None:
-        fresh = offsets.fresh_rows(delivery)
+        invalid, fresh = delivery.counter(~F.col(VALID)), offsets.fresh_rows(delivery)
         skipped = fresh.where(~F.col(VALID)).select(*order, PAYLOAD).distinct()
-        run.set_aside(delivery, skipped)
+        run.set_aside(delivery, skipped, invalid)
         events = fresh.where(VALID).select(*order, "user_id", "is_abnormal")
         alerts = state.advance(delivery, events).where(reaches(threshold))
         target.publish(published.encode(alerts).select(PAYLOAD), delivery.number)

@@ -33,11 +33,11 @@ def keep_indexes(
     """
     indexes = SearchIndexes(run.output / "indexes")
     index_name = entry(index_entry) if index is None else F.lit(index)
-    is_routable = F.col("index_name").isNotNull() & F.col("doc_id").isNotNull()
+    is_routable = index_name.isNotNull() & entry(id_entry).isNotNull()
 
     def handle(delivery: Delivery) -> None:
         routed = delivery.rows.withColumns({"index_name": index_name, "doc_id": entry(id_entry)})
-        run.set_aside(delivery, routed.where(~is_routable).select("seq", "doc"))
+        run.set_aside(delivery, delivery.rows.where(~is_routable), delivery.counter(~is_routable))
         indexes.upsert(routed.where(is_routable), delivery.number)
 
     run.for_each_delivery(documents.select("seq", "doc"), handle)

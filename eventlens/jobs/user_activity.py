@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from eventlens.custom.keyed import KeyedProcess
 from eventlens.custom.logic import KeyContext, SkippableLogic
 from eventlens.functions.clock import clock_of, event_micros, micros, truncated
+from eventlens.operators.sieve import Sieve
 from eventlens.operators.windows import (
     distinct_in_time,
     time_window,
@@ -35,21 +36,26 @@ def ingest_events(events: DataFrame, run: StreamRun) -> DataFrame:
     """Land events, in any order, in a table by day, and count what became of them.
 
     Copies of a row share its date and its seq, so they are looked for only in the days and the
-    range that a delivery touches. The table itself is the memory; the stream holds no ids.
+    range that a delivery touches. Of those rows, only the ones that pass a bitmap of the delivery's
+    seq values are shuffled. The table itself is the memory; the stream holds no ids.
     """
     stored = DeliveryLog(run.output / "events", partition_by=["event_date"])
     status = F.when(F.col("user_id").isNull(), "no_user").when(F.col("ts").isNull(), "no_time")
 
     def handle(delivery: Delivery) -> None:
-        day = F.unix_date("event_date")
-        days, first, last = delivery.measure(F.collect_set(day), F.min("seq"), F.max("seq"))
+        day, seq, faulty = F.unix_date("event_date"), F.col("seq"), F.isnotnull("status")
+        rejected = delivery.counter(faulty)
+        days, first, last = delivery.measure(F.collect_set(day), F.min(seq), F.max(seq))
+        sieve = Sieve(delivery.rows, seq, delivery.scratch()) if delivery.number > 1 else None
 
         def not_yet_in(earlier: DataFrame, rows: DataFrame) -> DataFrame:
-            candidates = earlier.where(F.col("seq").between(F.lit(first), F.lit(last)))
+            if sieve is None:
+                return rows.distinct()
+            candidates = sieve.keep(earlier.where(seq.between(F.lit(first), F.lit(last))), seq)
             return rows.distinct().join(candidates, "seq", "left_anti")
 
         set_aside = run.quarantine.read(_REJECTED_SCHEMA, before=delivery.number)
-        run.set_aside(delivery, not_yet_in(set_aside, delivery.rows.dropna(subset=["status"])))
+        run.set_aside(delivery, not_yet_in(set_aside, delivery.rows.where(faulty)), rejected)
         landed = stored.read(_STORED_SCHEMA, before=delivery.number)
         clean = delivery.rows.where(F.col("status").isNull()).drop("status")
         stored.append(not_yet_in(landed.where(day.isin(days)), clean), delivery.number)

@@ -16,10 +16,11 @@ from eventlens.storage import Location, OwnedLocation
 # Below this size, writing a table again is cheaper than finding the keys that changed.
 MAX_REWRITE_BYTES = "spark.eventlens.maxRewriteBytes"
 _DEFAULT_MAX_REWRITE_BYTES = 32 * 2**20
-_MAX_LIVE_VERSIONS = 12
+# A version is merged with the newer ones once they are this many times its size.
+_MERGE_RATIO = 3
 
 _WHOLE = "whole"
-_CHANGES = "changes"
+_CHANGES_SINCE = "since"
 _VERSION = "_version"
 
 
@@ -89,14 +90,15 @@ class VersionedTable:
     def revise(self, version: int, touched: DataFrame) -> Revision:
         """Begin a version that changes the keys found in ``touched``.
 
-        Usually only those keys are fetched and written. A table that is small, or that has
-        gathered many partial versions, is handed over and written whole.
+        Usually only those keys are fetched and written. Versions that the newer ones have outgrown
+        are handed over too, and are replaced by this one. A row is thus written again only as often
+        as the changes after it multiply, whatever the number of versions. A small table is always
+        handed over and written whole.
         """
         live = self._live_versions(before=version)
-        if not (live and self.keys) or len(live) >= _MAX_LIVE_VERSIONS or self.is_small(version):
-            stored, kind = (self._current(live) if live else None), _WHOLE
-        else:
-            stored, kind = self._current(live, touched), _CHANGES
+        kept = 0 if not self.keys or self.is_small(version) else _not_outgrown(live)
+        kind = f"{_CHANGES_SINCE}-{_number(live[kept - 1])}" if kept else _WHOLE
+        stored = self._current(live, touched, kept) if live else None
         return Revision(stored, lambda rows: self._publish(rows, version, kind))
 
     def merge(self, changes: DataFrame, version: int, /, **combined: Column) -> None:
@@ -115,11 +117,11 @@ class VersionedTable:
         revision.commit(winners.select(*self.keys, "_winner.*"))
 
     def _live_versions(self, before: int | None = None) -> list[Location]:
-        """List the newest whole version and the partial ones after it."""
+        """List the versions that no later one replaces, oldest first."""
         live: list[Location] = []
         for version in self.folder.children():
             if before is None or _number(version) < before:
-                live = [version] if version.name.endswith(_WHOLE) else [*live, version]
+                live = [*(each for each in live if _number(each) <= _basis(version)), version]
         return live
 
     def _scan(self, version: Location) -> DataFrame:
@@ -131,13 +133,17 @@ class VersionedTable:
         parts = [self._scan(each).withColumn(_VERSION, F.lit(_number(each))) for each in live]
         return reduce(DataFrame.unionByName, parts)
 
-    def _current(self, live: list[Location], touched: DataFrame | None = None) -> DataFrame:
-        rows = self._stack(live)
-        if touched is not None:
+    def _current(
+        self, live: list[Location], touched: DataFrame | None = None, kept: int = 0
+    ) -> DataFrame:
+        """Resolve the versions. From the first ``kept`` ones, take only the ``touched`` keys."""
+        rows = self._stack(live[kept:]) if live[kept:] else None
+        if kept:
+            older = self._stack(live[:kept])
             if self._rising:
-                rows = rows.where(in_range_of(touched, self._rising))
+                older = older.where(in_range_of(touched, self._rising))
             wanted = touched.select(*self.keys).distinct()
-            rows = join_on_keys(rows, wanted, self.keys, "left_semi")
+            rows = union_with(join_on_keys(older, wanted, self.keys, "left_semi"), rows)
         if len(live) > 1:
             age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc(_VERSION)))
             rows = rows.withColumn(_VERSION, age).where(F.col(_VERSION) == 1)
@@ -154,15 +160,26 @@ class VersionedTable:
         published = self.folder.publish(name, lambda to: writer.parquet(to.path))
         if published:
             self._written.append(published)
-        if published and kind == _WHOLE:
             self._discard_superseded(version)
 
     def _discard_superseded(self, version: int) -> None:
         """Remove own versions that neither readers nor a repeat of ``version`` still need."""
-        needed = self._live_versions(before=version)
-        oldest_needed = _number(needed[0]) if needed else version
-        while _number(self._written[0]) < oldest_needed:
-            self._written.pop(0).discard()
+        needed = {version, *map(_number, self._live_versions(before=version))}
+        for superseded in [each for each in self._written if _number(each) not in needed]:
+            self._written.remove(superseded)
+            superseded.discard()
+
+
+def _not_outgrown(live: list[Location]) -> int:
+    """Count the oldest versions that are still large beside all that came after them."""
+    sizes = [version.size() for version in live]
+    outgrown = (n for n, size in enumerate(sizes) if _MERGE_RATIO * size <= sum(sizes[n + 1 :]))
+    return next(outgrown, len(live))
+
+
+def _basis(version: Location) -> int:
+    """Return the number of the version that this one holds the changes since, or -1."""
+    return -1 if version.name.endswith(_WHOLE) else int(version.name.rpartition("-")[2])
 
 
 def _number(version: Location) -> int:

@@ -39,7 +39,8 @@ class Delivery:
         self._cleanup = ExitStack()
         self._threads = ThreadPoolExecutor()
         self._side_writes: list[Future] = []
-        self._counts: tuple[int, int] | None = None
+        self._counters = [F.count("*"), F.count_if(is_closing(rows))]
+        self._counts: tuple[int, ...] = ()
         self._received = rows.persist()
         self._cleanup.callback(rows.unpersist)
         self.rows = rows.where(~is_closing(rows)).drop(END_OF_INPUT)
@@ -54,10 +55,15 @@ class Delivery:
 
     def measure(self, *aggregates: Column) -> tuple:
         """Aggregate all rows, counting them in the same pass. A closing row holds only nulls."""
-        counts = F.count("*"), F.count_if(is_closing(self._received))
-        measured = self._received.agg(*counts, *aggregates).first()
-        self._counts = measured[:2]
-        return measured[2:]
+        measured = self._received.agg(*self._counters, *aggregates).first()
+        self._counts = measured[: len(self._counters)]
+        return measured[len(self._counters) :]
+
+    def counter(self, condition: Column) -> Callable[[], int]:
+        """Have the next pass over the rows count those that match, and return a way to ask."""
+        place = len(self._counters)
+        self._counters.append(F.count_if(condition & ~is_closing(self._received)))
+        return lambda: self._count_once()[place]
 
     def alongside(self, write: Callable[..., None], *arguments: object) -> None:
         """Start a write that nothing in this delivery reads. The delivery fails if it does."""
@@ -90,9 +96,9 @@ class Delivery:
         """Whether this delivery closes its feed."""
         return self._count_once()[1] > 0
 
-    def _count_once(self) -> tuple[int, int]:
-        """Count all rows and the closing ones, which also fills the cache."""
-        if self._counts is None:
+    def _count_once(self) -> tuple[int, ...]:
+        """Count all rows, the closing ones and any others, which also fills the cache."""
+        if len(self._counts) < len(self._counters):
             self.measure()
         return self._counts
 
@@ -135,9 +141,10 @@ class StreamRun:
         """The output for rows that the job cannot use."""
         return self.log("quarantine")
 
-    def set_aside(self, delivery: Delivery, rows: DataFrame) -> None:
-        """Put rows of a delivery into the quarantine."""
-        delivery.alongside(self.quarantine.append, rows, delivery.number)
+    def set_aside(self, delivery: Delivery, rows: DataFrame, count: Callable[[], int]) -> None:
+        """Put rows of a delivery into the quarantine, unless its ``counter`` found none such."""
+        if count():
+            delivery.alongside(self.quarantine.append, rows, delivery.number)
 
     def for_each_delivery(self, stream: DataFrame, handle: Callable[[Delivery], None]) -> None:
         """Hand over each micro-batch of a stream that has no stateful operator of its own."""

@@ -233,3 +233,10 @@ def test_the_checkpoint_query_reports_every_delivery(spark, tables):
     history = alert_job_checkpoints(spark, tables)
     checks = history.selectExpr("delivery", "completed AND duration_ms > 0 AND state_bytes > 0")
     assert_same_rows(checks, [(1, True), (2, True)])
+
+
+def test_side_outputs_without_rows_are_not_written(run):
+    deliveries = [[(1, at(0), "a", True)], [(2, at(1), None, True)], [(3, at(2), "a", True)]]
+    run_with_restart(alerts.raise_alerts, run, "user_events", deliveries)
+    assert [each.name for each in run.quarantine.folder.children()] == ["delivery=0000000002"]
+    assert not run.log("replays").folder.exists()

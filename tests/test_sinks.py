@@ -49,17 +49,22 @@ def test_a_failed_side_write_fails_its_delivery(spark):
         delivery.alongside(fail)
 
 
-def test_merging_writes_only_changed_keys_and_compacts_now_and_then(spark, folder, as_if_large):
+def test_untouched_rows_are_not_written_again_however_many_deliveries_follow(
+    spark, folder, as_if_large
+):
     table = VersionedTable(folder, ["key"], PAIRS)
-    table.merge(frame(spark, [("rare", 5), (None, 1)], PAIRS), 1, value=F.sum("value"))
-    for version in [*range(2, 15), 14, 3]:
-        table.merge(frame(spark, [(None, 1)], PAIRS), version, value=F.sum("value"))
-
-    assert_same_rows(table.read(), [("rare", 5), (None, 14)])
-    assert_same_rows(table.read_before(14), [("rare", 5), (None, 13)])
-    whole, changes = folder.children()[-2:]
-    assert spark.read.parquet(whole.path).count() == 2
-    assert spark.read.parquet(changes.path).count() == 1
+    untouched = spark.range(5000).selectExpr("md5(string(id)) AS key", "id AS value")
+    table.merge(untouched, 1, value=F.sum("value"))
+    for version in [*range(2, 16), 15, 3]:
+        changes = frame(spark, [(None, 1), (f"new {version}", 0)], PAIRS)
+        table.merge(changes, version, value=F.sum("value"))
+
+    added = [(f"new {version}", 0) for version in range(2, 16)]
+    assert_same_rows(table.read(), [*rows_of(untouched), *added, (None, 14)])
+    assert_same_rows(table.read_before(15), [*rows_of(untouched), *added[:-1], (None, 13)])
+    first, *later = folder.children()
+    assert first.name == "0000000001-whole" and len(later) < 10
+    assert spark.read.parquet(*(version.path for version in later)).count() < 40
 
 
 def test_only_versions_written_in_the_same_run_are_cleared_away(spark, folder):
