@@ -172,6 +172,7 @@ COMMANDS = {
     "users-next-event": Command(user_models.evaluate_next_event_model, "user_events"),
     "prices-windows": Command(price_windows.store_window_totals, "price_events"),
     "prices-sessions": Command(price_windows.store_session_totals, "price_events"),
+    "prices-moves": Command(price_windows.store_price_moves, "price_events"),
     "prices-dedup": Command(price_windows.drop_resends, "price_events"),
     "prices-quantiles": Command(price_windows.estimate_hourly_quantiles, "price_events"),
     "prices-burstiest": Command(price_windows.rank_burstiest_names, "price_events"),
@@ -187,6 +188,7 @@ COMMANDS = {
     "prices-delays": Command(late_data.sweep_price_delays, "price_events"),
     "ticks-windows": Command(ticks.write_window_counts, "ticks"),
     "ticks-sessions": Command(ticks.write_session_counts, "ticks"),
+    "ticks-rhythms": Command(ticks.store_session_rhythms, "ticks"),
     "ticks-drop-late": Command(late_data.count_ticks_dropping_late, "ticks"),
     "greetings-count-windows": Command(greetings.write_count_window_sums, "greetings"),
     "greetings-reduce": Command(greetings.store_reduced_greetings, "greetings"),

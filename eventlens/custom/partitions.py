@@ -1,13 +1,15 @@
-"""The one place where rows cross into Python: as Arrow batches, unpacked into tuples."""
+"""The one place where rows cross into Python: as Arrow batches, seen as tuples or arrays."""
 
 from __future__ import annotations
 
 from collections import namedtuple
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import groupby, islice
+from itertools import groupby, islice, pairwise
 from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -24,17 +26,7 @@ def map_partitions(
     schema: StructType | str,
 ) -> DataFrame:
     """Stream each partition through ``transform``, holding one batch in memory at a time."""
-    schema = _parsed(schema).toNullable()
-    arrow_schema = to_arrow_schema(schema)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        results = iter(transform(_tuples(batches)))
-        while chunk := list(islice(results, _OUTPUT_BATCH_ROWS)):
-            columns = zip(zip(*chunk, strict=True), arrow_schema, strict=True)
-            arrays = [pa.array(values, field.type) for values, field in columns]
-            yield pa.RecordBatch.from_arrays(arrays, schema=arrow_schema)
-
-    return rows.mapInArrow(run, schema)
+    return _map_batches(rows, lambda batches: transform(_tuples(batches)), schema)
 
 
 def map_groups(
@@ -58,15 +50,59 @@ def map_groups(
             for result in transform(key, map(values_of, members)):
                 yield (*key, *result)
 
-    group = keys or [F.lit("all rows")]
-    # Adaptive execution sizes partitions for the JVM's speed, so the count is fixed here.
-    grouped = (
-        rows.repartition(shuffle_partitions(rows.sparkSession), *group)
-        .sortWithinPartitions(*group, *order)
-        .select(*keys, *(F.col(name).alias(f"_value_{name}") for name in columns))
-    )
-    key_fields = grouped.schema[: len(keys)]
-    return map_partitions(grouped, run, StructType([*key_fields, *_parsed(schema)]))
+    return map_partitions(_grouped(rows, keys, columns, order), run, _keyed(rows, keys, schema))
+
+
+def map_group_arrays(
+    rows: DataFrame,
+    keys: Sequence[str],
+    columns: Sequence[str],
+    transform: Callable[[tuple, tuple], Iterable[tuple]],
+    schema: str,
+    order: Sequence[Column | str] = (),
+) -> DataFrame:
+    """Like :func:`map_groups`, but the values are a named tuple of one numpy array per column.
+
+    The arrays are read-only slices of Arrow batches, so no Python runs per row. Null numbers become
+    NaN, which turns a column of integers into floats.
+    """
+    make_columns, width = record_maker(columns), len(keys)
+
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, list[np.ndarray]]]:
+        for batch in batches:
+            starts = _group_starts(batch.columns[:width], len(batch))
+            names = _tuples([batch.select(range(width)).take(starts)])
+            yield from zip(names, _slices(batch.columns[width:], np.append(starts, len(batch))))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for key, parts in groupby(pieces(batches), itemgetter(0)):
+            first, *more = map(itemgetter(1), parts)
+            arrays = map(np.concatenate, zip(first, *more)) if more else first
+            for result in transform(key, make_columns(arrays)):
+                yield (*key, *result)
+
+    return _map_batches(_grouped(rows, keys, columns, order), run, _keyed(rows, keys, schema))
+
+
+def map_list_arrays(
+    rows: DataFrame,
+    keys: Sequence[str],
+    records: str,
+    transform: Callable[[tuple, tuple], Iterable[tuple]],
+    schema: str,
+) -> DataFrame:
+    """Like :func:`map_group_arrays` for rows that each hold a group, as a list of ``records``."""
+    make_columns = record_maker(rows.schema[records].dataType.elementType.names)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for batch in batches:
+            lists = batch[records]
+            groups = _slices(lists.values.flatten(), lists.offsets.to_numpy())
+            for key, arrays in zip(_tuples([batch.drop_columns(records)]), groups):
+                for result in transform(key, make_columns(arrays)):
+                    yield (*key, *result)
+
+    return _map_batches(rows.select(*keys, records), run, _keyed(rows, keys, schema))
 
 
 def record_maker(columns: Sequence[str]) -> Callable[[Iterable], tuple]:
@@ -88,10 +124,56 @@ def column_values(column: pa.Array) -> list:
     return column.to_pylist()
 
 
+def _map_batches(
+    rows: DataFrame,
+    transform: Callable[[Iterator[pa.RecordBatch]], Iterable[tuple]],
+    schema: StructType | str,
+) -> DataFrame:
+    schema = _parsed(schema).toNullable()
+    arrow_schema = to_arrow_schema(schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        results = iter(transform(batches))
+        while chunk := list(islice(results, _OUTPUT_BATCH_ROWS)):
+            columns = zip(zip(*chunk, strict=True), arrow_schema, strict=True)
+            arrays = [pa.array(values, field.type) for values, field in columns]
+            yield pa.RecordBatch.from_arrays(arrays, schema=arrow_schema)
+
+    return rows.mapInArrow(run, schema)
+
+
+def _grouped(
+    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], order: Sequence[Column | str]
+) -> DataFrame:
+    group = keys or [F.lit("all rows")]
+    # Adaptive execution sizes partitions for the JVM's speed, so the count is fixed here.
+    return (
+        rows.repartition(shuffle_partitions(rows.sparkSession), *group)
+        .sortWithinPartitions(*group, *order)
+        .select(*keys, *(F.col(name).alias(f"_value_{name}") for name in columns))
+    )
+
+
+def _keyed(rows: DataFrame, keys: Sequence[str], schema: StructType | str) -> StructType:
+    return StructType([*(rows.schema[key] for key in keys), *_parsed(schema)])
+
+
+def _group_starts(keys: Sequence[pa.Array], length: int) -> np.ndarray:
+    is_start = np.arange(length) == 0
+    for key in keys:
+        is_start[pc.run_end_encode(key).run_ends.to_numpy()[:-1]] = True
+    return np.flatnonzero(is_start)
+
+
+def _slices(columns: Sequence[pa.Array], bounds: np.ndarray) -> Iterator[list[np.ndarray]]:
+    arrays = [column.to_numpy(zero_copy_only=False) for column in columns]
+    return ([array[start:stop] for array in arrays] for start, stop in pairwise(bounds.tolist()))
+
+
 def _parsed(schema: StructType | str) -> StructType:
     return StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
 
-def _tuples(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+def _tuples(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
     for batch in batches:
         yield from zip(*map(column_values, batch.columns), strict=True)

@@ -1,4 +1,8 @@
-"""A caller's logic on single rows. It works on tables and streams and needs no shuffle."""
+"""A caller's logic on single rows. It works on tables and streams and needs no shuffle.
+
+These helpers are for code that takes one value or record at a time. Code that can take a whole
+column is faster as a column expression, or else with ``F.arrow_udf`` or ``mapInArrow``.
+"""
 
 from __future__ import annotations
 

@@ -1,14 +1,14 @@
-"""A caller's logic over all rows of a tumbling or sliding window.
+"""A caller's logic over all rows of a time window, a session or a count window.
 
-Such logic cannot be merged from parts, so one task sees one key's rows of one window. Spark sorts
-them, spilling if need be, and the logic reads them from an iterator. Where the logic can be
-merged, :mod:`eventlens.custom.aggregates` also divides a single window among tasks.
+Such logic cannot be merged from parts, so one task sees one key's rows of one window, while the
+key's other windows go to other tasks. It gets them in order, as a named tuple of one numpy array
+per column, in which a null number is NaN. Where the logic can be merged,
+:mod:`eventlens.custom.aggregates` also divides a single window among tasks.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 from typing import Any, NamedTuple
@@ -17,11 +17,17 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.custom.partitions import map_groups, record_maker
+from eventlens.custom.partitions import map_group_arrays, map_list_arrays
 from eventlens.functions.clock import clock_of, event_micros, micros
-from eventlens.operators.windows import window_starts
+from eventlens.functions.columns import union_with
+from eventlens.operators.running import running_totals
+from eventlens.operators.timeline import Running, Scan
+from eventlens.operators.windows import NO_DISORDER, session_windows, window_starts
 
 _START = "_window_start"
+_RECORDS = "_records"
+_POSITION = "_position"
+_BOUNDS = ("window_start", "window_end")
 
 
 class KeyedWindow(NamedTuple):
@@ -32,11 +38,14 @@ class KeyedWindow(NamedTuple):
     end: Any
 
 
+WindowFunction = Callable[[KeyedWindow, tuple], Iterable[tuple]]
+
+
 @dataclass(frozen=True)
 class WindowLogic:
-    """Calls ``function(window, records)`` once per key and window, with the records in ``order``.
+    """Calls ``function(window, rows)`` once per key and tumbling or sliding window.
 
-    Records are named tuples of ``columns``. The output has the keys, ``window_start``,
+    ``rows`` holds the ``columns`` in ``order``. The output has the keys, ``window_start``,
     ``window_end`` and the yielded tuples as the columns of ``schema``.
     """
 
@@ -44,7 +53,7 @@ class WindowLogic:
     time: str
     size: timedelta
     columns: Sequence[str]
-    function: Callable[[KeyedWindow, Iterator[tuple]], Iterable[tuple]]
+    function: WindowFunction
     schema: str
     order: Sequence[str] = ()
     slide: timedelta | None = None
@@ -69,26 +78,94 @@ class WindowLogic:
             "window_start": clock.from_micros(F.col(_START)),
             "window_end": clock.from_micros(F.col(_START) + micros(self.size)),
         }
-        function, make_record = self.function, record_maker(self.columns)
+        windowed, groups = assigned.withColumns(bounds), [*self.keys, *bounds]
+        call = _with_window(self.function)
+        return map_group_arrays(windowed, groups, self.columns, call, self.schema, self.order)
 
-        def call(group: tuple, values: Iterator[tuple]) -> Iterable[tuple]:
-            return function(KeyedWindow(group[:-2], *group[-2:]), map(make_record, values))
 
-        windowed, groups = assigned.withColumns(bounds), [*self.keys, *bounds]
-        return map_groups(windowed, groups, self.columns, call, self.schema, self.order)
+@dataclass(frozen=True)
+class SessionLogic:
+    """Like :class:`WindowLogic` for sessions, which end at a pause of more than ``gap``.
 
+    ``rows`` holds ``time`` and then the ``columns``, and is sorted by them. On a stream, open
+    sessions wait in Spark's state store until the watermark has passed them.
+    """
+
+    keys: Sequence[str]
+    time: str
+    gap: timedelta
+    columns: Sequence[str]
+    function: WindowFunction
+    schema: str
+
+    def __call__(self, rows: DataFrame, delay: timedelta = NO_DISORDER) -> DataFrame:
+        gathered = {_RECORDS: F.sort_array(F.collect_list(F.struct(self.time, *self.columns)))}
+        sessions = session_windows(rows, self.keys, self.time, gathered, gap=self.gap, delay=delay)
+        call = _with_window(self.function)
+        return map_list_arrays(sessions, [*self.keys, *_BOUNDS], _RECORDS, call, self.schema)
+
+
+@dataclass(frozen=True)
+class CountWindowLogic:
+    """Calls ``function(key, rows)`` for every ``size`` consecutive rows of a key.
+
+    ``rows`` holds the columns of ``order`` and then the ``columns``. The output has the keys,
+    ``window_no`` from 0 and the yielded tuples as the columns of ``schema``.
+    """
 
-def over_values(
-    aggregate: Callable[[np.ndarray], float],
-) -> Callable[[KeyedWindow, Iterator[tuple]], Iterable[tuple]]:
+    keys: Sequence[str]
+    order: Sequence[str]
+    size: int
+    columns: Sequence[str]
+    function: Callable[[tuple, tuple], Iterable[tuple]]
+    schema: str
+
+    def __post_init__(self) -> None:
+        if self.size < 1:
+            raise ValueError(f"a count window needs at least 1 row, not {self.size}")
+
+    def __call__(self, rows: DataFrame) -> DataFrame:
+        return self.apply(self.gather(self.numbering()(rows)))
+
+    def numbering(self) -> Scan:
+        """Return the scan that counts each key's rows."""
+        return running_totals(self.keys, self.order, **{_POSITION: Running.count()})
+
+    def gather(self, numbered: DataFrame, begun: DataFrame | None = None) -> DataFrame:
+        """Make one row of each window, going on from the :meth:`unfinished` ones in ``begun``."""
+        window_no = F.call_function("div", F.col(_POSITION) - 1, F.lit(self.size))
+        record = F.array(F.struct(*self.order, *self.columns))
+        parts = numbered.select(*self.keys, window_no.alias("window_no"), record.alias(_RECORDS))
+        records = F.sort_array(F.flatten(F.collect_list(_RECORDS))).alias(_RECORDS)
+        return union_with(parts, begun).groupBy(*self.keys, "window_no").agg(records)
+
+    def unfinished(self, windows: DataFrame) -> DataFrame:
+        """Keep the gathered windows that still lack rows."""
+        return windows.where(F.size(_RECORDS) < self.size)
+
+    def apply(self, windows: DataFrame) -> DataFrame:
+        """Call the function on the gathered windows that are full."""
+        full, function = windows.where(F.size(_RECORDS) == self.size), self.function
+
+        def call(group: tuple, rows: tuple) -> Iterable[tuple]:
+            return function(group[:-1], rows)
+
+        return map_list_arrays(full, [*self.keys, "window_no"], _RECORDS, call, self.schema)
+
+
+def over_values(aggregate: Callable[[np.ndarray], float]) -> WindowFunction:
     """Adapt a function of a numpy array to a :class:`WindowLogic` with one numeric column.
 
     Nulls and NaNs are left out, and a window that has nothing else gives null.
     """
 
-    def function(window: KeyedWindow, records: Iterator[tuple]) -> Iterable[tuple]:
-        numbers = (value for (value,) in records if value is not None and not math.isnan(value))
-        values = np.fromiter(numbers, np.float64)
+    def function(window: KeyedWindow, rows: tuple) -> Iterable[tuple]:
+        (column,) = rows
+        values = column[~np.isnan(column)].astype(np.float64)
         yield (float(aggregate(values)) if values.size else None,)
 
     return function
+
+
+def _with_window(function: WindowFunction) -> Callable[[tuple, tuple], Iterable[tuple]]:
+    return lambda group, rows: function(KeyedWindow(group[:-2], *group[-2:]), rows)

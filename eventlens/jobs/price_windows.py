@@ -6,15 +6,14 @@ run write a stream's result. Rows without a time are skipped, and null or NaN pr
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable
 from datetime import timedelta
-from math import isfinite
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.custom.windows import KeyedWindow, WindowLogic, over_values
+from eventlens.custom.windows import CountWindowLogic, KeyedWindow, WindowLogic, over_values
 from eventlens.functions.clock import clock_of, event_micros
 from eventlens.functions.numbers import is_finite, without_nan
 from eventlens.jobs.contacts import contact_fields
@@ -28,10 +27,12 @@ from eventlens.operators.windows import (
     with_event_time,
 )
 from eventlens.sinks.declared_table import DeclaredTable
+from eventlens.sinks.versioned_table import VersionedTable
 from eventlens.sources.feeds import keep_where
-from eventlens.storage import materialize, temporary_folder
+from eventlens.sources.tables import refreshed
 from eventlens.streaming.reorder import ReorderBuffer
 from eventlens.streaming.run import Delivery, StreamRun
+from eventlens.streaming.state import ScanState
 
 WINDOW = timedelta(seconds=5)
 SLIDE = timedelta(seconds=2)
@@ -107,9 +108,8 @@ def price_summary(size: timedelta = _MINUTE) -> WindowLogic:
     return WindowLogic(["name"], "ts", size, ["price"], _summarize, schema, order=["ts", "seq"])
 
 
-def _summarize(window: KeyedWindow, records: Iterator[tuple]) -> Iterable[tuple]:
-    finite = (price for (price,) in records if price is not None and isfinite(price))
-    prices = np.fromiter(finite, np.float64)
+def _summarize(window: KeyedWindow, rows: tuple) -> Iterable[tuple]:
+    prices = rows.price[np.isfinite(rows.price)].astype(np.float64)
     if prices.size:
         opening, closing, middle = prices[0], prices[-1], prices.size // 2
         prices.sort()
@@ -131,6 +131,35 @@ def store_window_logic(
     return table.read()
 
 
+def price_move(key: tuple, rows: tuple) -> Iterable[tuple]:
+    """Report a count window's first and last seq and its change of price, unless that is zero."""
+    change = float(rows.price[-1]) - float(rows.price[0])
+    if change:
+        yield rows.seq[0], rows.seq[-1], change
+
+
+def store_price_moves(prices: DataFrame, run: StreamRun, size: int = 2) -> DataFrame:
+    """Append each run of ``size`` finite prices of a name within which the price moved."""
+    schema = "first_seq bigint, last_seq bigint, price_change double"
+    logic = CountWindowLogic(["name"], ["seq"], size, ["price"], price_move, schema)
+    return store_count_window_logic(finite_prices(prices), run, logic)
+
+
+def store_count_window_logic(rows: DataFrame, run: StreamRun, logic: CountWindowLogic) -> DataFrame:
+    """Apply ``logic`` to each count window once it is full. Unfinished ones wait in the state."""
+    counts, log = ScanState(run.state("counts"), logic.numbering()), run.log("windows")
+    waiting = VersionedTable(run.state("unfinished"))
+
+    def handle(delivery: Delivery) -> None:
+        numbered = counts.advance(delivery, delivery.rows)
+        windows = delivery.cache(logic.gather(numbered, waiting.read_before(delivery.number)))
+        delivery.alongside(waiting.replace, logic.unfinished(windows), delivery.number)
+        log.append(logic.apply(windows), delivery.number)
+
+    run.for_each_delivery(rows, handle)
+    return log.read(f"{rows.select(*logic.keys).schema.toDDL()}, window_no bigint, {logic.schema}")
+
+
 def drop_resends(prices: DataFrame, run: StreamRun, delay: timedelta = DISORDER) -> DataFrame:
     """Append each distinct time, name and price once, and forget it when the watermark passes."""
     # Adding zero turns -0.0 into 0.0, which the state store would otherwise tell apart.
@@ -188,21 +217,20 @@ def total_by_country(
 ) -> DataFrame:
     """Append hourly totals per payer's country, taken from the newest contact of that name.
 
-    Names are totalled before the join, so a busy payer reaches it as one row per hour.
+    Names are totalled before the join, so a busy payer reaches it as one row per hour. The contacts
+    are read anew whenever hours close, so a job that keeps polling learns of new payers.
     """
     figures = {"event_count": F.count("*"), "total_price": total_price()}
     named = keep_where(prices, F.col("name").isNotNull())
     per_name = time_windows(named, ["name"], "ts", figures, size=_HOUR, delay=delay)
-    versions = contact_fields(contacts).select("name", "seq", "country").dropna(subset=["name"])
     schema = "country string, hour_start timestamp_ntz, event_count bigint, total_price double"
     table = DeclaredTable(run.output, "country_totals", schema)
 
-    with temporary_folder(prices.sparkSession, "payers") as folder:
-        payers = materialize(latest_per_key(versions, ["name"], "seq").drop("seq"), folder)
-
-        def handle(closed: Delivery) -> None:
-            located = closed.rows.join(payers, "name").groupBy("country", "window_start")
-            table.insert_once(located.agg(*map(F.sum, figures)), closed.number)
+    def handle(closed: Delivery) -> None:
+        versions = contact_fields(refreshed(contacts)).select("name", "seq", "country")
+        payers = latest_per_key(versions.dropna(subset=["name"]), ["name"], "seq")
+        located = closed.rows.join(payers, "name").groupBy("country", "window_start")
+        table.insert_once(located.agg(*map(F.sum, figures)), closed.number)
 
-        run.for_each_result(per_name, handle)
+    run.for_each_result(per_name, handle)
     return table.read()

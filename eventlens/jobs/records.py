@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.custom.rows import column_function, map_rows
+from eventlens.custom.rows import map_rows
 from eventlens.sinks.declared_table import DeclaredTable
 from eventlens.storage import Location
 from eventlens.streaming.run import Delivery, StreamRun
@@ -38,11 +38,6 @@ def route_to_tables(
     return reduce(DataFrame.union, contents)
 
 
-def text_length(text: str | None) -> int | None:
-    """Column logic: count a text's code points."""
-    return None if text is None else len(text)
-
-
 def id_plus_length(record: tuple) -> tuple:
     """Row logic: append the sum of id and length, or None if it is unknown or beyond 64 bits."""
     total = None if None in record else record.id + record.data_length
@@ -52,11 +47,11 @@ def id_plus_length(record: tuple) -> tuple:
 def store_measured_records(
     records: DataFrame,
     output: Location,
-    measure: Callable[[str | None], int | None] = text_length,
+    measure: Callable[[Column], Column] = F.length,
     combine: Callable[[tuple], tuple] = id_plus_length,
 ) -> DataFrame:
-    """Apply ``measure`` to each text and ``combine`` to each row, and append to a table."""
-    length = column_function(measure, "bigint")(F.col("data")).alias("data_length")
+    """Apply ``measure`` to the column of texts and ``combine`` to each row, and append to a table."""
+    length = measure(F.col("data")).cast("long").alias("data_length")
     table = DeclaredTable(output, "measured_records", _MEASURED_SCHEMA)
     table.insert(map_rows(records.select("id", length), combine, _MEASURED_SCHEMA))
     return table.read()

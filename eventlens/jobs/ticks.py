@@ -6,11 +6,14 @@ put a stream's windows into text files, one line of JSON each.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import timedelta
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventlens.custom.windows import KeyedWindow, SessionLogic
 from eventlens.formats.lines import from_json_lines, to_json_lines
 from eventlens.operators.windows import session_windows, time_windows
 from eventlens.streaming.run import StreamRun
@@ -48,6 +51,24 @@ def write_session_counts(
     return _write_lines(session_counts(ticks, gap), run)
 
 
+def rhythm(session: KeyedWindow, rows: tuple) -> Iterable[tuple]:
+    """Count a session's ticks and find the median time from one to the next, if there are two."""
+    steps = np.sort(rows.ts_ms[1:] - rows.ts_ms[:-1])
+    middle = steps.size // 2
+    yield steps.size + 1, (steps[middle] + steps[-middle - 1]) / 2 if steps.size else None
+
+
+def session_rhythms(ticks: DataFrame, gap: timedelta = WINDOW) -> DataFrame:
+    """Apply :func:`rhythm` to each session."""
+    schema = "tick_count bigint, median_step_ms double"
+    return SessionLogic(["tick_key"], "ts_ms", gap, [], rhythm, schema)(ticks)
+
+
+def store_session_rhythms(ticks: DataFrame, run: StreamRun, gap: timedelta = WINDOW) -> DataFrame:
+    """Append each session's tick count and the median time between its ticks, once it closes."""
+    return run.append_to_files(session_rhythms(ticks, gap), "sessions")
+
+
 def _write_lines(windows: DataFrame, run: StreamRun) -> DataFrame:
     lines = run.append_to_files(to_json_lines(windows), "windows", "text")
     return from_json_lines(lines, windows.schema)

@@ -105,6 +105,24 @@ FROM prices WHERE isfinite(price) GROUP BY name, window_start
 """
 
 
+def price_count_window_custom_moves(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Give a caller's logic every two payments of a name, here to report where the price moved."""
+    with replayed(read_table(spark, sf_dir, "price_events").drop("ts"), "seq") as prices:
+        return price_windows.store_price_moves(prices, StreamRun.in_scratch(spark), size=2)
+
+
+PRICE_MOVES_SQL = """
+WITH placed AS (
+    SELECT seq, name, price::DOUBLE AS price,
+        (row_number() OVER (PARTITION BY name ORDER BY seq) - 1) // 2 AS window_no
+    FROM price_events WHERE isfinite(price)
+)
+SELECT name, window_no, min(seq) AS first_seq, max(seq) AS last_seq,
+    arg_max(price, seq) - arg_min(price, seq) AS price_change
+FROM placed GROUP BY name, window_no HAVING price_change <> 0
+"""
+
+
 def price_events_dedup_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Remove resent records from the stream, forgetting those that event time has left behind."""
     with prices_in_time_order(spark, sf_dir) as prices:

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from eventlens.custom.rows import column_function
 from eventlens.jobs.records import route_to_tables, store_measured_records
 from eventlens.sources.tables import read_table, stream_table
 from eventlens.storage import scratch_folder
@@ -12,9 +12,8 @@ from eventlens.streaming.run import StreamRun
 
 
 def records_multi_sink(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Feed two tables from one stream, one filtered by SQL text and one by a Python function."""
-    is_tagged = column_function(lambda data: data is not None and "Zorvex" in data, "boolean")
-    routes = {"first_sink": "id <= 3", "second_sink": is_tagged("data")}
+    """Feed two tables from one stream, one filtered by SQL text and one by the caller's code."""
+    routes = {"first_sink": "id <= 3", "second_sink": F.col("data").contains("Zorvex")}
     records = stream_table(spark, sf_dir, "plain_records")
     return route_to_tables(records, StreamRun.in_scratch(spark), routes)
 

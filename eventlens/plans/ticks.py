@@ -6,7 +6,13 @@ from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventlens.jobs.ticks import SLIDE, WINDOW, write_session_counts, write_window_counts
+from eventlens.jobs.ticks import (
+    SLIDE,
+    WINDOW,
+    store_session_rhythms,
+    write_session_counts,
+    write_window_counts,
+)
 from eventlens.sources.replay import replayed
 from eventlens.sources.tables import read_table
 from eventlens.streaming.run import StreamRun
@@ -78,5 +84,26 @@ def tick_session_dynamic_gap(spark: SparkSession, sf_dir: str) -> DataFrame:
 DYNAMIC_GAP_SESSIONS_SQL = _SESSIONS.format(gap="gap_ms")
 
 
+def tick_session_custom_rhythm(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Give a caller's logic each session's ticks, here to find the median time between them."""
+    with _ticks_in_time_order(spark, sf_dir) as ticks:
+        return store_session_rhythms(ticks, StreamRun.in_scratch(spark))
+
+
+SESSION_RHYTHMS_SQL = """
+WITH stepped AS (
+    SELECT *, ts_ms - lag(ts_ms) OVER (PARTITION BY tick_key ORDER BY ts_ms, seq) AS step
+    FROM ticks WHERE ts_ms IS NOT NULL
+),
+sessions AS (
+    SELECT *, count(*) FILTER (step > 5) OVER (PARTITION BY tick_key ORDER BY ts_ms, seq) AS session
+    FROM stepped
+)
+SELECT tick_key, min(ts_ms) AS window_start, max(ts_ms) + 5 AS window_end, count(*) AS tick_count,
+    median(step) FILTER (step <= 5) AS median_step_ms
+FROM sessions GROUP BY tick_key, session
+"""
+
+
 def _ticks_in_time_order(spark: SparkSession, sf_dir: str) -> AbstractContextManager[DataFrame]:
     return replayed(read_table(spark, sf_dir, "ticks"), "ts_ms", closed=True)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,6 +46,15 @@ def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_feed(Location(spark, folder) / f"{{{name}.parquet}}", SCHEMAS[name])
 
 
+def refreshed(rows: DataFrame) -> DataFrame:
+    """Make a DataFrame list its files again, which it otherwise does only when it is created."""
+    catalog, view = rows.sparkSession.catalog, f"refreshed_{uuid.uuid4().hex}"
+    rows.createTempView(view)
+    catalog.refreshTable(view)
+    catalog.dropTempView(view)
+    return rows
+
+
 def spread_over_cores(rows: DataFrame) -> DataFrame:
     """Deal out a table that may have fewer row groups than there are cores, ahead of heavy work.
 
