@@ -26,7 +26,7 @@ from eventlens.sinks.declared_table import DeclaredTable
 from eventlens.sinks.delivery_log import DeliveryLog
 from eventlens.sinks.versioned_table import VersionedTable
 from eventlens.storage import Location
-from eventlens.streaming.joins import JoinSalts, join_streams
+from eventlens.streaming.joins import join_streams
 from eventlens.streaming.run import Delivery, StreamRun
 
 _FIELD_PATHS = {"name": "$.name", "tel": "$.tel", "country": "$.addr.country"}
@@ -86,12 +86,10 @@ def join_ages(contacts: DataFrame, contact_ages: DataFrame) -> DataFrame:
     return contact_fields(contacts).join(contact_ages, "id").select(*_JOINED_COLUMNS)
 
 
-def join_age_streams(
-    contacts: DataFrame, ages: DataFrame, run: StreamRun, salts: JoinSalts = JoinSalts()
-) -> DataFrame:
+def join_age_streams(contacts: DataFrame, ages: DataFrame, run: StreamRun) -> DataFrame:
     """Append each pair of :func:`join_ages` when its second side arrives. Nothing expires."""
-    pairs = join_streams(contact_fields(contacts), ages, "id", salts.fixed_for(run))
-    return run.append_to_files(pairs.select(*_JOINED_COLUMNS), "contacts_with_ages")
+    pairs = join_streams(contact_fields(contacts), ages, "id", run, "contacts_with_ages")
+    return pairs.select(*_JOINED_COLUMNS)
 
 
 def store_countries(contacts: DataFrame, run: StreamRun) -> DataFrame:

@@ -8,31 +8,40 @@ Pairing everyone who has a mark is quadratic in the mark's crowd, so marks are t
   prefix filter of Chaudhuri et al., ICDE 2006), so those are never joined on.
 * Where it is cheaper, the classes of a remaining crowd meet only if they share a second mark.
 
-All parts are exact; no link is left out.
+All parts are exact; no link is left out. Links are never stored: each task turns those that it
+finds into a spanning forest and a count per member.
 """
 
 from __future__ import annotations
 
+from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventlens.custom.partitions import map_partitions
 from eventlens.functions.columns import join_summary
 from eventlens.functions.numbers import is_true
 from eventlens.operators.ranking import top_per_group
 from eventlens.storage import Location, materialize
 
 MAX_QUIET_CROWD = 16
+# A task hands on its forest and starts afresh once that has this many members.
+_MAX_FOREST_MEMBERS = 500_000
+_SIZED_PAIR = ("first", "second", "first_size", "second_size")
 
 
 @dataclass(frozen=True)
 class Overlaps:
     """``edges`` connects the same members as all links would, but may be far fewer than those.
-    ``link_counts`` has each linked ``member`` with its exact ``link_count``."""
+    ``link_counts`` has each linked ``member`` with its exact ``link_count``. ``compared`` is the
+    plan, never stored, for the pairs of classes whose marks had to be compared."""
 
     edges: DataFrame
     link_counts: DataFrame
+    compared: DataFrame | None = None
 
 
 def find_overlaps(
@@ -50,8 +59,8 @@ def find_overlaps(
     )
     if crowded.isEmpty():
         linked = quiet_pairs.where(F.col("quiet_shared") >= min_shared).select("first", "second")
-        links = materialize(linked, scratch / "links")
-        return Overlaps(links, _sum_links(_link_ends(links)))
+        links = materialize(_condensed(linked.withColumns(_single_members())), scratch / "links")
+        return Overlaps(links.select("member", "root"), _sum_links(links))
     return _with_crowds(quiet_pairs, crowded, min_shared, scratch)
 
 
@@ -64,31 +73,20 @@ def _with_crowds(
 
     # Links that crowded marks make by themselves hold between whole classes.
     rich_marks = class_marks.where(F.col("mark_count") >= min_shared)
-    candidates = materialize(_candidates(rich_marks, min_shared, scratch), scratch / "candidates")
-    class_links = materialize(
-        _count_shared(candidates, classes, class_marks)
-        .where(F.col("crowded_shared") >= min_shared)
-        .select("first", "second"),
-        scratch / "class-links",
-    )
-    links = materialize(
-        _links_needing_quiet_marks(quiet_pairs, members, classes, class_marks, min_shared),
-        scratch / "links",
-    )
+    candidates = _candidates(rich_marks, min_shared, scratch)
+    counted = _count_shared(candidates, classes, class_marks)
+    class_links = _condensed(counted.where(F.col("crowded_shared") >= min_shared))
+    class_links = materialize(class_links, scratch / "class-links")
+    linked = _links_needing_quiet_marks(quiet_pairs, members, classes, class_marks, min_shared)
+    links = materialize(_condensed(linked.withColumns(_single_members())), scratch / "links")
 
     rich_members = members.where(F.col("mark_count") >= min_shared)
-    sizes = classes.select(F.col("member").alias("second"), F.col("class_size").alias("links"))
-    reach = (
-        _both_ways(class_links)
-        .join(sizes, "second")
-        .groupBy(F.col("first").alias("leader"))
-        .agg(F.sum("links").alias("links"))
-    )
+    reach = class_links.groupBy(F.col("member").alias("leader")).agg(F.sum("links").alias("links"))
     through_classes = join_summary(rich_members, reach, "leader", "left").select(
-        "member", (F.col("class_size") - 1 + F.coalesce("links", F.lit(0))).alias("links")
+        "member", "leader", F.col("class_size") - 1 + F.coalesce("links", F.lit(0))
     )
-    edges = links.union(class_links).union(rich_members.select("leader", "member"))
-    return Overlaps(edges, _sum_links(_link_ends(links).union(through_classes)))
+    edges = links.union(class_links).drop("links").union(rich_members.select("member", "leader"))
+    return Overlaps(edges, _sum_links(links.union(through_classes)), candidates)
 
 
 def _classes(crowded: DataFrame) -> DataFrame:
@@ -164,7 +162,8 @@ def _links_needing_quiet_marks(
     sides = {f"{side}_leader": F.coalesce(f"{side}_leader", side) for side in ("first", "second")}
     pairs = pairs.withColumns(sides)
     class_pairs = pairs.select(*sides).distinct().toDF("first", "second")
-    counted = _count_shared(class_pairs, classes, class_marks).toDF(*sides, "crowded_shared")
+    counted = _count_shared(class_pairs, classes, class_marks).drop("first_size", "second_size")
+    counted = counted.toDF(*sides, "crowded_shared")
     in_crowds = F.coalesce("crowded_shared", F.lit(0))
     return (
         pairs.join(counted, list(sides), "left")
@@ -176,14 +175,11 @@ def _links_needing_quiet_marks(
 def _count_shared(pairs: DataFrame, classes: DataFrame, class_marks: DataFrame) -> DataFrame:
     """Count the marks of each pair of classes by looking the poorer one's up in the richer one."""
     for side in ("first", "second"):
-        counts = classes.select(
-            F.col("member").alias(side), F.col("mark_count").alias(f"{side}_marks")
-        )
-        pairs = pairs.join(counts, side)
+        counts = classes.select("member", "mark_count", "class_size")
+        pairs = pairs.join(counts.toDF(side, f"{side}_marks", f"{side}_size"), side)
     first_is_poorer = F.col("first_marks") <= F.col("second_marks")
     oriented = pairs.select(
-        "first",
-        "second",
+        *_SIZED_PAIR,
         F.when(first_is_poorer, F.col("first")).otherwise(F.col("second")).alias("poorer"),
         F.when(first_is_poorer, F.col("second")).otherwise(F.col("first")).alias("richer"),
     )
@@ -191,7 +187,7 @@ def _count_shared(pairs: DataFrame, classes: DataFrame, class_marks: DataFrame)
     return (
         oriented.join(marks.toDF("poorer", "mark"), "poorer")
         .join(marks.toDF("richer", "mark"), ["richer", "mark"], "left_semi")
-        .groupBy("first", "second")
+        .groupBy(*_SIZED_PAIR)
         .agg(F.count("*").alias("crowded_shared"))
     )
 
@@ -202,12 +198,33 @@ def _partners(marks: DataFrame) -> DataFrame:
     return first.join(second, "mark").where(F.col("first") < F.col("second")).drop("mark")
 
 
-def _both_ways(links: DataFrame) -> DataFrame:
-    return links.union(links.select("second", "first"))
+def _single_members() -> dict[str, Column]:
+    return dict.fromkeys(("first_size", "second_size"), F.lit(1).cast("long"))
+
+
+def _condensed(links: DataFrame) -> DataFrame:
+    """Reduce each task's links to rows of a ``member``, its tree's ``root`` and its ``links``."""
+    schema = links.select("first", "second", "first_size").toDF("member", "root", "links").schema
+    return map_partitions(links.select(*_SIZED_PAIR), _forest, schema)
+
+
+def _forest(links: Iterator[tuple]) -> Iterator[tuple]:
+    parents, counts = {}, Counter()
 
+    def root(member: object) -> object:
+        while (parent := parents.setdefault(member, member)) != member:
+            parents[member] = parents[parent]
+            member = parents[member]
+        return member
 
-def _link_ends(links: DataFrame) -> DataFrame:
-    return _both_ways(links).select(F.col("first").alias("member"), F.lit(1).alias("links"))
+    for first, second, first_size, second_size in links:
+        parents[root(second)] = root(first)
+        counts[first] += second_size
+        counts[second] += first_size
+        if len(counts) >= _MAX_FOREST_MEMBERS:
+            yield from ((member, root(member), count) for member, count in counts.items())
+            parents, counts = {}, Counter()
+    yield from ((member, root(member), count) for member, count in counts.items())
 
 
 def _sum_links(ends: DataFrame) -> DataFrame:

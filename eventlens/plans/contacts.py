@@ -10,7 +10,6 @@ from eventlens.plans.shared_sql import CONTACT_FIELDS
 from eventlens.sources.replay import in_batches, replayed
 from eventlens.sources.tables import read_table, stream_table
 from eventlens.storage import scratch_folder
-from eventlens.streaming.joins import JoinSalts
 from eventlens.streaming.run import StreamRun
 
 
@@ -128,12 +127,11 @@ def contact_age_join(spark: SparkSession, sf_dir: str) -> DataFrame:
 def contact_age_join_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Join a stream of records to a stream of ages, whichever side arrives first."""
     contacts, ages = (read_table(spark, sf_dir, name) for name in ("contacts", "contact_ages"))
-    salts = JoinSalts.from_history(contacts, ages, "id")
     with (
         replayed(contacts, deliveries=3) as contact_stream,
         replayed(ages, deliveries=3) as age_stream,
     ):
-        return jobs.join_age_streams(contact_stream, age_stream, StreamRun.in_scratch(spark), salts)
+        return jobs.join_age_streams(contact_stream, age_stream, StreamRun.in_scratch(spark))
 
 
 CONTACTS_WITH_AGES_SQL = f"""

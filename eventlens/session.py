@@ -10,7 +10,7 @@ _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 _DEFAULTS = {
-    # Window and join state lives off the heap.
+    # Window and session state lives off the heap.
     _STATE_STORE: _ROCKSDB,
     # A busy key reaches its state store as partial sessions instead of as raw rows.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
@@ -28,8 +28,6 @@ _ROCKSDB_DEFAULTS = {
     # A commit uploads only what changed, and a write is not preceded by a read.
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    # A join of two streams opens one store per partition instead of four.
-    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
 _LOCAL_DEFAULTS = {

@@ -1,78 +1,46 @@
-"""Joining two streams on a key that may be far busier than the rest."""
+"""Joining two streams on a key that may at any time become far busier than the rest.
 
-from __future__ import annotations
+Spark's join of two streams keeps a key's rows in one state partition for good. Here each delivery
+is joined as a table, so adaptive execution splits whichever keys are busy in it, on either side.
+"""
 
-from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.session import shuffle_partitions
-from eventlens.streaming.progress import Bookmark
-from eventlens.streaming.run import StreamRun
-
-_LEFT_PART = "_left_part"
-_RIGHT_PART = "_right_part"
-_SALT_SEED = 41
-
-# Busy keys, which are integers or strings, each with the number of parts to spread it over.
-BusyKeys = Sequence[tuple[int | str, int]]
-
-
-@dataclass(frozen=True)
-class JoinSalts:
-    """The busy keys of each side of a join."""
+from eventlens.functions.columns import union_with
+from eventlens.operators.sieve import Sieve
+from eventlens.sinks.delivery_log import DeliveryLog
+from eventlens.streaming.run import Delivery, StreamRun
 
-    left: BusyKeys = ()
-    right: BusyKeys = ()
+_SIDE = "_side"
 
-    @classmethod
-    def from_history(cls, left: DataFrame, right: DataFrame, key: str) -> JoinSalts:
-        """Size the salts from stored rows of the two streams."""
-        return cls(_busy_keys(left, key), _busy_keys(right, key))
 
-    def fixed_for(self, run: StreamRun) -> JoinSalts:
-        """Return the salts of the job's first start, under which its waiting rows are stored."""
-        first_start = Bookmark(run.state("salts"))
-        first_start.save(0, asdict(self))
-        return JoinSalts(**first_start.before(1))
+def join_streams(
+    left: DataFrame, right: DataFrame, key: str, run: StreamRun, name: str
+) -> DataFrame:
+    """Append each pair of an inner join to the output ``name`` when its second row arrives.
 
-
-def join_streams(left: DataFrame, right: DataFrame, key: str, salts: JoinSalts) -> DataFrame:
-    """Inner-join two streams; each pair is emitted when its second row arrives.
-
-    Adaptive execution does not split skewed state. So a row of a busy key goes to one of the
-    key's parts, and the other side's rows of that key go to all of them.
+    The sides share no column but ``key``. Rows wait in a log and never expire. A delivery scans
+    that log, but shuffles only the rows that pass a bitmap of its own keys.
     """
-    left_parts, right_parts = _part_count(key, salts.left), _part_count(key, salts.right)
-    left = left.withColumn(_LEFT_PART, _any_part(left_parts))
-    left = left.withColumn(_RIGHT_PART, _every_part(right_parts))
-    right = right.withColumn(_RIGHT_PART, _any_part(right_parts))
-    right = right.withColumn(_LEFT_PART, _every_part(left_parts))
-    return left.join(right, [key, _LEFT_PART, _RIGHT_PART]).drop(_LEFT_PART, _RIGHT_PART)
-
-
-def _busy_keys(rows: DataFrame, key: str) -> BusyKeys:
-    """Find the keys that fill half a shuffle partition: at most two per partition."""
-    keyed = rows.select(key).dropna()
-    part_rows = max(1.0, keyed.count() / (2 * shuffle_partitions(rows.sparkSession)))
-    parts = keyed.groupBy(key).agg(F.ceil(F.count("*") / part_rows).alias("parts"))
-    return sorted(map(tuple, parts.where(F.col("parts") > 1).collect()))
-
-
-def _part_count(key: str, busy: BusyKeys) -> Column:
-    if not busy:
-        return F.lit(1)
-    counts = F.create_map(*(F.lit(item) for entry in busy for item in entry))
-    is_busy = F.col(key).isin([value for value, _ in busy])
-    return F.when(is_busy, F.try_element_at(counts, F.col(key))).otherwise(1)
+    sides = {"left": left, "right": right}
+    waiting, pairs = DeliveryLog(run.state("waiting")), run.log(name)
 
+    def of_side(rows: DataFrame, side: str) -> DataFrame:
+        return rows.where(F.col(_SIDE) == side).select(*sides[side].columns)
 
-def _any_part(part_count: Column) -> Column:
-    """Draw a part. Unlike a hash this spreads equal rows too; a retried task draws the same."""
-    return F.floor(F.rand(_SALT_SEED) * part_count).cast("int")
+    def joined(with_left: DataFrame, with_right: DataFrame) -> DataFrame:
+        return of_side(with_left, "left").join(of_side(with_right, "right"), key)
 
+    def handle(delivery: Delivery) -> None:
+        new = delivery.rows
+        old = waiting.read(new.schema, before=delivery.number)
+        delivery.alongside(waiting.append, new, delivery.number)
+        old = Sieve(new, F.col(key), delivery.scratch()).keep(old, F.col(key))
+        pairs.append(joined(new, new.union(old)).union(joined(old, new)), delivery.number)
 
-def _every_part(part_count: Column) -> Column:
-    return F.explode(F.sequence(F.lit(0), part_count - 1))
+    both = union_with(*(rows.withColumn(_SIDE, F.lit(side)) for side, rows in sides.items()))
+    run.for_each_delivery(both.dropna(subset=[key]), handle)
+    return pairs.read(both.drop(_SIDE).schema)

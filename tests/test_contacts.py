@@ -6,7 +6,6 @@ from functools import partial
 from eventlens.custom.json_records import load_object, record_edit
 from eventlens.jobs import contacts, countries
 from eventlens.plans import contacts as queries
-from eventlens.streaming.joins import JoinSalts
 from tests.support import (
     Feed,
     assert_same_rows,
@@ -111,7 +110,7 @@ def test_batches_of_contacts_load_in_any_order_and_more_than_once(spark, folder,
     assert_same_rows(latest.quarantine.read("seq bigint"), [(4,), (5,), (6,)])
 
 
-def test_waiting_rows_of_a_stream_join_survive_a_restart_with_other_salts(spark, run, folder):
+def test_waiting_rows_of_a_stream_join_survive_a_restart(spark, run, folder):
     early = [contact(seq, 1, seq, "x") for seq in range(40)]
     late = [contact(50, 2, 0, "x"), contact(51, None, 0, "x")]
     ages = [[(2, 30)] * 20 + [(None, 1)], [(1, 18), (1, 18), (1, None)]]
@@ -119,12 +118,9 @@ def test_waiting_rows_of_a_stream_join_survive_a_restart_with_other_salts(spark,
         frame(spark, early + late, "contacts"),
         frame(spark, ages[0] + ages[1], "contact_ages"),
     )
-    salts = JoinSalts.from_history(*history, "id")
-    assert dict(salts.left)[1] > 8 and dict(salts.right)[2] > 8
-
     left, right = Feed(folder / "left", "contacts"), Feed(folder / "right", "contact_ages")
     assert contacts.join_age_streams(
-        left.deliver(early).stream(), right.deliver(ages[0]).stream(), run, salts
+        left.deliver(early).stream(), right.deliver(ages[0]).stream(), run
     ).isEmpty()
     pairs = contacts.join_age_streams(
         left.deliver(late).stream(), right.deliver(ages[1]).stream(), run

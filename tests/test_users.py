@@ -126,7 +126,18 @@ def test_strangers_in_many_crowds_are_not_paired_up(spark, folder):
     twin = frame(spark, [(-1, 0), (-1, 100), (-1, 200)], "member bigint, mark bigint")
     found = find_overlaps(twin.union(grid), 3, folder)
     assert_same_rows(found.link_counts, [(-1, 1), (0, 1)])
-    assert spark.read.parquet((folder / "candidates").path).count() == 1
+    assert found.compared.count() == 1
+
+
+def test_a_crowd_in_which_nearly_all_are_linked_stores_no_pairs(spark, folder):
+    draw = random.Random(8)
+    marks = {member: set(draw.sample(range(20), 12)) for member in range(200)}
+    rows = [(member, mark) for member, own in marks.items() for mark in own]
+    found = find_overlaps(frame(spark, rows, "member bigint, mark bigint"), 6, folder)
+    links = [pair for pair in combinations(marks, 2) if len(marks[pair[0]] & marks[pair[1]]) >= 6]
+    assert_same_rows(found.link_counts, Counter(end for link in links for end in link).items())
+    assert_same_rows(components_of(rows_of(found.edges)), components_of(links))
+    assert spark.read.parquet((folder / "class-links").path).count() < len(links) / 10
 
 
 def assert_good_segments(points, labels):
