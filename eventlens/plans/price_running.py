@@ -14,7 +14,7 @@ from eventlens.streaming.run import StreamRun
 
 def price_running_sum_ttl(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Emit each name's running total, forgetting it after a second of idle event time."""
-    with prices_in_time_order(spark, sf_dir) as prices:
+    with prices_in_time_order(spark, sf_dir, "seq") as prices:
         return price_running.store_expiring_sums(prices, StreamRun.in_scratch(spark))
 
 
@@ -36,13 +36,13 @@ FROM spells
 
 def price_running_sum_wall_clock_ttl(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Emit each name's running total, forgetting it one wall-clock second after its last use."""
-    with replayed(read_table(spark, sf_dir, "price_events"), "seq") as prices:
+    with replayed(read_table(spark, sf_dir, "price_events").drop("ts"), "seq") as prices:
         return price_running.store_wall_clock_sums(prices, StreamRun.in_scratch(spark))
 
 
 def price_timer_sum(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Two seconds of event time after each record, emit its name's total so far."""
-    with prices_in_time_order(spark, sf_dir) as prices:
+    with prices_in_time_order(spark, sf_dir, "seq") as prices:
         return price_running.store_timer_sums(prices, StreamRun.in_scratch(spark))
 
 
@@ -62,7 +62,7 @@ SELECT name, timer_ts, any_value(total_price) AS total_price FROM reported GROUP
 
 def price_trailing_max(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Give every row the highest price among it and its name's two previous rows in time."""
-    with prices_in_time_order(spark, sf_dir) as prices:
+    with prices_in_time_order(spark, sf_dir, "seq") as prices:
         return price_running.store_trailing_maxima(prices, StreamRun.in_scratch(spark))
 
 
@@ -76,6 +76,6 @@ FROM prices
 
 def price_rolling_custom_fold(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Fold each name's prices with an order-dependent rule, here smoothing, and emit every step."""
-    with replayed(read_table(spark, sf_dir, "price_events"), "seq") as prices:
+    with replayed(read_table(spark, sf_dir, "price_events").drop("ts"), "seq") as prices:
         run = StreamRun.in_scratch(spark)
         return price_running.store_folded_prices(prices, run, price_running.SMOOTHING)

@@ -14,9 +14,12 @@ from eventlens.sources.tables import read_table
 from eventlens.streaming.run import StreamRun
 
 
-def prices_in_time_order(spark: SparkSession, sf_dir: str) -> AbstractContextManager[DataFrame]:
-    """Replay the price events by time, as a feed that closes after the last one."""
-    return replayed(read_table(spark, sf_dir, "price_events"), "ts", "seq", closed=True)
+def prices_in_time_order(
+    spark: SparkSession, sf_dir: str, *more_columns: str
+) -> AbstractContextManager[DataFrame]:
+    """Replay time, name and price of the events that have a time, as a feed that closes."""
+    prices = read_table(spark, sf_dir, "price_events").select(*more_columns, "ts", "name", "price")
+    return replayed(prices.dropna(subset=["ts"]), "ts", closed=True)
 
 
 def price_tumbling_sum(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -91,7 +94,7 @@ FROM prices GROUP BY name, window_start
 def price_window_custom_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Find each name's opening, closing and median price per minute from the window's rows."""
     logic = price_windows.price_summary()
-    with prices_in_time_order(spark, sf_dir) as prices:
+    with prices_in_time_order(spark, sf_dir, "seq") as prices:
         return price_windows.store_window_logic(prices, StreamRun.in_scratch(spark), logic)
 
 

@@ -77,7 +77,7 @@ FIXED_GAP_SESSIONS_SQL = _SESSIONS.format(gap=5)
 
 def tick_session_dynamic_gap(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Count each key's ticks per session, where every tick says how long it keeps it open."""
-    with _ticks_in_time_order(spark, sf_dir) as ticks:
+    with _ticks_in_time_order(spark, sf_dir, "gap_ms") as ticks:
         return write_session_counts(ticks, StreamRun.in_scratch(spark))
 
 
@@ -105,5 +105,8 @@ FROM sessions GROUP BY tick_key, session
 """
 
 
-def _ticks_in_time_order(spark: SparkSession, sf_dir: str) -> AbstractContextManager[DataFrame]:
-    return replayed(read_table(spark, sf_dir, "ticks"), "ts_ms", closed=True)
+def _ticks_in_time_order(
+    spark: SparkSession, sf_dir: str, *more_columns: str
+) -> AbstractContextManager[DataFrame]:
+    ticks = read_table(spark, sf_dir, "ticks").select("tick_key", "ts_ms", *more_columns)
+    return replayed(ticks.dropna(subset=["ts_ms"]), "ts_ms", closed=True)

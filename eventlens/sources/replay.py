@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import time
 from collections.abc import Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
@@ -18,13 +19,15 @@ from eventlens.storage import Location, temporary_folder
 _MIN_FILE_ROWS = 25_000
 _MAX_FILE_ROWS = 4_000_000
 _TIE_BREAK_SEED = 29
+_RELEASE_THREADS = 32
 
 
 class Replay:
     """A copy of some rows, cut into files that are handed to a feed in order.
 
     Every file holds a range of ``order``, so the feed is in order however many files a delivery
-    takes. A large table gives more than ``deliveries`` deliveries, each of bounded size.
+    takes. A large table gives more than ``deliveries`` deliveries, each of bounded size. Without an
+    order, rows are cut where they lie and are not shuffled.
     """
 
     def __init__(
@@ -41,9 +44,8 @@ class Replay:
         spark = rows.sparkSession
         self.feed = (folder / "feed").make_folder()
         self._format = file_format
-        file_count, self.files_per_delivery = _layout(
-            rows.count(), deliveries, shuffle_partitions(spark)
-        )
+        row_count, tasks = rows.count(), shuffle_partitions(spark)
+        file_count, self.files_per_delivery = _layout(row_count, deliveries, tasks)
         if closed:
             rows, order = union_with(rows, closing_row(spark)), [END_OF_INPUT, *order]
         self._schema = rows.schema
@@ -52,23 +54,27 @@ class Replay:
             # The tie break spreads a large group of equal rows over several files. It is seeded,
             # so a retried task that reads the same stored rows sends each to the same file.
             cut = rows.repartitionByRange(file_count, *order, F.rand(_TIE_BREAK_SEED))
+            file_rows = 0
         else:
-            cut = rows.repartition(file_count)
+            cut, file_rows = rows, math.ceil(row_count / file_count)
         waiting = folder / "waiting"
-        writer = cut.write.options(maxRecordsPerFile=0, **FORMAT_OPTIONS[file_format])
+        writer = cut.write.options(maxRecordsPerFile=file_rows, **FORMAT_OPTIONS[file_format])
         writer.save(waiting.path, file_format)
         self._waiting = sorted(waiting.children(), key=_task_number)
         self._clock = 0
 
     def release(self, deliveries: int | None = None) -> Replay:
-        """Put the next deliveries into the feed, by default all that are left."""
+        """Put the next deliveries into the feed, by default all that are left.
+
+        The files appear in any order, so no job should be reading the feed meanwhile.
+        """
         count = len(self._waiting) if deliveries is None else deliveries * self.files_per_delivery
         released, self._waiting = self._waiting[:count], self._waiting[count:]
-        for file in released:
-            # A file stream orders its files by modification time.
-            self._clock = max(self._clock + 1, time.time_ns() // 1_000_000)
-            file.set_modified(self._clock)
-            file.move_to(self.feed / file.name)
+        # A file stream orders its files by modification time.
+        first = max(self._clock, time.time_ns() // 1_000_000)
+        self._clock = first + len(released)
+        with ThreadPoolExecutor(_RELEASE_THREADS) as threads:
+            list(threads.map(self._release_file, released, range(first, self._clock)))
         return self
 
     def stream(self) -> DataFrame:
@@ -84,6 +90,10 @@ class Replay:
             files = self._waiting[start : start + self.files_per_delivery]
             yield reader.load([file.path for file in files], self._format)
 
+    def _release_file(self, file: Location, modified: int) -> None:
+        file.set_modified(modified)
+        file.move_to(self.feed / file.name)
+
 
 @contextmanager
 def replayed(
