@@ -39,7 +39,6 @@ from eventlens.sources.feeds import close_feed, read_feed
 from eventlens.sources.tables import SCHEMAS
 from eventlens.sources.topics import FolderTopic, Start, Topic, topic_at
 from eventlens.storage import Location
-from eventlens.streaming.history import checkpoint_history
 from eventlens.streaming.run import StreamRun
 
 _UNITS = {"ms": "milliseconds", "s": "seconds", "m": "minutes", "h": "hours", "d": "days"}
@@ -256,8 +255,6 @@ def build_parser() -> argparse.ArgumentParser:
     snapshot.add_argument("--checkpoint", required=True, help="the alert job's checkpoint folder")
     snapshot.add_argument("--output", required=True, help="folder to write")
     add("close-feed", _close_feed, close_feed).add_argument("--input", required=True)
-    status = add("status", _show_checkpoints, checkpoint_history)
-    status.add_argument("--checkpoint", required=True, help="any streaming job's checkpoint folder")
     query = add("query", _run_query, _run_query)
     query.add_argument("name", choices=sorted(named_queries()), metavar="name", help="%(choices)s")
     query.add_argument("--tables", required=True, help="folder with one <table>.parquet per table")
@@ -279,11 +276,6 @@ def _close_feed(spark: SparkSession, options: argparse.Namespace) -> None:
     close_feed(Location(spark, options.input))
 
 
-def _show_checkpoints(spark: SparkSession, options: argparse.Namespace) -> None:
-    history = checkpoint_history(Location(spark, options.checkpoint))
-    history.orderBy("delivery", ascending=False).show(truncate=False)
-
-
 def _run_query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a named query over a folder of stored tables."""
     result = named_queries()[options.name](spark, options.tables)

@@ -10,7 +10,6 @@ from eventlens.jobs.recovery_drill import rehearse_recovery
 from eventlens.plans.shared_sql import USER_STREAKS
 from eventlens.sources.replay import replayed
 from eventlens.sources.tables import read_table
-from eventlens.streaming.history import checkpoint_history
 from eventlens.streaming.run import StreamRun
 
 
@@ -126,11 +125,3 @@ SELECT date_trunc('hour', ts) AS hour_start,
     max(streak) AS max_streak
 FROM streaks GROUP BY hour_start
 """
-
-
-def alert_job_checkpoints(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Run the alert job, then report each checkpoint's duration and the bytes that it saved."""
-    run = StreamRun.in_scratch(spark)
-    with replayed(read_table(spark, sf_dir, "user_events"), "seq") as events:
-        alerts.raise_alerts(events, run)
-    return checkpoint_history(run.checkpoint)

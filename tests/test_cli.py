@@ -38,7 +38,7 @@ def test_the_alert_job_starts_from_stored_history(spark, folder):
     assert_same_rows(raised, [alert for alert in alerts_of(events) if alert[0] > cutover])
 
 
-def test_rows_travel_through_a_topic_and_the_job_reports_its_status(spark, folder, capsys):
+def test_rows_travel_through_a_topic(spark, folder):
     greetings = [(1, 5, "hi"), (2, -6, "")]
     Feed(folder / "input", "greetings").deliver(greetings)
     as_avro = ["--message-format", "avro"]
@@ -48,9 +48,6 @@ def test_rows_travel_through_a_topic_and_the_job_reports_its_status(spark, folde
     received = spark.read.parquet((folder / "output/received").path)
     assert_same_rows(received.select("seq", "num", "name"), greetings)
 
-    cli.main(["status", *folders(folder, "checkpoint")])
-    assert "true" in capsys.readouterr().out
-
 
 def test_a_closed_feed_and_durations(spark, folder):
     Feed(folder / "input", "ticks").deliver([(1, "a", 3, None), (2, "a", 1500, None)])

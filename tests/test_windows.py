@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from eventlens.jobs import price_windows, ticks
 from eventlens.operators.windows import time_windows
 from eventlens.plans.price_windows import price_hourly_quantiles_approx
-from eventlens.streaming.history import checkpoint_history
 from tests.models import by_key, cut, in_time_order, is_number, random_prices
 from tests.support import (
     EPOCH,
@@ -75,7 +74,6 @@ def test_windows_stay_open_until_the_feed_is_closed(run, folder):
     assert_same_rows(
         ticks.write_window_counts(feed.stream(), run), [("hi", -10, -5, 1), ("hi", 0, 5, 2)]
     )
-    assert checkpoint_history(run.checkpoint).where("delivery = 1").first().state_bytes > 0
     assert ticks.write_window_counts(feed.close().stream(), run).count() == 3
 
 
