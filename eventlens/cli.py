@@ -19,16 +19,19 @@ from eventlens import plans
 from eventlens.formats.base import MessageFormat
 from eventlens.jobs import (
     alerts,
+    contact_history,
     contacts,
     countries,
     greetings,
     late_data,
     messages,
+    price_anomalies,
     price_running,
     price_windows,
     records,
     search,
     streak_history,
+    text_archive,
     ticks,
     user_activity,
     user_models,
@@ -57,6 +60,7 @@ def duration(text: str) -> timedelta:
 # How the text of an option becomes a parameter of each type.
 _OPTION_TYPES = {
     int: int,
+    float: float,
     str: str,
     Start: str,
     timedelta: duration,
@@ -181,6 +185,7 @@ COMMANDS = {
     "prices-timers": Command(price_running.store_timer_sums, "price_events"),
     "prices-trailing-max": Command(price_running.store_trailing_maxima, "price_events"),
     "prices-smoothed": Command(price_running.store_folded_prices, "price_events"),
+    "prices-anomalies": Command(price_anomalies.detect_anomalies, "price_events"),
     "prices-drop-late": Command(late_data.total_prices_dropping_late, "price_events"),
     "prices-corrected": Command(late_data.total_prices_with_corrections, "price_events"),
     "prices-late": Command(late_data.late_prices, "price_events"),
@@ -197,6 +202,7 @@ COMMANDS = {
     "contacts-edit-filter": Command(contacts.edit_and_filter, "contacts"),
     "contacts-ages": Command(contacts.join_ages, "contacts"),
     "contacts-latest": Command(contacts.merge_latest_contacts, "contacts"),
+    "contacts-history": Command(contact_history.merge_contact_history, "contacts"),
     "countries-ages": Command(countries.age_profile, "contacts"),
     "countries-new": Command(countries.publish_new_countries, "contacts"),
     "countries-changes": Command(countries.publish_count_and_max_changes, "contacts"),
@@ -204,11 +210,17 @@ COMMANDS = {
     "countries-largest": Command(
         countries.keep_tel_aggregate, "contacts", fixed={"aggregate": countries.LargestTels()}
     ),
+    "countries-largest-changes": Command(
+        countries.publish_tel_aggregate_changes,
+        "contacts",
+        fixed={"aggregate": countries.HeldTels()},
+    ),
     "countries-current": Command(
         countries.keep_current_tel_aggregate,
         "contacts",
         fixed={"aggregate": countries.CountAndSum()},
     ),
+    "lines-archive": Command(text_archive.archive_lines, "text_lines"),
     "words-count": Command(words.count_text_files),
     "words-csv-changes": Command(words.publish_count_changes, "line string", "csv"),
     "words-frequent": Command(words.track_frequent_words, "text_lines"),

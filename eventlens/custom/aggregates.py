@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import pickle
 from abc import ABC, abstractmethod
+from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from functools import reduce
 from typing import Any
@@ -16,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from eventlens.custom.logic import KeyContext, SkippableLogic
 from eventlens.custom.partitions import map_groups, map_partitions, record_maker
 from eventlens.functions.columns import union_with
 from eventlens.sinks.versioned_table import VersionedTable
@@ -81,6 +83,35 @@ class AggregateTable:
         return self._table.read().select(*self._keys, F.inline(_RESULTS))
 
 
+class AggregateChanges(SkippableLogic):
+    """Keyed logic that emits each row which a record adds to, or takes from, an aggregate's result.
+
+    The output is the record's columns of ``keep``, given as DDL, then ``op``, which is ``+I`` or
+    ``-D``, and then the result row. Applying all changes leaves the aggregate's result.
+    """
+
+    def __init__(self, aggregate: Aggregate, keep: str) -> None:
+        self._aggregate, self._keep = aggregate, StructType.fromDDL(keep).names
+        self.output_schema = f"{keep}, op string, {aggregate.result_schema}"
+
+    def on_record(self, record: tuple, context: KeyContext) -> Iterable[tuple]:
+        aggregate, is_first = self._aggregate, context.state is None
+        old = [] if is_first else list(aggregate.finish(context.state))
+        context.state = aggregate.add(aggregate.start() if is_first else context.state, record)
+        new = list(aggregate.finish(context.state))
+        if new != old:
+            cause = [getattr(record, name) for name in self._keep]
+            yield from ((*cause, "-D", *row) for row in (Counter(old) - Counter(new)).elements())
+            yield from ((*cause, "+I", *row) for row in (Counter(new) - Counter(old)).elements())
+
+    def summarize(self, records: Iterator[tuple[int, tuple]]) -> Any:
+        return reduce(self._aggregate.add, (row for _, row in records), self._aggregate.start())
+
+    def skip(self, summary: Any, context: KeyContext) -> None:
+        is_first = context.state is None
+        context.state = summary if is_first else self._aggregate.merge(context.state, summary)
+
+
 def _accumulate(
     rows: DataFrame, keys: Sequence[str], aggregate: Aggregate, retract: Column | None
 ) -> DataFrame:

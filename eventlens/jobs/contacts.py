@@ -7,6 +7,7 @@ record fails a job: it gives nulls or goes to quarantine.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -149,6 +150,20 @@ def edit_and_filter(contacts: DataFrame, run: StreamRun, country_part: str) -> D
     return log.read("seq bigint, id bigint, country string, tel bigint, data string")
 
 
+@contextmanager
+def good_versions(
+    contacts: DataFrame, batch_no: int, quarantine: DeliveryLog
+) -> Iterator[DataFrame]:
+    """Lend the fields of the records that have an id and are JSON objects; quarantine the rest."""
+    parsed = contact_fields(contacts.withColumn("raw", F.col("data")), is_object=is_object())
+    is_good = F.col("id").isNotNull() & F.col("is_object")
+    with Delivery(parsed.withColumn("raw", F.when(~is_good, F.col("raw"))), batch_no) as batch:
+        if batch.counter(~is_good)():
+            rejected = batch.rows.where(~is_good).select("seq", "id", F.col("raw").alias("data"))
+            batch.alongside(quarantine.append, rejected, batch_no)
+        yield batch.rows.where(is_good).drop("raw", "is_object")
+
+
 class LatestContacts:
     """A table of each contact's newest good version, loaded in batches of any order."""
 
@@ -162,12 +177,7 @@ class LatestContacts:
 
         Rows without an id or a JSON object are quarantined and replace nothing.
         """
-        parsed = contact_fields(contacts.withColumn("raw", F.col("data")), is_object=is_object())
-        is_good = F.col("id").isNotNull() & F.col("is_object")
-        with Delivery(parsed.withColumn("raw", F.when(~is_good, F.col("raw"))), batch_no) as batch:
-            rejected = batch.rows.where(~is_good).select("seq", "id", F.col("raw").alias("data"))
-            batch.alongside(self.quarantine.append, rejected, batch_no)
-            versions = batch.rows.where(is_good).drop("raw", "is_object")
+        with good_versions(contacts, batch_no, self.quarantine) as versions:
             self._table.upsert(versions, self._table.next_version(), newest_by="seq")
 
     def read(self) -> DataFrame:

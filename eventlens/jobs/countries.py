@@ -9,7 +9,8 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.custom.aggregates import Aggregate, AggregateTable, aggregate_rows
+from eventlens.custom.aggregates import Aggregate, AggregateChanges, AggregateTable, aggregate_rows
+from eventlens.custom.keyed import KeyedProcess
 from eventlens.functions.json_text import integer_at, string_at, with_json_fields
 from eventlens.functions.numbers import parse_integer, summable
 from eventlens.jobs.contacts import contact_fields
@@ -19,7 +20,7 @@ from eventlens.operators.running import running_totals
 from eventlens.operators.timeline import Running, Scan
 from eventlens.streaming.progress import FirstSeen
 from eventlens.streaming.run import Delivery, StreamRun
-from eventlens.streaming.state import ScanState
+from eventlens.streaming.state import ProcessState, ScanState
 
 _LONG_RANGE = range(-(2**63), 2**63)
 _PLAUSIBLE_AGES = (0, 120)
@@ -117,6 +118,15 @@ class LargestTels(Aggregate):
         return [(slot, tel) for slot, tel in enumerate(accumulator, start=1) if tel != 0]
 
 
+class HeldTels(LargestTels):
+    """The largest values without their slots, so that moving down a slot is no change."""
+
+    result_schema = "tel bigint"
+
+    def finish(self, accumulator: list[int]) -> Iterable[tuple]:
+        return [(tel,) for tel in accumulator if tel != 0]
+
+
 def aggregate_tels(contacts: DataFrame, aggregate: Aggregate) -> DataFrame:
     """Run a caller's aggregate over each country's stored records that have a tel."""
     return aggregate_rows(_tels(country_and_tel(contacts)), ["country"], aggregate)
@@ -130,6 +140,20 @@ def keep_tel_aggregate(contacts: DataFrame, run: StreamRun, aggregate: Aggregate
     return table.read()
 
 
+def publish_tel_aggregate_changes(
+    contacts: DataFrame, run: StreamRun, aggregate: Aggregate
+) -> DataFrame:
+    """Append an insert or a delete for each row that enters or leaves :func:`aggregate_tels`."""
+    logic, log = AggregateChanges(aggregate, "seq bigint, country string"), run.log("changes")
+    state = ProcessState(run.state("countries"), KeyedProcess(["country"], ["seq"], logic))
+
+    def handle(delivery: Delivery) -> None:
+        log.append(state.advance(delivery, delivery.rows), delivery.number)
+
+    run.for_each_delivery(_tels(country_and_tel(contacts), "seq"), handle)
+    return log.read(f"seq bigint, op string, country string, {aggregate.result_schema}")
+
+
 def keep_current_tel_aggregate(
     contacts: DataFrame, run: StreamRun, aggregate: Aggregate
 ) -> DataFrame:

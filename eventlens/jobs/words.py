@@ -153,7 +153,8 @@ def _count_draws(
 
     def handle(delivery: Delivery) -> None:
         is_known = F.col("word").isNotNull()
-        run.set_aside(delivery, delivery.rows.where(~is_known).select("seq", "word_id"))
+        unknown = delivery.rows.where(~is_known).select("seq", "word_id")
+        run.set_aside(delivery, unknown, delivery.counter(~is_known))
         decoded = delivery.rows.where(is_known).select("seq", "word")
         write(state.advance(delivery, decoded), delivery)
 

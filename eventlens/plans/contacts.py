@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventlens.custom.rows import flat_map_rows, map_rows, register_table_function
 from eventlens.jobs import contacts as jobs
+from eventlens.jobs.contact_history import ContactHistory
 from eventlens.plans.shared_sql import CONTACT_FIELDS
 from eventlens.sources.replay import in_batches, replayed
 from eventlens.sources.tables import read_table, stream_table
@@ -154,3 +155,26 @@ WITH {CONTACT_FIELDS}
 SELECT id, seq, name, tel, country FROM fields WHERE id IS NOT NULL AND json_type(doc) = 'OBJECT'
 QUALIFY seq = max(seq) OVER (PARTITION BY id)
 """
+
+
+def contact_version_history(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Merge batches of records, in no particular order, into a history of each contact."""
+    history = ContactHistory(scratch_folder(spark, "contact-history"))
+    with in_batches(read_table(spark, sf_dir, "contacts")) as batches:
+        for batch_no, contacts in enumerate(batches, start=1):
+            history.merge(contacts, batch_no)
+    return history.read()
+
+
+CONTACT_VERSIONS_SQL = f"""
+WITH {CONTACT_FIELDS},
+openings AS (
+    SELECT id, seq, name, tel, country FROM fields
+    WHERE id IS NOT NULL AND json_type(doc) = 'OBJECT'
+    QUALIFY [name, tel, country]
+        IS DISTINCT FROM lag([name, tel, country]) OVER (PARTITION BY id ORDER BY seq)
+)
+SELECT id, seq AS valid_from_seq, lead(seq) OVER (PARTITION BY id ORDER BY seq) AS valid_to_seq,
+    name, tel, country
+FROM openings
+"""

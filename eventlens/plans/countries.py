@@ -103,6 +103,27 @@ FROM fields WHERE tel_number IS NOT NULL QUALIFY slot <= 2 AND tel_number <> 0
 """
 
 
+def country_two_largest_tel_changelog(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Publish each tel that enters or leaves its country's two largest."""
+    with replayed(read_table(spark, sf_dir, "contacts"), "seq") as contacts:
+        run = StreamRun.in_scratch(spark)
+        return countries.publish_tel_aggregate_changes(contacts, run, countries.HeldTels(slots=2))
+
+
+TWO_LARGEST_TEL_CHANGES_SQL = f"""
+WITH {CONTACT_FIELDS},
+held AS (
+    SELECT seq, country, tel_number AS tel,
+        (max(tel_number, 2) OVER (
+            PARTITION BY country ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+        ))[2] AS smaller
+    FROM fields WHERE tel_number IS NOT NULL
+)
+SELECT seq, '+I' AS op, country, tel FROM held WHERE tel <> 0 AND (smaller IS NULL OR tel > smaller)
+UNION ALL SELECT seq, '-D', country, smaller FROM held WHERE smaller <> 0 AND tel > smaller
+"""
+
+
 def country_count_sum_retracting(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Keep count and sum per country right while contacts change, by undoing old versions."""
     with replayed(read_table(spark, sf_dir, "contacts"), "seq") as contacts:

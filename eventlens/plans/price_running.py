@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventlens.jobs import price_running
+from eventlens.jobs import price_anomalies, price_running
 from eventlens.plans.price_windows import prices_in_time_order
 from eventlens.plans.shared_sql import TIMED_PRICES
 from eventlens.sources.replay import replayed
@@ -79,3 +79,32 @@ def price_rolling_custom_fold(spark: SparkSession, sf_dir: str) -> DataFrame:
     with replayed(read_table(spark, sf_dir, "price_events").drop("ts"), "seq") as prices:
         run = StreamRun.in_scratch(spark)
         return price_running.store_folded_prices(prices, run, price_running.SMOOTHING)
+
+
+def price_anomaly_detection(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Flag payments far from their payer's usual price, and alert on three in a row."""
+    with replayed(read_table(spark, sf_dir, "price_events"), "seq") as prices:
+        return price_anomalies.detect_anomalies(prices, StreamRun.in_scratch(spark))
+
+
+JUDGED_PAYMENTS_SQL = """
+WITH judged AS (
+    SELECT seq, name, count(*) OVER earlier AS history_count,
+        avg(price::DOUBLE) OVER earlier AS usual_price,
+        history_count >= 5
+            AND abs(price - usual_price) > 2 * stddev_samp(price::DOUBLE) OVER earlier
+            AS is_abnormal
+    FROM price_events WHERE name IS NOT NULL AND isfinite(price)
+    WINDOW earlier AS (
+        PARTITION BY name ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+    )
+),
+runs AS (
+    SELECT *, count(*) FILTER (NOT is_abnormal) OVER (PARTITION BY name ORDER BY seq) AS run
+    FROM judged
+)
+SELECT * EXCLUDE (run),
+    count(*) FILTER (is_abnormal) OVER (PARTITION BY name, run ORDER BY seq) AS streak,
+    streak >= 3 AS alert
+FROM runs
+"""

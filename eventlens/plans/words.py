@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from eventlens.formats.lines import write_prose
-from eventlens.jobs import words
+from eventlens.jobs import text_archive, words
 from eventlens.plans.shared_sql import WORD_PATTERN
 from eventlens.sources.replay import Replay, replayed
 from eventlens.sources.synthetic import SyntheticRows
@@ -100,3 +100,9 @@ def synthetic_rows_source(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Generate repeatable random word draws, as many as there are stored ones."""
     draws = SyntheticRows("word_id int, data string", seed=42, bounds={"word_id": (0, 17)})
     return draws.table(spark, read_table(spark, sf_dir, "word_draws").count())
+
+
+def text_stream_rolling_archive(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Archive a stream of lines in part files that roll over at 64 KiB."""
+    lines = stream_table(spark, sf_dir, "text_lines")
+    return text_archive.archive_lines(lines, StreamRun.in_scratch(spark), max_file_bytes=65_536)

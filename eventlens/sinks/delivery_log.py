@@ -12,25 +12,31 @@ from eventlens.storage import Location
 
 DELIVERY = "delivery"
 
+# Text is read by tools that take a file at a time, so no text file is let grow without a bound.
+WRITE_OPTIONS = {"text": {"maxRecordsPerFile": 1_000_000}}
+
 
 @dataclass(frozen=True)
 class DeliveryLog:
     """A folder with one ``delivery=N`` partition per delivery, readable by any Spark reader.
 
     ``foreachBatch`` repeats a delivery after a failure. A partition appears whole or not at
-    all and is never written again, so the repeat adds nothing.
+    all and is never written again, so the repeat adds nothing. Rows are shuffled by
+    ``partition_by``, unless ``regroup`` is off and every task is to write files of its own.
     """
 
     folder: Location
     format: str = "parquet"
     partition_by: Sequence[str] = ()
+    regroup: bool = True
 
     def append(self, rows: DataFrame, delivery: int) -> None:
         """Store the rows of a delivery, unless they are already stored."""
-        if self.partition_by:
+        if self.partition_by and self.regroup:
             # Few files per partition value, while adaptive execution splits the large values.
             rows = rows.hint("rebalance", *self.partition_by)
         writer = rows.write.format(self.format).partitionBy(*self.partition_by)
+        writer = writer.options(**WRITE_OPTIONS.get(self.format, {}))
         self.folder.publish(_partition(delivery), lambda to: writer.save(to.path))
 
     def last_delivery(self) -> int:

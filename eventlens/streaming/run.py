@@ -15,7 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from eventlens.session import configure
 from eventlens.sinks.declared_table import DeclaredTable
-from eventlens.sinks.delivery_log import DeliveryLog
+from eventlens.sinks.delivery_log import WRITE_OPTIONS, DeliveryLog
 from eventlens.sources.feeds import END_OF_INPUT, is_closing
 from eventlens.storage import Location, scratch_folder, temporary_folder
 
@@ -174,7 +174,8 @@ class StreamRun:
     ) -> DataFrame:
         """Append a stream exactly once to an output folder, and read that folder back."""
         folder = (self.output / name).make_folder()
-        self._finish(self._writer(stream).format(file_format).start(folder.path))
+        writer = self._writer(stream).options(**WRITE_OPTIONS.get(file_format, {}))
+        self._finish(writer.start(folder.path, file_format))
         return folder.spark.read.schema(stream.schema).load(folder.path, file_format)
 
     @contextmanager

@@ -5,6 +5,7 @@ from functools import partial
 
 from eventlens.custom.json_records import load_object, record_edit
 from eventlens.jobs import contacts, countries
+from eventlens.jobs.contact_history import ContactHistory
 from eventlens.plans import contacts as queries
 from tests.support import (
     Feed,
@@ -212,3 +213,27 @@ def test_an_edit_keeps_half_surrogates_and_backslashes(spark):
     edited = sorted(rows_of(contacts.with_next_tel(table).select("seq", "edited")))
     expected = [{**json.loads(data), "tel": 2} for data in records]
     assert [json.loads(data) for _, data in edited] == expected
+
+
+def test_values_that_enter_and_leave_the_two_largest_are_published_once(run, as_if_large):
+    tels = [5, 0, 5, 5, 7, None, *[1] * 40, 6]
+    rows = [contact(seq, None, tel, None) for seq, tel in enumerate(tels)]
+    job = partial(countries.publish_tel_aggregate_changes, aggregate=countries.HeldTels())
+    changes = run_with_restart(job, run, "contacts", [rows[:3], rows[3:]]).drop("country")
+    expected = [(0, "+I", 5), (2, "+I", 5), (4, "+I", 7), (4, "-D", 5), (46, "+I", 6)]
+    assert_same_rows(changes, [*expected, (46, "-D", 5)])
+
+
+def test_an_older_record_that_is_loaded_later_takes_its_place_in_the_history(
+    spark, folder, as_if_large
+):
+    unchanged = [contact(seq, 1, 10, "x") for seq in range(0, 80, 2)] + [contact(99, 2, None, None)]
+    older = [contact(41, 1, 20, "x"), contact(43, None, 0, "x"), (45, 1, "[]")]
+    history = ContactHistory(folder)
+    for batch_no, batch in [(1, unchanged), (2, older), (2, older)]:
+        history.merge(frame(spark, batch, "contacts"), batch_no)
+    assert_same_rows(
+        history.read().drop("name", "country"),
+        [(1, 0, 41, "10"), (1, 41, 42, "20"), (1, 42, None, "10"), (2, 99, None, None)],
+    )
+    assert_same_rows(history.quarantine.read("seq bigint"), [(43,), (45,)])

@@ -1,5 +1,7 @@
 """Each named query that SQL can state gives the same columns, types and rows as DuckDB."""
 
+from pathlib import Path
+
 import pytest
 
 from eventlens.plans import (
@@ -37,12 +39,14 @@ CASES = [
     (contacts.contact_age_join, contacts.CONTACTS_WITH_AGES_SQL),
     (contacts.contact_age_join_stream, contacts.CONTACTS_WITH_AGES_SQL),
     (contacts.contact_latest_upsert, contacts.LATEST_CONTACTS_SQL),
+    (contacts.contact_version_history, contacts.CONTACT_VERSIONS_SQL),
     (countries.country_count_max, countries.COUNT_AND_MAX_SQL),
     (countries.country_count_max_changelog, countries.COUNT_AND_MAX_CHANGES_SQL),
     (countries.country_tel_rolling_sum, countries.ROLLING_TEL_SUMS_SQL),
     (countries.distinct_countries_stream, countries.FIRST_APPEARANCES_SQL),
     (countries.country_count_sum_custom, countries.COUNT_AND_SUM_SQL),
     (countries.country_two_largest_tel, countries.TWO_LARGEST_TELS_SQL),
+    (countries.country_two_largest_tel_changelog, countries.TWO_LARGEST_TEL_CHANGES_SQL),
     (countries.country_count_sum_retracting, countries.CURRENT_COUNT_AND_SUM_SQL),
     (countries.country_age_profile, countries.AGE_PROFILE_SQL),
     (late_data.price_tumbling_sum_late_dropped, late_data.PUNCTUAL_TOTALS_SQL),
@@ -51,17 +55,20 @@ CASES = [
     (late_data.price_window_upsert, late_data.CORRECTED_TOTALS_SQL),
     (late_data.tick_sliding_count_late_dropped, late_data.PUNCTUAL_TICK_COUNTS_SQL),
     (messages.greeting_count_window_sum, messages.COUNT_WINDOW_SUMS_SQL),
+    (messages.greeting_associative_reduce, messages.RUNNING_PEAKS_SQL),
     (messages.topic_json_consume, messages.JSON_GREETINGS_SQL),
     (messages.topic_streak_alerts, messages.TOPIC_ALERTS_SQL),
     (messages.topic_offset_audit, messages.OFFSET_AUDIT_SQL),
     (price_running.price_running_sum_ttl, price_running.EXPIRING_SUMS_SQL),
     (price_running.price_timer_sum, price_running.TIMER_SUMS_SQL),
     (price_running.price_trailing_max, price_running.TRAILING_MAXIMA_SQL),
+    (price_running.price_anomaly_detection, price_running.JUDGED_PAYMENTS_SQL),
     (price_windows.price_tumbling_sum, price_windows.TUMBLING_TOTALS_SQL),
     (price_windows.price_sliding_sum, price_windows.SLIDING_TOTALS_SQL),
     (price_windows.price_session_sum, price_windows.SESSION_TOTALS_SQL),
     (price_windows.price_tumbling_mean_custom, price_windows.TUMBLING_MEANS_SQL),
     (price_windows.price_window_custom_summary, price_windows.MINUTE_SUMMARIES_SQL),
+    (price_windows.price_count_window_custom_moves, price_windows.PRICE_MOVES_SQL),
     (price_windows.price_events_dedup_stream, price_windows.DISTINCT_RECORDS_SQL),
     (price_windows.price_minute_burstiest_names, price_windows.BURSTIEST_NAMES_SQL),
     (price_windows.price_by_country_hourly, price_windows.HOURLY_COUNTRY_TOTALS_SQL),
@@ -81,6 +88,7 @@ CASES = [
     (ticks.tick_sliding_count, ticks.SLIDING_COUNTS_SQL),
     (ticks.tick_session_count, ticks.FIXED_GAP_SESSIONS_SQL),
     (ticks.tick_session_dynamic_gap, ticks.DYNAMIC_GAP_SESSIONS_SQL),
+    (ticks.tick_session_custom_rhythm, ticks.SESSION_RHYTHMS_SQL),
     (users.user_events_ingest, users.EVENTS_BY_STATUS_SQL),
     (users.abnormal_sliding_bursts, users.ABNORMAL_BURSTS_SQL),
     (users.abnormal_unresolved_timers, users.UNRESOLVED_ABNORMALITIES_SQL),
@@ -96,3 +104,27 @@ CASES = [
 @pytest.mark.parametrize(("query", "sql"), CASES, ids=[query.__name__ for query, _ in CASES])
 def test_query_matches_its_sql(spark, tables, query, sql):
     assert_matches_sql(query(spark, tables), sql, tables)
+
+
+ORDER_DEPENDENT = [
+    alerts.streak_alerts_stream,
+    alerts.streak_alerts_idle_expiry,
+    countries.country_count_max_changelog,
+    countries.country_two_largest_tel_changelog,
+    late_data.price_tumbling_sum_late_dropped,
+    messages.greeting_count_window_sum,
+    messages.topic_streak_alerts,
+    price_running.price_running_sum_ttl,
+    price_running.price_timer_sum,
+    price_running.price_trailing_max,
+    streak_history.user_session_streaks,
+    users.abnormal_unresolved_timers,
+]
+
+
+@pytest.mark.parametrize("query", ORDER_DEPENDENT)
+def test_odd_rows_in_sliced_keys_match_the_sql(spark, tables, as_if_large, query):
+    odd_tables = Path(tables).with_name("odd")
+    if not odd_tables.exists():
+        pytest.skip("TEST_DATA_DIR has no tables with odd rows")
+    assert_matches_sql(query(spark, str(odd_tables)), dict(CASES)[query], odd_tables)

@@ -5,12 +5,13 @@ import random
 from datetime import timedelta
 from functools import partial
 from itertools import accumulate
+from statistics import mean, stdev
 
 import pytest
 from pyspark.sql import functions as F
 
 from eventlens.custom.keyed import KeyedProcess
-from eventlens.jobs import greetings, price_running
+from eventlens.jobs import greetings, price_anomalies, price_running
 from eventlens.plans.price_running import (
     price_rolling_custom_fold,
     price_running_sum_wall_clock_ttl,
@@ -188,3 +189,31 @@ def test_a_running_sum_and_a_steady_price_of_one_key_spread_over_tasks(spark, as
         rows = rows_of(result.select(F.spark_partition_id(), "*"))
         assert_same_rows([row[1:] for row in rows], expected)
         assert max(map(len, by_key(rows, 0).values())) < 400
+
+
+def test_outliers_are_judged_by_all_earlier_prices_across_a_restart(run, as_if_large):
+    amounts = {
+        "steady": [16_777_216.0] * 30,
+        "rising": [1.0, 2.0] * 12 + [64.0, None, math.inf, 512.0, math.nan, 8192.0, 2.0**20, 1.0],
+        None: [1.0],
+    }
+    prices = sorted(
+        (3 * place + number, None, name, price)
+        for number, (name, own) in enumerate(amounts.items())
+        for place, price in enumerate(own)
+    )
+    usable, expected = [row for row in prices if row[2] and math.isfinite(row[3] or math.nan)], []
+    for name, rows in by_key(usable, 2).items():
+        history, streak = [], 0
+        for seq, _, _, price in rows:
+            usual = mean(history) if history else None
+            is_abnormal = len(history) >= 5 and abs(price - usual) > 2 * stdev(history)
+            streak = streak + 1 if is_abnormal else 0
+            expected.append((seq, name, len(history), usual, is_abnormal, streak, streak >= 3))
+            history.append(price)
+
+    deliveries = [prices[:53], prices[53:]]
+    judged = run_with_restart(price_anomalies.detect_anomalies, run, "price_events", deliveries)
+    assert_same_rows(judged, expected)
+    assert_same_rows(run.log("alerts").read("streak bigint"), [(3,), (4,)])
+    assert run.quarantine.read("seq bigint").count() == 4

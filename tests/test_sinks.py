@@ -23,6 +23,7 @@ from tests.support import (
     assert_same_rows,
     forget_last_commit,
     frame,
+    rows_of,
     run_with_restart,
     stored_rows,
 )

@@ -13,6 +13,7 @@ from eventlens.sources.synthetic import SyntheticRows
 from eventlens.sources.tables import stream_table
 from eventlens.storage import CHECKPOINT_DIR, scratch_folder, temporary_folder
 from eventlens.streaming.run import StreamRun
+from tests.models import cut
 from tests.support import Feed, assert_same_rows, frame, rows_of, stored_rows
 
 
@@ -117,3 +118,8 @@ def test_a_file_that_arrives_with_an_old_date_is_still_read(run, folder):
     week_old.set_modified((int(time.time()) - 8 * 86_400) * 1000)
     ancient.set_modified(1000)
     assert_same_rows(run.append_to_files(feed.stream(), "copy"), [(1, 0), (2, 0), (3, 0)])
+
+
+def test_rows_without_an_order_are_cut_into_batches_where_they_lie(spark):
+    with in_batches(spark.range(0, 900, numPartitions=1)) as batches:
+        assert [rows_of(batch) for batch in batches] == cut([(n,) for n in range(900)], 3)

@@ -186,3 +186,39 @@ def test_hourly_quantiles_skip_prices_that_are_not_finite(run):
 def test_the_quantile_query_stays_within_its_bounds(spark, larger_tables):
     estimates = price_hourly_quantiles_approx(spark, larger_tables)
     assert_quantiles_are_close(estimates, stored_rows(larger_tables, "price_events"))
+
+
+def test_session_logic_gets_whole_sessions_across_a_restart(spark, run, as_if_large):
+    early = tick_rows(0, 0, 1, 6) + tick_rows(6, key=None)
+    late = tick_rows(9, 15, None) + tick_rows(6, 30, 32, 37, key=None)
+    expected = [
+        ("hi", 0, 14, 5, 2.0),
+        ("hi", 15, 20, 1, None),
+        (None, 6, 11, 2, 0.0),
+        (None, 30, 42, 3, 3.5),
+    ]
+    assert_same_rows(ticks.session_rhythms(frame(spark, early + late, "ticks")), expected)
+    stored = run_with_restart(ticks.store_session_rhythms, run, "ticks", [early, late], closed=True)
+    assert_same_rows(stored, expected)
+
+
+def test_count_window_logic_waits_for_full_windows_across_a_restart(run, as_if_large):
+    prices, expected = random_prices(200), []
+    for name, rows in by_key([row for row in prices if is_number(row[3])], 2).items():
+        for number, (first, last) in enumerate(zip(rows[::3], rows[2::3], strict=False)):
+            if first[3] != last[3]:
+                expected.append((name, number, first[0], last[0], last[3] - first[3]))
+    job = partial(price_windows.store_price_moves, size=3)
+    assert_same_rows(run_with_restart(job, run, "price_events", cut(prices, 2)), expected)
+
+
+def test_a_payer_who_is_added_after_the_contacts_were_opened_gets_a_country(spark, run, folder):
+    def payer(seq, name):
+        return [(seq, seq, f'{{"name": "{name}", "addr": {{"country": "{name}land"}}}}')]
+
+    stored = Feed(folder / "contacts", "contacts").deliver(payer(1, "old"))
+    contacts = spark.read.parquet(stored.folder.path)
+    stored.deliver(payer(2, "new"))
+    feed = Feed(folder / "input", "price_events", closable=True).deliver([(1, at(5), "new", 2.0)])
+    totals = price_windows.total_by_country(feed.close().stream(), contacts, run)
+    assert rows_of(totals) == [("newland", at(0), 1, 2.0)]

@@ -1,4 +1,4 @@
-"""Results that can be followed by hand, on a few made-up payments and contacts."""
+"""Results that can be followed by hand, on the sample payments and contacts of FIXTURES.md."""
 
 import json
 import math
@@ -104,8 +104,8 @@ def test_an_array_aggregate_gets_a_whole_window(spark):
 
 
 def test_window_logic_gets_the_key_the_bounds_and_the_rows_in_order(payments):
-    def describe(window, records):
-        yield window.key[0], (window.end - window.start).seconds, [record.seq for record in records]
+    def describe(window, rows):
+        yield window.key[0], (window.end - window.start).seconds, rows.seq.tolist()
 
     schema = "key string, seconds int, seqs array<bigint>"
     logic = WindowLogic(["name"], "ts", timedelta(seconds=20), ["seq"], describe, schema, ["ts"])
