@@ -9,9 +9,12 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventlens.llm.arrays import sigmoid
 from eventlens.llm.documents import byte_length, constant, whole_text
 from eventlens.storage import materialize, temporary_folder
 
+_RIDGE = 0.05
+
 
 @dataclass(frozen=True)
 class LabelledSample:
@@ -36,6 +39,18 @@ class LabelledSample:
         texts = [self.texts[number] for number in np.flatnonzero(chosen)]
         return LabelledSample(texts, self.labels[chosen], self.prior)
 
+    def calibrate(self, features: np.ndarray) -> np.ndarray:
+        """Fit the log-odds of the labels to a row of features per text, by Newton's method."""
+        ridge = _RIDGE * features.var(axis=0) + 1e-6
+        weights, importance = np.zeros(features.shape[1]), self.weights()
+        for _ in range(100):
+            predicted = sigmoid(features @ weights)
+            gradient = features.T @ (importance * (predicted - self.labels)) + ridge * weights
+            curvature = features.T * (importance * predicted * (1 - predicted)) @ features
+            # Full steps can overshoot where the labels are nearly separable.
+            weights -= 0.5 * np.linalg.solve(curvature + np.diag(ridge), gradient)
+        return weights
+
 
 def is_held_out() -> Column:
     """Set a fixed fifth of all ids aside, for measuring a classifier on unseen documents."""

@@ -25,7 +25,6 @@ _PIECE_BYTES = 512
 _LEVEL = 5
 # Added to every length, so that the few bytes of a short text cannot make a large difference.
 _DAMPING_BYTES = 200
-_RIDGE = 0.05
 
 
 @dataclass(frozen=True)
@@ -54,7 +53,7 @@ class CompressionClassifier:
         )
         unseen = sample.take(~is_first_half)
         features = _Gauge(bad, good).features(text.encode() for text in unseen.texts)
-        return CompressionClassifier(bad, good, _calibrate(features, unseen))
+        return CompressionClassifier(bad, good, unseen.calibrate(features))
 
     def score(self, text: Column) -> Column:
         """The probability that a whole text is good. Null scores as the empty text does."""
@@ -126,16 +125,3 @@ def _dictionary(sample: LabelledSample, left_out: set[str], size: int) -> bytes:
     if len(content) <= size:
         return content
     return zstandard.train_dictionary(size, pieces, k=200, d=8, level=_LEVEL).as_bytes()
-
-
-def _calibrate(features: np.ndarray, sample: LabelledSample) -> np.ndarray:
-    """Fit a logistic regression by Newton's method. The ridge is relative to each spread."""
-    ridge = _RIDGE * features.var(axis=0) + 1e-6
-    weights, importance = np.zeros(features.shape[1]), sample.weights()
-    for _ in range(100):
-        predicted = sigmoid(features @ weights)
-        gradient = features.T @ (importance * (predicted - sample.labels)) + ridge * weights
-        curvature = features.T * (importance * predicted * (1 - predicted)) @ features
-        # Half steps cannot overshoot where the labels are nearly separable.
-        weights -= 0.5 * np.linalg.solve(curvature + np.diag(ridge), gradient)
-    return weights

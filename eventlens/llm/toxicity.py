@@ -6,13 +6,14 @@ itself and one of its character trigrams. With each embedding comes the counted
 word, or any of its character n-grams, marks toxic texts, which lets a few labels teach rare words.
 
 Labels are given per text, not per window. Training therefore alternates between picking each text's
-worst window and learning that text's label from it.
+worst window and learning that text's label from it, and ends by calibrating whole texts' scores.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -25,14 +26,17 @@ from eventlens.llm.minhash import Similarity
 from eventlens.llm.recurrent import Adam, ForwardPass, Weights, initial_weights
 from eventlens.llm.word_windows import FEATURE_BITS, WordWindows
 
-# A word's inputs: its own embedding, its characters', the evidence of both, and a constant.
-_WORD, _CHARACTERS, _EVIDENCE, _FEATURES = slice(0, 5), slice(5, 9), slice(9, 11), 12
+# A word's inputs: its own embedding, its characters', three kinds of evidence, and a constant.
+_WORD, _CHARACTERS, _EVIDENCE, _FEATURES = slice(0, 5), slice(5, 9), slice(9, 12), 13
 _EMBEDDING_ROWS = 2**13
+# Evidence is counted in two tables, one per half of a hash, and must show in both to be believed.
+_TABLE_BITS = FEATURE_BITS // 2
 _MARKER_PRECISION = 0.95
 _EVIDENCE_LIMIT = 16.0
+_STEPS_PER_NAT = 4
 _SLICE_BYTES = 2**22
 _SCORED_WINDOWS, _TRAINED_WINDOWS = 512, 128
-_DROPOUT = 0.5
+_DROPOUT = 0.25
 
 
 @dataclass(frozen=True)
@@ -58,9 +62,12 @@ class ToxicityModel:
         sample = _distinct_texts(sample)
         if not sample.has_both_labels:
             weights["output"][:] = 0
-            return ToxicityModel(weights, np.zeros(2**FEATURE_BITS, np.float16))
+            return ToxicityModel(weights, np.zeros((2, 2**_TABLE_BITS), np.int8))
         trainer = _Trainer(sample, weights, random)
-        trainer.train(passes, steps)
+        logits = trainer.train(passes, steps)
+        shift, slope = sample.calibrate(np.stack([np.ones(len(logits)), logits], axis=1))
+        weights["output"] *= slope
+        weights["bias"][:] = slope * weights["bias"] + shift
         return trainer.model
 
     def score(self, text: Column) -> Column:
@@ -107,14 +114,21 @@ class ToxicityModel:
             words, grams = words[codes], grams.take(columns, axis=1)
         firsts = arrays.offsets_of(lengths)[:-1]
         trigrams = self.weights["characters"].take(grams[0] % _EMBEDDING_ROWS, axis=1)
-        gram_evidence = self.evidence.take(grams).astype(np.float32).max(axis=0)
+        gram_evidence = reduce(np.maximum, map(self._evidence_of, grams))
+        # Harmless words hold a telling n-gram by chance, but seldom at their start or two in a row.
+        in_a_row = np.minimum(gram_evidence, np.roll(gram_evidence, -1))
 
         inputs = np.ones((_FEATURES, len(words)), np.float32)
         inputs[_WORD] = self.weights["words"].take(words % _EMBEDDING_ROWS, axis=1)
         inputs[_CHARACTERS] = np.add.reduceat(trigrams, firsts, axis=1) / lengths
-        inputs[_EVIDENCE] = self.evidence[words], np.maximum.reduceat(gram_evidence, firsts)
+        inside = np.maximum.reduceat(in_a_row, firsts)
+        inputs[_EVIDENCE] = self._evidence_of(words), gram_evidence[firsts], inside
         return np.ascontiguousarray(inputs.T)
 
+    def _evidence_of(self, features: np.ndarray) -> np.ndarray:
+        steps = np.minimum(*map(np.take, self.evidence, _table_places(features)))
+        return steps / np.float32(_STEPS_PER_NAT)
+
 
 class _Trainer:
     """Fits a model to a sample in which every text has words."""
@@ -130,28 +144,31 @@ class _Trainer:
         rates = dict.fromkeys(weights, 0.03) | {"words": 0.002, "characters": 0.002}
         self._optimizer = Adam(weights, rates)
 
-    def train(self, passes: int, steps: int) -> None:
+    def train(self, passes: int, steps: int) -> np.ndarray:
+        """Train the model, and return the log-odds that it then gives each text."""
         windows = self._windows
         # Before anything is learned, the worst window is the one with the strongest evidence.
         codes, present = windows.words_of(np.arange(len(windows.owners)))
         strongest = self.model.word_inputs(windows)[:, _EVIDENCE].max(axis=1)
         scores = np.where(present, strongest[codes], -np.inf).max(axis=0)
         for done in range(0, passes * steps, steps):
-            if done:
-                scores = self.model.window_logits(windows, self._own)
             worst = windows.best_windows(scores)
             for step in range(done, done + steps):
                 chosen = self._random.choice(worst, _TRAINED_WINDOWS)
                 self._optimizer.step(self._gradients(chosen), 1 - step / (passes * steps))
+            scores = self.model.window_logits(windows, self._own)
+        return scores[windows.best_windows(scores)]
 
     def _gradients(self, chosen: np.ndarray) -> Weights:
         windows, texts = self._windows, self._windows.owners[chosen]
         codes, present = windows.words_of(chosen)
         words, places = np.unique(codes.ravel(), return_inverse=True)
         inputs = self.model.word_inputs(windows, words)[places].reshape(*codes.shape, _FEATURES)
-        is_embedded = (present & (self._random.random(codes.shape) >= _DROPOUT))[..., None]
-        kept = is_embedded / np.float32(1 - _DROPOUT)
+        # A word that drops out is like one never seen, which only its n-grams' evidence tells of.
+        is_known = present & (self._random.random(codes.shape) >= _DROPOUT)
+        kept = is_known[..., None] / np.float32(1 - _DROPOUT)
         inputs[..., : _CHARACTERS.stop] *= kept
+        inputs[~is_known, _EVIDENCE.start] = -_EVIDENCE_LIMIT
         inputs = _finished(inputs, present, self._own[texts])
 
         forward = ForwardPass(self.model.weights, inputs, present, training=True)
@@ -187,13 +204,18 @@ def _count_evidence(windows: WordWindows, labels: np.ndarray) -> tuple[np.ndarra
 
     Also return what one clean text and one toxic text add to the evidence of their features.
     """
-    texts_with = np.zeros((2, 2**FEATURE_BITS), np.float32)
+    texts_with = np.zeros((2, 2, 2**_TABLE_BITS), np.float32)
     for number, label in enumerate(labels):
-        texts_with[label][windows.features_of_text(number)] += 1
-    by_chance = texts_with.sum(axis=1) / texts_with.sum()
+        for table, places in zip(texts_with, _table_places(windows.features_of_text(number))):
+            table[label][places] += 1
+    by_chance = texts_with.sum(axis=(0, 2)) / texts_with.sum()
     per_text = np.log([1 - _MARKER_PRECISION, _MARKER_PRECISION] / by_chance).astype(np.float32)
-    evidence = np.clip(per_text @ texts_with, -2 * _EVIDENCE_LIMIT, 2 * _EVIDENCE_LIMIT)
-    return evidence.astype(np.float16), per_text
+    steps = _STEPS_PER_NAT * per_text @ texts_with
+    return steps.clip(-127, 127, out=steps).round(out=steps).astype(np.int8), per_text
+
+
+def _table_places(features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return features >> _TABLE_BITS, features & (2**_TABLE_BITS - 1)
 
 
 def _distinct_texts(sample: LabelledSample) -> LabelledSample:

@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from eventlens.llm import arrays
 
 WINDOW_WORDS, STRIDE_WORDS = 32, 24
-FEATURE_BITS = 22
+FEATURE_BITS = 44
 
 _LONGEST_GRAM = 6
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -66,11 +66,11 @@ class WordWindows:
         left = self.spelling_offsets[1:].repeat(np.diff(self.spelling_offsets)) - np.arange(size)
 
         hashes, unused_bits = np.zeros(size, np.uint64), np.uint64(64 - FEATURE_BITS)
-        self.gram_features = np.empty((_LONGEST_GRAM - 2, size), np.int32)
+        self.gram_features = np.empty((_LONGEST_GRAM - 2, size), np.int64)
         for depth in range(_LONGEST_GRAM):
             hashes += characters[depth : depth + size] * (left > depth)
             hashes *= _MULTIPLIER
             if depth >= 2:
                 self.gram_features[depth - 2] = hashes >> unused_bits
         whole = np.bitwise_xor.reduceat(hashes, self.spelling_offsets[:-1])
-        self.word_features = (arrays.scramble(whole) >> unused_bits).astype(np.int32)
+        self.word_features = (arrays.scramble(whole) >> unused_bits).view(np.int64)
