@@ -131,6 +131,7 @@ class SetBlock:
         differs[self._items[self._owners == number]] = True
         alike = np.bincount(self._owners[differs[self._items]], minlength=len(self._sizes))
         in_one_only = self._differences + self._differences[number] - 2 * alike
+        in_one_only[number] = 0
         intersection = (self._sizes + self._sizes[number] - in_one_only) // 2
         return intersection, intersection + in_one_only
 
