@@ -39,8 +39,7 @@ BLOCK_SHINGLES = 2**19
 
 _NODE_OVERHEAD = 128
 _SLICE_BYTES = 2**21
-_SIGNED = "doc_id bigint, row_hash bigint, n_shingles bigint, digest binary, buckets array<bigint>"
-_SETS = "node bigint, shingles array<bigint>"
+_SIGNED = "doc_id bigint, key string, n_shingles bigint, digest binary, buckets array<bigint>"
 
 
 def group_near_duplicates(
@@ -66,50 +65,44 @@ def drop_near_duplicates(
     spark, stays = docs.sparkSession, F.col("row") == F.col("first_row")
     verdicts = (
         _grouped(docs, similarity, block_shingles)
-        .groupBy("doc_id", "row_hash")
+        .groupBy("key")
         .agg(F.bool_or(stays).alias("one_stays"), F.bool_and(stays).alias("all_stay"))
         .where(~F.col("all_stay"))
     )
     verdicts = materialize(verdicts, scratch_folder(spark, "near-duplicate-verdicts"))
-    sieve = Sieve(verdicts, F.col("row_hash"), scratch_folder(spark, "near-duplicate-rows"))
-    suspects, others = sieve.split(docs, _row_hash())
+    sieve = Sieve(verdicts, F.col("key"), scratch_folder(spark, "near-duplicate-rows"))
+    suspects, others = sieve.split(docs, _row_key())
 
-    name = unused_name(docs, "verdict")
-    unwanted = verdicts.where(~F.col("one_stays")).select(F.struct("*").alias(name))
-    wanted = suspects.join(unwanted, _is_row(F.col(name)), "left_anti")
-    once = wanted.groupBy("doc_id", _row_hash()).agg(F.first(F.struct("*")).alias("row"))
-    return others.union(once.select("row.*"))
+    once = suspects.groupBy(_row_key().alias("key")).agg(F.first(F.struct("*")).alias("row"))
+    wanted = once.join(verdicts.where(~F.col("one_stays")), "key", "left_anti")
+    return others.union(wanted.select("row.*"))
 
 
-def _row_hash() -> Column:
-    """Tell apart the texts of rows with the same id, or with none."""
-    return F.xxhash64(F.col("doc_id").cast("long"), whole_text())
-
-
-def _is_row(entry: Column) -> Column:
-    return F.col("doc_id").eqNullSafe(entry["doc_id"]) & (_row_hash() == entry["row_hash"])
+def _row_key() -> Column:
+    """Tell rows apart by their id and, as ids may repeat or be null, by a hash of their text."""
+    return F.concat_ws(":", "doc_id", F.xxhash64(whole_text()))
 
 
 def _grouped(docs: DataFrame, similarity: Similarity, block_shingles: int) -> DataFrame:
     with temporary_folder(docs.sparkSession, "minhash") as work:
-        texts = docs.select(F.col("doc_id").cast("long"), _row_hash().alias("row_hash"), "text")
+        texts = docs.select(F.col("doc_id").cast("long"), _row_key().alias("key"), "text")
         rows = texts.mapInArrow(partial(_sign, similarity), _SIGNED)
-        alone = F.concat_ws(":", "doc_id", "row_hash").cast("binary")
-        digest = F.when(F.col("n_shingles") > 0, F.col("digest")).otherwise(alone)
+        has_words, row = F.col("n_shingles") > 0, F.col("row")
+        digest = F.when(has_words, F.col("digest")).otherwise(F.col("key").cast("binary"))
         rows = rows.withColumns({"digest": digest, "row": F.monotonically_increasing_id()})
         rows = materialize(rows, work / "rows")
 
-        classes = rows.groupBy("digest").agg(F.min("row").alias("node"))
-        classes = materialize(classes, work / "classes")
-        nodes = rows.withColumnRenamed("row", "node").join(classes, "node", "left_semi")
-        stars = _stars(nodes.where(F.col("n_shingles") > 0), work)
-        candidates = rows.join(stars.select(F.col("node").alias("row")), "row", "left_semi")
-        sets = _texts_of(docs, candidates, work).mapInArrow(partial(_shingle, similarity), _SETS)
-        graph = _Graph(materialize(sets, work / "sets"), similarity, block_shingles, work)
-        graph.confirm(stars)
-
-        members = graph.labelled(rows.drop("buckets").join(classes, "digest").drop("digest"))
-        first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "row"))
+        classes = rows.groupBy("digest").agg(F.min(row).alias("node"))
+        members = join_summary(rows.drop("buckets"), classes, "digest").drop("digest")
+        members = materialize(members, work / "members")
+        copies = members.where(row != F.col("node")).select(row)
+        suspects, others = Sieve(copies, row, work / "copies").split(rows.where(has_words), row)
+        nodes = others.unionByName(suspects.join(copies, "row", "left_anti"))
+
+        graph = _Graph(texts, rows, similarity, block_shingles, work)
+        graph.confirm(_stars(nodes.withColumnRenamed("row", "node"), work))
+        members = graph.labelled(members)
+        first = F.min(F.struct(F.isnull("doc_id"), "doc_id", row))
         firsts = members.groupBy("component").agg(
             first["doc_id"].alias("component_id"), first["row"].alias("first_row")
         )
@@ -127,24 +120,21 @@ def _stars(nodes: DataFrame, work: Location) -> DataFrame:
     return materialize(edges.select("centre", "node", "n_shingles").distinct(), work / "stars")
 
 
-def _texts_of(docs: DataFrame, rows: DataFrame, work: Location) -> DataFrame:
-    """Fetch the text of each of the rows, as its ``node``."""
-    rows = materialize(rows.select("row", "doc_id", "row_hash"), work / "candidates")
-    sieve = Sieve(rows, F.col("row_hash"), work / "candidate-hashes")
-    texts = sieve.keep(docs.select("doc_id", "text"), _row_hash())
-    texts = texts.join(rows.select(F.struct("*").alias("entry")), _is_row(F.col("entry")))
-    return texts.select(F.col("entry.row").alias("node"), "text").dropDuplicates(["node"])
-
-
 class _Graph:
     """The components that the links confirmed so far give."""
 
     def __init__(
-        self, sets: DataFrame, similarity: Similarity, block_shingles: int, work: Location
+        self,
+        texts: DataFrame,
+        rows: DataFrame,
+        similarity: Similarity,
+        block_shingles: int,
+        work: Location,
     ) -> None:
-        self._sets, self._similarity, self._block_shingles = sets, similarity, block_shingles
+        self._texts, self._keys = texts, rows.select(F.col("row").alias("node"), "key")
+        self._similarity, self._block_shingles = similarity, block_shingles
         self._places = (work / f"step-{number}" for number in count())
-        self._labels = sets.select("node", F.col("node").alias("component")).limit(0)
+        self._labels = self._keys.select("node", F.col("node").alias("component")).limit(0)
 
     def labelled(self, nodes: DataFrame) -> DataFrame:
         """Add each ``node``'s ``component``."""
@@ -166,6 +156,12 @@ class _Graph:
     def _store(self, rows: DataFrame) -> DataFrame:
         return materialize(rows, next(self._places))
 
+    def _with_texts(self, nodes: DataFrame) -> DataFrame:
+        """Add each node's ``text``, which is smaller to move than its set of shingles."""
+        keyed, key = self._store(nodes.join(self._keys, "node")), F.col("key")
+        texts = Sieve(keyed, key, next(self._places)).keep(self._texts, key)
+        return keyed.join(texts.groupBy(key).agg(F.first("text").alias("text")), "key").drop("key")
+
     def _blocks(self, counted: Column | None = None) -> Column:
         """Count the blocks that a star's nodes fill, or those of them that are ``counted``."""
         weight = F.col("n_shingles") + _NODE_OVERHEAD
@@ -199,8 +195,10 @@ class _Graph:
         Call a set's private shingles, which no other component has, per shared one its impurity.
         Two sets can reach a threshold t only if their impurities add up to (1 - t) / t at most.
         """
-        nodes = stars.select("node", "component").distinct().join(self._sets, "node")
-        uses = nodes.select("node", "component", F.explode("shingles").alias("shingle"))
+        nodes = self._with_texts(stars.select("node", "component").distinct())
+        schema = "node bigint, component bigint, shingles array<bigint>"
+        sets = self._store(nodes.mapInArrow(partial(_shingle, self._similarity), schema))
+        uses = sets.select("node", "component", F.explode("shingles").alias("shingle"))
         is_shared = (F.min("component") < F.max("component")).alias("is_shared")
         shared = uses.groupBy("shingle").agg(is_shared).where("is_shared")
         counts = join_summary(uses, shared, "shingle", "left_semi").groupBy("node").count()
@@ -235,8 +233,8 @@ class _Graph:
 
     def _link(self, blocks: DataFrame) -> None:
         links = (
-            blocks.join(self._sets, "node")
-            .select("centre", "block", "component", "is_main", "is_hub", "shingles")
+            self._with_texts(blocks)
+            .select("centre", "block", "component", "is_main", "is_hub", "text")
             .repartition("centre", "block")
             .sortWithinPartitions("centre", "block", F.desc("is_main"))
             .mapInArrow(partial(_link_blocks, self._similarity), "one bigint, other bigint")
@@ -285,11 +283,9 @@ def _link_blocks(
     similarity: Similarity, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     def members() -> Iterator[tuple]:
-        for batch in batches:
-            *fields, sets = batch.columns
-            ends = np.cumsum(sets.value_lengths().to_numpy())
-            sets = np.split(sets.flatten().to_numpy(), ends[:-1])
-            yield from zip(*(field.to_pylist() for field in fields), sets)
+        for rows, shingles, offsets in _shingled(similarity, batches):
+            fields = (field.to_pylist() for field in rows.columns)
+            yield from zip(*fields, np.split(shingles, offsets[1:-1]))
 
     def as_batch(links: list[tuple[int, int]]) -> pa.RecordBatch:
         return pa.record_batch(list(np.array(links, np.int64).reshape(-1, 2).T), ["one", "other"])
