@@ -1,10 +1,13 @@
 """The corpus pipeline, stage by stage and as a whole."""
 
+import re
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
 import corpus_pipeline
+from eventlens import llm
 from eventlens.llm.documents import read_documents
 from eventlens.storage import materialize
 from tests.llm.support import documents, lower, odd_documents, words_of
@@ -43,3 +46,13 @@ def test_a_stage_takes_odd_rows_and_an_empty_table(spark, tables, stage):
         assert result.dtypes == docs.dtypes
         assert set() < set(rows_of(result)) <= set(rows_of(docs))
     assert stage(spark, documents(spark, []), tables).collect() == []
+
+
+def test_the_example_in_the_readme_runs(spark, tables, tmp_path):
+    (tmp_path / "tables").symlink_to(tables)
+    readme = Path(llm.__file__).with_name("README.md").read_text()
+    (example,) = re.findall(r"```python\n(.*?)```", readme, re.DOTALL)
+    exec(example.replace("hdfs:///corpus", str(tmp_path)), {})
+    clean, shards = (spark.read.parquet(str(tmp_path / name)) for name in ("clean", "shards"))
+    assert_same_rows(shards.drop("shard"), clean)
+    assert 100 < clean.count() < 200
