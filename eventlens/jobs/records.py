@@ -50,7 +50,7 @@ def store_measured_records(
     measure: Callable[[Column], Column] = F.length,
     combine: Callable[[tuple], tuple] = id_plus_length,
 ) -> DataFrame:
-    """Apply ``measure`` to the column of texts and ``combine`` to each row, and append to a table."""
+    """Apply ``measure`` to the text column and ``combine`` to each row, and append to a table."""
     length = measure(F.col("data")).cast("long").alias("data_length")
     table = DeclaredTable(output, "measured_records", _MEASURED_SCHEMA)
     table.insert(map_rows(records.select("id", length), combine, _MEASURED_SCHEMA))

@@ -16,13 +16,15 @@ class Sieve:
 
     That bound holds for any number of keys, so the table can always be broadcast. A key of the set
     always passes. Others pass more often as the bitmap fills, which costs work but changes no
-    result, because callers follow up with an exact join or grouping.
+    result, because callers follow up with an exact join or grouping. Keys are hashed, so they must
+    have the same type on both sides.
     """
 
-    def __init__(self, rows: DataFrame, key: Column, location: Location) -> None:
+    def __init__(self, rows: DataFrame, key: Column, location: Location | None = None) -> None:
+        """Give a ``location`` to store the bitmap in, if it is used twice or outlives ``rows``."""
         word, bit = _address(key)
         words = rows.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
-        self._words = materialize(words, location)
+        self._words = materialize(words, location) if location else words
 
     def flag(self, rows: DataFrame, key: Column, name: str) -> DataFrame:
         """Add the column ``name``, which is false only where ``key`` is not in the set."""

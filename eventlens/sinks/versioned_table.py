@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from eventlens.functions.columns import in_range_of, join_on_keys, union_with
+from eventlens.operators.sieve import Sieve
 from eventlens.storage import Location, OwnedLocation
 
 # Below this size, writing a table again is cheaper than finding the keys that changed.
@@ -143,6 +144,8 @@ class VersionedTable:
             if self._rising:
                 older = older.where(in_range_of(touched, self._rising))
             wanted = touched.select(*self.keys).distinct()
+            key = F.struct(*(F.col(name).cast(older.schema[name].dataType) for name in self.keys))
+            older = Sieve(touched, key).keep(older, key)
             rows = union_with(join_on_keys(older, wanted, self.keys, "left_semi"), rows)
         if len(live) > 1:
             age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc(_VERSION)))

@@ -2,7 +2,6 @@
 
 from collections import defaultdict
 from datetime import timedelta
-from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
