@@ -51,7 +51,7 @@ def toxicity_model(marked_sample):
     ],
     ids=["quality", "toxicity"],
 )
-def test_held_out_texts_of_both_labels_are_recognised(spark, tables, query, label, threshold, least):
+def test_both_labels_are_recognised_when_held_out(spark, tables, query, label, threshold, least):
     folder = tables.replace("sf0.001", "sf0.1")
     scored = {row.doc_id: row for row in query(spark, folder).collect()}
     assert len(scored) == len(stored_rows(folder, "documents"))
@@ -77,7 +77,8 @@ def test_a_sample_keeps_its_bounds_and_ignores_unusable_labels(spark):
     labels = [(n, n // 20) for n in range(40)] * 2
     labels += [(40, None), (41, 0), (41, 1), (42, 7), (None, 1)]
     labels = frame(spark, labels, "doc_id bigint, good int")
-    sample = sample_labelled(docs.union(docs), labels, "good", texts_per_label=9, bytes_per_label=350)
+    bounds = {"texts_per_label": 9, "bytes_per_label": 350}
+    sample = sample_labelled(docs.union(docs), labels, "good", **bounds)
     assert sorted(sample.texts) == ["x" * 100] * 3 + ["y"] * 9
     assert sample.prior == 0.5
     assert sample.weights()[sample.labels == 1].sum() == pytest.approx(6)

@@ -38,7 +38,8 @@ def all_pairs_result(rows, width, percent):
 @given(st.lists(st.none() | st.text("aAbÉé \n\x0b\x1c\xa0"), min_size=1), st.integers(1, 5))
 def test_hashed_sets_overlap_as_the_shingles_do(texts, width):
     shingles, offsets = Similarity(width).shingle_sets(pa.array(texts, pa.string()))
-    block, sets = SetBlock(np.split(shingles, offsets[1:-1])), [shingles_of(t, width) for t in texts]
+    block = SetBlock(np.split(shingles, offsets[1:-1]))
+    sets = [shingles_of(text, width) for text in texts]
     for number, own in enumerate(sets):
         expected = [(len(own & other), len(own | other)) for other in sets]
         assert list(zip(*block.overlaps(number), strict=True)) == expected

@@ -16,6 +16,8 @@ from eventlens.llm.suffix_sort import SuffixSorter
 from tests.llm.support import ODD_ROWS, assert_extras_survive, documents, odd_documents, prose
 from tests.support import assert_same_rows, stored_rows
 
+PERIODIC = [b"\0", b"\0" * 30, b"a", b"ab" * 20, b"abc" * 13, b"\xff"]
+
 
 def without_repeats(rows, length):
     """Yield each row's id, removed spans and remaining bytes."""
@@ -33,15 +35,12 @@ def without_repeats(rows, length):
 
 
 def outcome(cut):
-    return [(row.doc_id, list(map(tuple, row.removed_spans)), row.kept_bytes) for row in cut.collect()]
+    rows = cut.select("doc_id", "removed_spans", "kept_bytes").collect()
+    return [(doc_id, list(map(tuple, spans)), rest) for doc_id, spans, rest in rows]
 
 
 @settings(deadline=None, max_examples=300)
-@given(
-    st.lists(st.sampled_from([b"\0", b"\0" * 30, b"a", b"ab" * 20, b"abc" * 13, b"\xff"]), min_size=1),
-    st.integers(1, 400),
-    st.integers(1, 3),
-)
+@given(st.lists(st.sampled_from(PERIODIC), min_size=1), st.integers(1, 400), st.integers(1, 3))
 def test_blocks_come_in_the_order_of_whole_suffixes(pieces, block_size, step):
     text = b"".join(pieces)
     positions = np.arange(0, len(text), step)
@@ -79,7 +78,8 @@ def test_overlapping_periodic_and_very_common_passages(spark, setting, monkeypat
     draw, passage = random.Random(length), prose(40, 0).replace("é", "z")
     pieces = [passage, passage[:49], passage[60:110], "é" * 30, "è", "ab" * 40, "\0" * 26]
     texts = [passage[:25], passage[25:50], passage[:50]]
-    texts += ["".join(draw.choices([*pieces, prose(3, n)], k=draw.randrange(6))) for n in range(300)]
+    for seed in range(300):
+        texts.append("".join(draw.choices([*pieces, prose(3, seed)], k=draw.randrange(6))))
     cut = remove_repeated_passages(documents(spark, texts).repartition(4), length)
     assert_same_rows(outcome(cut), without_repeats(enumerate(texts), length))
 
