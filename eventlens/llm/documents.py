@@ -20,7 +20,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 _CORPUS_DEFAULTS = {
     # Texts differ widely in length, so batches for Python are bounded in bytes and not just rows.
-    "spark.sql.execution.arrow.maxBytesPerBatch": str(16 * 2**20),
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(4 * 2**20),
     # Every step ends in a stored table, after which its shuffle files only take up disk.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
 }

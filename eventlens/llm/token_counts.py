@@ -2,7 +2,7 @@
 
 Texts are cut at safe boundaries, which no token crosses, and the segments are dealt into batches
 of equal bytes. A long text thus spans batches instead of swelling one. Each batch encodes its
-distinct segments once, which spares the tokenizer most of the text.
+distinct segments once and a task remembers the common ones, which spares the tokenizer most text.
 """
 
 from __future__ import annotations
@@ -23,9 +23,10 @@ from pyspark.sql import functions as F
 from eventlens.llm import arrays
 from eventlens.llm.documents import byte_length, whole_text
 
-BATCH_BYTES = 16 * 2**20
+BATCH_BYTES = 4 * 2**20
 
 _ENCODE_BYTES = 2**18
+_REMEMBERED_SEGMENTS, _REMEMBERED_CHARS = 150_000, 32
 _SPACE = 0x20
 # A token that runs from a word into the space after it. Vocabularies spell a space as itself,
 # as U+2581 or, at the byte level, as U+0120.
@@ -97,7 +98,7 @@ def token_count(text: Column, vocabulary: Vocabulary, batch_bytes: int = BATCH_B
     """Count a text's tokens. Null has none, and bytes that are not UTF-8 count as U+FFFD."""
 
     def count_tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encode = vocabulary.encoder()
+        encode = _remembering(vocabulary.encoder())
         for texts in batches:
             yield pa.array(count_batch(texts, encode, vocabulary.lead, batch_bytes))
 
@@ -139,6 +140,22 @@ def count_batch(
     return np.add.reduceat(counts, firsts, dtype=np.int64)
 
 
+def _remembering(encode: Encoder) -> Encoder:
+    """Keep the counts of the first short segments seen, which include all frequent ones."""
+    known: dict[str, int] = {}
+
+    def encode_new(texts: list[str]) -> list[int]:
+        counts = list(map(known.get, texts))
+        new = [place for place, count in enumerate(counts) if count is None]
+        for place, count in zip(new, encode([texts[place] for place in new])):
+            counts[place] = count
+            if len(known) < _REMEMBERED_SEGMENTS and len(texts[place]) <= _REMEMBERED_CHARS:
+                known[texts[place]] = count
+        return counts
+
+    return encode_new
+
+
 def _count_distinct(segments: pa.Array, encode: Encoder) -> np.ndarray:
     encoded = segments.dictionary_encode()
     distinct = encoded.dictionary.cast(pa.large_string())
