@@ -10,10 +10,12 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import zstandard
+from pyspark.sql import DataFrame, GroupedData
 
 from eventlens.llm.arrays import run_starts
+from eventlens.session import shuffle_partitions
 
-PACKED_SCHEMA = "bucket bigint, count int, numbers binary, text binary"
+PACKED_SCHEMA = "bucket int, count int, numbers binary, text binary"
 
 _UNPACKED_BYTES = 2**25
 
@@ -35,7 +37,7 @@ def pack(records: np.ndarray) -> pa.RecordBatch:
         texts.append(compress(np.ascontiguousarray(rows[:, split:]).tobytes()))
     return pa.record_batch(
         {
-            "bucket": tagged[firsts] >> 32,
+            "bucket": pa.array(tagged[firsts] >> 32, pa.int32()),
             "count": pa.array(counts, pa.int32()),
             "numbers": pa.array(numbers, pa.binary()),
             "text": pa.array(texts, pa.binary()),
@@ -43,6 +45,12 @@ def pack(records: np.ndarray) -> pa.RecordBatch:
     )
 
 
+def by_bucket(packed: DataFrame) -> GroupedData:
+    """Group packed rows. Buckets are of equal size, so they go to tasks in turn, not by hash."""
+    tasks = shuffle_partitions(packed.sparkSession)
+    return packed.repartitionById(tasks, "bucket").groupBy("bucket")
+
+
 def unpack(batches: Iterator[pa.RecordBatch], dtype: np.dtype) -> Iterator[np.ndarray]:
     """Undo :func:`pack`, yielding some tens of megabytes of records at a time."""
     decompress, split = zstandard.ZstdDecompressor().decompress, _number_bytes(dtype)

@@ -29,7 +29,7 @@ from eventlens.functions.columns import unused_name
 from eventlens.llm import arrays
 from eventlens.llm.documents import byte_length, let, whole_text
 from eventlens.llm.minimizers import Runs, find_runs, longest_run
-from eventlens.llm.packed_records import PACKED_SCHEMA, pack, unpack
+from eventlens.llm.packed_records import PACKED_SCHEMA, by_bucket, pack, unpack
 from eventlens.llm.suffix_sort import SuffixSorter
 from eventlens.operators.sieve import Sieve
 from eventlens.session import shuffle_partitions
@@ -85,23 +85,20 @@ def _repeated_spans(docs: DataFrame, min_length: int, bucket_bytes: int) -> Data
 
     with temporary_folder(spark, "anchors") as work:
         shared = (
-            texts.mapInArrow(buckets.send_anchors, PACKED_SCHEMA)
-            .groupBy("bucket")
+            by_bucket(texts.mapInArrow(buckets.send_anchors, PACKED_SCHEMA))
             .applyInArrow(_shared_anchors, "doc_id bigint, start int")
             .groupBy("doc_id")
             .agg(F.collect_set("start").alias("starts"))
         )
         shared = materialize(shared, work / "shared")
         suspects = Sieve(shared, F.col("doc_id"), work / "suspects").keep(texts, F.col("doc_id"))
+        suspects = suspects.join(shared, "doc_id").withColumn("checksum", F.crc32("text"))
 
         def find_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return buckets.find_repeats(batches)
 
         spans = (
-            suspects.join(shared, "doc_id")
-            .withColumn("checksum", F.crc32("text"))
-            .mapInArrow(buckets.send_fragments, PACKED_SCHEMA)
-            .groupBy("bucket")
+            by_bucket(suspects.mapInArrow(buckets.send_fragments, PACKED_SCHEMA))
             .applyInArrow(find_repeats, "doc_id bigint, checksum bigint, range bigint")
             .groupBy("doc_id", "checksum")
             .agg(let(F.sort_array(F.collect_set("range")), _merged).alias("spans"))
