@@ -8,6 +8,7 @@ import pytest
 
 import corpus_pipeline
 from eventlens import llm
+from eventlens.llm.__main__ import main
 from eventlens.llm.documents import read_documents
 from eventlens.storage import materialize
 from tests.llm.support import documents, lower, odd_documents, words_of
@@ -56,3 +57,9 @@ def test_the_example_in_the_readme_runs(spark, tables, tmp_path):
     clean, shards = (spark.read.parquet(str(tmp_path / name)) for name in ("clean", "shards"))
     assert_same_rows(shards.drop("shard"), clean)
     assert 100 < clean.count() < 200
+
+
+def test_a_single_query_runs_from_the_command_line(spark, tables, folder):
+    output = (folder / "counts").path
+    main(["document_token_counts", "--tables", tables, "--output", output])
+    assert spark.read.parquet(output).count() == len(stored_rows(tables, "documents"))
