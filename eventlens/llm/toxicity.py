@@ -11,7 +11,7 @@ worst window and learning that text's label from it, and ends by calibrating who
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 
@@ -34,7 +34,7 @@ _TABLE_BITS = FEATURE_BITS // 2
 _MARKER_PRECISION = 0.95
 _EVIDENCE_LIMIT = 16.0
 _STEPS_PER_NAT = 4
-_SLICE_BYTES = 2**22
+_SLICE_BYTES = 3 * 2**20
 _SCORED_WINDOWS, _TRAINED_WINDOWS = 512, 128
 _DROPOUT = 0.25
 
@@ -89,8 +89,7 @@ class ToxicityModel:
     def score_batch(self, texts: pa.Array) -> np.ndarray:
         """Score each text of an Arrow array."""
         worst = np.full(len(texts), -np.inf)
-        for part in arrays.text_slices(texts, _SLICE_BYTES):
-            windows = WordWindows(texts[part])
+        for part, windows in _in_slices(texts):
             np.maximum.at(worst[part], windows.owners, self.window_logits(windows).astype(float))
         return arrays.sigmoid(worst)
 
@@ -134,10 +133,10 @@ class _Trainer:
     """Fits a model to a sample in which every text has words."""
 
     def __init__(self, sample: LabelledSample, weights: Weights, random: np.random.Generator):
-        self._windows = WordWindows(pa.array(sample.texts, pa.large_string()))
+        self._texts = pa.array(sample.texts, pa.large_string())
         self._labels, self._random = sample.labels, random
         self._importance = sample.weights().astype(np.float32)
-        evidence, per_text = _count_evidence(self._windows, sample.labels)
+        evidence, per_text = _count_evidence(self._texts, sample.labels)
         # A text must not see the evidence that it gave itself, as no unseen text will.
         self._own = per_text[sample.labels]
         self.model = ToxicityModel(weights, evidence)
@@ -146,22 +145,35 @@ class _Trainer:
 
     def train(self, passes: int, steps: int) -> np.ndarray:
         """Train the model, and return the log-odds that it then gives each text."""
-        windows = self._windows
         # Before anything is learned, the worst window is the one with the strongest evidence.
-        codes, present = windows.words_of(np.arange(len(windows.owners)))
-        strongest = self.model.word_inputs(windows)[:, _EVIDENCE].max(axis=1)
-        scores = np.where(present, strongest[codes], -np.inf).max(axis=0)
+        worst, scores = self._worst_windows(self._strongest_evidence)
         for done in range(0, passes * steps, steps):
-            worst = windows.best_windows(scores)
             for step in range(done, done + steps):
-                chosen = self._random.choice(worst, _TRAINED_WINDOWS)
-                self._optimizer.step(self._gradients(chosen), 1 - step / (passes * steps))
-            scores = self.model.window_logits(windows, self._own)
-        return scores[windows.best_windows(scores)]
-
-    def _gradients(self, chosen: np.ndarray) -> Weights:
-        windows, texts = self._windows, self._windows.owners[chosen]
-        codes, present = windows.words_of(chosen)
+                chosen = self._random.integers(len(self._labels), size=_TRAINED_WINDOWS)
+                self._optimizer.step(self._gradients(worst, chosen), 1 - step / (passes * steps))
+            worst, scores = self._worst_windows(self.model.window_logits)
+        return scores
+
+    def _worst_windows(
+        self, rate: Callable[[WordWindows, np.ndarray], np.ndarray]
+    ) -> tuple[WordWindows, np.ndarray]:
+        """Cut each text down to its window with the highest rating, and return those ratings."""
+        excerpts, highest = [], []
+        for part, windows in _in_slices(self._texts):
+            ratings = rate(windows, self._own[part])
+            worst = windows.best_windows(ratings)
+            excerpts.append(windows.texts_of(worst))
+            highest.append(ratings[worst])
+        return WordWindows(pa.concat_arrays(excerpts)), np.concatenate(highest)
+
+    def _strongest_evidence(self, windows: WordWindows, own: np.ndarray) -> np.ndarray:
+        codes, present = windows.words_of(np.arange(len(windows.owners)))
+        strongest = self.model.word_inputs(windows)[:, _EVIDENCE].max(axis=1)
+        return np.where(present, strongest[codes], -np.inf).max(axis=0) - own[windows.owners]
+
+    def _gradients(self, windows: WordWindows, texts: np.ndarray) -> Weights:
+        """Differentiate the loss on some texts, each of which is a single window."""
+        codes, present = windows.words_of(texts)
         words, places = np.unique(codes.ravel(), return_inverse=True)
         inputs = self.model.word_inputs(windows, words)[places].reshape(*codes.shape, _FEATURES)
         # A word that drops out is like one never seen, which only its n-grams' evidence tells of.
@@ -173,7 +185,7 @@ class _Trainer:
 
         forward = ForwardPass(self.model.weights, inputs, present, training=True)
         errors = arrays.sigmoid(forward.logits) - self._labels[texts].astype(np.float32)
-        gradients, d_inputs = forward.backward(self._importance[texts] * errors / len(chosen))
+        gradients, d_inputs = forward.backward(self._importance[texts] * errors / len(texts))
 
         d_words = _totals(places, (d_inputs * kept).reshape(-1, _FEATURES).T, len(words))
         columns, lengths = windows.characters_of(words)
@@ -186,6 +198,10 @@ class _Trainer:
         return gradients
 
 
+def _in_slices(texts: pa.Array) -> Iterator[tuple[slice, WordWindows]]:
+    return ((part, WordWindows(texts[part])) for part in arrays.text_slices(texts, _SLICE_BYTES))
+
+
 def _totals(places: np.ndarray, rows: np.ndarray, size: int) -> np.ndarray:
     return np.array([np.bincount(places, row, size) for row in rows], np.float32)
 
@@ -199,15 +215,16 @@ def _finished(inputs: np.ndarray, present: np.ndarray, discount: np.ndarray | in
     return inputs
 
 
-def _count_evidence(windows: WordWindows, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _count_evidence(texts: pa.Array, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Weigh, in log-odds, whether each feature marks toxic texts or occurs regardless of labels.
 
     Also return what one clean text and one toxic text add to the evidence of their features.
     """
     texts_with = np.zeros((2, 2, 2**_TABLE_BITS), np.float32)
-    for number, label in enumerate(labels):
-        for table, places in zip(texts_with, _table_places(windows.features_of_text(number))):
-            table[label][places] += 1
+    for part, windows in _in_slices(texts):
+        for number, label in enumerate(labels[part]):
+            for table, places in zip(texts_with, _table_places(windows.features_of_text(number))):
+                table[label][places] += 1
     by_chance = texts_with.sum(axis=(0, 2)) / texts_with.sum()
     per_text = np.log([1 - _MARKER_PRECISION, _MARKER_PRECISION] / by_chance).astype(np.float32)
     steps = _STEPS_PER_NAT * per_text @ texts_with

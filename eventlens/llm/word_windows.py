@@ -26,14 +26,14 @@ class WordWindows:
     """
 
     def __init__(self, texts: pa.Array) -> None:
-        vocabulary, self.codes, self.word_offsets = arrays.split_words(texts)
+        self._vocabulary, self.codes, self.word_offsets = arrays.split_words(texts)
         counts = np.diff(self.word_offsets)
         windows = (counts > 0) - np.minimum(WINDOW_WORDS - counts, 0) // STRIDE_WORDS
         self.window_offsets = arrays.offsets_of(windows)
         self.owners = arrays.owners_of(self.window_offsets)
         numbers = np.arange(len(self.owners)) - self.window_offsets[self.owners]
         self._starts = self.word_offsets[self.owners] + STRIDE_WORDS * numbers
-        self._hash_spellings(pc.ascii_trim(pc.utf8_lower(vocabulary), string.punctuation))
+        self._hash_spellings(pc.ascii_trim(pc.utf8_lower(self._vocabulary), string.punctuation))
 
     def words_of(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Return the codes of some windows as (step, window), and which of them are present."""
@@ -41,6 +41,13 @@ class WordWindows:
         present = places < self.word_offsets[self.owners[windows] + 1]
         return self.codes.take(places, mode="clip"), present
 
+    def texts_of(self, windows: np.ndarray) -> pa.Array:
+        """Spell out some windows, each as a text of its own."""
+        codes, present = self.words_of(windows)
+        words = self._vocabulary.take(codes.T[present.T])
+        lists = pa.LargeListArray.from_arrays(arrays.offsets_of(present.sum(axis=0)), words)
+        return pc.binary_join(lists, pa.scalar(" ", words.type))
+
     def characters_of(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Return the columns of ``gram_features`` for some words, and how many each word has."""
         lengths = self.spelling_offsets[codes + 1] - self.spelling_offsets[codes]
