@@ -116,6 +116,7 @@ class ToxicityModel:
         gram_evidence = reduce(np.maximum, map(self._evidence_of, grams))
         # Harmless words hold a telling n-gram by chance, but seldom at their start or two in a row.
         in_a_row = np.minimum(gram_evidence, np.roll(gram_evidence, -1))
+        in_a_row[firsts + lengths - 1] = -_EVIDENCE_LIMIT
 
         inputs = np.ones((_FEATURES, len(words)), np.float32)
         inputs[_WORD] = self.weights["words"].take(words % _EMBEDDING_ROWS, axis=1)
