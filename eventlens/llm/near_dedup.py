@@ -33,10 +33,12 @@ from eventlens.llm.documents import whole_text
 from eventlens.llm.minhash import SetBlock, Similarity
 from eventlens.operators.components import connected_components
 from eventlens.operators.sieve import Sieve
+from eventlens.session import shuffle_partitions
 from eventlens.storage import Location, materialize, scratch_folder, temporary_folder
 
 BLOCK_SHINGLES = 2**19
 
+_LEAST_BLOCK_SHINGLES = 2**14
 _NODE_OVERHEAD = 128
 _SLICE_BYTES = 2**21
 _SIGNED = "doc_id bigint, key string, n_shingles bigint, digest binary, buckets array<bigint>"
@@ -51,7 +53,7 @@ def group_near_duplicates(
     shingle has one of all its words, and one without words is linked with nothing. The component's
     id is the smallest that links reach, and that document is kept. Rows without an id link others
     like any row, and are kept only in a component without ids. Repeated rows share their result.
-    A task compares about ``block_shingles`` shingles at a time, which does not affect the result.
+    A task compares up to ``block_shingles`` shingles at a time, which does not affect the result.
     """
     grouped = _grouped(docs, similarity, block_shingles)
     kept = F.col("doc_id").eqNullSafe(F.col("component_id"))
@@ -143,13 +145,9 @@ class _Graph:
 
     def confirm(self, stars: DataFrame) -> None:
         """Connect every two nodes of a star that are similar enough."""
-        self._link(self._around_centres(stars))
-        stars = self._unsettled(stars)
-        if stars.isEmpty():
-            return
-        stars = self._store(self._around_purest(stars))
-        self._link(self._around_centres(stars))
-        stars = self._unsettled(stars)
+        stars = self._link_around_centres(stars)
+        if not stars.isEmpty():
+            stars = self._link_around_centres(self._store(self._around_purest(stars)))
         if not stars.isEmpty():
             self._link(self._strays_by_blocks(stars))
 
@@ -162,32 +160,27 @@ class _Graph:
         texts = Sieve(keyed, key, next(self._places)).keep(self._texts, key)
         return keyed.join(texts.groupBy(key).agg(F.first("text").alias("text")), "key").drop("key")
 
-    def _blocks(self, counted: Column | None = None) -> Column:
-        """Count the blocks that a star's nodes fill, or those of them that are ``counted``."""
-        weight = F.col("n_shingles") + _NODE_OVERHEAD
-        weight = weight if counted is None else F.when(counted, weight)
-        return F.ceil(F.sum(weight) / self._block_shingles)
+    def _link_around_centres(self, stars: DataFrame) -> DataFrame:
+        """Link within blocks of each star's leaves that all get its centre.
 
-    def _around_centres(self, stars: DataFrame) -> DataFrame:
-        """Deal each star's leaves into blocks, and put its centre in all of them."""
-        sizes = stars.groupBy("centre").agg(self._blocks().alias("blocks"))
+        A block holds at most a task's fair share, so one large star keeps all tasks busy. Returns
+        the stars of several blocks that still hold several components.
+        """
+        total = stars.agg(F.sum(_weight())).first()[0]
+        if not total:
+            return stars
+        share = max(total // shuffle_partitions(stars.sparkSession), _LEAST_BLOCK_SHINGLES)
+        blocks = F.ceil(F.sum(_weight()) / min(share, self._block_shingles)).alias("blocks")
         is_centre = F.col("node") == F.col("centre")
-        blocks = F.when(is_centre, _every("blocks")).otherwise(F.array(_own("blocks")))
-        return join_summary(self.labelled(stars), sizes, "centre").select(
-            "centre",
-            F.explode(blocks).alias("block"),
-            "node",
-            "component",
-            is_centre.alias("is_main"),
-            F.lit(True).alias("is_hub"),
-        )
+        numbers = F.when(is_centre, _every("blocks")).otherwise(F.array(_own("blocks")))
+        sized = join_summary(self.labelled(stars), stars.groupBy("centre").agg(blocks), "centre")
+        roles = {"is_main": is_centre, "is_hub": F.lit(True)}
+        self._link(sized.withColumn("block", F.explode(numbers)).withColumns(roles))
 
-    def _unsettled(self, stars: DataFrame) -> DataFrame:
-        """Keep the stars of several blocks that still hold several components."""
-        stars = self.labelled(stars)
-        is_mixed = F.min("component") < F.max("component")
-        states = stars.groupBy("centre").agg((is_mixed & (self._blocks() > 1)).alias("is_open"))
-        return self._store(join_summary(stars, states.where("is_open"), "centre", "left_semi"))
+        stars, is_mixed = self.labelled(stars), F.min("component") < F.max("component")
+        states = stars.groupBy("centre").agg(blocks, is_mixed.alias("is_mixed"))
+        unsettled = states.where(F.col("is_mixed") & (F.col("blocks") > 1))
+        return self._store(join_summary(stars, unsettled, "centre", "left_semi"))
 
     def _around_purest(self, stars: DataFrame) -> DataFrame:
         """Drop the leaves that provably link to no other component, and choose new centres.
@@ -220,8 +213,10 @@ class _Graph:
         mains = parts.groupBy("centre").agg(F.max(F.struct("count", "component")).alias("main"))
         stars = join_summary(stars, mains, "centre")
         stars = stars.withColumn("is_main", F.col("component") == F.col("main.component"))
+        filling = _weight() / self._block_shingles
         sizes = stars.groupBy("centre").agg(
-            self._blocks().alias("blocks"), self._blocks(~F.col("is_main")).alias("stray_blocks")
+            F.ceil(F.sum(filling)).alias("blocks"),
+            F.ceil(F.sum(F.when(~F.col("is_main"), filling))).alias("stray_blocks"),
         )
         stars = self._store(join_summary(stars, sizes, "centre"))
         strays = stars.where(~F.col("is_main")).withColumn("leaves", F.explode(_every("blocks")))
@@ -243,6 +238,11 @@ class _Graph:
         self._labels = self._store(labels)
 
 
+def _weight() -> Column:
+    """The room that a node takes in a block, in shingles."""
+    return F.col("n_shingles") + _NODE_OVERHEAD
+
+
 def _every(blocks: str) -> Column:
     return F.sequence(F.lit(0), F.col(blocks) - 1)
 
