@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from math import ceil
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
@@ -225,7 +225,13 @@ def _median_bins(located: DataFrame, searches: Column) -> DataFrame:
         .groupBy("node", "bin")
         .agg(F.min("key").alias("low"), F.max("key").alias("high"), F.sum("weight").alias("weight"))
     )
-    through = F.sum("weight").over(Window.partitionBy("node").orderBy("bin"))
-    into_bin = search["wanted"] - F.col("before")
-    bins = bins.withColumn("before", through - F.col("weight"))
-    return bins.where((into_bin > 0) & (into_bin <= F.col("weight")))
+
+    def onward(found: Column, following: Column) -> Column:
+        passed = found["before"] + found["weight"]
+        moved_on = following.withField("before", passed)
+        return F.when(passed < search["wanted"], moved_on).otherwise(found)
+
+    histogram = F.sort_array(F.collect_list(F.struct("low", "high", "weight")))
+    start = F.expr("named_struct('low', 0L, 'high', 0L, 'weight', 0L, 'before', 0L)")
+    medians = bins.groupBy("node").agg(F.aggregate(histogram, start, onward).alias("found"))
+    return medians.select("node", "found.*")
