@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from eventlens.custom.partitions import map_group_arrays, map_list_arrays
 from eventlens.functions.clock import clock_of, event_micros, micros
 from eventlens.functions.columns import union_with
+from eventlens.operators.ranking import latest_per_key
 from eventlens.operators.running import running_totals
 from eventlens.operators.timeline import Running, Scan
 from eventlens.operators.windows import NO_DISORDER, session_windows, window_starts
@@ -140,8 +141,9 @@ class CountWindowLogic:
         return union_with(parts, begun).groupBy(*self.keys, "window_no").agg(records)
 
     def unfinished(self, windows: DataFrame) -> DataFrame:
-        """Keep the gathered windows that still lack rows."""
-        return windows.where(F.size(_RECORDS) < self.size)
+        """Keep each key's last window, without its rows if it is full."""
+        waiting = F.slice(_RECORDS, 1, F.size(_RECORDS) % self.size)
+        return latest_per_key(windows.withColumn(_RECORDS, waiting), self.keys, "window_no")
 
     def apply(self, windows: DataFrame) -> DataFrame:
         """Call the function on the gathered windows that are full."""

@@ -148,12 +148,13 @@ def store_price_moves(prices: DataFrame, run: StreamRun, size: int = 2) -> DataF
 def store_count_window_logic(rows: DataFrame, run: StreamRun, logic: CountWindowLogic) -> DataFrame:
     """Apply ``logic`` to each count window once it is full. Unfinished ones wait in the state."""
     counts, log = ScanState(run.state("counts"), logic.numbering()), run.log("windows")
-    waiting = VersionedTable(run.state("unfinished"))
+    waiting = VersionedTable(run.state("unfinished"), logic.keys)
 
     def handle(delivery: Delivery) -> None:
         numbered = counts.advance(delivery, delivery.rows)
-        windows = delivery.cache(logic.gather(numbered, waiting.read_before(delivery.number)))
-        delivery.alongside(waiting.replace, logic.unfinished(windows), delivery.number)
+        revision = waiting.revise(delivery.number, delivery.rows)
+        windows = delivery.cache(logic.gather(numbered, revision.stored))
+        delivery.alongside(revision.commit, logic.unfinished(windows))
         log.append(logic.apply(windows), delivery.number)
 
     run.for_each_delivery(rows, handle)
