@@ -6,12 +6,12 @@ centre form a *star*, and any two nodes that share a bucket are in one. Stars ar
 sets, in blocks of bounded size:
 
 1. The centre is compared with every leaf. A leaf that stays unlinked becomes the centre of its
-   block in turn. That settles every star which fits in one block, and every star of near copies.
+   block in turn. That settles every star which fits in one block, or whose leaves are all alike.
 2. In the other stars, shingles that no other component has rule out most links. What is left is
    tried again around the leaf that has the fewest of them.
 3. Leaves that are still outside their star's main component are tried against each of its blocks.
 
-Only edges that join two components are kept, so there are never more links than candidate edges.
+A block reports only the links that join two components, so never more than it has nodes.
 """
 
 from __future__ import annotations
@@ -135,6 +135,7 @@ class _Graph:
     ) -> None:
         self._texts, self._keys = texts, rows.select(F.col("row").alias("node"), "key")
         self._similarity, self._block_shingles = similarity, block_shingles
+        self._tasks = shuffle_partitions(rows.sparkSession)
         self._places = (work / f"step-{number}" for number in count())
         self._labels = self._keys.select("node", F.col("node").alias("component")).limit(0)
 
@@ -145,7 +146,8 @@ class _Graph:
 
     def confirm(self, stars: DataFrame) -> None:
         """Connect every two nodes of a star that are similar enough."""
-        stars = self._link_around_centres(stars)
+        if not stars.isEmpty():
+            stars = self._link_around_centres(stars)
         if not stars.isEmpty():
             stars = self._link_around_centres(self._store(self._around_purest(stars)))
         if not stars.isEmpty():
@@ -160,17 +162,17 @@ class _Graph:
         texts = Sieve(keyed, key, next(self._places)).keep(self._texts, key)
         return keyed.join(texts.groupBy(key).agg(F.first("text").alias("text")), "key").drop("key")
 
+    def _block_size(self, stars: DataFrame, parts: float) -> float:
+        """Size blocks so that the stars fill ``parts`` of them, and no task is left idle."""
+        share = stars.agg(F.sum(_weight())).first()[0] / parts
+        return min(max(share, _LEAST_BLOCK_SHINGLES), self._block_shingles)
+
     def _link_around_centres(self, stars: DataFrame) -> DataFrame:
         """Link within blocks of each star's leaves that all get its centre.
 
-        A block holds at most a task's fair share, so one large star keeps all tasks busy. Returns
-        the stars of several blocks that still hold several components.
+        Returns the stars of several blocks that still hold several components.
         """
-        total = stars.agg(F.sum(_weight())).first()[0]
-        if not total:
-            return stars
-        share = max(total // shuffle_partitions(stars.sparkSession), _LEAST_BLOCK_SHINGLES)
-        blocks = F.ceil(F.sum(_weight()) / min(share, self._block_shingles)).alias("blocks")
+        blocks = F.ceil(F.sum(_weight()) / self._block_size(stars, self._tasks)).alias("blocks")
         is_centre = F.col("node") == F.col("centre")
         numbers = F.when(is_centre, _every("blocks")).otherwise(F.array(_own("blocks")))
         sized = join_summary(self.labelled(stars), stars.groupBy("centre").agg(blocks), "centre")
@@ -213,7 +215,7 @@ class _Graph:
         mains = parts.groupBy("centre").agg(F.max(F.struct("count", "component")).alias("main"))
         stars = join_summary(stars, mains, "centre")
         stars = stars.withColumn("is_main", F.col("component") == F.col("main.component"))
-        filling = _weight() / self._block_shingles
+        filling = _weight() / self._block_size(stars, self._tasks**0.5)
         sizes = stars.groupBy("centre").agg(
             F.ceil(F.sum(filling)).alias("blocks"),
             F.ceil(F.sum(F.when(~F.col("is_main"), filling))).alias("stray_blocks"),
