@@ -3,7 +3,7 @@
 The network reads overlapping windows of 32 words, and a text scores as its worst window, so an
 insult counts the same anywhere in a text of any length. Each word enters as a learned embedding of
 itself and one of its character trigrams. With each embedding comes the counted *evidence* that the
-word, or any of its character n-grams, marks toxic texts, which lets a few labels teach rare words.
+word, its stem or its n-grams mark toxic texts, which lets a few labels teach rare words.
 
 Labels are given per text, not per window. Training therefore alternates between picking each text's
 worst window and learning that text's label from it, and ends by calibrating whole texts' scores.
@@ -31,12 +31,16 @@ _WORD, _CHARACTERS, _EVIDENCE, _FEATURES = slice(0, 5), slice(5, 9), slice(9, 12
 _EMBEDDING_ROWS = 2**13
 # Evidence is counted in two tables, one per half of a hash, and must show in both to be believed.
 _TABLE_BITS = FEATURE_BITS // 2
-_MARKER_PRECISION = 0.95
+# A feature that marks toxic texts is taken to be this many times as frequent in them.
+_MARKER_RATIO = 20
 _EVIDENCE_LIMIT = 16.0
 _STEPS_PER_NAT = 4
 _SLICE_BYTES = 3 * 2**20
 _SCORED_WINDOWS, _TRAINED_WINDOWS = 512, 128
 _DROPOUT = 0.25
+# The loss allows for this share of texts being labelled toxic for nothing that their window shows.
+# The network would otherwise learn the harmless words of such texts by heart.
+_UNEXPLAINED_SHARE = 0.01
 
 
 @dataclass(frozen=True)
@@ -106,15 +110,15 @@ class ToxicityModel:
 
     def word_inputs(self, windows: WordWindows, codes: np.ndarray | None = None) -> np.ndarray:
         """Compute a row of inputs for each of the distinct words, or for the given ones."""
-        words, grams = windows.word_features, windows.gram_features
+        words, stems, grams = windows.word_features, windows.stem_features, windows.gram_features
         lengths = np.diff(windows.spelling_offsets)
         if codes is not None:
             columns, lengths = windows.characters_of(codes)
-            words, grams = words[codes], grams.take(columns, axis=1)
+            words, stems, grams = words[codes], stems[:, codes], grams.take(columns, axis=1)
         firsts = arrays.offsets_of(lengths)[:-1]
         trigrams = self.weights["characters"].take(grams[0] % _EMBEDDING_ROWS, axis=1)
         gram_evidence = reduce(np.maximum, map(self._evidence_of, grams))
-        # Harmless words hold a telling n-gram by chance, but seldom at their start or two in a row.
+        # Harmless words hold a telling n-gram by chance, but seldom two in a row.
         in_a_row = np.minimum(gram_evidence, np.roll(gram_evidence, -1))
         in_a_row[firsts + lengths - 1] = -_EVIDENCE_LIMIT
 
@@ -122,7 +126,7 @@ class ToxicityModel:
         inputs[_WORD] = self.weights["words"].take(words % _EMBEDDING_ROWS, axis=1)
         inputs[_CHARACTERS] = np.add.reduceat(trigrams, firsts, axis=1) / lengths
         inside = np.maximum.reduceat(in_a_row, firsts)
-        inputs[_EVIDENCE] = self._evidence_of(words), gram_evidence[firsts], inside
+        inputs[_EVIDENCE] = self._evidence_of(words), self._evidence_of(stems).max(axis=0), inside
         return np.ascontiguousarray(inputs.T)
 
     def _evidence_of(self, features: np.ndarray) -> np.ndarray:
@@ -141,7 +145,7 @@ class _Trainer:
         # A text must not see the evidence that it gave itself, as no unseen text will.
         self._own = per_text[sample.labels]
         self.model = ToxicityModel(weights, evidence)
-        rates = dict.fromkeys(weights, 0.03) | {"words": 0.002, "characters": 0.002}
+        rates = dict.fromkeys(weights, 0.015) | {"words": 0.0005, "characters": 0.0005}
         self._optimizer = Adam(weights, rates)
 
     def train(self, passes: int, steps: int) -> np.ndarray:
@@ -185,7 +189,9 @@ class _Trainer:
         inputs = _finished(inputs, present, self._own[texts])
 
         forward = ForwardPass(self.model.weights, inputs, present, training=True)
-        errors = arrays.sigmoid(forward.logits) - self._labels[texts].astype(np.float32)
+        predicted = arrays.sigmoid(forward.logits)
+        explained = predicted / (predicted + _UNEXPLAINED_SHARE)
+        errors = np.where(self._labels[texts], (predicted - 1) * explained, predicted)
         gradients, d_inputs = forward.backward(self._importance[texts] * errors / len(texts))
 
         d_words = _totals(places, (d_inputs * kept).reshape(-1, _FEATURES).T, len(words))
@@ -227,7 +233,8 @@ def _count_evidence(texts: pa.Array, labels: np.ndarray) -> tuple[np.ndarray, np
             for table, places in zip(texts_with, _table_places(windows.features_of_text(number))):
                 table[label][places] += 1
     by_chance = texts_with.sum(axis=(0, 2)) / texts_with.sum()
-    per_text = np.log([1 - _MARKER_PRECISION, _MARKER_PRECISION] / by_chance).astype(np.float32)
+    ratios = np.array([1, _MARKER_RATIO])
+    per_text = np.log(ratios / (ratios @ by_chance)).astype(np.float32)
     steps = _STEPS_PER_NAT * per_text @ texts_with
     return steps.clip(-127, 127, out=steps).round(out=steps).astype(np.int8), per_text
 

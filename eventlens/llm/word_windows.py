@@ -13,7 +13,7 @@ from eventlens.llm import arrays
 WINDOW_WORDS, STRIDE_WORDS = 32, 24
 FEATURE_BITS = 44
 
-_LONGEST_GRAM = 6
+_LONGEST_GRAM, _LONGEST_STEM = 6, 9
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -23,6 +23,7 @@ class WordWindows:
     Each distinct word is lower-cased, stripped of punctuation at its ends and framed in spaces.
     ``word_features`` hashes those spellings. ``gram_features`` has a row for each n from 3 to 6 and
     a column for each character, and ``spelling_offsets`` tells where each word's columns begin.
+    ``stem_features`` has a row for each length of a beginning, and a column for each word.
     """
 
     def __init__(self, texts: pa.Array) -> None:
@@ -57,7 +58,8 @@ class WordWindows:
         """List the word and character features that occur in one text, some more than once."""
         codes = self.codes[self.word_offsets[number] : self.word_offsets[number + 1]]
         grams = self.gram_features.take(self.characters_of(codes)[0], axis=1)
-        return np.append(self.word_features[codes], grams)
+        stems = self.stem_features.take(codes, axis=1)
+        return np.concatenate([self.word_features[codes], stems, grams], axis=None)
 
     def best_windows(self, scores: np.ndarray) -> np.ndarray:
         """Pick the window with the highest score from each text that has any."""
@@ -68,7 +70,7 @@ class WordWindows:
         framed = pc.binary_join_element_wise(space, spellings, space, nothing)
         self.spelling_offsets = arrays.offsets_of(pc.utf8_length(framed).to_numpy())
         wide = arrays.flat_bytes(framed)[0].tobytes().decode().encode("utf-32-le")
-        characters = np.pad(np.frombuffer(wide, "<u4"), (0, _LONGEST_GRAM))
+        characters = np.pad(np.frombuffer(wide, "<u4"), (0, _LONGEST_STEM))
         size = self.spelling_offsets[-1]
         left = self.spelling_offsets[1:].repeat(np.diff(self.spelling_offsets)) - np.arange(size)
 
@@ -81,3 +83,11 @@ class WordWindows:
                 self.gram_features[depth - 2] = hashes >> unused_bits
         whole = np.bitwise_xor.reduceat(hashes, self.spelling_offsets[:-1])
         self.word_features = (arrays.scramble(whole) >> unused_bits).view(np.int64)
+
+        firsts, stems = self.spelling_offsets[:-1], np.zeros(len(whole), np.uint64)
+        self.stem_features = np.empty((_LONGEST_STEM, len(whole)), np.int64)
+        for length, row in enumerate(self.stem_features, start=1):
+            stems = arrays.scramble(stems + characters[firsts + length])
+            # A stem counts only where the word goes on, as the bare stem may be a harmless word.
+            goes_on = left[firsts] > length + 2
+            row[:] = np.where(goes_on, (stems >> unused_bits).view(np.int64), self.word_features)
