@@ -118,7 +118,7 @@ def _stars(nodes: DataFrame, work: Location) -> DataFrame:
     entries = nodes.select("node", "n_shingles", F.explode("buckets").alias("bucket"))
     centres = entries.groupBy(bucket).agg(F.min("node").alias("centre"), F.count("*").alias("size"))
     centres = materialize(centres.where(F.col("size") > 1), work / "centres")
-    edges = Sieve(centres, bucket, work / "buckets").keep(entries, bucket).join(centres, "bucket")
+    edges = Sieve(centres, bucket).keep(entries, bucket).join(centres, "bucket")
     return materialize(edges.select("centre", "node", "n_shingles").distinct(), work / "stars")
 
 
@@ -159,7 +159,7 @@ class _Graph:
     def _with_texts(self, nodes: DataFrame) -> DataFrame:
         """Add each node's ``text``, which is smaller to move than its set of shingles."""
         keyed, key = self._store(nodes.join(self._keys, "node")), F.col("key")
-        texts = Sieve(keyed, key, next(self._places)).keep(self._texts, key)
+        texts = Sieve(keyed, key).keep(self._texts, key)
         return keyed.join(texts.groupBy(key).agg(F.first("text").alias("text")), "key").drop("key")
 
     def _block_size(self, stars: DataFrame, parts: float) -> float:
@@ -236,8 +236,10 @@ class _Graph:
             .sortWithinPartitions("centre", "block", F.desc("is_main"))
             .mapInArrow(partial(_link_blocks, self._similarity), "one bigint, other bigint")
         )
-        labels = connected_components(links.union(self._labels), next(self._places))
-        self._labels = self._store(labels)
+        links = self._store(links)
+        if not links.isEmpty():
+            labels = connected_components(links.union(self._labels), next(self._places))
+            self._labels = self._store(labels)
 
 
 def _weight() -> Column:
