@@ -66,5 +66,13 @@ def test_odd_rows_are_packed_alike_in_any_partitioning(spark):
     assert_same_rows(plan, pack_into_batches(docs.repartition(3), F.length("text"), **sizes))
 
 
+def test_many_copies_of_one_row_are_numbered_by_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr("eventlens.llm.packing._COPIES_PER_BLOCK", 64)
+    plan = pack_into_batches(spark.range(5000).selectExpr("7L AS doc_id"), F.lit(10))
+    assert_same_rows(plan.select("copy"), [(number,) for number in range(5000)])
+    per_task = spark.read.parquet(*plan.inputFiles()).groupBy("_metadata.file_path").count()
+    assert max(count for _, count in rows_of(per_task)) < 5000 / 3
+
+
 def test_an_empty_table_gives_no_batches(spark):
     assert pack_into_batches(documents(spark, []), F.length("text")).isEmpty()

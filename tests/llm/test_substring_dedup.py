@@ -11,10 +11,11 @@ from hypothesis import strategies as st
 
 from eventlens.llm import packed_records, queries
 from eventlens.llm.minimizers import find_runs
+from eventlens.llm.packed_records import by_bucket
 from eventlens.llm.substring_dedup import remove_repeated_passages
 from eventlens.llm.suffix_sort import SuffixSorter
 from tests.llm.support import ODD_ROWS, assert_extras_survive, documents, odd_documents, prose
-from tests.support import assert_same_rows, stored_rows
+from tests.support import assert_same_rows, frame, rows_of, stored_rows
 
 PERIODIC = [b"\0", b"\0" * 30, b"a", b"ab" * 20, b"abc" * 13, b"\xff"]
 
@@ -98,3 +99,18 @@ def test_odd_rows(spark):
 
 def test_an_empty_table_stays_empty(spark):
     assert remove_repeated_passages(documents(spark, [])).isEmpty()
+
+
+def test_a_task_sends_each_bucket_the_same_records_in_any_row_order(spark, setting, monkeypatch):
+    sent = []
+
+    def recording(packed):
+        sent.append(sorted(rows_of(packed)))
+        return by_bucket(packed)
+
+    setting("spark.sql.execution.arrow.maxRecordsPerBatch", 3)
+    monkeypatch.setattr("eventlens.llm.substring_dedup.by_bucket", recording)
+    rows = [(n, f"{prose(12, n)} {prose(20, 10 + n % 2)}") for n in range(6)]
+    for arrival in (rows, rows[::2] + rows[1::2]):
+        remove_repeated_passages(frame(spark, arrival, "doc_id bigint, text string").coalesce(1))
+    assert len(sent) == 4 and all(sent) and sent[:2] == sent[2:]
