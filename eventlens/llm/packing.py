@@ -17,8 +17,11 @@ from pyspark.sql import functions as F
 
 from eventlens.llm.documents import constant
 from eventlens.llm.numbering import number_rows
+from eventlens.session import shuffle_partitions
 from eventlens.storage import materialize, scratch_folder
 
+_COPIES_PER_BLOCK = 4096
+
 
 def pack_into_batches(
     docs: DataFrame,
@@ -121,13 +124,18 @@ def _add_bucket(
 
 
 def _sequences(lengths: DataFrame, max_length: int) -> DataFrame:
-    length, start = F.col("length"), F.col("token_start")
+    """Count equal rows, and number their copies in blocks that are dealt over all tasks."""
+    length, start, first = F.col("length"), F.col("token_start"), F.col("first_copy")
+    firsts = F.sequence(F.lit(0), F.col("count") - 1, F.lit(_COPIES_PER_BLOCK))
+    copies = F.sequence(first, F.least(first + _COPIES_PER_BLOCK, F.col("count")) - 1)
     starts = F.sequence(F.lit(0), F.greatest(length - 1, F.lit(0)), F.lit(max_length))
     n_tokens = F.least(length - start, F.lit(max_length)).cast("int")
     return (
         lengths.groupBy("doc_id", "length")
         .count()
-        .withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("count") - 1)))
+        .withColumn("first_copy", F.explode(firsts))
+        .repartition(shuffle_partitions(lengths.sparkSession), "doc_id", length, first)
+        .withColumn("copy", F.explode(copies))
         .withColumn("token_start", F.explode(starts))
         .select("doc_id", "copy", "token_start", n_tokens.alias("n_tokens"))
     )
