@@ -15,14 +15,14 @@ a bucket is read. A bucket thus holds one record for a passage, however many doc
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from eventlens.functions.columns import unused_name
@@ -85,7 +85,7 @@ def _repeated_spans(docs: DataFrame, min_length: int, bucket_bytes: int) -> Data
 
     with temporary_folder(spark, "anchors") as work:
         shared = (
-            by_bucket(texts.mapInArrow(buckets.send_anchors, PACKED_SCHEMA))
+            _deal(texts, buckets.send_anchors)
             .applyInArrow(_shared_anchors, "doc_id bigint, start int")
             .groupBy("doc_id")
             .agg(F.collect_set("start").alias("starts"))
@@ -98,7 +98,7 @@ def _repeated_spans(docs: DataFrame, min_length: int, bucket_bytes: int) -> Data
             return buckets.find_repeats(batches)
 
         spans = (
-            by_bucket(suspects.mapInArrow(buckets.send_fragments, PACKED_SCHEMA))
+            _deal(suspects, buckets.send_fragments)
             .applyInArrow(find_repeats, "doc_id bigint, checksum bigint, range bigint")
             .groupBy("doc_id", "checksum")
             .agg(let(F.sort_array(F.collect_set("range")), _merged).alias("spans"))
@@ -106,6 +106,16 @@ def _repeated_spans(docs: DataFrame, min_length: int, bucket_bytes: int) -> Data
         return materialize(spans, scratch_folder(spark, "repeated-spans"))
 
 
+def _deal(texts: DataFrame, send: Callable[..., Iterator[pa.RecordBatch]]) -> GroupedData:
+    """Send the records of the texts to their buckets, alike in every attempt of a task.
+
+    A record's bucket depends on whether its batch also holds a copy of it. After an executor is
+    lost, buckets read from different attempts, and would miss a record that had changed buckets.
+    The sort fixes the batches, in whatever order the rows arrive.
+    """
+    return by_bucket(texts.sortWithinPartitions("doc_id", "text").mapInArrow(send, PACKED_SCHEMA))
+
+
 @dataclass(frozen=True)
 class _Buckets:
     """What tasks do with ``count`` buckets of the suffixes that have ``length`` bytes or more."""
