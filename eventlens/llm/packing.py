@@ -15,6 +15,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventlens.functions.columns import join_summary
 from eventlens.llm.documents import constant
 from eventlens.llm.numbering import number_rows
 from eventlens.session import shuffle_partitions
@@ -75,6 +76,43 @@ def pack_into_batches(
     return placed.unionByName(sequences.where(F.col("n_tokens") == 0), allowMissingColumns=True)
 
 
+def padded_batches(
+    docs: DataFrame, tokens: Column, *, pad_token: int = 0, max_length: int = 4096, **options
+) -> DataFrame:
+    """Fill the batches of :func:`pack_into_batches` from a column of token ids.
+
+    Returns a row per ``batch_id`` with its ``padded_length`` and its ``sequences`` in the order of
+    their ``slot``, so no row holds more than the token budget. A sequence has its ``doc_id``,
+    ``token_start`` and ``n_tokens``, and ``input_ids`` that are filled up with ``pad_token``.
+
+    Every repeat of a row is packed, whatever its id, and a null or empty list is in no batch.
+    ``docs`` is read twice, so tokens that are costly to compute should be stored first.
+    """
+    encoded = docs.select("doc_id", tokens.alias("tokens")).where(F.size("tokens") > 0)
+    # Ids may repeat or be null, so a hash of the tokens tells their documents apart.
+    identity = F.struct(F.col("doc_id"), F.xxhash64("tokens").alias("hash"))
+    encoded = encoded.withColumn("doc_id", identity)
+    plan = pack_into_batches(encoded, F.size("tokens"), max_length=max_length, **options)
+
+    def piece_from(start: Column) -> Column:
+        piece = F.slice("tokens", start + 1, max_length)
+        return F.struct(start.cast("long").alias("token_start"), piece.alias("tokens"))
+
+    key = F.struct("doc_id", "token_start").alias("piece")
+    starts = F.sequence(F.lit(0), F.size("tokens") - 1, F.lit(max_length))
+    pieces = encoded.select("doc_id", F.inline(F.transform(starts, piece_from)))
+    pieces = pieces.groupBy(key).agg(F.first("tokens").alias("tokens"))
+
+    padding = F.array_repeat(F.lit(pad_token), F.col("padded_length") - F.col("n_tokens"))
+    input_ids = F.concat("tokens", padding).alias("input_ids")
+    sequence = F.struct("slot", "doc_id.doc_id", "token_start", "n_tokens", input_ids)
+    return (
+        join_summary(plan.select("*", key), pieces, "piece")
+        .groupBy("batch_id", "padded_length")
+        .agg(F.sort_array(F.collect_list(sequence)).alias("sequences"))
+    )
+
+
 def optimal_boundaries(histogram: Mapping[int, int], bucket_count: int) -> list[int]:
     """Choose at most ``bucket_count`` padded lengths that waste the fewest tokens.
 

@@ -8,10 +8,10 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from eventlens.llm import queries
-from eventlens.llm.packing import optimal_boundaries, pack_into_batches
+from eventlens.llm.packing import optimal_boundaries, pack_into_batches, padded_batches
 from tests.llm.support import ODD_ROWS, documents, odd_documents
 from tests.models import by_key
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, frame, rows_of
 
 
 def padded_tokens(histogram, limits):
@@ -74,5 +74,21 @@ def test_many_copies_of_one_row_are_numbered_by_several_tasks(spark, monkeypatch
     assert max(count for _, count in rows_of(per_task)) < 5000 / 3
 
 
+def test_padded_batches_give_back_every_token(spark):
+    rows = [(n, list(range(100 * n, 101 * n))) for n in range(20)]
+    rows += [rows[9], (9, [1] * 9), (None, [2, 3]), (None, [4, 5]), (30, None)]
+    docs = frame(spark, rows, "doc_id bigint, piece array<int>").withColumn("tokens", F.lit("x"))
+    sizes = {"max_length": 8, "bucket_count": 3, "token_budget": 24}
+    found = []
+    for batch in padded_batches(docs, F.col("piece"), pad_token=-1, **sizes).collect():
+        assert len(batch.sequences) * batch.padded_length <= 24
+        for place, (slot, doc_id, start, count, ids) in enumerate(batch.sequences):
+            assert slot == place and ids[count:] == [-1] * (batch.padded_length - count)
+            found.append((doc_id, start, ids[:count]))
+    cut = [(n, at, ids[at : at + 8]) for n, ids in rows for at in range(0, len(ids or ()), 8)]
+    assert_same_rows(found, cut)
+
+
 def test_an_empty_table_gives_no_batches(spark):
+    assert padded_batches(documents(spark, []), F.array("n_chars")).isEmpty()
     assert pack_into_batches(documents(spark, []), F.length("text")).isEmpty()
