@@ -12,6 +12,9 @@ sets, in blocks of bounded size:
 3. Leaves that are still outside their star's main component are tried against each of its blocks.
 
 A block reports only the links that join two components, so never more than it has nodes.
+
+The documents are read twice: to sign them, and to fetch the texts of the stars. Each step works on
+nodes of the step before it, and takes their texts from what that one stored.
 """
 
 from __future__ import annotations
@@ -157,10 +160,15 @@ class _Graph:
         return materialize(rows, next(self._places))
 
     def _with_texts(self, nodes: DataFrame) -> DataFrame:
-        """Add each node's ``text``, which is smaller to move than its set of shingles."""
+        """Add each node's ``text``, which is smaller to move than its set of shingles.
+
+        Only these texts are kept for the next call, whose nodes must be among these.
+        """
         keyed, key = self._store(nodes.join(self._keys, "node")), F.col("key")
-        texts = Sieve(keyed, key).keep(self._texts, key)
-        return keyed.join(texts.groupBy(key).agg(F.first("text").alias("text")), "key").drop("key")
+        self._texts = self._store(Sieve(keyed, key).keep(self._texts, key))
+        texts = self._texts.groupBy(key).agg(F.first("text").alias("text"))
+        # Near copies compress so well that their files can look small enough to broadcast.
+        return keyed.join(texts.hint("merge"), "key").drop("key")
 
     def _block_size(self, stars: DataFrame, parts: float) -> float:
         """Size blocks so that the stars fill ``parts`` of them, and no task is left idle."""

@@ -72,6 +72,24 @@ def test_no_link_is_lost_in_crowded_buckets(spark, block_shingles):
     assert_same_rows(found, all_pairs_result(list(enumerate(texts)), 3, 85))
 
 
+def test_documents_are_read_twice_even_if_stars_need_every_step(spark):
+    draw, base, reads = random.Random(3), prose(200, 1), spark.sparkContext.accumulator(0)
+    # These share buckets and have no shingle to themselves, yet few of them are linked.
+    texts = [edited(base, *draw.sample(range(5, 200, 10), 6)) for _ in range(30)]
+    texts += [prose(100, seed) for seed in range(2, 72)]
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    docs = documents(spark, texts)
+    docs = docs.mapInArrow(counted, docs.schema)
+    found = group_near_duplicates(docs, Similarity(3, 0.85), block_shingles=1500)
+    assert_same_rows(found, all_pairs_result(list(enumerate(texts)), 3, 85))
+    assert reads.value == 2 * len(texts)
+
+
 def test_odd_rows(spark):
     docs = odd_documents(spark)
     assert_same_rows(group_near_duplicates(docs), all_pairs_result(ODD_ROWS, 5, 80))
