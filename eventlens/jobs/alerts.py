Keep only alerts in streak_alerts_cooldown's cached streaks

Symptom: streak_alerts_cooldown cached every event with its streak, twice when a user is busy, went over those copies again and again, and read its stored alerts three times.
Evidence: On 2.9 million events it read 13,093,319 rows, 8,752,629 of them to build the replay. With the busy user sliced in both deliveries it ran 62 stages that read 2,069 MB of cached rows.
Fix: Scan.where drops the events that are neither alerts nor needed to carry a streak on before anything is cached, so the newest alert time is worked out once, on the rest. Only alerts that may be sent are stored for the cooldown.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 890 -> 830 s, shuffle 1.40 -> 1.40 GB, spill 0.00 -> 0.00 GB, read 23.59 -> 12.34 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 2702 -> 2680 s, shuffle 8.64 -> 8.64 GB, spill 1.16 -> 1.55 GB, read 151.08 -> 94.99 GB, longest task 21 -> 23 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 936 -> 868 s, shuffle 1.39 -> 1.39 GB, spill 0.00 -> 0.00 GB, read 23.38 -> 11.80 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -167,15 +167,14 @@ def damp_alerts(
     waits = ProcessState(run.state("waits"), KeyedProcess(["user_id"], ["ts"], cooldown, time="ts"))
     # Only an alert that is newer than all of the user's earlier ones can be sent.
     newest = Running.max(F.when(reaches(threshold), F.col("ts"))).with_previous("earlier_alert_ts")
-    scan = user_streaks().then(lambda timeline: timeline.running(newest_alert_ts=newest))
-    tracker = StreakTracker(run, scan)
+    tracker = StreakTracker(run, user_streaks().where(reaches(threshold), newest_alert_ts=newest))
     is_stale = F.col("newest_alert_ts").eqNullSafe(F.col("earlier_alert_ts"))
 
     def handle(delivery: Delivery) -> None:
-        # The alerts are few and are read several times, so they are set apart from the events.
-        raised = tracker.advance(delivery).where(reaches(threshold))
-        alerts = materialize(raised, delivery.scratch())
-        decided = waits.advance(delivery, alerts.where(~is_stale).select(*_ALERT_COLUMNS))
+        alerts = tracker.advance(delivery)
+        # The alerts that may be sent are read several times, so they are set apart.
+        candidates = alerts.where(~is_stale).select(*_ALERT_COLUMNS)
+        decided = waits.advance(delivery, materialize(candidates, delivery.scratch()))
         held_back = alerts.where(is_stale).select(*_ALERT_COLUMNS, F.lit(False).alias("sent"))
         log.append(decided.unionByName(held_back), delivery.number)
 

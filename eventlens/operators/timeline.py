@@ -220,6 +220,16 @@ class Timeline:
         joined = rows.join(self.slicing.broadcast_if_small(heads, depth), [SLICE, _PLACE], "left")
         return replace(self, rows=joined.withColumns(corrected).drop(*map(_before, columns)))
 
+    def keeping(self, condition: Column, depth: int = 1) -> Timeline:
+        """Drop the rows that fail ``condition``, except those that pass totals on.
+
+        These are the carried rows and the last ``depth`` rows of every key and slice.
+        """
+        rows, passes_on = self._numbered().rows, F.col(_FROM_END) <= depth
+        if CARRIED in rows.columns:
+            passes_on |= F.col(CARRIED) < 0
+        return replace(self, rows=rows.where(condition | passes_on))
+
     def ready_to_carry(self) -> Timeline:
         """Share the result, so that :meth:`new_rows` and :meth:`last_rows` compute it once."""
         numbered = self._numbered()
@@ -359,6 +369,24 @@ class Scan:
         """Add further steps, which share this scan's shuffle."""
         return replace(self, steps=lambda timeline: steps(self.steps(timeline)))
 
+    def where(self, condition: Column, **aggregates: Running) -> Scan:
+        """Output only the rows that match, and drop the others before the result is shared.
+
+        ``aggregates`` are then run over what is left, so other rows must have no effect on them.
+        """
+
+        def steps(timeline: Timeline) -> Timeline:
+            share = timeline.share
+            # Slices that end at breaks need nothing from each other, so sharing them can wait.
+            share_last = timeline.is_sliced and timeline.slicing.ends_at_breaks
+            whole = self.steps(replace(timeline, share=_unchanged) if share_last else timeline)
+            kept = replace(whole, share=share).keeping(condition, self.depth)
+            if aggregates:
+                kept = kept.running(**aggregates)
+            return replace(kept, rows=share(kept.rows)) if share_last else kept
+
+        return replace(self, steps=steps, finish=lambda rows: self.finish(rows.where(condition)))
+
 
 def _add(left: Column, right: Column) -> Column:
     return F.coalesce(left + right, left, right)

@@ -12,6 +12,7 @@ from eventlens.plans.alerts import streak_alerts_cooldown, streak_alerts_resumed
 from eventlens.sinks.retry import Retry
 from eventlens.sinks.versioned_table import VersionedTable
 from eventlens.sources.tables import SCHEMAS
+from eventlens.streaming.run import Delivery
 from tests.models import (
     alerts_of,
     by_key,
@@ -54,6 +55,34 @@ def with_cooldown(events):
         yield seq, user, ts, streak, sent
 
 
+def odd_deliveries():
+    """Made-up deliveries with nulls, copies, times that go back, no alerts and no rows at all."""
+    first = [
+        *((seq, at(seq), "a", True) for seq in (1, 2, 3, 3)),
+        (4, at(500), "a", True),
+        (5, None, "a", True),
+        (6, at(9000), "a", None),
+        *((seq, at(seq), None, True) for seq in (7, 8, 9)),
+        *((seq, None, "", True) for seq in (10, 11, 12)),
+    ]
+    quiet = [first[4], (13, at(20), "a", False), (14, at(21), "a", True)]
+    unbroken = [(seq, at(25 * (seq - 14)), "a", True) for seq in range(15, 55)]
+    return [first, [], quiet, [*unbroken, (55, at(-5), "", True)]]
+
+
+@pytest.fixture
+def cached_rows(monkeypatch):
+    """The number of rows in each result that a delivery has cached."""
+    counts, cache = [], Delivery.cache
+
+    def counting(delivery, rows):
+        counts.append(cache(delivery, rows).count())
+        return rows
+
+    monkeypatch.setattr(Delivery, "cache", counting)
+    return counts
+
+
 def test_an_alert_does_not_reset_the_streak_but_a_normal_event_does(run):
     events = events_from_flags(user1="TTFTT", user2="TTTTTF", user3="FTTTFT")
     raised = run_with_restart(alerts.raise_alerts, run, "user_events", [events[:6], events[6:]])
@@ -166,6 +195,19 @@ def test_cooldowns_survive_a_restart(run, at_both_sizes):
     assert_same_rows(damped, with_cooldown(events))
 
 
+def test_cooldowns_do_not_cache_the_streak_of_every_event(run, folder, cached_rows, at_both_sizes):
+    events = events_from_flags(busy=("FFT" * 30 + "TTTF") * 20, calm="FTTTF")
+    feed = Feed(folder / "input", "user_events").deliver(*cut(events, 2))
+    assert_same_rows(alerts.damp_alerts(feed.stream(), run), with_cooldown(events))
+    assert 0 < sum(cached_rows) < len(events) / 2
+
+
+def test_cooldowns_hold_on_odd_rows_and_across_deliveries_without_alerts(run, at_both_sizes):
+    deliveries = odd_deliveries()
+    damped = run_with_restart(alerts.damp_alerts, run, "user_events", deliveries)
+    assert_same_rows(damped, with_cooldown(sum(deliveries, [])))
+
+
 def test_the_cooldown_query_matches_a_sequential_pass(spark, tables):
     expected = with_cooldown(stored_rows(tables, "user_events"))
     assert_same_rows(streak_alerts_cooldown(spark, tables), expected)
