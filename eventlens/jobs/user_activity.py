@@ -13,8 +13,8 @@ from eventlens.custom.logic import KeyContext, SkippableLogic
 from eventlens.functions.clock import clock_of, event_micros, micros, truncated
 from eventlens.operators.sieve import Sieve
 from eventlens.operators.windows import (
+    aggregate_per_window,
     distinct_in_time,
-    time_window,
     window_bounds,
     with_event_time,
 )
@@ -81,9 +81,8 @@ def find_bursts(
     """Append each sliding window in which a user had ``min_abnormal`` abnormal events or more."""
     timed = with_event_time(keep_where(events, F.col("user_id").isNotNull()), "ts", delay)
     unique = distinct_in_time(timed, "seq", "user_id", "is_abnormal")
-    windows = unique.groupBy("user_id", time_window(size, slide)).agg(
-        F.count_if("is_abnormal").alias("abnormal_count"), F.count("*").alias("event_count")
-    )
+    counts = {"abnormal_count": F.count_if("is_abnormal"), "event_count": F.count("*")}
+    windows = aggregate_per_window(unique, ["user_id"], counts, size, slide)
     bursts = windows.where(F.col("abnormal_count") >= min_abnormal).select(
         "user_id", *window_bounds(clock_of(events, "ts")), "abnormal_count", "event_count"
     )

@@ -25,6 +25,7 @@ NO_DISORDER = timedelta(0)
 _HEAD_START = micros(timedelta(days=730_485))
 # Spark closes a session that ends on the watermark, though a row at that instant would extend it.
 _TIE_ALLOWANCE = timedelta(milliseconds=1)
+_LAST_INSTANT = "_last_instant"
 
 
 def with_event_time(rows: DataFrame, time: str, delay: timedelta = NO_DISORDER) -> DataFrame:
@@ -57,6 +58,29 @@ def time_window(size: timedelta, slide: timedelta | None = None, of: str = EVENT
     return F.window(of, _duration(micros(size)), _duration(step), _duration(_HEAD_START % step))
 
 
+def aggregate_per_window(
+    timed: DataFrame,
+    keys: Sequence[str],
+    aggregates: dict[str, Column],
+    size: timedelta,
+    slide: timedelta | None = None,
+) -> DataFrame:
+    """Aggregate per key and :func:`time_window`, which comes back as ``window``.
+
+    Overlapping windows multiply the rows to shuffle. As all are of one size, those rows and the
+    state name a window by its last instant alone, instead of by a struct of both bounds.
+    """
+    # A stream's aggregation takes only one column of event time, which the window now carries.
+    placed = timed.select("*", time_window(size, slide)).drop(EVENT_TIME)
+    keyed = placed.withColumn(_LAST_INSTANT, F.window_time("window")).drop("window")
+    totals = keyed.groupBy(*keys, _LAST_INSTANT).agg(*_named(aggregates))
+    end = F.unix_micros(_LAST_INSTANT) + 1
+    window = F.struct(
+        F.timestamp_micros(end - micros(size)).alias("start"), F.timestamp_micros(end).alias("end")
+    )
+    return totals.select(*keys, window.alias("window"), *aggregates)
+
+
 def window_bounds(clock: Clock, window: str = "window") -> list[Column]:
     """Return ``window_start`` and ``window_end`` of a window column."""
     return [

@@ -15,8 +15,8 @@ from eventlens.operators.overlap import find_overlaps
 from eventlens.operators.segments import fit_means, nearest_mean
 from eventlens.plans import users as queries
 from eventlens.sinks.versioned_table import VersionedTable
-from tests.models import by_key, cut, random_user_events, with_streaks
-from tests.support import assert_same_rows, at, frame, rows_of, run_with_restart, stored_rows
+from tests.models import by_key, cut, in_time_order, known_events, random_user_events, with_streaks
+from tests.support import Feed, assert_same_rows, at, frame, rows_of, run_with_restart, stored_rows
 
 
 def components_of(edges):
@@ -57,6 +57,41 @@ def test_bursts_need_not_be_in_a_row_and_replays_add_nothing(run):
     assert_same_rows(bursts, [("a", at(-120), at(180), 3, 5), ("a", at(0), at(300), 3, 5)])
 
 
+def test_bursts_are_shuffled_and_stored_under_one_instant_per_window(spark, run, folder):
+    events = [(seq, at(seq), "a", True) for seq in range(3)]
+    user_activity.find_bursts(Feed(folder / "input", "user_events").deliver(events).stream(), run)
+    state = spark.read.format("statestore").load(run.checkpoint.path)
+    assert [kind for _, kind in state.select("key.*").dtypes] == ["string", "timestamp"]
+
+
+def test_bursts_over_odd_rows_match_a_plain_count(run):
+    before_the_epoch = [(-seq, at(-120 - seq / 10**6), "a", True) for seq in range(4)]
+    events = before_the_epoch + random_user_events(300)
+    flags = defaultdict(list)
+    for _, ts, user, flag in in_time_order(known_events(events)):
+        now = (ts - at(0)).total_seconds()
+        for start in range(int(now // 120) * 120, math.floor(now) - 300, -120):
+            flags[user, at(start), at(start + 300)].append(bool(flag))
+    expected = [(*window, sum(each), len(each)) for window, each in flags.items() if sum(each) >= 3]
+
+    untimed = [event for event in events if event[1] is None]
+    deliveries = [*cut(in_time_order(events), 2), [], untimed]
+    bursts = run_with_restart(
+        user_activity.find_bursts, run, "user_events", deliveries, closed=True
+    )
+    assert_same_rows(bursts, expected)
+
+
+def test_a_burst_is_emitted_as_soon_as_event_time_has_passed_its_window(run, folder):
+    burst = [(seq, at(200 + seq), "a", True) for seq in range(3)]
+    feed = Feed(folder / "input", "user_events").deliver([*burst, (3, at(300), "b", False)])
+    assert user_activity.find_bursts(feed.stream(), run).isEmpty()
+
+    too_late = (5, at(250), "a", True)
+    feed.deliver([(4, at(300.001), "b", False), too_late])
+    assert_same_rows(user_activity.find_bursts(feed.stream(), run), [("a", at(0), at(300), 3, 3)])
+
+
 def assert_user_estimates_are_close(estimates, events):
     active, abnormal = defaultdict(set), defaultdict(set)
     for _, ts, user, flag in events:
