@@ -141,12 +141,12 @@ def deliver_alerts(
 
     ``alert_id`` depends on the event alone, so a receiver can recognise any retry or rerun.
     """
-    tracker, log = StreakTracker(run), run.log("alerts")
+    tracker, log = StreakTracker(run, user_streaks().where(reaches(threshold))), run.log("alerts")
     alert_id = F.sha2(F.concat_ws("/", F.col("seq").cast("string"), "user_id"), 256)
     notice = F.format_string(ALARM_NOTICE, "user_id", "streak")
 
     def handle(delivery: Delivery) -> None:
-        alerts = tracker.advance(delivery).where(reaches(threshold))
+        alerts = tracker.advance(delivery)
         notices = alerts.select("seq", "user_id", "streak").withColumns(
             {"alert_id": alert_id, "notice": notice}
         )

@@ -22,6 +22,7 @@ _MERGE_RATIO = 3
 
 _WHOLE = "whole"
 _CHANGES_SINCE = "since"
+_ADDED_SINCE = "added"
 _VERSION = "_version"
 
 
@@ -53,7 +54,8 @@ class VersionedTable:
         """``schema`` is needed for a partitioned table and to read one that was never written.
 
         ``rising`` names a column that is fixed per key and of which one change spans only a short
-        range, such as a window's start. Stored rows outside that range are not shuffled.
+        range, such as a window's start. Stored rows outside that range are not shuffled, and an
+        upsert that lies beyond all of them is simply added.
         """
         self.folder = folder
         self.keys = keys
@@ -110,13 +112,33 @@ class VersionedTable:
 
     def upsert(self, rows: DataFrame, version: int, newest_by: str | None = None) -> None:
         """Keep one whole row per key: the greatest by ``newest_by``, or else the new one."""
-        revision = self.revise(version, rows)
+        revision = self._addition(version, rows) or self.revise(version, rows)
         values = F.struct(*(name for name in rows.columns if name not in self.keys))
         candidates = union_with(rows.withColumn(_VERSION, F.lit(version)), revision.stored)
         rank = F.col(newest_by) if newest_by else F.col(_VERSION).isNotNull()
         winners = candidates.groupBy(*self.keys).agg(F.max_by(values, rank).alias("_winner"))
         revision.commit(winners.select(*self.keys, "_winner.*"))
 
+    def _addition(self, version: int, new: DataFrame) -> Revision | None:
+        """Begin a version that shares no key with those before it, if ``rising`` proves that.
+
+        As in :meth:`revise`, it takes the place of the versions that have been outgrown.
+        """
+        if not self._rising:
+            return None
+        live = self._live_versions(before=version)
+        kept = _not_outgrown(live)
+        older, outgrown = live[:kept], live[kept:]
+        if not older or not all(map(_only_adds, outgrown)):
+            return None
+        # A single bound is pushed down to Parquet, whose statistics then spare reading any row.
+        rising, least = F.col(self._rising), new.agg(F.min(self._rising)).scalar()
+        if self._stack(older).where((rising >= least) | rising.isNull()).count():
+            return None
+        kind = f"{_ADDED_SINCE}-{_number(older[-1])}"
+        stored = self._current(outgrown) if outgrown else None
+        return Revision(stored, lambda rows: self._publish(rows, version, kind))
+
     def _live_versions(self, before: int | None = None) -> list[Location]:
         """List the versions that no later one replaces, oldest first."""
         live: list[Location] = []
@@ -147,7 +169,7 @@ class VersionedTable:
             key = F.struct(*(F.col(name).cast(older.schema[name].dataType) for name in self.keys))
             older = Sieve(touched, key).keep(older, key)
             rows = union_with(join_on_keys(older, wanted, self.keys, "left_semi"), rows)
-        if len(live) > 1:
+        if not all(map(_only_adds, live[1:])):
             age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc(_VERSION)))
             rows = rows.withColumn(_VERSION, age).where(F.col(_VERSION) == 1)
         return rows.drop(_VERSION)
@@ -180,6 +202,10 @@ def _not_outgrown(live: list[Location]) -> int:
     return next(outgrown, len(live))
 
 
+def _only_adds(version: Location) -> bool:
+    return version.name.split("-")[1] == _ADDED_SINCE
+
+
 def _basis(version: Location) -> int:
     """Return the number of the version that this one holds the changes since, or -1."""
     return -1 if version.name.endswith(_WHOLE) else int(version.name.rpartition("-")[2])

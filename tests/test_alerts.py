@@ -28,6 +28,7 @@ from tests.support import (
     at,
     forget_last_commit,
     frame,
+    physical_plan,
     run_with_restart,
     stored_rows,
 )
@@ -189,6 +190,34 @@ def test_alerts_outlast_a_receiver_that_stays_down(run, folder):
     assert_same_rows(run.log("alerts").read(table.read().schema), table.read())
 
 
+def test_a_hand_over_goes_through_neither_all_events_nor_earlier_alerts(
+    spark, run, folder, cached_rows, at_both_sizes
+):
+    events = events_from_flags(busy=("FFT" * 30 + "TTTF") * 20, calm="FTTTF")
+    table = alerts.AlertTable(folder / "alarms")
+    feed = Feed(folder / "input", "user_events").deliver(*cut(events, 2))
+    alerts.deliver_alerts(feed.stream(), run, table)
+
+    expected = [(seq, user, streak) for seq, user, _, streak in alerts_of(events)]
+    assert_same_rows(table.read().select("seq", "user_id", "streak"), expected)
+    assert 0 < sum(cached_rows) < len(events) / 2
+    versions = (version.path for version in (folder / "alarms").children())
+    assert spark.read.parquet(*versions).count() == len(expected)
+    assert "Exchange" not in physical_plan(table.read())
+
+
+def test_alerts_from_odd_rows_are_received_once(run, folder, at_both_sizes):
+    deliveries, table = odd_deliveries(), alerts.AlertTable(folder / "alarms")
+    feed = Feed(folder / "input", "user_events").deliver(*deliveries)
+    alerts.deliver_alerts(feed.stream(), run, table)
+    forget_last_commit(run)
+    alerts.deliver_alerts(feed.stream(), run, table)
+
+    expected = [(seq, user, streak) for seq, user, _, streak in alerts_of(sum(deliveries, []))]
+    assert_same_rows(table.read().select("seq", "user_id", "streak"), expected)
+    assert_same_rows(run.log("alerts").read(table.read().schema), table.read())
+
+
 def test_cooldowns_survive_a_restart(run, at_both_sizes):
     events = random_user_events(200, abnormal_share=0.9)
     damped = run_with_restart(alerts.damp_alerts, run, "user_events", cut(events, 2))

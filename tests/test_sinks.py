@@ -85,6 +85,22 @@ def test_an_older_row_never_overwrites_a_newer_one(spark, folder, at_both_sizes)
     assert_same_rows(table.read(), [("a", 5), ("b", 1), ("c", 0)])
 
 
+def test_added_keys_are_merged_into_few_versions_and_can_still_change(spark, folder, at_both_sizes):
+    schema = "key string, place bigint, value bigint"
+    table = VersionedTable(folder, ["key"], schema, rising="place")
+    first = [(f"old {place}", -place) for place in range(3000)]
+    additions = [[(f"new {place}", place)] * 2 for place in range(1, 6)]
+    others = [[("new 5", 5), ("old 7", -7)], [], [("new 9", 9)], [(None, None)], [(None, None)]]
+    expected = {}
+    for version, change in enumerate([first, *additions, *others], start=1):
+        rows = [(key, place, version) for key, place in change]
+        table.upsert(frame(spark, rows, schema), version)
+        expected |= {row[0]: row for row in rows}
+        assert_same_rows(table.read(), expected.values())
+        if change is additions[-1]:
+            assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
+
+
 def test_a_declared_table_is_filled_by_position(spark, folder):
     table = DeclaredTable(folder, "pairs", PAIRS)
     table.insert(frame(spark, [("a", 1)], "value string, key int"))
